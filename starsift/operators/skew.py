@@ -1,0 +1,17 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str] | Column, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a ``lookup`` that was just aggregated by the join keys.
+
+    Adaptive execution splits a hot key over several tasks only if both sides come straight from a shuffle,
+    and an aggregate would hand over the shuffle it already did. Rebalancing the lookup, which is the small
+    side, gives it one of its own. A lookup that turns out to be tiny is still broadcast.
+    """
+    return rows.join(lookup.hint("rebalance"), on if isinstance(on, Column) else list(on), how)
