@@ -33,8 +33,9 @@ def best_in_block(probes: pa.Table, items: pa.Table, k: int, decimals: int | Non
     queries, basis = as_matrix(probes["vector"]), as_matrix(items["vector"])
     floors = np.maximum(probes["floor"].to_numpy(), np.finfo(np.float64).min)
     skips = probes["skip"].combine_chunks()
-    skip_probe = pc.list_parent_indices(skips).to_numpy()
-    skip_item = pc.index_in(pc.list_flatten(skips), items["item_id"].combine_chunks()).to_numpy()
+    places = pc.index_in(pc.list_flatten(skips), items["item_id"].combine_chunks())
+    skip_probe = pc.list_parent_indices(skips).filter(places.is_valid()).to_numpy()
+    skip_item = places.drop_null().to_numpy()
     slack = 0.0 if decimals is None else 10.0**-decimals
 
     found = []

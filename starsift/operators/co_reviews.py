@@ -92,8 +92,8 @@ def _add_tails(counts: DataFrame, prolific: DataFrame, k: int, chunk_length: int
     needed = closed.groupBy(_ANCHOR).count().join(bars, _ANCHOR, "right").selectExpr(
         *_ANCHOR, "bar - coalesce(count, 0) AS needed", "bar_id"
     )
-    in_running = "shared_users > needed OR (shared_users = needed AND product_id <= bar_id)"
-    candidates = materialize(join_lookup(so_far, needed, _ANCHOR).where(in_running).select(counts.columns))
+    in_running = "needed IS NULL OR shared_users > needed OR (shared_users = needed AND product_id <= bar_id)"
+    candidates = materialize(join_lookup(so_far, needed, _ANCHOR, "left").where(in_running).select(counts.columns))
 
     found = candidates.join(closed, _ANCHOR).join(tails, [*USER.key, "product_id"], "semi")
     return _add_up(candidates.unionByName(found.selectExpr(*_PAIR, "1L AS shared_users")))

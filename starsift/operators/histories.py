@@ -35,11 +35,15 @@ def newest_first(rows: DataFrame, side: Side, max_list_rows: int = MAX_LIST_ROWS
     ``position`` is 1 plus the owner's rows with a later time; a null time is the earliest. The rows are
     shuffled once: the range partitioning that sorts them also serves the ranking window.
     """
-    pieces = [*side.key, "ahead", "salt"]
+    long_lists = rows.groupBy(side.key).count().where(f"count > {max_list_rows}").select(side.key)
+    if long_lists.isEmpty():
+        pieces, piece_key, ahead = rows, side.key, F.lit(0).cast("bigint")
+    else:
+        pieces, piece_key, ahead = _cut(rows, side, long_lists), [*side.key, "ahead", "salt"], F.col("ahead")
     newest = F.desc_nulls_last("review_time")
-    position = F.col("ahead") + F.rank().over(Window.partitionBy(pieces).orderBy(newest))
-    ranked = _cut_long_lists(rows, side, max_list_rows).repartitionByRange(*pieces).withColumn("position", position)
-    return ranked.sortWithinPartitions(*pieces, newest).select(
+    position = ahead + F.rank().over(Window.partitionBy(piece_key).orderBy(newest))
+    ranked = pieces.repartitionByRange(*piece_key).withColumn("position", position)
+    return ranked.sortWithinPartitions(*piece_key, newest).select(
         *side.key,
         "position",
         *(name for name in rows.columns if name not in side.key),
@@ -47,15 +51,12 @@ def newest_first(rows: DataFrame, side: Side, max_list_rows: int = MAX_LIST_ROWS
     )
 
 
-def _cut_long_lists(rows: DataFrame, side: Side, max_list_rows: int) -> DataFrame:
-    """Divide each list into pieces that are ranked apart, with ``ahead`` counting the rows before a piece.
+def _cut(rows: DataFrame, side: Side, long_lists: DataFrame) -> DataFrame:
+    """Divide lists into pieces that are ranked apart, with ``ahead`` counting the rows before a piece.
 
-    An ordinary list is one piece. A long one has a piece per review time, counted from totals per time,
-    and ``salt`` splits even that if very many reviews share it.
+    An ordinary list stays one piece. A long one gets a piece per review time, placed by the totals per time,
+    and ``salt`` splits even that if very many reviews share the time.
     """
-    long_lists = rows.groupBy(side.key).count().where(f"count > {max_list_rows}").select(side.key)
-    if long_lists.isEmpty():
-        return rows.selectExpr("*", "0L AS ahead", "0 AS salt")
     times = rows.join(materialize(long_lists), side.key, "semi").groupBy(*side.key, "review_time").count()
     placed = totals_ahead(times, side.key, [F.desc_nulls_last("review_time")], ahead=F.col("count"))
     same_time = " AND ".join(f"review.{name} <=> piece.{name}" for name in (*side.key, "review_time"))
