@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Queries multiplied at once; their scores against one block then stay in the processor's cache.
-_TILE_ROWS = 128
+_TILE_ROWS = 32
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -24,55 +24,72 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), -1)
 
 
+def as_lists(values: pa.Array, lengths: np.ndarray) -> pa.Array:
+    """Consecutive values as a column of lists of the given lengths."""
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
+
+
+def as_vectors(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as a column of lists."""
+    return as_lists(pa.array(matrix.ravel()), np.full(len(matrix), matrix.shape[1]))
+
+
 def best_in_block(probes: pa.Table, items: pa.Table, k: int, decimals: int | None) -> pa.Table:
     """For each probe, the ``k`` best items that reach its ``floor`` and are not in its ``skip`` list.
 
-    Items are compared by ``merit``, the dot product rounded to ``decimals``, and then by id.
+    Items are compared by their dot product, rounded to ``decimals``, and then by id. The ``floor`` returned
+    is that of the k-th match, or minus infinity if there are fewer.
     """
     items = items.sort_by("item_id")
-    queries, basis = as_matrix(probes["vector"]), as_matrix(items["vector"])
+    queries = as_matrix(probes["vector"])
+    basis = as_matrix(items["item_vector"]) if items.num_rows else np.empty((0, queries.shape[1]))
     floors = np.maximum(probes["floor"].to_numpy(), np.finfo(np.float64).min)
     skips = probes["skip"].combine_chunks()
     places = pc.index_in(pc.list_flatten(skips), items["item_id"].combine_chunks())
     skip_probe = pc.list_parent_indices(skips).filter(places.is_valid()).to_numpy()
     skip_item = places.drop_null().to_numpy()
-    slack = 0.0 if decimals is None else 10.0**-decimals
 
     found = []
     for start in range(0, len(queries), _TILE_ROWS):
-        tile = slice(start, start + _TILE_ROWS)
-        scores = basis @ queries[tile].T
-        skipped = slice(*np.searchsorted(skip_probe, (tile.start, tile.stop)))
+        scores = basis @ queries[start : start + _TILE_ROWS].T
+        skipped = slice(*np.searchsorted(skip_probe, (start, start + _TILE_ROWS)))
         scores[skip_item[skipped], skip_probe[skipped] - start] = -np.inf
-        cutoff = np.maximum(floors[tile], _bound_on_kth(scores, k)) - slack
-        item, probe = np.divmod(np.flatnonzero(scores >= cutoff), scores.shape[1])
-        score = scores[item, probe]
-        merit = score if decimals is None else score.round(decimals)
-        order = np.lexsort((-merit, probe))
-        rank = np.arange(len(order)) - np.searchsorted(probe[order], probe[order]) + 1
-        best = order[rank <= k]
-        found.append((probe[best] + start, item[best], score[best], merit[best], rank[rank <= k]))
-
-    probe, item, score, merit, rank = map(np.concatenate, zip(*found))
+        probe, item, score = _contenders(scores, floors[start : start + _TILE_ROWS], k, decimals)
+        found.append((probe + start, item, score))
+    probe, item, score = map(np.concatenate, zip(*found))
+
+    merit = score if decimals is None else score.round(decimals)
+    n_matches = np.bincount(probe, minlength=len(queries))
+    kth_merit = np.full(len(queries), -np.inf)
+    kth_merit[n_matches == k] = merit[np.cumsum(n_matches)[n_matches == k] - 1]
+    fields = {"demerit": pa.array(-merit), "item_id": items["item_id"].combine_chunks().take(item), "score": pa.array(score)}
     return pa.table(
         {
-            "category": probes["category"].take(probe),
-            "query_id": probes["query_id"].take(probe),
-            "rank": rank.astype(np.int32),
-            "item_id": items["item_id"].take(item),
-            "score": score,
-            "merit": merit,
+            "category": probes["category"],
+            "query_id": probes["query_id"],
+            "home": probes["block"],
+            "vector": as_vectors(queries),
+            "length": np.linalg.norm(queries, axis=1),
+            "floor": kth_merit,
+            "matches": as_lists(pa.StructArray.from_arrays(fields.values(), list(fields)), n_matches),
         }
     )
 
 
-def _bound_on_kth(scores: np.ndarray, k: int) -> np.ndarray | float:
-    """A cheap lower bound on each column's k-th largest value: the k-th largest of some groups' maxima."""
+def _contenders(scores: np.ndarray, floors: np.ndarray, k: int, decimals: int | None) -> tuple[np.ndarray, ...]:
+    """Column, row and value of each column's ``k`` best scores from its floor up, best first, ties by row."""
+    # The k-th largest of some groups' maxima is a cheap bound that leaves little more than k to sort.
     n_groups = min(len(scores), 4 * k)
-    if n_groups < k:
-        return -np.inf
-    grouped = scores[: len(scores) // n_groups * n_groups].reshape(-1, n_groups, scores.shape[1])
-    return np.partition(grouped.max(axis=0), -k, axis=0)[-k]
+    if n_groups >= k:
+        maxima = scores[: len(scores) // n_groups * n_groups].reshape(-1, n_groups, scores.shape[1]).max(axis=0)
+        floors = np.maximum(floors, np.sort(maxima, axis=0)[-k])
+    slack = 0.0 if decimals is None else 10.0**-decimals
+    row, column = np.divmod(np.flatnonzero(scores >= floors - slack), scores.shape[1])
+    score = scores[row, column]
+    order = np.lexsort((-(score if decimals is None else score.round(decimals)), column.astype(np.int16)))
+    place = np.arange(len(order)) - np.searchsorted(column[order], np.arange(scores.shape[1]))[column[order]]
+    best = order[place < k]
+    return column[best], row[best], score[best]
 
 
 def solve_non_negative(gram: np.ndarray, target: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.skew import join_lookup
+from starsift.operators.joins import broadcast_if_small, join_lookup
 from starsift.schema import PRODUCT, USER
 from starsift.sources.scratch import materialize, materialize_measured, release
 
@@ -24,7 +24,7 @@ def rating_biases(reviews: DataFrame, damping: float = DAMPING, tolerance: float
     Every ``bias`` ends within ``tolerance`` of the best value given the other side's. A category with an
     infinite rating has no finite mean, and its biases are null.
     """
-    means = materialize(reviews.groupBy("category").agg(F.avg("rating").alias("category_mean")))
+    means = broadcast_if_small(reviews.groupBy("category").agg(F.avg("rating").alias("category_mean")))
     pairs = reviews.groupBy("category", "user_id", "product_id").agg(F.count("*").alias("n"), F.sum("rating").alias("stars"))
     is_finite = "abs(category_mean) < double('inf')"
     excess = F.expr(f"IF({is_finite}, stars - n * category_mean, 0)")

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import utc_day
-from starsift.model.scoring import best_products, with_factors
+from starsift.model.scoring import best_product_lists, best_products, with_factors
 from starsift.operators.graph import links
 from starsift.operators.indexes import FALLBACK_SOURCE, MODEL_SOURCE
-from starsift.operators.rankings import LIST_LENGTH, popular_products
+from starsift.operators.rankings import LIST_LENGTH, as_list_per_category, popular_products
 from starsift.operators.selection import one_side
-from starsift.operators.skew import join_lookup
+from starsift.operators.joins import broadcast_if_small
 from starsift.schema import PRODUCT, USER
 from starsift.sources.scratch import materialize
 
@@ -44,7 +44,7 @@ def exposure(model: DataFrame, reviews: DataFrame, k: int = LIST_LENGTH) -> Data
     reviewed = reviews.groupBy(PRODUCT.key).agg(F.count("*").alias("total_reviews"))
     products = one_side(model, PRODUCT).join(listed, PRODUCT.key, "left").join(reviewed, PRODUCT.key, "left")
     audiences = one_side(model, USER).groupBy("category").count()
-    return join_lookup(products.fillna(0), audiences, ["category"], "left").selectExpr(
+    return products.fillna(0).join(broadcast_if_small(audiences), "category", "left").selectExpr(
         *PRODUCT.key, "n_lists", "n_first", "n_lists / count AS list_share", "total_reviews"
     )
 
@@ -55,13 +55,15 @@ def list_hits(model: DataFrame, reviews: DataFrame, later: DataFrame, k: int = L
     ``reviews`` are what the model was trained on and give the popular list. Each later product is checked
     against the two short lists, so a user's later products are never gathered in one place.
     """
-    personal = _id_lists(best_products(model, later.select(USER.key), k), USER.key, "recommended")
-    popular = _id_lists(popular_products(reviews, k), ["category"], "popular")
+    personal = best_product_lists(model, later, k).selectExpr(*USER.key, "matches.item_id AS recommended")
+    personal = materialize(personal)
+    popular = broadcast_if_small(as_list_per_category(popular_products(reviews, k), "popular"))
     checked = links(later).join(personal, USER.key).join(popular, "category", "left")
+    # Grouping by the join keys themselves would tie the aggregate to the join, which could then not be split.
     counts = checked.groupBy(F.struct(*USER.key).alias("user")).agg(
         F.count("*").alias("n_later"),
         F.expr("int(count_if(array_contains(recommended, product_id))) AS model_hits"),
-        F.expr("int(count_if(array_contains(popular, product_id))) AS popular_hits"),
+        F.expr("int(count_if(array_contains(popular.product_id, product_id))) AS popular_hits"),
     )
     return counts.select("user.*", "*").join(personal, USER.key).select(
         *USER.key, "n_later", "recommended", "model_hits", "popular_hits"
@@ -82,8 +84,3 @@ def precision_and_recall(hits: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
 
 def _rmse() -> Column:
     return F.expr("sqrt(avg(pow(prediction - rating, 2)))")
-
-
-def _id_lists(entries: DataFrame, owner: list[str], name: str) -> DataFrame:
-    in_order = F.expr(f"sort_array(collect_list(struct(rank, product_id))).product_id AS {name}")
-    return materialize(entries.groupBy(owner).agg(in_order))

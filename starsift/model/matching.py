@@ -13,88 +13,117 @@ Sorting by length follows LEMP (Teflioudi, Gemulla and Mykytiuk, 2015).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from starsift.functions.vectors import norm
 from starsift.kernels import best_in_block
-from starsift.operators.ordering import top_per_group, totals_ahead
-from starsift.operators.skew import join_lookup
-from starsift.sources.scratch import materialize
+from starsift.operators.joins import broadcast_if_small
+from starsift.operators.ordering import number_rows, top_per_group
+from starsift.sources.scratch import materialize, materialize_measured
 
 # Cosines that agree to this many decimals tie, so rounding noise cannot reorder parallel vectors.
 COSINE_DECIMALS = 9
 
 _QUERY = ["category", "query_id"]
 _BLOCK = ["category", "block"]
-_MATCH_SCHEMA = "category string, query_id string, rank int, item_id string, score double, merit double"
-_NO_FLOOR = "double('-inf')"
+
+# ``demerit`` is the negated score as compared, so that matches sort best first.
+_SCORED_SCHEMA = (
+    "category string, query_id string, home bigint, vector array<double>, length double, floor double, "
+    "matches array<struct<demerit double, item_id string, score double>>"
+)
 
 
 @dataclass(frozen=True)
 class Tiling:
     """How much one task scores at a time. It affects speed and memory, never results."""
 
-    block_items: int = 4_096
-    batch_probes: int = 8_192
+    block_items: int = 5_000
+    batch_probes: int = 10_000
 
 
 def best_by_dot_product(
     queries: DataFrame, items: DataFrame, k: int, excluded: DataFrame | None = None, tiling: Tiling = Tiling()
 ) -> DataFrame:
-    """Each query's ``k`` best items of its category: ``category, query_id, rank, item_id, score``.
+    """One row per query, with its category's ``k`` best items as ``matches`` of ``item_id`` and ``score``.
 
     ``queries`` has ``category, query_id, vector`` and ``items`` has ``category, item_id, vector``. Ties go to
     the smaller id. Pairs listed in ``excluded``, as ``category, query_id, item_id``, are passed over.
     """
-    blocks, width = _cut_into_blocks(items, -norm("vector"), tiling)
-    search = _Search(blocks, width, k, None, _skip_lists(excluded, blocks), tiling)
-    return search.run(queries.selectExpr("*", "0L AS block")).drop("merit")
+    search = _Search.over(items, lambda width: f"-{_length(width)}", k, None, tiling)
+    skips = None
+    if excluded is not None:
+        placed = excluded.join(search.blocks.select(*_BLOCK, "item_id"), ["category", "item_id"]).distinct()
+        skips = materialize(placed.groupBy(*_QUERY, "block").agg(F.collect_list("item_id").alias("skip")))
+    return search.run(queries.selectExpr("*", "0L AS block"), skips)
 
 
 def nearest_by_cosine(items: DataFrame, k: int, tiling: Tiling = Tiling()) -> DataFrame:
-    """Each item's ``k`` nearest others by direction, like ``best_by_dot_product``. Zero vectors have none."""
-    directions = items.withColumn("length", norm("vector")).where("length > 0").selectExpr(
-        "category", "item_id", "transform(vector, x -> x / length) AS vector"
-    )
-    blocks, width = _cut_into_blocks(directions, _direction_code(), tiling)
-    search = _Search(blocks, width, k, COSINE_DECIMALS, None, tiling, skip_self=True)
-    return search.run(blocks.withColumnRenamed("item_id", "query_id")).drop("merit")
+    """Each item's ``k`` nearest others by direction, like ``best_by_dot_product``. Zero vectors are left out."""
+    measured = items.withColumn("length", norm("vector")).where("length > 0")
+    # Zipping with the repeated length computes it once per vector instead of once per coordinate.
+    unit = "zip_with(vector, array_repeat(length, size(vector)), (x, length) -> x / length) AS vector"
+    directions = materialize(measured.selectExpr("category", "item_id", unit))
+    search = _Search.over(directions, _direction_code, k + 1, COSINE_DECIMALS, tiling)
+    nearest = search.run(search.blocks.withColumnRenamed("item_id", "query_id"), None)
+    return nearest.withColumn("matches", F.expr(f"slice(filter(matches, m -> m.item_id != query_id), 1, {k})"))
 
 
 @dataclass(frozen=True)
 class _Search:
-    """One search over ``blocks``. ``width`` is the vectors' length, or None if each category is one block."""
+    """Items in blocks, with vectors of ``width`` numbers, and how they are to be searched."""
 
     blocks: DataFrame
-    width: int | None
+    width: int
+    one_block_each: bool
     k: int
     decimals: int | None
-    skips: DataFrame | None
     tiling: Tiling
-    skip_self: bool = False
 
-    def run(self, queries: DataFrame) -> DataFrame:
-        """The best items of queries whose ``block`` column names their home."""
-        at_home = self._score(queries.selectExpr("*", f"{_NO_FLOOR} AS floor"))
-        if self.width is None:
-            return at_home
+    @classmethod
+    def over(cls, items: DataFrame, place: Callable[[int], str], k: int, decimals: int | None, tiling: Tiling) -> _Search:
+        """Cut each category's items into blocks along the expression ``place(width)``."""
+        sizes = items.groupBy("category").agg(F.count("*").alias("n_items"), F.expr("max(size(vector)) AS width"))
+        largest = sizes.orderBy(F.desc("n_items")).first()
+        if largest is None or largest.n_items <= tiling.block_items:
+            return cls(items.selectExpr("*", "0L AS block"), 0, True, k, decimals, tiling)
+        numbered = number_rows(items.selectExpr("*", f"{place(largest.width)} AS place"), ["place", "item_id"], ahead=["category"])
+        blocks = numbered.selectExpr(*items.columns, f"ahead DIV {tiling.block_items} AS block")
+        return cls(materialize(blocks), largest.width, False, k, decimals, tiling)
+
+    def run(self, queries: DataFrame, skips: DataFrame | None) -> DataFrame:
+        """The matches of queries whose ``block`` is their home. ``skips`` lists items per query and block."""
+        at_home = self._score(queries.selectExpr("*", "double('-inf') AS floor"), skips)
+        if self.one_block_each:
+            return at_home.select(*_QUERY, "matches")
         at_home = materialize(at_home)
-        elsewhere = self._score(materialize(self._further_probes(queries, at_home)))
-        return top_per_group(at_home.union(elsewhere), _QUERY, [F.desc("merit"), "item_id"], self.k)
+        probes, (n_probes,) = materialize_measured(self._further_probes(at_home, skips), F.count("*"))
+        if not n_probes:
+            return at_home.select(*_QUERY, "matches")
+
+        found = self._score(probes, skips).selectExpr(*_QUERY, "inline(matches)")
+        rivals = top_per_group(found, _QUERY, ["demerit", "item_id"], self.k).groupBy(_QUERY).agg(
+            F.expr("collect_list(struct(demerit, item_id, score)) AS rivals")
+        )
+        merged = f"nvl2(rivals, slice(sort_array(matches || rivals), 1, {self.k}), matches) AS matches"
+        return at_home.join(materialize(rivals), _QUERY, "left").selectExpr(*_QUERY, merged)
 
-    def _score(self, probes: DataFrame) -> DataFrame:
+    def _score(self, probes: DataFrame, skips: DataFrame | None) -> DataFrame:
         """Score each probe against its block, copying a block once per batch of its probes."""
         batches = probes.groupBy(_BLOCK).agg(F.expr(f"ceil(count(*) / {self.tiling.batch_probes}) AS n_batches"))
-        dealt = join_lookup(self._with_skips(probes), batches, _BLOCK).selectExpr(
+        batches = broadcast_if_small(batches)
+        if skips is None:
+            probes = probes.selectExpr("*", "CAST(NULL AS array<string>) AS skip")
+        else:
+            probes = probes.join(skips, [*_QUERY, "block"], "left")
+        dealt = probes.join(batches, _BLOCK).selectExpr(
             *_BLOCK, "pmod(xxhash64(query_id), n_batches) AS batch", "query_id", "vector", "floor", "skip"
         )
-        copies = join_lookup(self.blocks, batches, _BLOCK).selectExpr(
+        copies = self.blocks.join(batches, _BLOCK).selectExpr(
             "category AS item_category",
             "block AS item_block",
             "explode(sequence(0L, n_batches - 1)) AS item_batch",
@@ -102,99 +131,71 @@ class _Search:
             "vector AS item_vector",
         )
         k, decimals = self.k, self.decimals
-        schema = to_arrow_schema(StructType.fromDDL(_MATCH_SCHEMA))
-
-        def score_batch(batch: pa.Table, block: pa.Table) -> pa.Table:
-            if not batch.num_rows or not block.num_rows:
-                return schema.empty_table()
-            return best_in_block(batch, block.rename_columns({"item_vector": "vector"}), k, decimals)
-
-        tiles = dealt.groupBy(*_BLOCK, "batch").cogroup(copies.groupBy(copies.columns[:3]))
-        return tiles.applyInArrow(score_batch, _MATCH_SCHEMA)
-
-    def _with_skips(self, probes: DataFrame) -> DataFrame:
-        if self.skips is not None:
-            return probes.join(self.skips, [*_QUERY, "block"], "left")
-        return probes.withColumn("skip", F.expr("array(query_id)" if self.skip_self else "CAST(NULL AS array<string>)"))
+        tiles = dealt.groupBy(dealt.columns[:3]).cogroup(copies.groupBy(copies.columns[:3]))
+        return tiles.applyInArrow(lambda batch, block: best_in_block(batch, block, k, decimals), _SCORED_SCHEMA)
 
-    def _further_probes(self, queries: DataFrame, at_home: DataFrame) -> DataFrame:
+    def _further_probes(self, at_home: DataFrame, skips: DataFrame | None) -> DataFrame:
         """Send each query to the other blocks that may still hold one of its best items.
 
         Where very many items tie, only the first ``wanted`` ids among them can be listed. That settles zero
         queries, for which everything ties, and long runs of identical items.
         """
-        floors = at_home.where(f"rank = {self.k}").select(*_QUERY, "merit")
-        pending = queries.join(floors, _QUERY, "left").withColumns(
-            {"home": F.col("block"), "length": norm("vector"), "floor": F.expr(f"coalesce(merit, {_NO_FLOOR})")}
-        )
         wanted = str(self.k)
-        if self.skips is not None:
-            skipped = self.skips.groupBy(_QUERY).agg(F.expr("sum(size(skip)) AS n_skipped"))
-            pending, wanted = pending.join(skipped, _QUERY, "left"), f"{self.k} + coalesce(n_skipped, 0)"
-        slack = f"1e-{COSINE_DECIMALS - 1} * length * radius"
+        if skips is not None:
+            skipped = skips.groupBy(_QUERY).agg(F.expr("sum(size(skip)) AS n_skipped"))
+            at_home, wanted = at_home.join(skipped, _QUERY, "left"), f"{self.k} + coalesce(n_skipped, 0)"
+        to_reach = f"floor - 1e-{COSINE_DECIMALS - 1} * length * radius"
         may_hold = f"""
             block != home AND copies_ahead < {wanted} AND CASE
                 WHEN length = 0 THEN id_rank <= {wanted}
-                WHEN length * radius < floor - {slack} THEN false
+                WHEN length * radius < {to_reach} THEN false
                 WHEN radius = 0 THEN true
-                ELSE {_score_cap(self.width)} >= floor - {slack} END"""
-        routed = pending.drop("block").join(materialize(_summarise(self.blocks, self.width)), "category")
-        return routed.where(may_hold).select(*_BLOCK, "query_id", "vector", "floor")
+                ELSE {_score_cap(self.width)} >= {to_reach} END"""
+        routed = at_home.join(broadcast_if_small(self._summaries()), "category").where(may_hold)
+        return routed.select(*_BLOCK, "query_id", "vector", "floor")
+
+    def _summaries(self) -> DataFrame:
+        """Per block: its longest vector, its bounding box, and where it stands among blocks that it ties with."""
+        low, high = ([f"{bound}_{i}" for i in range(self.width)] for bound in ("low", "high"))
+        boxes = self.blocks.groupBy(_BLOCK).agg(
+            F.expr(f"max({_length(self.width)}) AS radius"),
+            F.min("item_id").alias("first_id"),
+            F.count("*").alias("n_items"),
+            *(F.expr(f"double(min(vector[{i}])) AS {name}") for i, name in enumerate(low)),
+            *(F.expr(f"double(max(vector[{i}])) AS {name}") for i, name in enumerate(high)),
+        )
+        is_point = F.array(*low) == F.array(*high)
+        same_box = Window.partitionBy("category", *low, *high).orderBy("first_id")
+        return boxes.withColumns(
+            {
+                "id_rank": F.row_number().over(Window.partitionBy("category").orderBy("first_id")),
+                "copies_ahead": F.when(is_point, F.sum("n_items").over(same_box) - F.col("n_items")).otherwise(0),
+            }
+        )
+
+
+# The expressions below are spelt out per coordinate, because Spark generates code for that but not for lambdas.
 
 
-def _cut_into_blocks(items: DataFrame, place: Column, tiling: Tiling) -> tuple[DataFrame, int | None]:
-    """Add ``block`` along ``place``. Also returns the vectors' length if any category needs several blocks."""
-    sizes = items.groupBy("category").agg(F.count("*").alias("n_items"), F.max(F.size("vector")).alias("width"))
-    large = sizes.where(f"n_items > {tiling.block_items}").first()
-    if large is None:
-        return items.selectExpr("*", "0L AS block"), None
-    numbered = totals_ahead(items.withColumn("place", place), ["category"], ["place", "item_id"], ahead=F.lit(1))
-    return materialize(numbered.selectExpr(*items.columns, f"ahead DIV {tiling.block_items} AS block")), large.width
+def _length(width: int) -> str:
+    return f"sqrt({' + '.join(f'double(vector[{i}]) * vector[{i}]' for i in range(width))})"
 
 
-def _direction_code() -> Column:
-    """A position on a Gray-code curve through the grid of unit vectors, so that blocks are compact.
+def _direction_code(width: int) -> str:
+    """A position on a Gray-code curve through a grid over unit vectors, so that blocks are compact.
 
     Each coordinate gives a coarse and a fine bit; a 64-bit code has room for the first 31 coordinates.
     """
-    cells = "transform(slice(vector, 1, 31), x -> greatest(least(floor(2 * x * sqrt(size(vector))), 3), 0))"
-    bits = f"concat(transform({cells}, cell -> cell DIV 2), transform({cells}, cell -> cell % 2))"
-    return F.expr(f"aggregate({bits}, 0L, (code, bit) -> 2 * code + ((code & 1) ^ bit))")
-
-
-def _skip_lists(excluded: DataFrame | None, blocks: DataFrame) -> DataFrame | None:
-    """The excluded items per query and block, so that no list is longer than a block."""
-    if excluded is None:
-        return None
-    placed = excluded.join(blocks.select(*_BLOCK, "item_id"), ["category", "item_id"])
-    return placed.groupBy(*_QUERY, "block").agg(F.collect_set("item_id").alias("skip"))
-
-
-def _summarise(blocks: DataFrame, width: int) -> DataFrame:
-    """Per block: its longest vector, its bounding box, and where it stands among blocks that it ties with."""
-    low, high = ([f"{bound}_{i}" for i in range(width)] for bound in ("low", "high"))
-    boxes = blocks.groupBy(_BLOCK).agg(
-        F.max(norm("vector")).alias("radius"),
-        F.min("item_id").alias("first_id"),
-        F.count("*").alias("n_items"),
-        *(F.expr(f"double(min(vector[{i}])) AS {name}") for i, name in enumerate(low)),
-        *(F.expr(f"double(max(vector[{i}])) AS {name}") for i, name in enumerate(high)),
-    )
-    is_point = F.array(*low) == F.array(*high)
-    same_box = Window.partitionBy("category", *low, *high).orderBy("first_id")
-    return boxes.withColumns(
-        {
-            "id_rank": F.row_number().over(Window.partitionBy("category").orderBy("first_id")),
-            "copies_ahead": F.when(is_point, F.sum("n_items").over(same_box) - F.col("n_items")).otherwise(0),
-        }
-    )
+    cells = [f"greatest(least(floor(vector[{i}] * {2 * width**0.5}D), 3), 0)" for i in range(min(width, 31))]
+    bits = ", ".join([*(f"{cell} DIV 2" for cell in cells), *(f"{cell} % 2" for cell in cells)])
+    return f"aggregate(array({bits}), 0L, (code, bit) -> 2 * code + ((code & 1) ^ bit))"
 
 
 def _score_cap(width: int) -> str:
     """An upper bound on a query's dot product with anything in a block.
 
-    With the query scaled to the block's ``radius`` r, a vector p no longer than r at distance d from it has
-    a dot product of at most r**2 - d**2 / 2, and d is at least the distance to the box.
+    With the query scaled to the block's ``radius`` r, a vector no longer than r at distance d from it has a
+    dot product of at most r**2 - d**2 / 2, and d is at least the distance to the box.
     """
     scaled = (f"vector[{i}] * radius / length" for i in range(width))
     gaps = " + ".join(f"pow(greatest(low_{i} - {x}, {x} - high_{i}, 0), 2)" for i, x in enumerate(scaled))

@@ -10,8 +10,9 @@ from starsift.functions.vectors import dot
 from starsift.model.matching import Tiling, best_by_dot_product, nearest_by_cosine
 from starsift.operators.ordering import top_per_group
 from starsift.operators.rankings import LIST_LENGTH
+from starsift.operators.search import distinct_products
 from starsift.operators.selection import Ids, keep_ids, one_side
-from starsift.operators.skew import join_lookup
+from starsift.operators.joins import broadcast_if_small, join_lookup
 from starsift.schema import PRODUCT, SIDES, USER, Side
 from starsift.sources.scratch import materialize
 
@@ -19,31 +20,42 @@ PANEL_USERS = 1_000
 MAX_MISS_RATE = 0.04
 
 
-def best_products(
+def best_product_lists(
     model: DataFrame,
     ids: Ids | None = None,
     k: int = LIST_LENGTH,
     rated: DataFrame | None = None,
     tiling: Tiling = Tiling(),
 ) -> DataFrame:
-    """The ``k`` highest-scoring products of all the model's users or the given ones, ties by id.
+    """One row for each of the model's users, or each given one that it knows, with their ``k`` best ``matches``.
 
     Products that a user has reviewed stay in, unless the reviews are passed as ``rated``.
     """
     users = keep_ids(_vectors(model, USER), USER, ids)
     excluded = None if rated is None else rated.selectExpr("category", "user_id AS query_id", "product_id AS item_id")
-    return _best(users, _vectors(model, PRODUCT), k, excluded, tiling)
+    return _lists(users, _vectors(model, PRODUCT), k, tiling, excluded)
+
+
+def best_products(
+    model: DataFrame,
+    ids: Ids | None = None,
+    k: int = LIST_LENGTH,
+    rated: DataFrame | None = None,
+    tiling: Tiling = Tiling(),
+) -> DataFrame:
+    """``best_product_lists`` with one row per user and ``rank``. Ties go to the smaller product id."""
+    return _entries(best_product_lists(model, ids, k, rated, tiling), PRODUCT)
 
 
 def best_users(model: DataFrame, k: int = LIST_LENGTH, tiling: Tiling = Tiling()) -> DataFrame:
     """For every product, the ``k`` users predicted to rate it highest, ties by id."""
-    return _best(_vectors(model, PRODUCT), _vectors(model, USER), k, None, tiling)
+    return _entries(_lists(_vectors(model, PRODUCT), _vectors(model, USER), k, tiling), USER)
 
 
 def nearest_products(model: DataFrame, k: int = LIST_LENGTH, tiling: Tiling = Tiling()) -> DataFrame:
     """For every product, the ``k`` others whose vectors point most nearly the same way."""
-    products = _vectors(model, PRODUCT).toDF("category", "item_id", "vector")
-    return nearest_by_cosine(products, k, tiling).toDF("category", "anchor_id", "rank", "product_id", "similarity")
+    lists = nearest_by_cosine(_vectors(model, PRODUCT).toDF("category", "item_id", "vector"), k, tiling)
+    return _entries(lists, PRODUCT).toDF("category", "anchor_id", "rank", "product_id", "similarity")
 
 
 def shortlisted_products(
@@ -61,17 +73,17 @@ def shortlisted_products(
     """
     users, products = _vectors(model, USER), _vectors(model, PRODUCT)
     panel = top_per_group(users, ["category"], [F.xxhash64("user_id"), "user_id"], panel_users).drop("rank")
-    listed = materialize(_best(panel, products, k, None, tiling).groupBy(PRODUCT.key).count())
-    too_varied = listed.groupBy("category").agg(F.expr("count_if(count = 1) / sum(count) AS miss_rate"))
-    too_varied = too_varied.where(f"miss_rate > {max_miss_rate}")
-    marked = join_lookup(products.join(listed, PRODUCT.key, "left"), too_varied, ["category"], "left")
+    listed = materialize(_entries(_lists(materialize(panel), products, k, tiling), PRODUCT).groupBy(PRODUCT.key).count())
+    miss_rates = listed.groupBy("category").agg(F.expr("count_if(count = 1) / sum(count) AS miss_rate"))
+    too_varied = broadcast_if_small(miss_rates.where(f"miss_rate > {max_miss_rate}"))
+    marked = products.join(listed, PRODUCT.key, "left").join(too_varied, "category", "left")
     shortlist = marked.where("count IS NOT NULL OR miss_rate IS NOT NULL").select(products.columns)
-    return _best(users, materialize(shortlist), k, None, tiling)
+    return _entries(_lists(users, materialize(shortlist), k, tiling), PRODUCT)
 
 
 def catalogue_of(reviews: DataFrame) -> DataFrame:
     """One title for each product that has reviews; the smallest, so that it is the same on every run."""
-    return reviews.groupBy(PRODUCT.key).agg(F.min("title").alias("title"))
+    return distinct_products(reviews).groupBy("product_id", "category").agg(F.min("title").alias("title"))
 
 
 def model_catalogue(model: DataFrame) -> DataFrame:
@@ -110,7 +122,12 @@ def _vectors(model: DataFrame, side: Side) -> DataFrame:
     return one_side(model, side, "factors")
 
 
-def _best(askers: DataFrame, offers: DataFrame, k: int, excluded: DataFrame | None, tiling: Tiling) -> DataFrame:
+def _lists(askers: DataFrame, offers: DataFrame, k: int, tiling: Tiling, excluded: DataFrame | None = None) -> DataFrame:
     queries, items = askers.toDF("category", "query_id", "vector"), offers.toDF("category", "item_id", "vector")
-    matches = best_by_dot_product(queries, items, k, excluded, tiling)
-    return matches.toDF("category", askers.columns[1], "rank", offers.columns[1], "score")
+    return best_by_dot_product(queries, items, k, excluded, tiling).toDF(*askers.columns[:2], "matches")
+
+
+def _entries(lists: DataFrame, listed: Side) -> DataFrame:
+    return lists.selectExpr("*", "posexplode(matches)").selectExpr(
+        *lists.columns[:2], "pos + 1 AS rank", f"col.item_id AS {listed.id_column}", "col.score"
+    )

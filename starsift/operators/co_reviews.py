@@ -1,13 +1,15 @@
 """Products that are alike because the same people review them.
 
 Pairing up all the products of every user is quadratic in the most active users. Instead each link from a
-user to an *anchor* product is first paired with the user's *head*: their few smallest product ids, which
-for most users is everything. That is linear in the links, and gives each anchor a *bar* to beat: the count
-of its k-th best partner so far.
+user to an *anchor* product is first paired with the user's *head*: all the products of an ordinary user, but
+only the few smallest ids of a prolific one. That is linear in the links, and gives each anchor a *bar* to
+beat: the count of its k-th best partner so far.
 
 What remains are the *tails* of prolific users. A product that shares fewer users than the bar cannot make
 the list, so each anchor can leave its longest tails closed (the MaxScore rule of Turtle and Flood, 1995).
 Closed tails are only probed for the candidates still in the running, so every listed count is exact.
+
+Pairs are by far the most rows, so they are made of numbers; products are numbered in the order of their ids.
 """
 
 from __future__ import annotations
@@ -16,57 +18,75 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.operators.graph import links
-from starsift.operators.ordering import top_per_group
+from starsift.operators.ordering import number_rows, top_per_group
 from starsift.operators.rankings import LIST_LENGTH
-from starsift.operators.skew import join_lookup
+from starsift.operators.joins import join_lookup
 from starsift.schema import ANONYMOUS_USER, PRODUCT, USER
 from starsift.sources.scratch import materialize, materialize_measured
 
-HEAD_LENGTH = 256
+# A user with more products than this is prolific.
+MAX_ORDINARY_PRODUCTS = 1_000
+HEAD_LENGTH = 50
 
 # At most this many tails stay closed per anchor. Any others are opened, which is exact as well.
 _MAX_CLOSED = 1_000
 
-_ANCHOR = ["category", "anchor_id"]
-_PAIR = [*_ANCHOR, "product_id"]
+_TASK_PAIRS = 5_000_000
+
+_PAIR = ["anchor", "product"]
 
 
-def co_reviewed_products(reviews: DataFrame, k: int = LIST_LENGTH, head_length: int = HEAD_LENGTH) -> DataFrame:
+def co_reviewed_products(
+    reviews: DataFrame,
+    k: int = LIST_LENGTH,
+    max_ordinary_products: int = MAX_ORDINARY_PRODUCTS,
+    head_length: int = HEAD_LENGTH,
+) -> DataFrame:
     """Each product's ``k`` partners with the most ``shared_users``, ties by id.
 
     ``overlap`` is the shared users over the users of either product. The anonymous user stands for many
     people and is left out; nobody else is.
     """
-    head_length = max(head_length, k + 1)
     known = materialize(links(reviews.where(F.col("user_id") != ANONYMOUS_USER)))
-    heads, (longest_tail,) = materialize_measured(_heads(known, head_length), F.max("tail_length"))
-    anchored = known.withColumnRenamed("product_id", "anchor_id").join(heads, USER.key)
-    counts = _add_up(_pairs(anchored, "head"))
-    if longest_tail:
-        counts = _add_tails(materialize(counts), anchored.where("tail_length > 0").drop("head"), k, head_length)
-
-    audiences = known.groupBy(PRODUCT.key).count()
-    best = _best_partners(counts, k).join(audiences.toDF(*_ANCHOR, "anchor_users"), _ANCHOR)
-    return join_lookup(best, audiences, PRODUCT.key).selectExpr(
-        *_ANCHOR,
+    audiences = known.groupBy(PRODUCT.key).agg(F.count("*").alias("n_users"))
+    products = materialize(number_rows(audiences, PRODUCT.key, product=[]))
+    is_ordinary = f"degree <= {max_ordinary_products}"
+    degrees = known.groupBy(USER.key).agg(F.count("*").alias("degree"))
+    users, (n_prolific, n_pairs) = materialize_measured(
+        degrees.withColumn("user", F.monotonically_increasing_id()),
+        F.expr(f"count_if(NOT {is_ordinary})"),
+        F.expr(f"coalesce(sum(IF({is_ordinary}, degree * degree, 0)), 0)"),
+    )
+    edges = known.join(products, PRODUCT.key).join(users, USER.key).select("user", "degree", "product")
+
+    # Spark would size these tasks by their input, which is far smaller than the pairs that they make.
+    n_tasks = max(reviews.sparkSession.sparkContext.defaultParallelism, n_pairs // _TASK_PAIRS)
+    baskets = _gather(edges.where(is_ordinary).repartition(n_tasks, "user"), "user")
+    pairs = _pairs(baskets.withColumn("anchor", F.explode("products")))
+    if n_prolific:
+        prolific = materialize(edges.where(f"NOT {is_ordinary}"))
+        counts = _count_with_prolific(pairs, prolific, k, head_length, max_ordinary_products)
+    else:
+        counts = _add_up(pairs)
+
+    anchors = products.selectExpr("product AS anchor", "product_id AS anchor_id", "n_users AS anchor_users")
+    return _best_partners(counts, k).join(anchors, "anchor").join(products, "product").selectExpr(
+        "category",
+        "anchor_id",
         "rank",
         "product_id",
         "shared_users",
-        "shared_users / (anchor_users + count - shared_users) AS overlap",
+        "shared_users / (anchor_users + n_users - shared_users) AS overlap",
     )
 
 
-def _heads(known: DataFrame, head_length: int) -> DataFrame:
-    heads = top_per_group(known, USER.key, ["product_id"], head_length).groupBy(USER.key).agg(
-        F.collect_list("product_id").alias("head"), F.max("product_id").alias("head_end")
-    )
-    tails = known.groupBy(USER.key).agg(F.expr(f"greatest(count(*) - {head_length}, 0) AS tail_length"))
-    return heads.join(tails, USER.key)
+def _gather(edges: DataFrame, *key: str) -> DataFrame:
+    """The ``products`` of each group, which the caller keeps short."""
+    return edges.groupBy(*key).agg(F.collect_list("product").alias("products"))
 
 
-def _pairs(anchored: DataFrame, products: str) -> DataFrame:
-    pairs = anchored.selectExpr(*_ANCHOR, f"explode({products}) AS product_id", "1L AS shared_users")
-    return pairs.where("product_id != anchor_id")
+def _pairs(anchored: DataFrame) -> DataFrame:
+    return anchored.selectExpr("anchor", "explode(products) AS product", "1L AS shared_users").where("product != anchor")
 
 
 def _add_up(pairs: DataFrame) -> DataFrame:
@@ -74,52 +94,53 @@ def _add_up(pairs: DataFrame) -> DataFrame:
 
 
 def _best_partners(counts: DataFrame, k: int) -> DataFrame:
-    return top_per_group(counts, _ANCHOR, [F.desc("shared_users"), "product_id"], k)
-
-
-def _add_tails(counts: DataFrame, prolific: DataFrame, k: int, chunk_length: int) -> DataFrame:
-    """Exact counts for every pair that can make a list, given head counts and the prolific users' links."""
-    prolific = materialize(prolific)
-    tails = prolific.where("anchor_id > head_end").withColumnRenamed("anchor_id", "product_id")
-    bars = _best_partners(counts, k).where(f"rank = {k}").selectExpr(
-        *_ANCHOR, "shared_users AS bar", "product_id AS bar_id"
-    )
-    bars = materialize(bars.join(counts.groupBy(_ANCHOR).agg(F.count("*").alias("n_partners")), _ANCHOR))
-    closed = materialize(_closed_tails(prolific, bars))
-
-    opened = prolific.join(closed, [*_ANCHOR, "user_id"], "anti")
-    so_far = _add_up(counts.unionByName(_open_tails(opened, tails, chunk_length)))
-    needed = closed.groupBy(_ANCHOR).count().join(bars, _ANCHOR, "right").selectExpr(
-        *_ANCHOR, "bar - coalesce(count, 0) AS needed", "bar_id"
+    return top_per_group(counts, ["anchor"], [F.desc("shared_users"), "product"], k)
+
+
+def _count_with_prolific(pairs: DataFrame, prolific: DataFrame, k: int, head_length: int, chunk_length: int) -> DataFrame:
+    """Exact counts for every pair that can make a list, from ordinary users' pairs and prolific users' edges."""
+    heads = _gather(top_per_group(prolific, ["user"], ["product"], head_length), "user")
+    heads = materialize(heads.withColumn("head_end", F.array_max("products")))
+    anchored = prolific.withColumnRenamed("product", "anchor").join(heads, "user")
+    tails = anchored.where("anchor > head_end").selectExpr("user", "degree", "anchor AS product")
+    counts = materialize(_add_up(pairs.union(_pairs(anchored))))
+
+    bars = _best_partners(counts, k).where(f"rank = {k}").selectExpr("anchor", "shared_users AS bar", "product AS bar_product")
+    bars = materialize(bars.join(counts.groupBy("anchor").agg(F.count("*").alias("n_partners")), "anchor"))
+    closed = materialize(_closed_tails(anchored.drop("products"), bars))
+    opened = anchored.select("anchor", "user", "degree").join(closed, ["anchor", "user"], "anti")
+    opened, (n_opened,) = materialize_measured(opened, F.count("*"))
+    if n_opened:
+        reopened = _add_up(counts.join(opened, "anchor", "semi").union(_open_tails(opened, tails, chunk_length)))
+        counts = counts.join(opened, "anchor", "anti").union(reopened)
+
+    needed = bars.join(closed.groupBy("anchor").count(), "anchor", "left").selectExpr(
+        "anchor", "bar - coalesce(count, 0) AS needed", "bar_product"
     )
-    in_running = "needed IS NULL OR shared_users > needed OR (shared_users = needed AND product_id <= bar_id)"
-    candidates = materialize(join_lookup(so_far, needed, _ANCHOR, "left").where(in_running).select(counts.columns))
+    in_running = "needed IS NULL OR shared_users > needed OR (shared_users = needed AND product <= bar_product)"
+    candidates = join_lookup(counts, needed, ["anchor"], "left").where(in_running).select(*_PAIR, "shared_users")
+    found = candidates.join(closed, "anchor").join(tails, ["user", "product"], "semi")
+    return _add_up(candidates.union(found.selectExpr(*_PAIR, "1L AS shared_users")))
 
-    found = candidates.join(closed, _ANCHOR).join(tails, [*USER.key, "product_id"], "semi")
-    return _add_up(candidates.unionByName(found.selectExpr(*_PAIR, "1L AS shared_users")))
 
-
-def _closed_tails(prolific: DataFrame, bars: DataFrame) -> DataFrame:
+def _closed_tails(anchored: DataFrame, bars: DataFrame) -> DataFrame:
     """The users whose tails each anchor leaves closed: the longest, as far as that is safe and pays.
 
     Fewer tails than the bar are always safe. As many as the bar are safe if a product in all of them would
     lose the tie by id. Probing pays if the tail outnumbers the candidates, or if the bar still rules out
     most of them.
     """
-    order = [F.desc("tail_length"), "user_id"]
-    longest = top_per_group(prolific, _ANCHOR, order, _MAX_CLOSED).withColumn(
-        "tails_start", F.max("head_end").over(Window.partitionBy(_ANCHOR).orderBy("rank"))
+    longest = top_per_group(anchored, ["anchor"], [F.desc("degree"), "user"], _MAX_CLOSED).withColumn(
+        "tails_start", F.max("head_end").over(Window.partitionBy("anchor").orderBy("rank"))
     )
-    safe = "rank < bar OR (rank = bar AND bar_id <= tails_start)"
-    pays = "tail_length > n_partners OR 2 * rank <= bar"
-    return longest.join(bars, _ANCHOR).where(safe).where(pays).select(*_ANCHOR, "user_id")
+    safe = "rank < bar OR (rank = bar AND bar_product <= tails_start)"
+    pays = "degree > n_partners OR 2 * rank <= bar"
+    return longest.join(bars, "anchor").where(safe).where(pays).select("anchor", "user")
 
 
 def _open_tails(opened: DataFrame, tails: DataFrame, chunk_length: int) -> DataFrame:
     """Pair anchors with whole tails, which are cut into chunks so that one user's work is spread out."""
-    n_chunks = f"ceil(tail_length / {chunk_length})"
-    chunks = tails.groupBy(*USER.key, F.expr(f"pmod(xxhash64(product_id), {n_chunks}) AS chunk")).agg(
-        F.collect_list("product_id").alias("products")
-    )
-    wanted = opened.selectExpr(*_ANCHOR, "user_id", f"explode(sequence(0L, {n_chunks} - 1)) AS chunk")
-    return _pairs(join_lookup(wanted, chunks, [*USER.key, "chunk"]), "products")
+    n_chunks = f"ceil(degree / {chunk_length})"
+    chunks = _gather(tails.withColumn("chunk", F.expr(f"pmod(xxhash64(product), {n_chunks})")), "user", "chunk")
+    wanted = opened.withColumn("chunk", F.expr(f"explode(sequence(0L, {n_chunks} - 1))"))
+    return _pairs(join_lookup(wanted, chunks, ["user", "chunk"]))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starsift.kernels import label_components, peel_links
 from starsift.operators.selection import by_side, one_side
-from starsift.operators.skew import join_lookup
+from starsift.operators.joins import join_lookup
 from starsift.schema import ENTITY_KEY, PRODUCT, SIDES, USER
 from starsift.sources.scratch import materialize, materialize_measured, release
 
@@ -31,7 +31,7 @@ def connected_components(reviews: DataFrame, task_edges: int = TASK_EDGES) -> Da
 
     Each user is first merged into one of their products, which leaves a graph of products alone.
     """
-    hubs = materialize(reviews.groupBy(USER.key).agg(F.min("product_id").alias("hub")))
+    hubs = materialize(reviews.groupBy("user_id", "category").agg(F.min("product_id").alias("hub")))
     spokes = reviews.join(hubs, USER.key).selectExpr("category", "product_id AS a", "hub AS b")
     roots = _roots(_simplified(spokes), task_edges)
 

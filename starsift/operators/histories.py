@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import format_review_date
-from starsift.operators.ordering import totals_ahead
 from starsift.operators.selection import Ids, keep_ids
+from starsift.operators.joins import broadcast_if_small, join_null_safe
 from starsift.schema import PRODUCT, USER, Side
 from starsift.sources.scratch import materialize
 
@@ -35,7 +35,7 @@ def newest_first(rows: DataFrame, side: Side, max_list_rows: int = MAX_LIST_ROWS
     ``position`` is 1 plus the owner's rows with a later time; a null time is the earliest. The rows are
     shuffled once: the range partitioning that sorts them also serves the ranking window.
     """
-    long_lists = rows.groupBy(side.key).count().where(f"count > {max_list_rows}").select(side.key)
+    long_lists = broadcast_if_small(rows.groupBy(side.key).count().where(f"count > {max_list_rows}"))
     if long_lists.isEmpty():
         pieces, piece_key, ahead = rows, side.key, F.lit(0).cast("bigint")
     else:
@@ -57,14 +57,26 @@ def _cut(rows: DataFrame, side: Side, long_lists: DataFrame) -> DataFrame:
     An ordinary list stays one piece. A long one gets a piece per review time, placed by the totals per time,
     and ``salt`` splits even that if very many reviews share the time.
     """
-    times = rows.join(materialize(long_lists), side.key, "semi").groupBy(*side.key, "review_time").count()
-    placed = totals_ahead(times, side.key, [F.desc_nulls_last("review_time")], ahead=F.col("count"))
-    same_time = " AND ".join(f"review.{name} <=> piece.{name}" for name in (*side.key, "review_time"))
-    joined = rows.withColumn("salt", F.spark_partition_id()).alias("review").join(
-        materialize(placed).alias("piece"), F.expr(same_time), "left"
-    )
-    return joined.selectExpr(
-        *(f"review.{name}" for name in rows.columns),
-        "coalesce(piece.ahead, 0) AS ahead",
-        "nvl2(piece.ahead, review.salt, 0) AS salt",
+    times = rows.join(long_lists, side.key, "semi").groupBy(*side.key, "review_time").count()
+    placed = _count_later(times, side)
+    salted = rows.withColumn("salt", F.spark_partition_id())
+    return join_null_safe(salted, materialize(placed), [*side.key, "review_time"], "left").selectExpr(
+        *rows.columns, "coalesce(ahead, 0) AS ahead", "nvl2(ahead, salt, 0) AS salt"
     )
+
+
+def _count_later(times: DataFrame, side: Side) -> DataFrame:
+    """From the ``count`` per list and time to the rows ``ahead``, in two steps over windows of bounded size.
+
+    Times are summed within spans of about three days, and the totals of the spans across them.
+    """
+
+    def later(partition: list[str], time: str) -> Column:
+        return F.sum("count").over(Window.partitionBy(partition).orderBy(F.desc_nulls_last(time))) - F.col("count")
+
+    span_key = [*side.key, "span"]
+    times = times.withColumn("span", F.shiftright("review_time", 18))
+    spans = times.groupBy(span_key).agg(F.sum("count").alias("count"))
+    spans = spans.select(*span_key, later(side.key, "span").alias("in_later_spans"))
+    joined = join_null_safe(times.withColumn("in_span", later(span_key, "review_time")), spans, span_key)
+    return joined.selectExpr(*side.key, "review_time", "in_later_spans + in_span AS ahead")

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.labels import entity_label
-from starsift.operators.ordering import totals_ahead
+from starsift.operators.ordering import number_rows
 from starsift.operators.search import directory
 from starsift.operators.selection import by_side, one_side
-from starsift.operators.skew import join_lookup
+from starsift.operators.joins import broadcast_if_small
 from starsift.schema import ENTITY_KEY, PRODUCT, SIDES, USER, Side
 
 MODEL_SOURCE = "als"
@@ -35,7 +35,7 @@ def rating_totals(reviews: DataFrame) -> DataFrame:
 
 def number_entities(totals: DataFrame) -> DataFrame:
     """Add ``model_index`` to ``rating_totals``: from 0 and without gaps in each category and side."""
-    numbered = totals_ahead(totals, _INDEX_GROUP, index_order(), model_index=F.lit(1))
+    numbered = number_rows(totals, index_order(), model_index=_INDEX_GROUP)
     return numbered.withColumn("model_index", as_index("model_index"))
 
 
@@ -79,7 +79,7 @@ def number_newcomers(indexes: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Indexes for the ids in the reviews ``arrivals`` that ``indexes`` lacks, following on without a gap."""
     newcomers = number_entities(rating_totals(arrivals).join(indexes, ENTITY_KEY, "anti"))
     taken = indexes.groupBy(_INDEX_GROUP).agg(F.expr("max(model_index) + 1L AS taken"))
-    return join_lookup(newcomers, taken, _INDEX_GROUP, "left").select(
+    return newcomers.join(broadcast_if_small(taken), _INDEX_GROUP, "left").select(
         *ENTITY_KEY, as_index("model_index + coalesce(taken, 0)").alias("model_index")
     )
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.operators.joins import join_null_safe
 from starsift.operators.selection import by_side
 from starsift.schema import ENTITY_KEY, PRODUCT
 
@@ -22,7 +23,7 @@ def latest_ratings(reviews: DataFrame) -> DataFrame:
     """Each user's latest rating of each product. Ties go to the later delivery, then the higher rating."""
     if "delivery_id" not in reviews.columns:
         reviews = reviews.withColumn("delivery_id", F.lit(None).cast("bigint"))
-    winners = reviews.groupBy(PAIR_KEY).agg(F.expr(f"max({_RECENCY}) AS latest"))
+    winners = reviews.groupBy(*reversed(PAIR_KEY)).agg(F.expr(f"max({_RECENCY}) AS latest"))
     return winners.select(*PAIR_KEY, "latest.rating", "latest.review_time", "latest.delivery_id")
 
 
@@ -65,9 +66,9 @@ def name_sightings(reviews: DataFrame) -> DataFrame:
 
 def name_sighting_changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The sightings in ``arrivals`` that are new, or later than the stored ones."""
-    same_name = " AND ".join(f"new.{column} <=> old.{column}" for column in NAME_KEY)
-    known = F.expr(f"{same_name} AND (new.seen_at IS NULL OR new.seen_at <= old.seen_at)")
-    return name_sightings(arrivals).alias("new").join(stored.alias("old"), known, "anti")
+    known = stored.selectExpr(*NAME_KEY, "struct(seen_at) AS stored")
+    compared = join_null_safe(name_sightings(arrivals), known, NAME_KEY, "left")
+    return compared.where("stored IS NULL OR struct(seen_at) > stored").drop("stored")
 
 
 def current_names(sightings: DataFrame) -> DataFrame:

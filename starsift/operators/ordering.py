@@ -1,4 +1,4 @@
-"""Ranks and running totals in groups too large for one task, such as a whole category."""
+"""Ranking rows in groups too large for one task, such as a whole category."""
 
 from __future__ import annotations
 
@@ -7,47 +7,52 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.sources.scratch import materialize
+from starsift.operators.joins import broadcast_if_small
+from starsift.sources.scratch import materialize, materialize_measured, release
 
 Order = Sequence[Column | str]
 
+# Up to this many rows in all, cutting them into slices costs more than it saves.
+UNSLICED_ROWS = 100_000
+
+# The longest list that Spark, by default, trims in every task before shuffling.
+_GROUP_LIMIT = 1_000
+
 
 def top_per_group(rows: DataFrame, groups: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``rank`` from 1.
 
-    For ``k`` up to 1,000 Spark keeps only that many rows per group in every task before it shuffles, so
-    the size of a group does not matter. Longer lists are numbered in slices.
+    Every task keeps only ``k`` rows per group before the shuffle, so the size of a group does not matter.
     """
-    if k > 1_000:
-        numbered = totals_ahead(rows, groups, order, rank=F.lit(1)).where(f"rank < {k}")
-        return numbered.withColumn("rank", F.expr("int(rank + 1)"))
-    rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+    if k > _GROUP_LIMIT:
+        return number_rows(rows, order, rank=groups).where(f"rank < {k}").withColumn("rank", F.expr("int(rank + 1)"))
+    # Sorting is fastest with the most varied column first, and groups are listed from coarse to fine.
+    rank = F.row_number().over(Window.partitionBy(*reversed(groups)).orderBy(*order))
     return rows.withColumn("rank", rank).where(f"rank <= {k}")
 
 
-def totals_ahead(rows: DataFrame, groups: Sequence[str], order: Order, **weights: Column) -> DataFrame:
-    """Add, for each named weight, its sum over the rows that come earlier in the same group.
+def number_rows(rows: DataFrame, order: Order, **numberings: Sequence[str]) -> DataFrame:
+    """Number the rows from 0 along ``order``: one new column per keyword, restarting in each of its groups.
 
-    A weight of 1 numbers the rows from 0. ``order`` must be free of ties and ``groups`` free of nulls.
+    ``order`` must be free of ties and the groups free of nulls. With several numberings, each list of group
+    columns must start the longest one, by which the rows are sorted first.
 
-    The rows are cut into sorted slices of even size. Each slice sums its own rows, and a table with one
-    row per slice supplies what came before it. The slices are stored first because their bounds come from
-    a sample and would differ if they were computed twice.
+    The rows are cut into sorted slices of even size. Each slice counts its own rows, and a table with a row
+    per slice and group says how many came before. The slices are stored first, because their bounds come
+    from a sample and would differ if they were computed twice.
     """
-    sliced = rows.repartitionByRange(*groups, *order)
-    sliced = materialize(sliced.withColumns({**weights, "slice": F.spark_partition_id()}))
-    slice_key = [*groups, "slice"]
-
-    totals = sliced.groupBy(slice_key).agg(*(F.sum(name).alias(name) for name in weights))
-    across = Window.partitionBy(*groups).orderBy("slice")
-    offsets = totals.select(*slice_key, *(_sum_before(name, across).alias(f"{name}_offset") for name in weights))
-
-    within = Window.partitionBy(slice_key).orderBy(*order)
-    local = sliced.withColumns({name: _sum_before(name, within) for name in weights})
-    return local.join(offsets, slice_key).selectExpr(
-        *rows.columns, *(f"{name} + {name}_offset AS {name}" for name in weights)
-    )
-
-
-def _sum_before(name: str, window: Window) -> Column:
-    return F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(name)
+    finest = max(numberings.values(), key=len)
+    stored, (n_rows,) = materialize_measured(rows, F.count("*"))
+    if n_rows <= UNSLICED_ROWS:
+        windows = {name: Window.partitionBy(*groups).orderBy(*finest, *order) for name, groups in numberings.items()}
+        return stored.withColumns({name: F.row_number().over(window).cast("bigint") - 1 for name, window in windows.items()})
+
+    in_order = stored.repartitionByRange(*finest, *order).sortWithinPartitions(*finest, *order)
+    numbered = sliced = materialize(in_order.selectExpr("*", "spark_partition_id() AS slice", "monotonically_increasing_id() AS seq"))
+    release(stored)
+    for name, groups in numberings.items():
+        sizes = sliced.groupBy(*groups, "slice").agg(F.count("*").alias("size"), F.min("seq").alias("first_seq"))
+        before = F.sum("size").over(Window.partitionBy(*groups).orderBy("slice")) - F.col("size")
+        shifts = broadcast_if_small(sizes.select(*groups, "slice", (before - F.col("first_seq")).alias(name)))
+        numbered = numbered.join(shifts, [*groups, "slice"])
+    return numbered.selectExpr(*rows.columns, *(f"seq + {name} AS {name}" for name in numberings))

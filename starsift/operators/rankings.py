@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.ordering import top_per_group, totals_ahead
+from starsift.operators.joins import broadcast_if_small
+from starsift.operators.ordering import number_rows, top_per_group
 from starsift.operators.selection import Ids, requested_keys
 from starsift.schema import PRODUCT
-from starsift.sources.scratch import materialize
 
 LIST_LENGTH = 10
 POPULAR_MIN_REVIEWS = 10
@@ -41,6 +41,11 @@ def best_listings(listings: DataFrame, k: int = LIST_LENGTH, per: Sequence[str]
     return top_per_group(listings, per, listing_order(), k).select(*per, "rank", *LISTING_COLUMNS)
 
 
+def as_list_per_category(best: DataFrame, name: str) -> DataFrame:
+    """The rows of ``best_listings`` as one array per category, in rank order."""
+    return best.groupBy("category").agg(F.sort_array(F.collect_list(F.struct("rank", *LISTING_COLUMNS))).alias(name))
+
+
 def top_products(reviews: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """The best-rated listings with no minimum count, so a single five-star review can lead."""
     return best_listings(product_ratings(reviews), k)
@@ -55,38 +60,39 @@ def popular_products(
 
 def ranked_listings(reviews: DataFrame) -> DataFrame:
     """Every listing with its place in the category's full ranking, from 1."""
-    numbered = totals_ahead(product_ratings(reviews), ["category"], listing_order(), rank=F.lit(1))
+    numbered = number_rows(product_ratings(reviews), listing_order(), rank=["category"])
     return numbered.withColumn("rank", F.expr("rank + 1"))
 
 
-def with_alternatives(rows: DataFrame, reviews: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """Add ``alternatives``: the ``k`` best listings of the row's category other than its own product.
+def similar_products(reviews: DataFrame, ids: Ids | None = None, k: int = LIST_LENGTH) -> DataFrame:
+    """For all products or the given ones, the best-rated other listings. No likeness is measured.
 
-    No product needs more than its own ``k`` best listings, so the category's first ``2k`` of those hold
-    ``k`` for whichever product is left out. Each row filters that one short array.
+    ``co_reviewed_products`` and ``nearest_products`` do measure it.
     """
-    useful = top_per_group(product_ratings(reviews), PRODUCT.key, listing_order(), k)
-    entry = f"struct(rank, {', '.join(LISTING_COLUMNS)})"
-    shortlists = best_listings(useful.drop("rank"), 2 * k).groupBy("category").agg(
-        F.expr(f"sort_array(collect_list({entry})) AS shortlist")
-    )
-    others = f"slice(filter(shortlist, entry -> entry.product_id != product_id), 1, {k})"
-    joined = rows.join(materialize(shortlists), "category", "left")
-    return joined.selectExpr(*rows.columns, f"coalesce({others}, array()) AS alternatives")
+    return Alternatives(reviews, k).list_for(requested_keys(reviews, PRODUCT, reviews if ids is None else ids))
 
 
-def list_alternatives(anchors: DataFrame) -> DataFrame:
-    """One row per entry of the ``alternatives`` of each anchor product, in rank order."""
-    entries = anchors.selectExpr("category", "product_id AS anchor_id", "posexplode(alternatives)")
-    return entries.selectExpr(
-        "category", "anchor_id", "pos + 1 AS rank", *(f"col.{name}" for name in LISTING_COLUMNS)
-    )
+class Alternatives:
+    """The ``k`` best listings of a category other than those of a given product, for any product.
 
-
-def similar_products(reviews: DataFrame, ids: Ids | None = None, k: int = LIST_LENGTH) -> DataFrame:
-    """For all products or the given ones, the best-rated other listings. No likeness is measured.
-
-    ``co_reviewed_products`` and ``nearest_products`` do measure it.
+    No product needs more than its own ``k`` best listings, so the category's first ``2k`` of those hold ``k``
+    for whichever product is left out. Each product filters that one short array.
     """
-    anchors = requested_keys(reviews, PRODUCT, reviews if ids is None else ids)
-    return list_alternatives(with_alternatives(anchors, reviews, k))
+
+    def __init__(self, reviews: DataFrame, k: int = LIST_LENGTH) -> None:
+        useful = top_per_group(product_ratings(reviews), PRODUCT.key, listing_order(), k).drop("rank")
+        self.shortlists = broadcast_if_small(as_list_per_category(best_listings(useful, 2 * k), "shortlist"))
+        self.k = k
+
+    def attach_to(self, rows: DataFrame) -> DataFrame:
+        """Add the array ``alternatives`` to rows that name a product; it is empty if they name none."""
+        others = f"slice(filter(shortlist, entry -> entry.product_id != product_id), 1, {self.k})"
+        joined = rows.join(self.shortlists, "category", "left")
+        return joined.selectExpr(*rows.columns, f"coalesce({others}, array()) AS alternatives")
+
+    def list_for(self, anchors: DataFrame) -> DataFrame:
+        """One row per anchor product and alternative. The rows of an anchor come together, in rank order."""
+        entries = self.attach_to(anchors).selectExpr("category", "product_id", "posexplode(alternatives)")
+        return entries.selectExpr(
+            "category", "product_id AS anchor_id", "pos + 1 AS rank", *(f"col.{name}" for name in LISTING_COLUMNS)
+        )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.skew import join_lookup
+from starsift.operators.joins import join_lookup
 from starsift.schema import PRODUCT
 
 # Helpful votes and all votes, as in "2/3".

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.operators.joins import broadcast_if_small
 from starsift.operators.ordering import top_per_group
-from starsift.sources.scratch import materialize
 
 SAMPLE_ROWS = 10_000
 
@@ -20,7 +20,7 @@ def sample_reviews(reviews: DataFrame, n: int = SAMPLE_ROWS, ordered: bool = Fal
     """
     if ordered:
         return top_per_group(reviews, ["category"], reviews.columns, n).drop("rank")
-    sizes = materialize(reviews.groupBy("category").count())
+    sizes = broadcast_if_small(reviews.groupBy("category").count())
     drawn = reviews.withColumn("draw", F.rand(seed)).join(sizes, "category").where(f"draw * count < {2 * n + 100}")
     place = F.row_number().over(Window.partitionBy("category").orderBy("draw"))
     return drawn.withColumn("place", place).where(f"place <= {n}").select(reviews.columns)

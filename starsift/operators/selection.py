@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.operators.skew import join_lookup
+from starsift.operators.joins import join_lookup
 from starsift.schema import PRODUCT, SIDES, USER, Side
 
 # One id, several ids, or a table with the id column and optionally ``category``.

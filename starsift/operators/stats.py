@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starsift.functions.dates import format_review_date
 from starsift.functions.labels import format_rating, rating_label
 from starsift.operators.selection import Ids, keep_ids, requested_keys
-from starsift.operators.skew import join_lookup
+from starsift.operators.joins import join_lookup
 from starsift.schema import PRODUCT, STARS, USER, Side
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import is_dated, utc_day
+from starsift.operators.joins import broadcast_if_small
 from starsift.operators.rankings import LIST_LENGTH, LISTING_KEY, POPULAR_MIN_REVIEWS, best_listings
 from starsift.schema import PRODUCT
-from starsift.sources.scratch import materialize
 
 
 def with_review_day(reviews: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def popular_products_by_year(
     next_year = F.lead("year").over(Window.partitionBy(LISTING_KEY).orderBy("year"))
     totals = _running_totals(reviews, LISTING_KEY, "year", F.year("day")).withColumn("next_year", next_year)
     calendars = with_review_day(reviews).groupBy("category").agg(F.expr("collect_set(year(day)) AS years"))
-    standings = totals.where(f"total_reviews >= {min_reviews}").join(materialize(calendars), "category").selectExpr(
+    standings = totals.where(f"total_reviews >= {min_reviews}").join(broadcast_if_small(calendars), "category").selectExpr(
         *LISTING_KEY,
         "explode(filter(years, y -> y >= year AND (next_year IS NULL OR y < next_year))) AS year",
         "total_reviews",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.operators.cleaning import clean_reviews, outcome_counts, rejected_reviews
+from starsift.operators.joins import broadcast_if_small
 from starsift.schema import RAW_REVIEW, REVIEW_COLUMNS
 from starsift.sources.csv_files import read_reviews_csv
 from starsift.sources.dumps import FILE_KEY, parse_dumps, read_review_dump
@@ -79,7 +80,7 @@ def convert_dumps(spark: SparkSession, dumps: RawFiles, out: str) -> tuple[DataF
         *FILE_KEY, "IF(accepted, n_records, NULL) AS n_records", "'malformed number in line ' || first_malformed_line AS error"
     )
     report = write_table(outcomes, f"{out}/report")
-    accepted = parsed.records().join(report.where("error IS NULL"), FILE_KEY, "semi")
+    accepted = parsed.records().join(broadcast_if_small(report.where("error IS NOT NULL")), FILE_KEY, "anti")
     converted = export_csv(accepted, f"{out}/csv", FILE_KEY)
     add_header_only_files(report.where("n_records = 0").select(FILE_KEY), f"{out}/csv", REVIEW_COLUMNS)
     return converted, report

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from starsift.functions.labels import parse_label
 from starsift.model.serving import recommend_with_fallback
-from starsift.operators.rankings import top_products, with_alternatives
+from starsift.operators.rankings import Alternatives, as_list_per_category, top_products
 from starsift.operators.stats import attach_stats, global_stats
 from starsift.plans import reports
 from starsift.plans.models import train_and_save, with_model_or_without
-from starsift.plans.parallel import run_together
+from starsift.parallel import run_together
 from starsift.schema import PRODUCT, STARS, USER, Side
 from starsift.sources.exports import export_small_csv
 from starsift.sources.scratch import materialize
@@ -52,12 +52,14 @@ def product_pages(page_views: DataFrame, reviews: DataFrame, out: str) -> DataFr
     """Per view of a product page, its statistics and suggestions. Writes its reviews and those suggestions."""
     views = picked_entities(page_views, PRODUCT)
     viewed = _viewed(views, PRODUCT)
-    steps = (
-        partial(reports.write_product_reviews, reviews, f"{out}/product_reviews", viewed),
-        partial(reports.write_similar_products, reviews, f"{out}/similar_products", viewed),
-        partial(with_alternatives, views, reviews),
-    )
-    *_, suggested = run_together(reviews.sparkSession, steps)
+
+    def suggest() -> DataFrame:
+        alternatives = Alternatives(reviews)
+        reports.write_anchor_lists(alternatives.list_for(viewed), f"{out}/similar_products")
+        return alternatives.attach_to(views)
+
+    steps = (suggest, partial(reports.write_product_reviews, reviews, f"{out}/product_reviews", viewed))
+    suggested, _ = run_together(reviews.sparkSession, steps)
     return attach_stats(suggested, reviews, PRODUCT).selectExpr(
         *views.columns, *_HEADLINE, "alternatives.product_id AS similar_ids"
     )
@@ -77,8 +79,7 @@ def overview_pages(reviews: DataFrame, out: str) -> DataFrame:
     def write_top_list() -> DataFrame:
         best = materialize(top_products(reviews))
         export_small_csv(best, f"{out}/top_products", ["rank"])
-        in_order = F.expr("sort_array(collect_list(struct(rank, product_id))).product_id AS top_product_ids")
-        return best.groupBy("category").agg(in_order)
+        return as_list_per_category(best, "best").selectExpr("category", "best.product_id AS top_product_ids")
 
     steps = (write_histogram, write_top_list, partial(reports.write_review_sample, reviews, f"{out}/review_sample"))
     stats, top_lists, _ = run_together(reviews.sparkSession, steps)

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.numbers import is_number, parse_number, parse_whole_part
+from starsift.operators.joins import broadcast_if_small
 from starsift.schema import REVIEW_COLUMNS, REVIEW_TYPES
 from starsift.sources.layout import RawFiles
-from starsift.sources.scratch import materialize_measured
 
 FILE_KEY = ["category", "file_name"]
 
@@ -68,8 +68,8 @@ def _typed(name: str) -> Column:
 
 def _scan(spark: SparkSession, files: RawFiles) -> tuple[DataFrame, DataFrame]:
     """The header table, and the data lines as text columns under their review names."""
-    last_place = F.greatest(*(f"place.{name}" for name in REVIEW_COLUMNS))
-    headers, (widest,) = materialize_measured(_headers(spark, files), F.max(last_place))
+    headers = broadcast_if_small(_headers(spark, files))
+    (widest,) = headers.coalesce(1).selectExpr("max(greatest(place.*))").first()
     places = range(1, (widest or 1) + 1)
     # With a column to prune, the parser pads short lines instead of raising and recovering for each.
     schema = ", ".join(f"field_{place} string" for place in (*places, "unused"))

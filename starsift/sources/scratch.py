@@ -11,7 +11,7 @@ import uuid
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from starsift.sources.files import hadoop_path
 
@@ -50,13 +50,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
         return f"{_session_folders[spark.sparkContext]}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return that table, in ``spark`` if that is given.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and return that table.
 
     Besides cutting the lineage, this shows Spark the true size of the rows, so a join broadcasts them
     only if they are under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles them otherwise.
     """
-    spark = spark or rows.sparkSession
+    spark = rows.sparkSession
     folder = scratch_path(spark, "table")
     rows.write.parquet(folder)
     table = spark.read.schema(rows.schema).parquet(folder)
@@ -64,10 +64,11 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return table
 
 
-def materialize_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame, Row]:
-    """``materialize`` the rows and also return the given aggregates over all of them."""
-    table = materialize(rows)
-    return table, table.agg(*measures).first()
+def materialize_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame, tuple]:
+    """``materialize`` the rows and also return the given aggregates, gathered while they are written."""
+    seen = Observation()
+    table = materialize(rows.observe(seen, *(measure.alias(f"measure_{i}") for i, measure in enumerate(measures))))
+    return table, tuple(seen.get[f"measure_{i}"] for i in range(len(measures)))
 
 
 def release(*tables: DataFrame) -> None:

@@ -20,7 +20,6 @@ from starsift.operators.selection import by_side
 from starsift.operators.stats import review_totals
 from starsift.operators.trends import with_review_day
 from starsift.schema import ENTITY_KEY, STARS, USER
-from starsift.sources.scratch import materialize, release
 from starsift.sources.versions import KeyedTable
 from starsift.streaming.runner import for_each_batch
 
@@ -54,11 +53,11 @@ class LiveTable(ABC):
         self.table.upsert(changes, label)
 
     def _handle(self, changes: DataFrame, batch_id: int) -> None:
-        # Spark commits a batch's state only as its rows are read, and a replayed batch that is already
-        # published would not be read at all. Storing the rows first reads them exactly once in any case.
-        stored = materialize(changes, self.table.spark)
-        self._publish(stored, f"batch-{batch_id}")
-        release(stored)
+        label = f"batch-{batch_id}"
+        if self.table.folder.holds(label):
+            # A replayed batch is not written again, but Spark commits its state only as its rows are read.
+            changes.write.format("noop").mode("append").save()
+        self._publish(changes, label)
 
 
 class LiveUserStats(LiveTable):

@@ -79,13 +79,13 @@ def test_components_and_core_of_awkward_reviews(spark, awkward_data):
     assert_same_rows(rows_of(dense_rating_core(spark, awkward_data)), core_by_peeling(edges, 5))
 
 
-@pytest.mark.parametrize(("k", "head_length"), [(1, 2), (3, 6), (10, 12)])
-def test_partners_are_exact_however_prolific_some_users_are(spark, k, head_length):
+@pytest.mark.parametrize(("k", "max_ordinary_products", "head_length"), [(1, 2, 2), (3, 15, 6), (10, 12, 12), (4, 5, 2)])
+def test_partners_are_exact_however_prolific_some_users_are(spark, k, max_ordinary_products, head_length):
     draw = random.Random(k)
     edges = []
     for category in map(str, range(24)):
         reach = [draw.choice([0.1, 0.3, 0.7, 1.0]) for _ in range(draw.randrange(7))] + [0.04] * draw.choice([0, 10, 80])
         for user, share in [*enumerate(reach), ("unknown", 0.9)]:
             edges += [(category, str(user), str(product)) for product in range(70) if draw.random() < share]
-    partners = co_reviewed_products(as_reviews(spark, edges + edges[:50]), k, head_length)
+    partners = co_reviewed_products(as_reviews(spark, edges + edges[:50]), k, max_ordinary_products, head_length)
     assert_same_rows(rows_of(partners), partners_by_comparing_all(edges, k))

@@ -6,8 +6,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from starsift.operators import ordering
 from starsift.operators.histories import user_history
-from starsift.operators.ordering import top_per_group, totals_ahead
+from starsift.operators.ordering import number_rows, top_per_group
 from starsift.operators.sampling import sample_reviews
 from starsift.queries.inputs import reviews_in
 from starsift.queries.reports import export_review_sample
@@ -19,13 +20,15 @@ from tests.compare import assert_same_rows, rows_of
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
 
-def test_running_totals_carry_across_slices(spark):
+@pytest.mark.parametrize("unsliced_rows", [0, 1_000])
+def test_numbers_carry_across_slices(spark, monkeypatch, unsliced_rows):
+    monkeypatch.setattr(ordering, "UNSLICED_ROWS", unsliced_rows)
     draw = random.Random(1)
-    rows = [(draw.choice("aaaabbc"), key, draw.randrange(9)) for key in draw.sample(range(10_000), 500)]
-    weighted = table(spark, "name string, key int, weight int", rows)
-    totals = totals_ahead(weighted, ["name"], [F.desc("key")], place=F.lit(1), ahead=F.col("weight"))
-    earlier = {row: [other[2] for other in rows if other[0] == row[0] and other[1] > row[1]] for row in rows}
-    assert_same_rows(rows_of(totals), [(*row, len(earlier[row]), sum(earlier[row])) for row in rows])
+    rows = [(draw.choice("aaaabbc"), key) for key in draw.sample(range(10_000), 500)]
+    numbered = number_rows(table(spark, "name string, key int", rows), [F.desc("key")], overall=[], place=["name"])
+    ranked = sorted(rows, key=lambda row: (row[0], -row[1]))
+    names = [name for name, _ in ranked]
+    assert_same_rows(rows_of(numbered), [(*row, n, n - names.index(row[0])) for n, row in enumerate(ranked)])
 
 
 @pytest.mark.parametrize("k", [3, 1_200])
@@ -38,7 +41,7 @@ def test_short_and_long_top_lists(spark, k):
 @pytest.mark.parametrize("max_list_rows", [20, 10_000])
 def test_histories_are_exported_whole_and_in_order(spark, tmp_path, max_list_rows):
     draw = random.Random(2)
-    times = [None, -5, *[100] * 30, *range(90, 130)]
+    times = [None, -5, *[100] * 30, *range(90, 110), *range(10**5, 10**6, 45_000)]
     raw = [review(draw.choice(["hot", f"a{n % 20}", f"z{n % 20}"]), f"p{n}", review_time=draw.choice(times)) for n in range(600)]
     histories = user_history(materialize(reviews_of(spark, raw)), max_list_rows=max_list_rows)
     export_csv(histories, str(tmp_path / "out"))

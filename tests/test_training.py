@@ -10,6 +10,7 @@ from starsift.model.baseline import rating_biases
 from starsift.model.evaluation import prediction_error
 from starsift.model.store import load_model, load_settings
 from starsift.model.training import ModelSettings, RatingMatrix, train_als
+from starsift.operators.indexes import rating_totals
 from starsift.operators.selection import interactions
 from starsift.plans.models import HOLD_OUT_FROM, tune
 from starsift.queries import stored_model, training
@@ -51,13 +52,15 @@ def test_the_trained_model_is_numbered_optimal_and_accurate(spark, sample_data):
     assert relative_error(vectors, ratings) < 0.55
 
 
-@pytest.mark.parametrize(("max_slot_ratings", "split_sides"), [(100, {"user", "product"}), (400, {"user"})])
-def test_ids_split_over_slots_end_with_one_optimal_vector(spark, sample_data, max_slot_ratings, split_sides):
-    reviews = reviews_in(spark, sample_data)
-    matrix = RatingMatrix.from_reviews(reviews, max_slot_ratings)
+@pytest.mark.parametrize("split_sides", [{"user", "product"}, {"user"}], ids=["both", "users"])
+def test_ids_split_over_slots_end_with_one_optimal_vector(spark, sample_data, split_sides):
+    clean = reviews_in(spark, sample_data)
+    reviews = clean.union(clean.where("user_id = 'unknown'"))
+    busiest_product = max(count for *_, count in rows_of(reviews.groupBy("category", "product_id").count()))
+    matrix = RatingMatrix.from_reviews(reviews, 100 if "product" in split_sides else busiest_product)
     assert matrix.split_sides == split_sides
     model = matrix.fit()
-    assert_matches_sql(model.drop("factors", "name"), f"FROM {INDEXES_SQL}", sample_data)
+    assert rows_of(model, "category", "side", "entity_id", "n_ratings") == rows_of(rating_totals(reviews))
     vectors, ratings = vectors_of(model), rows_of(interactions(reviews))
     assert max(distance_from_optimum(vectors[user], *rated) for user, rated in ratings_by_user(vectors, ratings).items()) < 1e-3
     assert relative_error(vectors, ratings) < 0.55
