@@ -47,6 +47,11 @@ def ingest_reviews(spark: SparkSession, dumps: RawFiles, table: str, on_error: s
     return store_reviews(read_review_dump(spark, dumps, on_error), table)
 
 
+def ingest_csv_files(spark: SparkSession, files: RawFiles, table: str) -> int:
+    """Load review CSV files into the review table, dropping no line, and return how many there were."""
+    return store_reviews(read_reviews_csv(spark, files), table)
+
+
 def reload_from_dumps(spark: SparkSession, dumps: RawFiles, table: str) -> DataFrame:
     """Replace the categories that have dump records, and count what each category of the table then holds."""
     records = read_review_dump(spark, dumps, "null")
@@ -77,7 +82,9 @@ def convert_dumps(spark: SparkSession, dumps: RawFiles, out: str) -> tuple[DataF
     """
     parsed = parse_dumps(spark, dumps)
     outcomes = parsed.file_reports().selectExpr(
-        *FILE_KEY, "IF(accepted, n_records, NULL) AS n_records", "'malformed number in line ' || first_malformed_line AS error"
+        *FILE_KEY,
+        "IF(accepted, n_records, NULL) AS n_records",
+        "'malformed number in line ' || first_malformed_line AS error",
     )
     report = write_table(outcomes, f"{out}/report")
     accepted = parsed.records().join(broadcast_if_small(report.where("error IS NOT NULL")), FILE_KEY, "anti")
