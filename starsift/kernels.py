@@ -41,11 +41,12 @@ def best_in_block(probes: pa.Table, items: pa.Table, k: int, decimals: int | Non
     is that of the k-th match, or minus infinity if there are fewer.
     """
     items = items.sort_by("item_id")
+    item_ids = items["item_id"].combine_chunks()
     queries = as_matrix(probes["vector"])
     basis = as_matrix(items["item_vector"]) if items.num_rows else np.empty((0, queries.shape[1]))
     floors = np.maximum(probes["floor"].to_numpy(), np.finfo(np.float64).min)
     skips = probes["skip"].combine_chunks()
-    places = pc.index_in(pc.list_flatten(skips), items["item_id"].combine_chunks())
+    places = pc.index_in(pc.list_flatten(skips), item_ids)
     skip_probe = pc.list_parent_indices(skips).filter(places.is_valid()).to_numpy()
     skip_item = places.drop_null().to_numpy()
 
@@ -62,7 +63,7 @@ def best_in_block(probes: pa.Table, items: pa.Table, k: int, decimals: int | Non
     n_matches = np.bincount(probe, minlength=len(queries))
     kth_merit = np.full(len(queries), -np.inf)
     kth_merit[n_matches == k] = merit[np.cumsum(n_matches)[n_matches == k] - 1]
-    fields = {"demerit": pa.array(-merit), "item_id": items["item_id"].combine_chunks().take(item), "score": pa.array(score)}
+    matches = pa.StructArray.from_arrays([-merit, item_ids.take(item), score], ["demerit", "item_id", "score"])
     return pa.table(
         {
             "category": probes["category"],
@@ -71,7 +72,7 @@ def best_in_block(probes: pa.Table, items: pa.Table, k: int, decimals: int | Non
             "vector": as_vectors(queries),
             "length": np.linalg.norm(queries, axis=1),
             "floor": kth_merit,
-            "matches": as_lists(pa.StructArray.from_arrays(fields.values(), list(fields)), n_matches),
+            "matches": as_lists(matches, n_matches),
         }
     )
 

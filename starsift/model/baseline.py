@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.joins import broadcast_if_small, join_lookup
+from starsift.operators.selection import as_entities
 from starsift.schema import PRODUCT, USER
 from starsift.sources.scratch import materialize, materialize_measured, release
 
@@ -25,16 +26,15 @@ def rating_biases(reviews: DataFrame, damping: float = DAMPING, tolerance: float
     infinite rating has no finite mean, and its biases are null.
     """
     means = broadcast_if_small(reviews.groupBy("category").agg(F.avg("rating").alias("category_mean")))
-    pairs = reviews.groupBy("category", "user_id", "product_id").agg(F.count("*").alias("n"), F.sum("rating").alias("stars"))
     is_finite = "abs(category_mean) < double('inf')"
-    excess = F.expr(f"IF({is_finite}, stars - n * category_mean, 0)")
-    cells = materialize(pairs.join(means, "category").withColumn("excess", excess).drop("stars", "category_mean"))
+    pairs = reviews.join(means, "category").groupBy("category", "user_id", "product_id")
+    cells = materialize(
+        pairs.agg(F.count("*").alias("n"), F.expr(f"sum(IF({is_finite}, rating - category_mean, 0)) AS excess"))
+    )
 
     products = _product_biases(cells, damping, tolerance)
     users = _per_user(cells.join(products, PRODUCT.key), "excess - n * bias", damping)
-    biases = users.selectExpr("category", f"'{USER.name}' AS side", "user_id AS entity_id", "n_ratings", "share AS bias").union(
-        products.selectExpr("category", f"'{PRODUCT.name}'", "product_id", "n_ratings", "bias")
-    )
+    biases = as_entities(products, PRODUCT, "n_ratings", "bias").union(as_entities(users, USER, "n_ratings", "share"))
     return biases.join(means, "category").selectExpr(
         "category", "side", "entity_id", "n_ratings", "category_mean", f"IF({is_finite}, bias, NULL) AS bias"
     )
@@ -48,11 +48,13 @@ def _per_user(cells: DataFrame, amount: str, damping: float) -> DataFrame:
 
 
 def _per_product(cells: DataFrame, users: DataFrame, *aggregates: str) -> DataFrame:
+    """Aggregates over each product's cells, which can refer to the ``share`` of each cell's user."""
     with_share = join_lookup(cells, users.drop("n_ratings"), USER.key)
     return with_share.groupBy(PRODUCT.key).agg(*map(F.expr, aggregates))
 
 
 def _product_biases(cells: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Conjugate gradients over a table with a row per product; only a few sums per step leave the cluster."""
     # How far a bias is from its best value given the users', which is also the preconditioned residual.
     gap = f"residual / (n_ratings + {damping}D)"
     progress = (F.expr(f"sum(residual * {gap})"), F.expr(f"max(abs({gap}))"))

@@ -85,13 +85,16 @@ class _Search:
     tiling: Tiling
 
     @classmethod
-    def over(cls, items: DataFrame, place: Callable[[int], str], k: int, decimals: int | None, tiling: Tiling) -> _Search:
+    def over(
+        cls, items: DataFrame, place: Callable[[int], str], k: int, decimals: int | None, tiling: Tiling
+    ) -> _Search:
         """Cut each category's items into blocks along the expression ``place(width)``."""
         sizes = items.groupBy("category").agg(F.count("*").alias("n_items"), F.expr("max(size(vector)) AS width"))
         largest = sizes.orderBy(F.desc("n_items")).first()
         if largest is None or largest.n_items <= tiling.block_items:
             return cls(items.selectExpr("*", "0L AS block"), 0, True, k, decimals, tiling)
-        numbered = number_rows(items.selectExpr("*", f"{place(largest.width)} AS place"), ["place", "item_id"], ahead=["category"])
+        placed = items.selectExpr("*", f"{place(largest.width)} AS place")
+        numbered = number_rows(placed, ["place", "item_id"], ahead=["category"])
         blocks = numbered.selectExpr(*items.columns, f"ahead DIV {tiling.block_items} AS block")
         return cls(materialize(blocks), largest.width, False, k, decimals, tiling)
 

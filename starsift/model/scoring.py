@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from starsift.functions.labels import round_score
 from starsift.functions.vectors import dot
 from starsift.model.matching import Tiling, best_by_dot_product, nearest_by_cosine
+from starsift.operators.joins import broadcast_if_small, join_lookup
 from starsift.operators.ordering import top_per_group
 from starsift.operators.rankings import LIST_LENGTH
 from starsift.operators.search import distinct_products
 from starsift.operators.selection import Ids, keep_ids, one_side
-from starsift.operators.joins import broadcast_if_small, join_lookup
 from starsift.schema import PRODUCT, SIDES, USER, Side
 from starsift.sources.scratch import materialize
 
@@ -73,7 +73,8 @@ def shortlisted_products(
     """
     users, products = _vectors(model, USER), _vectors(model, PRODUCT)
     panel = top_per_group(users, ["category"], [F.xxhash64("user_id"), "user_id"], panel_users).drop("rank")
-    listed = materialize(_entries(_lists(materialize(panel), products, k, tiling), PRODUCT).groupBy(PRODUCT.key).count())
+    panel_entries = _entries(_lists(materialize(panel), products, k, tiling), PRODUCT)
+    listed = materialize(panel_entries.groupBy(PRODUCT.key).count())
     miss_rates = listed.groupBy("category").agg(F.expr("count_if(count = 1) / sum(count) AS miss_rate"))
     too_varied = broadcast_if_small(miss_rates.where(f"miss_rate > {max_miss_rate}"))
     marked = products.join(listed, PRODUCT.key, "left").join(too_varied, "category", "left")
@@ -122,7 +123,9 @@ def _vectors(model: DataFrame, side: Side) -> DataFrame:
     return one_side(model, side, "factors")
 
 
-def _lists(askers: DataFrame, offers: DataFrame, k: int, tiling: Tiling, excluded: DataFrame | None = None) -> DataFrame:
+def _lists(
+    askers: DataFrame, offers: DataFrame, k: int, tiling: Tiling, excluded: DataFrame | None = None
+) -> DataFrame:
     queries, items = askers.toDF("category", "query_id", "vector"), offers.toDF("category", "item_id", "vector")
     return best_by_dot_product(queries, items, k, excluded, tiling).toDF(*askers.columns[:2], "matches")
 

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.operators.graph import links
+from starsift.operators.joins import join_lookup
 from starsift.operators.ordering import number_rows, top_per_group
 from starsift.operators.rankings import LIST_LENGTH
-from starsift.operators.joins import join_lookup
 from starsift.schema import ANONYMOUS_USER, PRODUCT, USER
 from starsift.sources.scratch import materialize, materialize_measured
 
@@ -86,7 +86,8 @@ def _gather(edges: DataFrame, *key: str) -> DataFrame:
 
 
 def _pairs(anchored: DataFrame) -> DataFrame:
-    return anchored.selectExpr("anchor", "explode(products) AS product", "1L AS shared_users").where("product != anchor")
+    pairs = anchored.selectExpr("anchor", "explode(products) AS product", "1L AS shared_users")
+    return pairs.where("product != anchor")
 
 
 def _add_up(pairs: DataFrame) -> DataFrame:
@@ -97,7 +98,9 @@ def _best_partners(counts: DataFrame, k: int) -> DataFrame:
     return top_per_group(counts, ["anchor"], [F.desc("shared_users"), "product"], k)
 
 
-def _count_with_prolific(pairs: DataFrame, prolific: DataFrame, k: int, head_length: int, chunk_length: int) -> DataFrame:
+def _count_with_prolific(
+    pairs: DataFrame, prolific: DataFrame, k: int, head_length: int, chunk_length: int
+) -> DataFrame:
     """Exact counts for every pair that can make a list, from ordinary users' pairs and prolific users' edges."""
     heads = _gather(top_per_group(prolific, ["user"], ["product"], head_length), "user")
     heads = materialize(heads.withColumn("head_end", F.array_max("products")))
@@ -105,7 +108,8 @@ def _count_with_prolific(pairs: DataFrame, prolific: DataFrame, k: int, head_len
     tails = anchored.where("anchor > head_end").selectExpr("user", "degree", "anchor AS product")
     counts = materialize(_add_up(pairs.union(_pairs(anchored))))
 
-    bars = _best_partners(counts, k).where(f"rank = {k}").selectExpr("anchor", "shared_users AS bar", "product AS bar_product")
+    last_listed = _best_partners(counts, k).where(f"rank = {k}")
+    bars = last_listed.selectExpr("anchor", "shared_users AS bar", "product AS bar_product")
     bars = materialize(bars.join(counts.groupBy("anchor").agg(F.count("*").alias("n_partners")), "anchor"))
     closed = materialize(_closed_tails(anchored.drop("products"), bars))
     opened = anchored.select("anchor", "user", "degree").join(closed, ["anchor", "user"], "anti")

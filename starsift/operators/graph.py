@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.kernels import label_components, peel_links
-from starsift.operators.selection import by_side, one_side
 from starsift.operators.joins import join_lookup
+from starsift.operators.selection import as_entities, by_side, one_side
 from starsift.schema import ENTITY_KEY, PRODUCT, SIDES, USER
 from starsift.sources.scratch import materialize, materialize_measured, release
 
@@ -36,9 +36,7 @@ def connected_components(reviews: DataFrame, task_edges: int = TASK_EDGES) -> Da
     roots = _roots(_simplified(spokes), task_edges)
 
     products = reviews.select(PRODUCT.key).distinct()
-    nodes = hubs.selectExpr("category", f"'{USER.name}' AS side", "user_id AS entity_id", "hub AS node").union(
-        products.selectExpr("category", f"'{PRODUCT.name}'", "product_id", "product_id AS node")
-    )
+    nodes = as_entities(hubs, USER, "hub AS node").union(as_entities(products, PRODUCT, "product_id AS node"))
     members = materialize(nodes.join(roots, _NODE, "left").selectExpr(*ENTITY_KEY, "coalesce(root, node) AS root"))
     components = members.groupBy("category", "root").agg(
         F.expr(f"min(entity_id) FILTER (WHERE side = '{PRODUCT.name}') AS component"),

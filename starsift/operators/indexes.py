@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.labels import entity_label
+from starsift.operators.joins import broadcast_if_small
 from starsift.operators.ordering import number_rows
 from starsift.operators.search import directory
-from starsift.operators.selection import by_side, one_side
-from starsift.operators.joins import broadcast_if_small
+from starsift.operators.selection import as_entities, by_side, one_side
 from starsift.schema import ENTITY_KEY, PRODUCT, SIDES, USER, Side
 
 MODEL_SOURCE = "als"
@@ -41,9 +41,7 @@ def number_entities(totals: DataFrame) -> DataFrame:
 
 def index_ids(reviews: DataFrame, side: Side) -> DataFrame:
     """The index and ``n_ratings`` of each user, or of each product."""
-    totals = reviews.groupBy(side.key).count().selectExpr(
-        "category", f"'{side.name}' AS side", f"{side.id_column} AS entity_id", "count AS n_ratings"
-    )
+    totals = as_entities(reviews.groupBy(side.key).count(), side, "count AS n_ratings")
     return one_side(number_entities(totals), side, f"model_index AS {side.index_column}", "n_ratings")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,21 +35,27 @@ def number_rows(rows: DataFrame, order: Order, **numberings: Sequence[str]) -> D
     """Number the rows from 0 along ``order``: one new column per keyword, restarting in each of its groups.
 
     ``order`` must be free of ties and the groups free of nulls. With several numberings, each list of group
-    columns must start the longest one, by which the rows are sorted first.
-
-    The rows are cut into sorted slices of even size. Each slice counts its own rows, and a table with a row
-    per slice and group says how many came before. The slices are stored first, because their bounds come
-    from a sample and would differ if they were computed twice.
+    columns must be the start of the longest one, by which the rows are sorted first.
     """
-    finest = max(numberings.values(), key=len)
+    full_order = [*max(numberings.values(), key=len), *order]
     stored, (n_rows,) = materialize_measured(rows, F.count("*"))
-    if n_rows <= UNSLICED_ROWS:
-        windows = {name: Window.partitionBy(*groups).orderBy(*finest, *order) for name, groups in numberings.items()}
-        return stored.withColumns({name: F.row_number().over(window).cast("bigint") - 1 for name, window in windows.items()})
+    if n_rows > UNSLICED_ROWS:
+        numbered = _number_in_slices(stored, full_order, numberings)
+        release(stored)
+        return numbered
+    windows = {name: Window.partitionBy(*groups).orderBy(*full_order) for name, groups in numberings.items()}
+    return stored.withColumns({name: F.row_number().over(over).cast("bigint") - 1 for name, over in windows.items()})
+
 
-    in_order = stored.repartitionByRange(*finest, *order).sortWithinPartitions(*finest, *order)
-    numbered = sliced = materialize(in_order.selectExpr("*", "spark_partition_id() AS slice", "monotonically_increasing_id() AS seq"))
-    release(stored)
+def _number_in_slices(rows: DataFrame, order: Order, numberings: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Cut the rows into sorted slices of even size, each of which counts its own rows.
+
+    A table with a row per slice and group then says how many came before. The slices are stored first, because
+    their bounds come from a sample and would differ if they were computed twice.
+    """
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    counters = {"slice": F.spark_partition_id(), "seq": F.monotonically_increasing_id()}
+    numbered = sliced = materialize(in_order.withColumns(counters))
     for name, groups in numberings.items():
         sizes = sliced.groupBy(*groups, "slice").agg(F.count("*").alias("size"), F.min("seq").alias("first_seq"))
         before = F.sum("size").over(Window.partitionBy(*groups).orderBy("slice")) - F.col("size")

@@ -9,7 +9,7 @@ from starsift.operators.joins import join_lookup
 from starsift.schema import PRODUCT
 
 # Helpful votes and all votes, as in "2/3".
-_VOTES_PATTERN = r"\A([0-9]{1,9})/([0-9]{1,9})\z"
+_VOTES_PATTERN = r"\A[0-9]{1,9}/[0-9]{1,9}\z"
 
 
 def repeat_ratings(reviews: DataFrame) -> DataFrame:
@@ -26,9 +26,10 @@ def repeat_ratings(reviews: DataFrame) -> DataFrame:
 
 
 def with_votes(reviews: DataFrame) -> DataFrame:
-    """Add ``helpful_votes`` and ``total_votes``; both are null if ``helpfulness`` is malformed."""
-    helpful, total = (F.regexp_extract("helpfulness", _VOTES_PATTERN, group).try_cast("int") for group in (1, 2))
-    return reviews.withColumns({"helpful_votes": helpful, "total_votes": total})
+    """The reviews whose ``helpfulness`` is well formed, with its ``helpful_votes`` and ``total_votes``."""
+    helpful, total = (F.substring_index("helpfulness", "/", end).try_cast("int") for end in (1, -1))
+    well_formed = reviews.where(F.col("helpfulness").rlike(_VOTES_PATTERN))
+    return well_formed.withColumns({"helpful_votes": helpful, "total_votes": total})
 
 
 def most_helpful_reviews(reviews: DataFrame) -> DataFrame:

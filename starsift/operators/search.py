@@ -6,19 +6,17 @@ accents do. An entity without a name has no label and cannot be found.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
-from itertools import islice
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.labels import entity_label
 from starsift.operators.ordering import top_per_group
 from starsift.operators.rankings import LIST_LENGTH
-from starsift.operators.selection import by_side
 from starsift.operators.stats import review_totals
-from starsift.schema import PRODUCT, USER, Side
+from starsift.schema import PRODUCT, SIDES, USER, Side
 
 # How many standing searches are compiled into one pass over the directory.
 TERMS_PER_PASS = 256
@@ -52,15 +50,21 @@ def search_products(reviews: DataFrame, term: str, regex: bool = True) -> DataFr
     return _search(reviews, PRODUCT, term, regex)
 
 
-def run_searches(reviews: DataFrame, terms: DataFrame, side: Side) -> DataFrame:
+def run_searches(reviews: DataFrame, terms: DataFrame, side: Side, regex: bool = True) -> DataFrame:
     """Every hit of the standing searches ``term_id, target, term`` that target ``side``.
 
-    A null or invalid term matches nothing.
+    A null or invalid term matches nothing. The terms go into the plan as constants, a bounded number per pass:
+    Spark then compiles each once per task, where a join would compile one for every pair of term and label.
     """
-    usable = terms.where((F.col("target") == side.name) & is_valid_pattern(F.col("term")))
-    patterns = usable.select("term_id", _as_pattern(F.col("term")).alias("pattern"))
-    entries = _labelled(reviews, side)
-    return _matches(entries, patterns).select("term_id", *entries.columns)
+    pattern = _as_pattern(F.col("term"), regex)
+    searches = terms.where((F.col("target") == side.name) & _compiles(pattern)).select("term_id", pattern)
+    entries, label = _labelled(reviews, side), F.col("label")
+    hits = entries.limit(0).selectExpr("bigint(NULL) AS term_id", "*")
+    for batch in batched(searches.toLocalIterator(), TERMS_PER_PASS):
+        term_ids, patterns = zip(*batch)
+        tried = entries.select("*", F.posexplode(F.array(*map(label.rlike, patterns))).alias("place", "is_hit"))
+        hits = hits.union(tried.where("is_hit").select(F.get(F.lit(list(term_ids)), "place"), *entries.columns))
+    return hits
 
 
 def search_profiles(reviews: DataFrame, terms: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -73,28 +77,22 @@ def search_profiles(reviews: DataFrame, terms: DataFrame, k: int = LIST_LENGTH)
 
 def count_hits(reviews: DataFrame, terms: DataFrame) -> DataFrame:
     """Per standing search: whether it is a valid pattern, and its hits as a pattern and as plain text."""
-    term = F.col("term")
-    checked = terms.withColumn("is_valid", is_valid_pattern(term))
-    readings = checked.select(
-        "target",
-        "term_id",
-        F.when(F.col("is_valid"), _as_pattern(term)).alias("as_pattern"),
-        _as_pattern(term, regex=False).alias("as_text"),
-    ).unpivot(["target", "term_id"], None, "reading", "pattern")
-    labels = by_side(reviews, names=True).where("name IS NOT NULL").distinct().select(
-        F.col("side").alias("target"), entity_label(F.col("name"), F.col("entity_id")).alias("label")
+    readings = (
+        run_searches(reviews, terms, side, regex).select("term_id", F.lit(regex).alias("as_pattern"))
+        for side in SIDES
+        for regex in (True, False)
     )
-    counts = _matches(labels, readings.where("pattern IS NOT NULL")).groupBy("term_id").agg(
-        F.expr("count_if(reading = 'as_pattern') AS pattern_hits"),
-        F.expr("count_if(reading = 'as_text') AS literal_hits"),
+    counts = reduce(DataFrame.union, readings).groupBy("term_id").agg(
+        F.expr("count_if(as_pattern) AS pattern_hits"), F.expr("count_if(NOT as_pattern) AS literal_hits")
     )
-    return checked.select("term_id", "target", "is_valid").join(counts, "term_id", "left").fillna(0)
+    checked = terms.select("term_id", "target", _compiles(_as_pattern(F.col("term"))).alias("is_valid"))
+    return checked.join(counts, "term_id", "left").fillna(0)
 
 
-def is_valid_pattern(term: Column) -> Column:
-    """Whether a term compiles as a regular expression; false for null."""
-    outcome = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("matches"), _as_pattern(term), F.lit(""))
-    return term.isNotNull() & outcome.isNotNull()
+def _compiles(pattern: Column) -> Column:
+    """Whether the text is a valid regular expression, as the JVM that will run it sees it; false for null."""
+    outcome = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("matches"), pattern, F.lit(""))
+    return pattern.isNotNull() & outcome.isNotNull()
 
 
 def _as_pattern(term: Column, regex: bool = True) -> Column:
@@ -108,28 +106,3 @@ def _labelled(reviews: DataFrame, side: Side) -> DataFrame:
 
 def _search(reviews: DataFrame, side: Side, term: str, regex: bool) -> DataFrame:
     return _labelled(reviews, side).where(F.rlike("label", _as_pattern(F.lit(term), regex)))
-
-
-def _matches(entries: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Pair each entry with the other columns of every pattern that matches its label.
-
-    The patterns go into the plan as constants, a bounded number at a time: Spark then compiles each once
-    per task, where a join would compile one for every pair. If both tables have a ``target``, it must agree.
-    """
-    tags = [name for name in patterns.columns if name not in ("pattern", "target")]
-    passes = [entries.limit(0).unionByName(patterns.select(tags).limit(0), True)]
-    for batch in _batches(patterns):
-        tests = (F.when(_is_hit(row), F.struct(*(F.lit(row[tag]).alias(tag) for tag in tags))) for row in batch)
-        passes.append(entries.select("*", F.inline(F.array_compact(F.array(*tests)))))
-    return reduce(DataFrame.unionByName, passes)
-
-
-def _is_hit(pattern: Row) -> Column:
-    matches = F.col("label").rlike(pattern.pattern)
-    return (F.col("target") == pattern.target) & matches if "target" in pattern else matches
-
-
-def _batches(patterns: DataFrame) -> Iterator[list[Row]]:
-    rows = patterns.toLocalIterator()
-    while batch := list(islice(rows, TERMS_PER_PASS)):
-        yield batch

@@ -82,6 +82,11 @@ def one_side(entities: DataFrame, side: Side, *expressions: str) -> DataFrame:
     return of_side.selectExpr("category", f"entity_id AS {side.id_column}", *expressions)
 
 
+def as_entities(rows: DataFrame, side: Side, *expressions: str) -> DataFrame:
+    """The reverse of ``one_side``: rows about users, or about products, as ``category, side, entity_id``."""
+    return rows.selectExpr("category", f"'{side.name}' AS side", f"{side.id_column} AS entity_id", *expressions)
+
+
 def _as_list(ids: str | Iterable[str]) -> list[str]:
     return [ids] if isinstance(ids, str) else [value for value in ids if value is not None]
 

@@ -41,7 +41,8 @@ def popular_products_by_year(
     next_year = F.lead("year").over(Window.partitionBy(LISTING_KEY).orderBy("year"))
     totals = _running_totals(reviews, LISTING_KEY, "year", F.year("day")).withColumn("next_year", next_year)
     calendars = with_review_day(reviews).groupBy("category").agg(F.expr("collect_set(year(day)) AS years"))
-    standings = totals.where(f"total_reviews >= {min_reviews}").join(broadcast_if_small(calendars), "category").selectExpr(
+    eligible = totals.where(f"total_reviews >= {min_reviews}")
+    standings = eligible.join(broadcast_if_small(calendars), "category").selectExpr(
         *LISTING_KEY,
         "explode(filter(years, y -> y >= year AND (next_year IS NULL OR y < next_year))) AS year",
         "total_reviews",

@@ -9,6 +9,7 @@ from starsift.functions.labels import round_score
 from starsift.model.baseline import rating_biases
 from starsift.model.scoring import predict_ratings
 from starsift.model.store import ModelRegistry
+from starsift.operators.cleaning import clean_reviews
 from starsift.plans import models
 from starsift.queries.inputs import POPULAR_LISTS_SQL, deliveries_in, model_in, reviews_in
 from starsift.schema import ENTITY_KEY
@@ -52,7 +53,7 @@ def predict_feed_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_top_ten_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, how many products on the personal list and on the popular list they went on to review."""
-    later = deliveries_in(spark, data_dir, "user_id", "product_id")
+    later = clean_reviews(load_table(spark, data_dir, "review_feed"))
     return models.evaluate_lists(reviews_in(spark, data_dir), later, scratch_path(spark, "evaluation"))
 
 

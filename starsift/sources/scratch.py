@@ -8,6 +8,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
@@ -20,6 +23,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _lock = threading.Lock()
 _session_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 _table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame]] = ContextVar("scratch_scope")
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -61,6 +65,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(folder)
     table = spark.read.schema(rows.schema).parquet(folder)
     _table_folders[table] = folder
+    _scope.get([]).append(table)
     return table
 
 
@@ -71,6 +76,18 @@ def materialize_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame,
     return table, tuple(seen.get[f"measure_{i}"] for i in range(len(measures)))
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, ``release`` every table materialised inside: for applications that run one job after another."""
+    tables: list[DataFrame] = []
+    token = _scope.set(tables)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        release(*tables)
+
+
 def release(*tables: DataFrame) -> None:
     """Free the space of tables that ``materialize`` returned; other DataFrames are left alone."""
     for table in tables:

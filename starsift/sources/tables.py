@@ -53,18 +53,20 @@ def append_batch(rows: DataFrame, path: str, batch_id: int, by_category: bool =
     writer.parquet(path, "overwrite", partitionBy=folders)
 
 
-def read_batches(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_by_category(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Open a table divided by category, with ``schema`` naming its columns."""
+    return restore_folder_values(spark.read.schema(schema).parquet(path).drop("batch_id"), "category")
+
+
+def read_batches(spark: SparkSession, path: str, schema: StructType | str, by_category: bool = True) -> DataFrame:
     """Open a table that ``append_batch`` fills; it is empty until the first batch."""
     if not exists(spark, path):
         return empty_table(spark, schema)
+    if by_category:
+        return read_by_category(spark, path, schema)
     return spark.read.schema(schema).parquet(path).drop("batch_id")
 
 
-def read_by_category(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Open a table divided by category, with ``schema`` naming its columns."""
-    return restore_folder_values(read_batches(spark, path, schema), "category")
-
-
 def restore_folder_values(rows: DataFrame, *folders: str) -> DataFrame:
     """Move columns that came from folder names to the front, undoing Spark's turning of '' into null."""
     return rows.selectExpr(

@@ -1,6 +1,5 @@
 """Structured Streaming jobs.
 
-Each keeps its checkpoint and its output under one folder and resumes from there when started again.
-``start`` takes the keyword arguments of ``DataStreamWriter.trigger``; without any it works off what has
-arrived and stops.
+Each keeps its checkpoint and its output under one folder and resumes from there when started again. By
+default a job works off what has arrived and stops; ``StreamOptions`` can keep it running.
 """

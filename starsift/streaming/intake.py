@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,8 +10,8 @@ from starsift.operators.cleaning import clean_reviews, rejected_reviews
 from starsift.schema import CLEAN_REVIEW, RAW_REVIEW
 from starsift.sources.dumps import read_review_dump
 from starsift.sources.layout import RawFiles
-from starsift.sources.tables import append_batch, read_by_category
-from starsift.streaming.runner import for_each_batch
+from starsift.sources.tables import append_batch, read_batches
+from starsift.streaming.runner import StreamOptions, for_each_batch
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -25,10 +23,10 @@ class FeedCleaner:
         self.spark = spark
         self.out = out
 
-    def start(self, feed: DataFrame, **trigger: Any) -> StreamingQuery:
+    def start(self, feed: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
         """Follow the raw feed. Only delivery ids are kept as state, without a watermark."""
         first_copies = feed.dropDuplicates(["delivery_id"])
-        return for_each_batch(first_copies, self._store, f"{self.out}/checkpoint", "append", trigger)
+        return for_each_batch(first_copies, self._store, f"{self.out}/checkpoint", "append", options)
 
     def read(self) -> DataFrame:
         """The clean deliveries so far."""
@@ -40,7 +38,7 @@ class FeedCleaner:
 
     def _read(self, table: str, columns: str) -> DataFrame:
         schema = f"category string, delivery_id bigint, sent_at timestamp, {columns}"
-        return read_by_category(self.spark, f"{self.out}/{table}", schema)
+        return read_batches(self.spark, f"{self.out}/{table}", schema)
 
     def _store(self, deliveries: DataFrame, batch_id: int) -> None:
         deliveries.persist()
@@ -62,13 +60,17 @@ class DumpLoader:
         self.spark = spark
         self.out = out
 
-    def start(self, landing: str, files_per_batch: int = 1_000, **trigger: Any) -> StreamingQuery:
+    def start(
+        self, landing: str, options: StreamOptions = StreamOptions(), files_per_batch: int = 1_000
+    ) -> StreamingQuery:
         """Watch ``<landing>/<category>/``. A dump in parts is loaded when its part numbered zero is seen."""
         dumps = RawFiles(landing)
-        options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True, "maxFileAge": "36500d"}
-        files = self.spark.readStream.load(*dumps.paths, format="binaryFile", schema=_FILE_SCHEMA, **options)
-        dump_and_first_part = rf"^([^/]*(?://[^/]*)?+(?:/[^/]+){{{dumps.name_position(self.spark)}}})($|/part[-=]0+\b)"
-        announced = files.select(F.regexp_extract("path", dump_and_first_part, 1).alias("dump")).where("dump != ''")
+        # A file keeps its age when it is moved in, and by default Spark would pass over one that is a week old.
+        watch = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True, "maxFileAge": "36500d"}
+        files = self.spark.readStream.load(*dumps.paths, format="binaryFile", schema=_FILE_SCHEMA, **watch)
+        up_to_dump = rf"^([^/]*(?://[^/]*)?+(?:/[^/]+){{{dumps.name_position(self.spark)}}})"
+        dump = F.regexp_extract("path", rf"{up_to_dump}($|/part[-=]0+\b)", 1)
+        announced = files.select(dump.alias("dump")).where("dump != ''")
 
         def load(batch: DataFrame, batch_id: int) -> None:
             paths = tuple(row.dump for row in batch.take(files_per_batch))
@@ -76,8 +78,8 @@ class DumpLoader:
                 records = read_review_dump(self.spark, RawFiles(landing, only=paths), "null")
                 append_batch(records, f"{self.out}/reviews", batch_id)
 
-        return for_each_batch(announced, load, f"{self.out}/checkpoint", "append", trigger)
+        return for_each_batch(announced, load, f"{self.out}/checkpoint", "append", options)
 
     def read(self) -> DataFrame:
         """The records loaded so far, with the name of their dump."""
-        return read_by_category(self.spark, f"{self.out}/reviews", f"category string, file_name string, {RAW_REVIEW}")
+        return read_batches(self.spark, f"{self.out}/reviews", f"category string, file_name string, {RAW_REVIEW}")

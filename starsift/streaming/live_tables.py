@@ -7,7 +7,7 @@ what has gone before. There is no watermark: a review counts however late it com
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from typing import Any, ClassVar
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from starsift.operators.stats import review_totals
 from starsift.operators.trends import with_review_day
 from starsift.schema import ENTITY_KEY, STARS, USER
 from starsift.sources.versions import KeyedTable
-from starsift.streaming.runner import for_each_batch
+from starsift.streaming.runner import StreamOptions, for_each_batch
 
 
 class LiveTable(ABC):
@@ -35,11 +35,11 @@ class LiveTable(ABC):
         self.out = out
         self.table = KeyedTable(spark, f"{out}/table", self.schema, self.keys)
 
-    def start(self, feed: DataFrame, **trigger: Any) -> StreamingQuery:
+    def start(self, feed: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
         """Follow the raw feed."""
         needed = clean_reviews(feed).select("delivery_id", "category", *self.feed_columns)
         changes = self._aggregate(needed.dropDuplicates(["delivery_id"]))
-        return for_each_batch(changes, self._handle, f"{self.out}/checkpoint", "update", trigger)
+        return for_each_batch(changes, self._handle, f"{self.out}/checkpoint", "update", options)
 
     def read(self) -> DataFrame:
         """The figures as of the last finished batch."""
@@ -126,11 +126,11 @@ class LivePopularProducts(LiveTable):
         self.reviews = reviews
         self.lists = KeyedTable(spark, f"{out}/lists", RANKING_SCHEMA, ["category", "rank"])
 
-    def start(self, feed: DataFrame, **trigger: Any) -> StreamingQuery:
+    def start(self, feed: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
         """Sum up the stored reviews, on the first start only, and follow the raw feed."""
         self.table.replace(self._totals(self.reviews, from_feed=False), "reviews")
         self._rank("reviews")
-        return super().start(feed, **trigger)
+        return super().start(feed, options)
 
     def read(self) -> DataFrame:
         """The lists as of the last finished batch."""
@@ -190,5 +190,5 @@ class LiveGlobalStats(LiveTable):
 
     def _publish(self, changes: DataFrame, label: str) -> None:
         updates = changes.selectExpr(*self.keys, "IF(kind = 'rating', n_reviews, bigint(is_new)) AS n")
-        merged = self.table.read().union(updates).groupBy(self.keys).agg(F.expr("IF(kind = 'rating', max(n), sum(n)) AS n"))
-        self.table.replace(merged, label)
+        merged = F.expr("IF(kind = 'rating', max(n), sum(n)) AS n")
+        self.table.replace(updates.union(self.table.read()).groupBy(self.keys).agg(merged), label)

@@ -4,15 +4,22 @@ from __future__ import annotations
 
 import math
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from typing import Any
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-REPLAY_BATCHES = 3
+from starsift.sources.scratch import scratch_scope
+
+BACKFILL_BATCHES = 3
+
+# Spark never merges small state partitions and commits each in every batch, so a backfill gives each this many rows.
+_MIN_PARTITION_ROWS = 10_000
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # No delivery is ever too late to count, so state is never evicted and must be free to outgrow the heap.
 _STATE_DEFAULTS = {
@@ -25,42 +32,67 @@ _STATE_DEFAULTS = {
 _settings_lock = threading.Lock()
 
 
-def watch_folder(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1_000
-) -> DataFrame:
+@dataclass(frozen=True)
+class StreamOptions:
+    """How a stream runs.
+
+    With an ``interval`` such as ``"1 minute"`` it keeps running. ``state_partitions`` defaults to the session's
+    shuffle partitions, and is fixed by a stream's first start.
+    """
+
+    interval: str | None = None
+    state_partitions: int | None = None
+
+
+def watch_folder(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1_000) -> DataFrame:
     """The Parquet files that land in ``folder``, as a stream with a fixed schema."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(table: DataFrame, folder: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of about ``n_batches`` batches, for backfilling a streaming job.
+def replay(table: DataFrame, folder: str, n_batches: int = BACKFILL_BATCHES) -> tuple[DataFrame, StreamOptions]:
+    """A stored table as a stream of about ``n_batches`` batches, with options sized for backfilling a job from it.
 
     The rows are copied to files in the new ``folder`` as they come, without a shuffle.
     """
-    spark = table.sparkSession
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_batches)).parquet(folder)
+    spark, n_rows = table.sparkSession, table.count()
+    table.write.option("maxRecordsPerFile", math.ceil(n_rows / n_batches)).parquet(folder)
     n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return watch_folder(spark, folder, table.schema, max(1, math.ceil(n_files / n_batches)))
+    stream = watch_folder(spark, folder, table.schema, max(1, math.ceil(n_files / n_batches)))
+    partitions = min(int(spark.conf.get(_PARTITIONS)), n_rows // _MIN_PARTITION_ROWS + 1)
+    return stream, StreamOptions(state_partitions=partitions)
 
 
 def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, mode: str, trigger: dict[str, Any]
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, mode: str, options: StreamOptions
 ) -> StreamingQuery:
     """Start a stream. After a stop ``handle`` may get its last batch again, so it has to be idempotent."""
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
-    with _state_defaults(stream.sparkSession):
-        return writer.trigger(**(trigger or {"availableNow": True})).start()
 
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle(batch, batch_id)
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, just long enough for a query to copy them."""
+    spark = stream.sparkSession
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handle_and_tidy)
+    trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     with _settings_lock:
-        unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, _STATE_DEFAULTS[name])
-        try:
-            yield
-        finally:
-            for name in unset:
+        settings = {name: value for name, value in _STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
+        if options.state_partitions:
+            settings[_PARTITIONS] = str(options.state_partitions)
+        with _applied(spark, settings):
+            return writer.trigger(**trigger).start()
+
+
+@contextmanager
+def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings just long enough for a starting query to copy them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
                 spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -142,8 +142,9 @@ def _awkward_rows(draw: random.Random) -> dict[str, list[dict]]:
         for number in range(1, 120)
     ]
     labels = [None, "", "(a)", " (a)", "x ()", "x (y) (a)", "x (a) ", "x(a)", "x (a", "two\nlines (A)", "x (only)"]
-    views = [(c, page, label) for c in [*ODD_CATEGORIES, "Solo", None] for page in ("user", "product") for label in labels]
-    requests = [(category, user) for category in [*ODD_CATEGORIES, "Solo", None] for user in [*_IDS, None]]
+    asked_for = [*ODD_CATEGORIES, "Solo", None]
+    views = [(category, page, label) for category in asked_for for page in ("user", "product") for label in labels]
+    requests = [(category, user) for category in asked_for for user in [*_IDS, None]]
     terms = [(target, term) for target in ("user", "product") for term in ("\\", "a\\\\", "élv 👍", "'", "\\(\\)$")]
     return {
         "reviews": reviews + reviews[:20],

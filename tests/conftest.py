@@ -53,7 +53,7 @@ def like_a_cluster(configure: Callable[[dict[str, object]], None]) -> None:
 
 @pytest.fixture(scope="session")
 def sample_data() -> str:
-    """A data folder with enough ratings to judge a model by."""
+    """A data folder with enough ratings to measure a model's accuracy."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

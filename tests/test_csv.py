@@ -48,14 +48,14 @@ def test_a_large_file_loses_no_line_to_parts_or_splits(spark, configure, tmp_pat
 @example(texts=[*HARD_TEXTS, "", "a\nb", "a\rb", "a\r\nb", "\n", "\r", "\ufeffa", "\x00", "\x00a", "a\x00"])
 @given(texts=st.lists(st.text(st.sampled_from('",\\ \n\r\'#') | st.characters(codec="utf-8")), min_size=50))
 def test_any_text_survives_an_export(spark, tmp_path, texts):
-    rows = table(spark, "category string, first string, n int, last string", [("c", t, n, t) for n, t in enumerate(texts)])
-    read_back = export_csv(rows, str(tmp_path / "export"))
-    assert rows_of(read_back, "n", "first", "last") == [(n, text or None, text or None) for n, text in enumerate(texts)]
-    elsewhere = sorted((int(row["n"]), row["first"], row["last"]) for row in csv_rows(tmp_path / "export" / "category=c"))
-    assert elsewhere == [(n, text, text) for n, text in enumerate(texts)]
+    rows = [("c", text, n, text) for n, text in enumerate(texts)]
+    read_back = export_csv(table(spark, "category string, a string, n int, z string", rows), str(tmp_path / "out"))
+    assert rows_of(read_back, "n", "a", "z") == [(n, text or None, text or None) for n, text in enumerate(texts)]
+    read_by_python = sorted((int(row["n"]), row["a"], row["z"]) for row in csv_rows(tmp_path / "out" / "category=c"))
+    assert read_by_python == [(n, text, text) for n, text in enumerate(texts)]
 
 
 def test_an_export_replaces_the_earlier_one_whatever_the_session_says(spark, configure, tmp_path):
     configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
-    export_csv(table(spark, "category string, n int", [("old", 1)]), str(tmp_path / "export"))
-    assert rows_of(export_csv(table(spark, "category string, n int", [("new", 2)]), str(tmp_path / "export"))) == [("new", 2)]
+    for row in [("old", 1), ("new", 2)]:
+        assert rows_of(export_csv(table(spark, "category string, n int", [row]), str(tmp_path / "out"))) == [row]

@@ -46,7 +46,8 @@ def partners_by_comparing_all(edges, k):
     for category, user, product in edges:
         users[category, product] |= {user} - {"unknown"}
     for (category, anchor), own in users.items():
-        shared = [(-len(own & other), product, len(own | other)) for (c, product), other in users.items() if c == category]
+        others = {product: other for (within, product), other in users.items() if within == category}
+        shared = [(-len(own & other), product, len(own | other)) for product, other in others.items()]
         listed = sorted(entry for entry in shared if entry[0] and entry[1] != anchor)[:k]
         for rank, (count, product, either) in enumerate(listed, 1):
             yield category, anchor, rank, product, -count, -count / either
@@ -70,7 +71,8 @@ def test_core(spark, min_links, task_edges, chain_length):
     draw = random.Random(2)
     edges = [(draw.choice("ab"), str(draw.randrange(30)), str(draw.randrange(30))) for _ in range(330)]
     edges += chain("a", chain_length, draw)
-    assert_same_rows(rows_of(dense_core(as_reviews(spark, edges), min_links, task_edges)), core_by_peeling(edges, min_links))
+    core = dense_core(as_reviews(spark, edges), min_links, task_edges)
+    assert_same_rows(rows_of(core), core_by_peeling(edges, min_links))
 
 
 def test_components_and_core_of_awkward_reviews(spark, awkward_data):
@@ -79,13 +81,14 @@ def test_components_and_core_of_awkward_reviews(spark, awkward_data):
     assert_same_rows(rows_of(dense_rating_core(spark, awkward_data)), core_by_peeling(edges, 5))
 
 
-@pytest.mark.parametrize(("k", "max_ordinary_products", "head_length"), [(1, 2, 2), (3, 15, 6), (10, 12, 12), (4, 5, 2)])
-def test_partners_are_exact_however_prolific_some_users_are(spark, k, max_ordinary_products, head_length):
+@pytest.mark.parametrize(("k", "max_ordinary", "head_length"), [(1, 2, 2), (3, 15, 6), (10, 12, 12), (4, 5, 2)])
+def test_partners_are_exact_however_prolific_some_users_are(spark, k, max_ordinary, head_length):
     draw = random.Random(k)
     edges = []
     for category in map(str, range(24)):
-        reach = [draw.choice([0.1, 0.3, 0.7, 1.0]) for _ in range(draw.randrange(7))] + [0.04] * draw.choice([0, 10, 80])
+        reach = [draw.choice([0.1, 0.3, 0.7, 1.0]) for _ in range(draw.randrange(7))]
+        reach += [0.04] * draw.choice([0, 10, 80])
         for user, share in [*enumerate(reach), ("unknown", 0.9)]:
             edges += [(category, str(user), str(product)) for product in range(70) if draw.random() < share]
-    partners = co_reviewed_products(as_reviews(spark, edges + edges[:50]), k, max_ordinary_products, head_length)
+    partners = co_reviewed_products(as_reviews(spark, edges + edges[:50]), k, max_ordinary, head_length)
     assert_same_rows(rows_of(partners), partners_by_comparing_all(edges, k))

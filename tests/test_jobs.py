@@ -9,7 +9,8 @@ from tests.compare import rows_of
 
 
 def dump_text(*ratings):
-    return "\n".join(f"review/userId: {user}\nproduct/productId: {item}\nreview/score: {stars}\n" for user, item, stars in ratings)
+    record = "review/userId: {}\nproduct/productId: {}\nreview/score: {}\n"
+    return "\n".join(record.format(*rating) for rating in ratings)
 
 
 def stop(*_):
@@ -27,13 +28,18 @@ def dumps(tmp_path):
 @pytest.fixture(scope="module")
 def reviews(spark):
     rods = [review(f"u{n}", "rod", 4.0, title="Rod", user_name=f"User {n}", review_time=86_400 * n) for n in range(10)]
-    return reviews_of(spark, [*rods, review("u1", "nut", 5.0, title="Nut (M6)", user_name="User 1", review_time=1_000_000)])
+    nut = review("u1", "nut", 5.0, title="Nut (M6)", user_name="User 1", review_time=1_000_000)
+    return reviews_of(spark, [*rods, nut])
 
 
 def test_conversion_writes_accepted_dumps_only_and_reports_on_all(spark, dumps, tmp_path):
     write_file(tmp_path / "out" / "csv" / "category=c" / "file_name=bad" / "stale.csv", "product_id\nstale\n")
     converted, report = ingest.convert_dumps(spark, dumps, str(tmp_path / "out"))
-    assert rows_of(report) == [("c", "bad", None, "malformed number in line 7"), ("c", "good", 3, None), ("kept", "blank", 0, None)]
+    assert rows_of(report) == [
+        ("c", "bad", None, "malformed number in line 7"),
+        ("c", "good", 3, None),
+        ("kept", "blank", 0, None),
+    ]
     assert rows_of(converted, "file_name") == [("good",)] * 3
     files = {path.parent.name: path.read_text() for path in (tmp_path / "out" / "csv").rglob("*.csv")}
     assert files.keys() == {"file_name=good", "file_name=blank"}
@@ -48,7 +54,8 @@ def test_validation_lists_the_malformed_lines(spark, dumps, tmp_path):
 
 def test_a_reload_leaves_other_categories_untouched_and_can_be_repeated(spark, dumps, tmp_path):
     stored = str(tmp_path / "reviews")
-    assert ingest.store_reviews(table(spark, "reviews", [review("u", "p"), review("u", None, category="kept")]), stored) == 2
+    earlier = table(spark, "reviews", [review("u", "p"), review("u", None, category="kept")])
+    assert ingest.store_reviews(earlier, stored) == 2
     untouched = file_times(tmp_path / "reviews" / "category=kept")
     assert ingest.ingest_reviews(spark, dumps, stored) == 5
     assert rows_of(ingest.reload_from_dumps(spark, dumps, stored)) == [("c", True, 5, 3, 2), ("kept", False, 1, 1, 0)]
@@ -56,20 +63,27 @@ def test_a_reload_leaves_other_categories_untouched_and_can_be_repeated(spark, d
 
 
 def test_loading_tells_an_invalid_category_from_missing_data(spark, tmp_path):
-    ingest.store_reviews(table(spark, "reviews", [review("u", "p"), review(None, "p"), review("u", "p", category="d")]), str(tmp_path / "parquet"))
+    raw = table(spark, "reviews", [review("u", "p"), review(None, "p"), review("u", "p", category="d")])
+    ingest.store_reviews(raw, str(tmp_path / "parquet"))
     write_file(tmp_path / "csv" / "c" / "reviews.csv", "user_id,product_id,rating\nu,p,5\n,p,5\n")
     write_file(tmp_path / "csv" / "d" / "not really compressed.csv.gz", "reading this would fail")
     for file_format in ("parquet", "csv"):
         root = str(tmp_path / file_format)
-        assert rows_of(ingest.load_category(spark, root, "c", ["c", "e"], file_format), "category", "user_id") == [("c", "u")]
+        loaded = ingest.load_category(spark, root, "c", ["c", "e"], file_format)
+        assert rows_of(loaded, "category", "user_id") == [("c", "u")]
         with pytest.raises(ingest.InvalidCategoryError):
             ingest.load_category(spark, root, "d", ["c", "e"], file_format)
         with pytest.raises(ingest.MissingDataError):
             ingest.load_category(spark, root, "e", ["c", "e"], file_format)
 
     views = table(spark, "category string", [("c",), ("c",), ("d",), ("e",), (None,)])
-    statuses = ingest.load_requested(spark, views, table(spark, "category string", [("c",), ("e",)]), str(tmp_path / "csv"))
-    assert rows_of(statuses) == [(None, "invalid", 1, None), ("c", "ok", 2, 1), ("d", "invalid", 1, None), ("e", "missing", 1, None)]
+    on_offer = table(spark, "category string", [("c",), ("e",)])
+    assert rows_of(ingest.load_requested(spark, views, on_offer, str(tmp_path / "csv"))) == [
+        (None, "invalid", 1, None),
+        ("c", "ok", 2, 1),
+        ("d", "invalid", 1, None),
+        ("e", "missing", 1, None),
+    ]
 
 
 def test_the_audit_keeps_dropped_rows_unchanged(spark, tmp_path):
@@ -78,20 +92,22 @@ def test_the_audit_keeps_dropped_rows_unchanged(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("job", "last_step", "finished", "expected"),
+    ("job", "last_step", "finished", "n_lists"),
     [
-        (end_to_end.top_products_from_dumps, "write_top_products", ["records"], [(1, "rod"), (2, "nut")]),
-        (end_to_end.recommendations_from_dumps, "write_recommendations", ["reviews", "model"], [(1, "rod")] * 3 + [(2, "nut")] * 3),
+        (end_to_end.top_products_from_dumps, "write_top_products", ["records"], 1),
+        (end_to_end.recommendations_from_dumps, "write_recommendations", ["reviews", "model"], 3),
     ],
     ids=["ranking", "recommendations"],
 )
-def test_a_stopped_run_resumes_without_repeating_finished_stages(spark, dumps, tmp_path, monkeypatch, job, last_step, finished, expected):
+def test_a_stopped_run_resumes_without_repeating_finished_stages(
+    spark, dumps, tmp_path, monkeypatch, job, last_step, finished, n_lists
+):
     out = tmp_path / "out"
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(end_to_end, last_step, stop)
         job(spark, dumps, str(out))
     before = [file_times(out / stage) for stage in finished]
-    assert rows_of(job(spark, dumps, str(out)), "rank", "product_id") == expected
+    assert rows_of(job(spark, dumps, str(out)), "rank", "product_id") == [(1, "rod")] * n_lists + [(2, "nut")] * n_lists
     assert all(before) and [file_times(out / stage) for stage in finished] == before
 
 
@@ -112,16 +128,19 @@ def test_publishing_lists_finished_reports_only_and_then_writes_just_the_rest(sp
 def test_user_pages_write_history_and_recommendations_of_viewed_users(spark, reviews, tmp_path):
     labels = ["User 1 (u1)", "Old name (u1)", "Newcomer (u99)", "cut short (u"]
     views = table(spark, "page_views", [(n, None, "c", "user", label) for n, label in enumerate(labels)])
-    assert rows_of(pages.user_pages(views, reviews, str(tmp_path)), "view_id", "rating_text") == [(0, "4.5/5"), (1, "4.5/5"), (2, "N/A"), (3, "N/A")]
+    shown = pages.user_pages(views, reviews, str(tmp_path))
+    assert rows_of(shown, "view_id", "rating_text") == [(0, "4.5/5"), (1, "4.5/5"), (2, "N/A"), (3, "N/A")]
     history = csv_rows(tmp_path / "user_histories" / "category=c")
     assert [(row["user_id"], row["date"]) for row in history] == [("u1", "12/01/1970"), ("u1", "02/01/1970")]
     lists = csv_rows(tmp_path / "recommendations" / "category=c")
-    assert sorted((row["user_id"], row["rank"], row["source"]) for row in lists) == [("u1", "1", "als"), ("u1", "2", "als"), ("u99", "1", "popular")]
+    listed = sorted((row["user_id"], row["rank"], row["source"]) for row in lists)
+    assert listed == [("u1", "1", "als"), ("u1", "2", "als"), ("u99", "1", "popular")]
 
 
 def test_product_pages_write_reviews_and_suggestions_of_viewed_products(spark, reviews, tmp_path):
     views = table(spark, "page_views", [(1, None, "c", "product", "Nut (M6) (nut)")])
-    assert rows_of(pages.product_pages(views, reviews, str(tmp_path)), "title", "similar_ids") == [("Nut (M6)", ["rod"])]
+    shown = pages.product_pages(views, reviews, str(tmp_path))
+    assert rows_of(shown, "title", "similar_ids") == [("Nut (M6)", ["rod"])]
     assert [row["user_name"] for row in csv_rows(tmp_path / "product_reviews" / "category=c")] == ["User 1"]
     (suggestion,) = csv_rows(tmp_path / "similar_products" / "category=c")
     assert list(suggestion.values()) == ["nut", "1", "rod", "Rod", "10", "4.0"]

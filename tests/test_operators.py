@@ -82,7 +82,8 @@ def test_a_product_without_reviews_has_no_mean(reviews):
 
 
 def test_histories_come_newest_first(reviews):
-    assert [row.date for row in user_history(reviews, "U1").collect()] == ["29/01/2011", "28/01/2011", "26/01/2011", "N/A"]
+    dates = [row.date for row in user_history(reviews, "U1").collect()]
+    assert dates == ["29/01/2011", "28/01/2011", "26/01/2011", "N/A"]
     assert [row.user_name for row in product_reviews(reviews, "P2").collect()] == ["Ann", None]
 
 
@@ -94,7 +95,8 @@ def test_rankings_keep_the_titles_of_a_product_apart(reviews):
         (4, None, 2.75),
     ]
     assert rankings.popular_products(reviews).isEmpty()
-    assert rows_of(rankings.popular_products(reviews, min_reviews=2), "rank", "product_id") == [(1, "P2"), (2, "P1"), (3, "P3")]
+    popular = rankings.popular_products(reviews, min_reviews=2)
+    assert rows_of(popular, "rank", "product_id") == [(1, "P2"), (2, "P1"), (3, "P3")]
     assert rows_of(rankings.similar_products(reviews, "P1"), "rank", "product_id") == [(1, "P2"), (2, "P3")]
 
 

@@ -42,7 +42,8 @@ def test_short_and_long_top_lists(spark, k):
 def test_histories_are_exported_whole_and_in_order(spark, tmp_path, max_list_rows):
     draw = random.Random(2)
     times = [None, -5, *[100] * 30, *range(90, 110), *range(10**5, 10**6, 45_000)]
-    raw = [review(draw.choice(["hot", f"a{n % 20}", f"z{n % 20}"]), f"p{n}", review_time=draw.choice(times)) for n in range(600)]
+    users = [draw.choice(["hot", f"a{n % 20}", f"z{n % 20}"]) for n in range(600)]
+    raw = [review(user, f"p{n}", review_time=draw.choice(times)) for n, user in enumerate(users)]
     histories = user_history(materialize(reviews_of(spark, raw)), max_list_rows=max_list_rows)
     export_csv(histories, str(tmp_path / "out"))
 

@@ -96,7 +96,8 @@ def test_answers_are_the_best_products_of_the_model_that_was_kept(spark, awkward
             assert [row.score for row in answer] == pytest.approx(highest)
             assert [scores[row.product_id] for row in answer] == pytest.approx(highest)
         else:
-            fallback = [("popular", row.product_id, row.avg_rating) for row in popular if row.category == request.category]
+            listed = (row for row in popular if row.category == request.category)
+            fallback = [("popular", row.product_id, row.avg_rating) for row in listed]
             assert [(row.source, row.product_id, row.score) for row in answer] == fallback
 
 

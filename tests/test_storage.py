@@ -5,8 +5,9 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from starsift.parallel import run_together
 from starsift.sources.files import run_stage
-from starsift.sources.scratch import checkpoint_folder, materialize, materialize_measured, release
+from starsift.sources.scratch import checkpoint_folder, materialize, materialize_measured, release, scratch_scope
 from starsift.sources.tables import write_table
 from starsift.sources.versions import WHOLE, KeyedTable
 from tests.builders import table
@@ -23,6 +24,15 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_until_released(spark):
     assert not path.exists()
 
 
+def test_a_scope_releases_the_tables_made_in_it_on_any_thread(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        inside = [materialize(outside), *run_together(spark, [lambda: materialize(outside)])]
+        paths = [Path(urlparse(stored.inputFiles()[0]).path) for stored in inside]
+    assert not any(path.exists() for path in paths)
+    assert outside.count() == 3
+
+
 def test_release_leaves_other_tables_alone(spark, tmp_path):
     stored = write_table(spark.range(3), str(tmp_path / "mine"))
     release(stored)

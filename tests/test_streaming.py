@@ -45,7 +45,8 @@ def feed_with_a_crash(spark, awkward_data, tmp_path, run_and_crash):
 
     def run(job):
         feed, landing = load_table(spark, awkward_data, "review_feed"), str(tmp_path / "landing")
-        for number, part in enumerate(["delivery_id > 90", "delivery_id BETWEEN -60 AND 100", "delivery_id < 0 OR delivery_id % 5 = 0"]):
+        parts = ["delivery_id > 90", "delivery_id BETWEEN -60 AND 100", "delivery_id < 0 OR delivery_id % 5 = 0"]
+        for number, part in enumerate(parts):
             feed.where(part).write.parquet(landing, "append")
             stream = runner.watch_folder(spark, landing, feed.schema)
             if number == 1:
@@ -77,7 +78,8 @@ def test_every_delivery_ends_up_once_in_the_table_or_the_quarantine(spark, awkwa
     assert_matches_sql(feed_with_a_crash(cleaner).drop("sent_at"), streams.CLEAN_DELIVERIES_SQL, awkward_data)
     unusable = f"SELECT delivery_id FROM review_feed EXCEPT SELECT delivery_id FROM ({streams.CLEAN_DELIVERIES_SQL})"
     assert rows_of(cleaner.quarantine(), "delivery_id") == sorted(connect(awkward_data).sql(unusable).fetchall())
-    assert {outcome for (outcome,) in rows_of(cleaner.quarantine(), "outcome")} == {"null_rating", "nan_rating", "null_product", "null_user"}
+    reasons = {outcome for (outcome,) in rows_of(cleaner.quarantine(), "outcome")}
+    assert reasons == {"null_rating", "nan_rating", "null_product", "null_user"}
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
@@ -101,7 +103,7 @@ def test_each_dump_is_loaded_once_even_if_its_parts_fall_into_different_batches(
 def test_each_request_is_answered_once(spark, awkward_data, tmp_path, run_and_crash):
     recommender = Recommender.prepare(model_in(spark, awkward_data), reviews_in(spark, awkward_data))
     server = serving.RequestServer(spark, str(tmp_path / "out"), recommender)
-    requests = runner.replay(load_table(spark, awkward_data, "recommend_requests"), str(tmp_path / "landing"))
+    requests, _ = runner.replay(load_table(spark, awkward_data, "recommend_requests"), str(tmp_path / "landing"))
     run_and_crash(lambda: server.start(requests))
     query = server.start(requests)
     query.awaitTermination()
@@ -129,4 +131,5 @@ def test_requests_are_served_by_the_newest_finished_release(spark, tmp_path, mon
     ask(2)
     server.start_training(feed).awaitTermination()
     ask(3)
-    assert rows_of(server.read(), "request_id", "model_version", "source") == [(1, 1, "popular"), (2, 1, "popular"), (3, 2, "als")]
+    answers = rows_of(server.read(), "request_id", "model_version", "source")
+    assert answers == [(1, 1, "popular"), (2, 1, "popular"), (3, 2, "als")]

@@ -14,7 +14,14 @@ from starsift.operators.indexes import rating_totals
 from starsift.operators.selection import interactions
 from starsift.plans.models import HOLD_OUT_FROM, tune
 from starsift.queries import stored_model, training
-from starsift.queries.inputs import INDEXES_SQL, REVIEWS_AND_DELIVERIES_SQL, deliveries_in, model_in, reviews_in, sides_sql
+from starsift.queries.inputs import (
+    INDEXES_SQL,
+    REVIEWS_AND_DELIVERIES_SQL,
+    deliveries_in,
+    model_in,
+    reviews_in,
+    sides_sql,
+)
 from tests.builders import review, reviews_of
 from tests.compare import assert_matches_sql, connect, rows_of
 
@@ -24,7 +31,10 @@ def vectors_of(model):
 
 
 def relative_error(vectors, ratings):
-    errors = [vectors[c, "user", user] @ vectors[c, "product", product] - rating for c, user, product, rating in ratings]
+    errors = [
+        vectors[category, "user", user] @ vectors[category, "product", product] - rating
+        for category, user, product, rating in ratings
+    ]
     return np.sqrt(np.mean(np.square(errors))) / np.std([rating for *_, rating in ratings])
 
 
@@ -43,13 +53,19 @@ def distance_from_optimum(vector, products, stars):
     return np.abs(np.minimum(vector, gradient)).max()
 
 
+def assert_well_fitted(model, reviews):
+    vectors, ratings = vectors_of(model), rows_of(interactions(reviews))
+    factors = np.array(list(vectors.values()))
+    assert factors.shape[1] == 10 and np.isfinite(factors).all() and (factors >= 0).all()
+    for user, rated in ratings_by_user(vectors, ratings).items():
+        assert distance_from_optimum(vectors[user], *rated) < 1e-3
+    assert relative_error(vectors, ratings) < 0.55
+
+
 def test_the_trained_model_is_numbered_optimal_and_accurate(spark, sample_data):
     model = training.train_rating_model(spark, sample_data)
     assert_matches_sql(model.drop("factors"), f"SELECT * EXCLUDE (n_ratings) FROM {INDEXES_SQL}", sample_data)
-    vectors, ratings = vectors_of(model), rows_of(interactions(reviews_in(spark, sample_data)))
-    assert all(vector.shape == (10,) and np.isfinite(vector).all() and (vector >= 0).all() for vector in vectors.values())
-    assert max(distance_from_optimum(vectors[user], *rated) for user, rated in ratings_by_user(vectors, ratings).items()) < 1e-3
-    assert relative_error(vectors, ratings) < 0.55
+    assert_well_fitted(model, reviews_in(spark, sample_data))
 
 
 @pytest.mark.parametrize("split_sides", [{"user", "product"}, {"user"}], ids=["both", "users"])
@@ -61,13 +77,12 @@ def test_ids_split_over_slots_end_with_one_optimal_vector(spark, sample_data, sp
     assert matrix.split_sides == split_sides
     model = matrix.fit()
     assert rows_of(model, "category", "side", "entity_id", "n_ratings") == rows_of(rating_totals(reviews))
-    vectors, ratings = vectors_of(model), rows_of(interactions(reviews))
-    assert max(distance_from_optimum(vectors[user], *rated) for user, rated in ratings_by_user(vectors, ratings).items()) < 1e-3
-    assert relative_error(vectors, ratings) < 0.55
+    assert_well_fitted(model, reviews)
 
 
 def test_the_same_seed_gives_the_same_model(spark, awkward_data):
-    first, second = (vectors_of(train_als(reviews_in(spark, awkward_data), ModelSettings(iterations=2))) for _ in range(2))
+    reviews = reviews_in(spark, awkward_data)
+    first, second = (vectors_of(train_als(reviews, ModelSettings(iterations=2))) for _ in range(2))
     assert first.keys() == second.keys()
     assert all(np.allclose(first[entity], second[entity], atol=1e-4) for entity in first)
 
@@ -89,8 +104,8 @@ def test_retraining_covers_reviews_and_feed_and_marks_newcomers(spark, sample_da
         FROM {sides_sql(REVIEWS_AND_DELIVERIES_SQL)} LEFT JOIN saved_factors USING (category, side, entity_id)
         GROUP BY ALL"""
     assert_matches_sql(model.drop("factors"), expected, sample_data)
-    ratings = connect(sample_data).sql(f"SELECT category, user_id, product_id, rating FROM {REVIEWS_AND_DELIVERIES_SQL}")
-    assert relative_error(vectors_of(model), ratings.fetchall()) < 0.55
+    ratings = f"SELECT category, user_id, product_id, rating FROM {REVIEWS_AND_DELIVERIES_SQL}"
+    assert relative_error(vectors_of(model), connect(sample_data).sql(ratings).fetchall()) < 0.55
 
 
 def test_tuning_saves_the_candidate_with_the_least_held_out_error(spark, sample_data, tmp_path):
@@ -115,13 +130,15 @@ def test_folded_in_vectors_minimise_their_loss(spark, awkward_data):
     vectors = vectors_of(model_in(spark, awkward_data))
     ratings = rows_of(interactions(deliveries_in(spark, awkward_data, "user_id", "product_id", "rating")))
     newcomers = {user: rated for user, rated in ratings_by_user(vectors, ratings).items() if user not in vectors}
-    folded = {(row.category, "user", row.user_id): row for row in stored_model.fold_in_new_users(spark, awkward_data).collect()}
+    rows = stored_model.fold_in_new_users(spark, awkward_data).collect()
+    folded = {(row.category, "user", row.user_id): row for row in rows}
     assert newcomers and folded.keys() == newcomers.keys()
     for user, (products, stars) in newcomers.items():
         vector = np.array(folded[user].factors)
         assert folded[user].n_ratings == len(stars)
         assert distance_from_optimum(vector, products, stars) < 1e-9
-        assert folded[user].loss == pytest.approx(np.sum((products @ vector - stars) ** 2) + 0.1 * len(stars) * vector @ vector)
+        squared_errors = np.sum((products @ vector - stars) ** 2)
+        assert folded[user].loss == pytest.approx(squared_errors + 0.1 * len(stars) * vector @ vector)
 
 
 def test_the_solver_handles_badly_conditioned_systems():

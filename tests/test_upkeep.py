@@ -49,5 +49,11 @@ def test_indexes_are_only_ever_appended(spark, tmp_path):
     stored.merge(table(spark, "review_feed", [delivery(4, "a", "p"), delivery(5, "a", "p", category="d")]), "second")
     stored.merge(first, "again")
     users = rows_of(stored.read().where("side = 'user'"), "category", "model_index", "entity_id", "is_new")
-    assert users == [("c", 0, "old", False), ("c", 1, "z", True), ("c", 2, "y", True), ("c", 3, "a", True), ("d", 0, "a", True)]
+    assert users == [
+        ("c", 0, "old", False),
+        ("c", 1, "z", True),
+        ("c", 2, "y", True),
+        ("c", 3, "a", True),
+        ("d", 0, "a", True),
+    ]
     assert spark.read.parquet(stored.table.folder.latest().path).isEmpty()
