@@ -7,6 +7,7 @@ imports nothing from the package and is shipped with the tasks, so executors nee
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,13 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Queries multiplied at once; their scores against one block then stay in the processor's cache.
-_TILE_ROWS = 32
+# Bounds are loosened by this share of the greatest possible score, so that rounding never costs a match.
+ROUNDING_SLACK = 1e-8
+
+# Sizes that affect only the speed of ``best_in_block``.
+_TILE_QUERIES = 256
+_PREVIEW_ITEMS = 256
+_BOUND_GROUPS = 64
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -41,28 +47,28 @@ def best_in_block(probes: pa.Table, items: pa.Table, k: int, decimals: int | Non
     is that of the k-th match, or minus infinity if there are fewer.
     """
     items = items.sort_by("item_id")
-    item_ids = items["item_id"].combine_chunks()
+    item_ids, skips = items["item_id"].combine_chunks(), probes["skip"].combine_chunks()
     queries = as_matrix(probes["vector"])
     basis = as_matrix(items["item_vector"]) if items.num_rows else np.empty((0, queries.shape[1]))
-    floors = np.maximum(probes["floor"].to_numpy(), np.finfo(np.float64).min)
-    skips = probes["skip"].combine_chunks()
-    places = pc.index_in(pc.list_flatten(skips), item_ids)
-    skip_probe = pc.list_parent_indices(skips).filter(places.is_valid()).to_numpy()
-    skip_item = places.drop_null().to_numpy()
-
-    found = []
-    for start in range(0, len(queries), _TILE_ROWS):
-        scores = basis @ queries[start : start + _TILE_ROWS].T
-        skipped = slice(*np.searchsorted(skip_probe, (start, start + _TILE_ROWS)))
-        scores[skip_item[skipped], skip_probe[skipped] - start] = -np.inf
-        probe, item, score = _contenders(scores, floors[start : start + _TILE_ROWS], k, decimals)
-        found.append((probe + start, item, score))
-    probe, item, score = map(np.concatenate, zip(*found))
-
-    merit = score if decimals is None else score.round(decimals)
-    n_matches = np.bincount(probe, minlength=len(queries))
-    kth_merit = np.full(len(queries), -np.inf)
-    kth_merit[n_matches == k] = merit[np.cumsum(n_matches)[n_matches == k] - 1]
+    skip_probe = pc.list_parent_indices(skips).to_numpy()
+    skip_item = pc.index_in(pc.list_flatten(skips), item_ids).to_numpy()
+
+    wanted = k + np.bincount(skip_probe, minlength=len(queries))
+    skipped = skip_probe * len(basis) + skip_item
+    best = []
+    for probe, item, score in _contenders(queries, basis, probes["floor"].to_numpy(), wanted):
+        merit = score if decimals is None else score.round(decimals)
+        order = np.lexsort((-merit, probe))
+        order = order[~np.isin(probe[order] * len(basis) + item[order], skipped[np.isin(skip_probe, probe)])]
+        order = order[_place_in_run(probe[order]) < k]
+        best.append((probe[order], item[order], score[order], merit[order]))
+    columns = [np.concatenate(column) for column in zip(*best)]
+    by_probe = np.argsort(columns[0], kind="stable")
+    probe, item, score, merit = (column[by_probe] for column in columns)
+
+    kth = _place_in_run(probe) == k - 1
+    floors = np.full(len(queries), -np.inf)
+    floors[probe[kth]] = merit[kth]
     matches = pa.StructArray.from_arrays([-merit, item_ids.take(item), score], ["demerit", "item_id", "score"])
     return pa.table(
         {
@@ -71,26 +77,56 @@ def best_in_block(probes: pa.Table, items: pa.Table, k: int, decimals: int | Non
             "home": probes["block"],
             "vector": as_vectors(queries),
             "length": np.linalg.norm(queries, axis=1),
-            "floor": kth_merit,
-            "matches": as_lists(matches, n_matches),
+            "floor": floors,
+            "matches": as_lists(matches, np.bincount(probe, minlength=len(queries))),
         }
     )
 
 
-def _contenders(scores: np.ndarray, floors: np.ndarray, k: int, decimals: int | None) -> tuple[np.ndarray, ...]:
-    """Column, row and value of each column's ``k`` best scores from its floor up, best first, ties by row."""
-    # The k-th largest of some groups' maxima is a cheap bound that leaves little more than k to sort.
-    n_groups = min(len(scores), 4 * k)
-    if n_groups >= k:
-        maxima = scores[: len(scores) // n_groups * n_groups].reshape(-1, n_groups, scores.shape[1]).max(axis=0)
-        floors = np.maximum(floors, np.sort(maxima, axis=0)[-k])
-    slack = 0.0 if decimals is None else 10.0**-decimals
-    row, column = np.divmod(np.flatnonzero(scores >= floors - slack), scores.shape[1])
-    score = scores[row, column]
-    order = np.lexsort((-(score if decimals is None else score.round(decimals)), column.astype(np.int16)))
-    place = np.arange(len(order)) - np.searchsorted(column[order], np.arange(scores.shape[1]))[column[order]]
-    best = order[place < k]
-    return column[best], row[best], score[best]
+def _contenders(
+    queries: np.ndarray, basis: np.ndarray, floors: np.ndarray, wanted: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Query, item and score of little more than each query's ``wanted`` best items, a tile of queries at a time.
+
+    The longest items are tried first. What they score tells how long any other must be to compete, and
+    queries with like demands are then multiplied together by just the items that are long enough.
+    """
+    query_lengths, item_lengths = np.linalg.norm(queries, axis=1), np.linalg.norm(basis, axis=1)
+    slack = ROUNDING_SLACK * query_lengths * item_lengths.max(initial=0)
+    copies_ahead = _copies_ahead(basis)
+    longest = np.lexsort((-item_lengths, copies_ahead >= wanted.min()))[:_PREVIEW_ITEMS]
+    floors = np.maximum(floors, _lower_bounds(basis[longest] @ queries.T, wanted)) - slack
+    shortest = np.divide(floors, query_lengths, out=np.full(len(queries), -np.inf), where=query_lengths > 0)
+
+    for tile in np.array_split(np.argsort(shortest), len(queries) // _TILE_QUERIES + 1):
+        tried = np.flatnonzero((item_lengths >= shortest[tile[0]]) & (copies_ahead < wanted[tile].max()))
+        scores = basis[tried] @ queries[tile].T
+        in_reach = scores >= np.maximum(floors[tile], _lower_bounds(scores, wanted[tile]) - slack[tile])
+        # Everything ties for a zero query, so its first items are its best.
+        in_reach[wanted[tile].max() :, query_lengths[tile] == 0] = False
+        row, column = np.divmod(np.flatnonzero(in_reach), len(tile))
+        yield tile[column], tried[row], scores[row, column]
+
+
+def _lower_bounds(scores: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Per column, a value that at least ``wanted`` rows reach: that many groups of rows have it as a maximum."""
+    if len(scores) > _BOUND_GROUPS:
+        whole_groups = scores[: len(scores) - len(scores) % _BOUND_GROUPS]
+        scores = whole_groups.reshape(-1, _BOUND_GROUPS, len(wanted)).max(axis=0)
+    ascending = np.vstack([np.full(len(wanted), -np.inf), np.sort(scores, axis=0)])
+    return ascending[np.maximum(len(ascending) - wanted, 0), np.arange(len(wanted))]
+
+
+def _copies_ahead(vectors: np.ndarray) -> np.ndarray:
+    """How many equal vectors come before each vector, and so win every tie against it."""
+    _, kinds = np.unique(vectors, axis=0, return_inverse=True)
+    by_kind = np.argsort(kinds, kind="stable")
+    return _place_in_run(kinds[by_kind])[np.argsort(by_kind)]
+
+
+def _place_in_run(ascending: np.ndarray) -> np.ndarray:
+    """How many equal values come before each value."""
+    return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)
 
 
 def solve_non_negative(gram: np.ndarray, target: np.ndarray) -> np.ndarray:

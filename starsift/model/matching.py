@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.vectors import norm
-from starsift.kernels import best_in_block
+from starsift.kernels import ROUNDING_SLACK, best_in_block
 from starsift.operators.joins import broadcast_if_small
 from starsift.operators.ordering import number_rows, top_per_group
 from starsift.sources.scratch import materialize, materialize_measured
@@ -147,59 +147,60 @@ class _Search:
         if skips is not None:
             skipped = skips.groupBy(_QUERY).agg(F.expr("sum(size(skip)) AS n_skipped"))
             at_home, wanted = at_home.join(skipped, _QUERY, "left"), f"{self.k} + coalesce(n_skipped, 0)"
-        to_reach = f"floor - 1e-{COSINE_DECIMALS - 1} * length * radius"
         may_hold = f"""
             block != home AND copies_ahead < {wanted} AND CASE
                 WHEN length = 0 THEN id_rank <= {wanted}
-                WHEN length * radius < {to_reach} THEN false
-                WHEN radius = 0 THEN true
-                ELSE {_score_cap(self.width)} >= {to_reach} END"""
-        routed = at_home.join(broadcast_if_small(self._summaries()), "category").where(may_hold)
-        return routed.select(*_BLOCK, "query_id", "vector", "floor")
+                WHEN length * radius * (1 + {ROUNDING_SLACK}) < floor THEN false
+                ELSE length * radius * ({_cosine_cap(self.width)} + {ROUNDING_SLACK}) >= floor END"""
+        unit = (f"coalesce(try_divide(get(vector, {i}), length), 0) AS unit_{i}" for i in range(self.width))
+        routed = at_home.selectExpr("*", *unit).join(broadcast_if_small(self._summaries()), "category")
+        return routed.where(may_hold).select(*_BLOCK, "query_id", "vector", "floor")
 
     def _summaries(self) -> DataFrame:
-        """Per block: its longest vector, its bounding box, and where it stands among blocks that it ties with."""
-        low, high = ([f"{bound}_{i}" for i in range(self.width)] for bound in ("low", "high"))
+        """Per block: its greatest length, its bounding box in units of that, and its place among tied blocks."""
+        low, high = (", ".join(f"double({end}(vector[{i}]))" for i in range(self.width)) for end in ("min", "max"))
         boxes = self.blocks.groupBy(_BLOCK).agg(
             F.expr(f"max({_length(self.width)}) AS radius"),
+            F.expr(f"array({low}) AS low"),
+            F.expr(f"array({high}) AS high"),
             F.min("item_id").alias("first_id"),
             F.count("*").alias("n_items"),
-            *(F.expr(f"double(min(vector[{i}])) AS {name}") for i, name in enumerate(low)),
-            *(F.expr(f"double(max(vector[{i}])) AS {name}") for i, name in enumerate(high)),
         )
-        is_point = F.array(*low) == F.array(*high)
-        same_box = Window.partitionBy("category", *low, *high).orderBy("first_id")
-        return boxes.withColumns(
-            {
-                "id_rank": F.row_number().over(Window.partitionBy("category").orderBy("first_id")),
-                "copies_ahead": F.when(is_point, F.sum("n_items").over(same_box) - F.col("n_items")).otherwise(0),
-            }
+        in_same_box = F.sum("n_items").over(Window.partitionBy("category", "low", "high").orderBy("first_id"))
+        return boxes.select(
+            *_BLOCK,
+            "radius",
+            F.row_number().over(Window.partitionBy("category").orderBy("first_id")).alias("id_rank"),
+            F.when(F.expr("low = high"), in_same_box - F.col("n_items")).otherwise(0).alias("copies_ahead"),
+            *(
+                F.expr(f"coalesce(try_divide(high[{i}] {sign} low[{i}], 2 * radius), 0) AS {name}_{i}")
+                for i in range(self.width)
+                for name, sign in (("centre", "+"), ("reach", "-"))
+            ),
         )
 
 
-# The expressions below are spelt out per coordinate, because Spark generates code for that but not for lambdas.
-
-
 def _length(width: int) -> str:
+    """The length of ``vector``, spelt out because Spark generates code for that but not for lambdas."""
     return f"sqrt({' + '.join(f'double(vector[{i}]) * vector[{i}]' for i in range(width))})"
 
 
 def _direction_code(width: int) -> str:
     """A position on a Gray-code curve through a grid over unit vectors, so that blocks are compact.
 
-    Each coordinate gives a coarse and a fine bit; a 64-bit code has room for the first 31 coordinates.
+    Each coordinate falls in one of four cells, which gives a coarse and a fine bit. A 64-bit code has room for
+    the first 31 coordinates.
     """
-    cells = [f"greatest(least(floor(vector[{i}] * {2 * width**0.5}D), 3), 0)" for i in range(min(width, 31))]
-    bits = ", ".join([*(f"{cell} DIV 2" for cell in cells), *(f"{cell} % 2" for cell in cells)])
-    return f"aggregate(array({bits}), 0L, (code, bit) -> 2 * code + ((code & 1) ^ bit))"
+    cells = f"transform(slice(vector, 1, 31), x -> greatest(least(floor(x * {2 * width**0.5}D), 3), 0))"
+    coarse = f"aggregate({cells}, 0L, (code, cell) -> 2 * code + (code + cell DIV 2) % 2)"
+    return f"aggregate({cells}, {coarse}, (code, cell) -> 2 * code + (code + cell) % 2)"
 
 
-def _score_cap(width: int) -> str:
-    """An upper bound on a query's dot product with anything in a block.
+def _cosine_cap(width: int) -> str:
+    """An upper bound on the dot product of a query and anything in a block, in units of ``length * radius``.
 
-    With the query scaled to the block's ``radius`` r, a vector no longer than r at distance d from it has a
-    dot product of at most r**2 - d**2 / 2, and d is at least the distance to the box.
+    In those units the query has length 1 and no item is longer, so an item at distance d from it scores at
+    most 1 - d**2 / 2; and d is at least the distance to the block's box.
     """
-    scaled = (f"vector[{i}] * radius / length" for i in range(width))
-    gaps = " + ".join(f"pow(greatest(low_{i} - {x}, {x} - high_{i}, 0), 2)" for i, x in enumerate(scaled))
-    return f"length * (radius - ({gaps}) / (2 * radius))"
+    gaps = (f"greatest(abs(unit_{i} - centre_{i}) - reach_{i}, 0)" for i in range(width))
+    return f"1 - ({' + '.join(f'pow({gap}, 2)' for gap in gaps)}) / 2"

@@ -37,12 +37,15 @@ def newest_first(rows: DataFrame, side: Side, max_list_rows: int = MAX_LIST_ROWS
     """
     long_lists = broadcast_if_small(rows.groupBy(side.key).count().where(f"count > {max_list_rows}"))
     if long_lists.isEmpty():
-        pieces, piece_key, ahead = rows, side.key, F.lit(0).cast("bigint")
+        piece_key, ahead = side.key, F.lit(0).cast("bigint")
+        pieces = rows.repartitionByRange(*piece_key)
     else:
-        pieces, piece_key, ahead = _cut(rows, side, long_lists), [*side.key, "ahead", "salt"], F.col("ahead")
+        piece_key, ahead = [*side.key, "ahead", "salt"], F.col("ahead")
+        # Copies compress so well that Spark, if left to choose, would merge their partitions again.
+        n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        pieces = _cut(rows, side, long_lists).repartitionByRange(n_partitions, *piece_key)
     newest = F.desc_nulls_last("review_time")
-    position = ahead + F.rank().over(Window.partitionBy(piece_key).orderBy(newest))
-    ranked = pieces.repartitionByRange(*piece_key).withColumn("position", position)
+    ranked = pieces.withColumn("position", ahead + F.rank().over(Window.partitionBy(piece_key).orderBy(newest)))
     return ranked.sortWithinPartitions(*piece_key, newest).select(
         *side.key,
         "position",

@@ -45,7 +45,7 @@ def infer_csv_schemas(spark: SparkSession, files: RawFiles) -> DataFrame:
         F.count("*").alias("n_values"),
         F.bool_and(is_number(value, "bigint")).alias("integers"),
         F.bool_and(is_number(value, "double")).alias("decimals"),
-        F.bool_or(value.rlike(r"\A[+-]?0[0-9]")).alias("zero_led"),
+        F.bool_or(value.rlike(r"\A0[0-9]")).alias("zero_led"),
     )
     places = headers.select(*FILE_KEY, "place.*").unpivot(FILE_KEY, REVIEW_COLUMNS, "column_name", "place")
     positions = places.groupBy(key).agg(F.min("place").alias("position"))

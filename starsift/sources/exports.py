@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starsift.sources.files import require_replaceable
 from starsift.sources.tables import restore_folder_values
 
 # Left to itself, Spark escapes quotes with a backslash and trims what it writes.
@@ -29,6 +30,7 @@ def export_csv(rows: DataFrame, path: str, folders: Sequence[str] = ("category",
     There is one subfolder per value of ``folders``. Rows that are sorted by those columns first keep their
     order within each file, and the files of a folder sort by name in partition order.
     """
+    require_replaceable(rows.sparkSession, path)
     rows.write.options(**_WRITE_OPTIONS).partitionBy(*folders).csv(path, "overwrite")
     return read_export(rows.sparkSession, path, rows.schema, folders)
 

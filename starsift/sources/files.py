@@ -37,6 +37,15 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to let a write replace anything but earlier Spark output, in case it was given the wrong path."""
+    if exists(spark, f"{path}/_SUCCESS"):
+        return
+    for name in list_folder(spark, path):
+        if not name.startswith("part-") and "=" not in name:
+            raise FileExistsError(f"{path} holds {name!r}, which is not the output of an earlier run")
+
+
 def write_note(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
     """Create a small JSON file that readers see either whole or not at all."""
     folder, _ = path.rsplit("/", 1)

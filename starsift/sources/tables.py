@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsift.schema import RAW_REVIEW
-from starsift.sources.files import exists
+from starsift.sources.files import exists, require_replaceable
 
 _ARCHIVED_LINES = "category string, file_name string, line_no bigint, line string"
 
@@ -37,6 +37,7 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a job's result in place of any earlier one at ``path`` and return it as read back."""
+    require_replaceable(rows.sparkSession, path)
     rows.write.parquet(path, "overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

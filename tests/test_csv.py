@@ -1,6 +1,7 @@
 """Reading and writing CSV. The file contents, and the damage in them, are made up for the tests."""
 
 import pandas as pd
+import pytest
 from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 
@@ -59,3 +60,11 @@ def test_an_export_replaces_the_earlier_one_whatever_the_session_says(spark, con
     configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     for row in [("old", 1), ("new", 2)]:
         assert rows_of(export_csv(table(spark, "category string, n int", [row]), str(tmp_path / "out"))) == [row]
+
+
+def test_an_export_never_replaces_other_files(spark, tmp_path):
+    write_file(tmp_path / "notes.txt", "mine")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            export_csv(table(spark, "category string, n int", [("c", 1)]), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "mine"
