@@ -7,12 +7,14 @@ block; a task scores a bounded batch of probes against their block with one matr
    is a *floor* that any other item has to reach.
 2. A block's longest vector and bounding box cap what it can score, so the query probes only the blocks whose
    cap reaches its floor. The rest provably hold nothing better, and results equal those of scoring all pairs.
+   The same test rules out long spans of blocks first, so a query is not even compared with most of them.
 
 Sorting by length follows LEMP (Teflioudi, Gemulla and Mykytiuk, 2015).
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -40,10 +42,11 @@ _SCORED_SCHEMA = (
 
 @dataclass(frozen=True)
 class Tiling:
-    """How much one task scores at a time. It affects speed and memory, never results."""
+    """How much one task scores at a time, and into how many parts a span of blocks divides. Results never vary."""
 
     block_items: int = 5_000
     batch_probes: int = 10_000
+    fan_out: int = 64
 
 
 def best_by_dot_product(
@@ -75,11 +78,11 @@ def nearest_by_cosine(items: DataFrame, k: int, tiling: Tiling = Tiling()) -> Da
 
 @dataclass(frozen=True)
 class _Search:
-    """Items in blocks, with vectors of ``width`` numbers, and how they are to be searched."""
+    """Items with vectors of ``width`` numbers, in up to ``max_blocks`` blocks per category, ready to be searched."""
 
     blocks: DataFrame
     width: int
-    one_block_each: bool
+    max_blocks: int
     k: int
     decimals: int | None
     tiling: Tiling
@@ -92,16 +95,17 @@ class _Search:
         sizes = items.groupBy("category").agg(F.count("*").alias("n_items"), F.expr("max(size(vector)) AS width"))
         largest = sizes.orderBy(F.desc("n_items")).first()
         if largest is None or largest.n_items <= tiling.block_items:
-            return cls(items.selectExpr("*", "0L AS block"), 0, True, k, decimals, tiling)
+            return cls(items.selectExpr("*", "0L AS block"), 0, 1, k, decimals, tiling)
         placed = items.selectExpr("*", f"{place(largest.width)} AS place")
         numbered = number_rows(placed, ["place", "item_id"], ahead=["category"])
         blocks = numbered.selectExpr(*items.columns, f"ahead DIV {tiling.block_items} AS block")
-        return cls(materialize(blocks), largest.width, False, k, decimals, tiling)
+        max_blocks = math.ceil(largest.n_items / tiling.block_items)
+        return cls(materialize(blocks), largest.width, max_blocks, k, decimals, tiling)
 
     def run(self, queries: DataFrame, skips: DataFrame | None) -> DataFrame:
         """The matches of queries whose ``block`` is their home. ``skips`` lists items per query and block."""
         at_home = self._score(queries.selectExpr("*", "double('-inf') AS floor"), skips)
-        if self.one_block_each:
+        if self.max_blocks == 1:
             return at_home.select(*_QUERY, "matches")
         at_home = materialize(at_home)
         probes, (n_probes,) = materialize_measured(self._further_probes(at_home, skips), F.count("*"))
@@ -138,7 +142,7 @@ class _Search:
         return tiles.applyInArrow(lambda batch, block: best_in_block(batch, block, k, decimals), _SCORED_SCHEMA)
 
     def _further_probes(self, at_home: DataFrame, skips: DataFrame | None) -> DataFrame:
-        """Send each query to the other blocks that may still hold one of its best items.
+        """Send each query to the other blocks that may still hold one of its best items, narrowing span by span.
 
         Where very many items tie, only the first ``wanted`` ids among them can be listed. That settles zero
         queries, for which everything ties, and long runs of identical items.
@@ -147,19 +151,26 @@ class _Search:
         if skips is not None:
             skipped = skips.groupBy(_QUERY).agg(F.expr("sum(size(skip)) AS n_skipped"))
             at_home, wanted = at_home.join(skipped, _QUERY, "left"), f"{self.k} + coalesce(n_skipped, 0)"
+        unit = (f"coalesce(try_divide(get(vector, {i}), length), 0) AS unit_{i}" for i in range(self.width))
+        routed = at_home.selectExpr("*", f"{wanted} AS wanted", *unit, "0L AS parent")
         may_hold = f"""
-            block != home AND copies_ahead < {wanted} AND CASE
-                WHEN length = 0 THEN id_rank <= {wanted}
+            copies_ahead < wanted AND CASE
+                WHEN length = 0 THEN id_rank <= wanted
                 WHEN length * radius * (1 + {ROUNDING_SLACK}) < floor THEN false
                 ELSE length * radius * ({_cosine_cap(self.width)} + {ROUNDING_SLACK}) >= floor END"""
-        unit = (f"coalesce(try_divide(get(vector, {i}), length), 0) AS unit_{i}" for i in range(self.width))
-        routed = at_home.selectExpr("*", *unit).join(broadcast_if_small(self._summaries()), "category")
-        return routed.where(may_hold).select(*_BLOCK, "query_id", "vector", "floor")
 
-    def _summaries(self) -> DataFrame:
-        """Per block: its greatest length, its bounding box in units of that, and its place among tied blocks."""
+        spans = [1]
+        while spans[0] * self.tiling.fan_out < self.max_blocks:
+            spans.insert(0, spans[0] * self.tiling.fan_out)
+        for span in spans:
+            reached = routed.join(broadcast_if_small(self._summaries(span)), ["category", "parent"]).where(may_hold)
+            routed = reached.withColumn("parent", F.col("block")).select(routed.columns)
+        return routed.where("parent != home").selectExpr("category", "parent AS block", "query_id", "vector", "floor")
+
+    def _summaries(self, span: int) -> DataFrame:
+        """Per ``span`` blocks: the greatest length, the bounding box in units of that, and the place among ties."""
         low, high = (", ".join(f"double({end}(vector[{i}]))" for i in range(self.width)) for end in ("min", "max"))
-        boxes = self.blocks.groupBy(_BLOCK).agg(
+        boxes = self.blocks.groupBy("category", F.expr(f"block DIV {span} AS block")).agg(
             F.expr(f"max({_length(self.width)}) AS radius"),
             F.expr(f"array({low}) AS low"),
             F.expr(f"array({high}) AS high"),
@@ -169,6 +180,7 @@ class _Search:
         in_same_box = F.sum("n_items").over(Window.partitionBy("category", "low", "high").orderBy("first_id"))
         return boxes.select(
             *_BLOCK,
+            F.expr(f"block DIV {self.tiling.fan_out} AS parent"),
             "radius",
             F.row_number().over(Window.partitionBy("category").orderBy("first_id")).alias("id_rank"),
             F.when(F.expr("low = high"), in_same_box - F.col("n_items")).otherwise(0).alias("copies_ahead"),
