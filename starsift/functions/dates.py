@@ -29,11 +29,15 @@ def review_day(seconds: Column, tz: str = "UTC") -> Column:
     if tz == "UTC":
         return F.when(is_dated(seconds), utc_day(seconds))
     moment = F.timestamp_add("SECOND", seconds, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
-    return F.when(is_dated(seconds), F.convert_timezone(F.lit("UTC"), F.lit(tz), moment).cast("date"))
+    local_day = F.when(is_dated(seconds), F.convert_timezone(F.lit("UTC"), F.lit(tz), moment).cast("date"))
+    return F.when(F.year(local_day).between(1, 9999), local_day)
 
 
 def format_review_date(seconds: Column, tz: str = "UTC") -> Column:
-    """A review time as ``dd/MM/yyyy``, or ``N/A`` if it is no usable date."""
-    iso = review_day(seconds.try_cast("bigint"), tz).cast("string")
-    parts = (F.substring(iso, start, length) for start, length in ((9, 2), (6, 2), (1, 4)))
-    return F.when(F.length(iso) == 10, F.concat_ws("/", *parts)).otherwise(NOT_AVAILABLE)
+    """A review time as ``dd/MM/yyyy``, or ``N/A`` if it is no usable date.
+
+    ``date_format`` would pass through the session's time zone, in which some days do not exist.
+    """
+    date = review_day(seconds.try_cast("bigint"), tz)
+    day, month, year = (F.lpad(part(date), width, "0") for part, width in ((F.day, 2), (F.month, 2), (F.year, 4)))
+    return F.coalesce(F.concat(day, F.lit("/"), month, F.lit("/"), year), F.lit(NOT_AVAILABLE))

@@ -27,13 +27,12 @@ def rating_biases(reviews: DataFrame, damping: float = DAMPING, tolerance: float
     """
     means = broadcast_if_small(reviews.groupBy("category").agg(F.avg("rating").alias("category_mean")))
     is_finite = "abs(category_mean) < double('inf')"
-    pairs = reviews.join(means, "category").groupBy("category", "user_id", "product_id")
-    cells = materialize(
-        pairs.agg(F.count("*").alias("n"), F.expr(f"sum(IF({is_finite}, rating - category_mean, 0)) AS excess"))
-    )
+    pairs = reviews.groupBy(*USER.key, "product_id").agg(F.count("*").alias("n"), F.sum("rating").alias("stars"))
+    excess = f"IF({is_finite}, stars - n * category_mean, 0) AS excess"
+    cells = materialize(pairs.join(means, "category").selectExpr(*USER.key, "product_id", "n", excess))
 
     products = _product_biases(cells, damping, tolerance)
-    users = _per_user(cells.join(products, PRODUCT.key), "excess - n * bias", damping)
+    users = _per_user(join_lookup(cells, products, PRODUCT.key), "excess - n * bias", damping)
     biases = as_entities(products, PRODUCT, "n_ratings", "bias").union(as_entities(users, USER, "n_ratings", "share"))
     return biases.join(means, "category").selectExpr(
         "category", "side", "entity_id", "n_ratings", "category_mean", f"IF({is_finite}, bias, NULL) AS bias"
@@ -65,7 +64,7 @@ def _product_biases(cells: DataFrame, damping: float, tolerance: float) -> DataF
     stored, (energy, widest_gap) = materialize_measured(start, *progress)
     state = stored.selectExpr("*", "0D AS bias", f"{gap} AS direction")
     while widest_gap is not None and widest_gap > tolerance:
-        users = _per_user(cells.join(state, PRODUCT.key), "n * direction", damping)
+        users = _per_user(join_lookup(cells, state, PRODUCT.key), "n * direction", damping)
         pushed = _per_product(cells, users, "sum(n * share) AS echo").join(state, PRODUCT.key)
         pushed = pushed.selectExpr(*state.columns, f"(n_ratings + {damping}D) * direction - echo AS effect")
         previous = stored

@@ -9,7 +9,7 @@ from starsift.functions.dates import utc_day
 from starsift.model.scoring import best_product_lists, best_products, with_factors
 from starsift.operators.graph import links
 from starsift.operators.indexes import FALLBACK_SOURCE, MODEL_SOURCE
-from starsift.operators.joins import broadcast_if_small
+from starsift.operators.joins import broadcast_if_small, join_lookup
 from starsift.operators.rankings import LIST_LENGTH, as_list_per_category, popular_products
 from starsift.operators.selection import one_side
 from starsift.schema import PRODUCT, USER
@@ -58,16 +58,13 @@ def list_hits(model: DataFrame, reviews: DataFrame, later: DataFrame, k: int = L
     personal = best_product_lists(model, later, k).selectExpr(*USER.key, "matches.item_id AS recommended")
     personal = materialize(personal)
     popular = broadcast_if_small(as_list_per_category(popular_products(reviews, k), "popular"))
-    checked = links(later).join(personal, USER.key).join(popular, "category", "left")
-    # Grouping by the join keys themselves would tie the aggregate to the join, which could then not be split.
-    counts = checked.groupBy(F.struct(*USER.key).alias("user")).agg(
+    checked = join_lookup(links(later), personal, USER.key).join(popular, "category", "left")
+    counts = checked.groupBy(USER.key).agg(
         F.count("*").alias("n_later"),
         F.expr("int(count_if(array_contains(recommended, product_id))) AS model_hits"),
         F.expr("int(count_if(array_contains(popular.product_id, product_id))) AS popular_hits"),
     )
-    return counts.select("user.*", "*").join(personal, USER.key).select(
-        *USER.key, "n_later", "recommended", "model_hits", "popular_hits"
-    )
+    return counts.join(personal, USER.key).select(*USER.key, "n_later", "recommended", "model_hits", "popular_hits")
 
 
 def precision_and_recall(hits: DataFrame, k: int = LIST_LENGTH) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.vectors import norm
 from starsift.kernels import ROUNDING_SLACK, best_in_block
-from starsift.operators.joins import broadcast_if_small
+from starsift.operators.joins import broadcast_if_small, join_lookup
 from starsift.operators.ordering import number_rows, top_per_group
 from starsift.sources.scratch import materialize, materialize_measured
 
@@ -60,8 +60,8 @@ def best_by_dot_product(
     search = _Search.over(items, lambda width: f"-{_length(width)}", k, None, tiling)
     skips = None
     if excluded is not None:
-        placed = excluded.join(search.blocks.select(*_BLOCK, "item_id"), ["category", "item_id"]).distinct()
-        skips = materialize(placed.groupBy(*_QUERY, "block").agg(F.collect_list("item_id").alias("skip")))
+        placed = join_lookup(excluded, search.blocks.select(*_BLOCK, "item_id"), ["category", "item_id"])
+        skips = materialize(placed.groupBy("query_id", *_BLOCK).agg(F.collect_set("item_id").alias("skip")))
     return search.run(queries.selectExpr("*", "0L AS block"), skips)
 
 

@@ -110,7 +110,7 @@ def recommend(model: DataFrame, ids: Ids | None = None, k: int = LIST_LENGTH) ->
 def with_factors(ratings: DataFrame, model: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``user_factors``, ``product_factors`` and their ``prediction`` to rows that name both."""
     for side in SIDES:
-        ratings = ratings.join(one_side(model, side, f"factors AS {side.name}_factors"), side.key, how)
+        ratings = join_lookup(ratings, one_side(model, side, f"factors AS {side.name}_factors"), side.key, how)
     return ratings.withColumn("prediction", dot("user_factors", "product_factors"))
 
 

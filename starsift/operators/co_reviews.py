@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.graph import links
 from starsift.operators.joins import join_lookup
-from starsift.operators.ordering import number_rows, top_per_group
+from starsift.operators.ordering import top_per_group
 from starsift.operators.rankings import LIST_LENGTH
 from starsift.schema import ANONYMOUS_USER, PRODUCT, USER
 from starsift.sources.scratch import materialize, materialize_measured
@@ -49,7 +49,8 @@ def co_reviewed_products(
     """
     known = materialize(links(reviews.where(F.col("user_id") != ANONYMOUS_USER)))
     audiences = known.groupBy(PRODUCT.key).agg(F.count("*").alias("n_users"))
-    products = materialize(number_rows(audiences, PRODUCT.key, product=[]))
+    in_id_order = audiences.repartitionByRange(*PRODUCT.key).sortWithinPartitions(*PRODUCT.key)
+    products = materialize(in_id_order.withColumn("product", F.monotonically_increasing_id()))
     is_ordinary = f"degree <= {max_ordinary_products}"
     degrees = known.groupBy(USER.key).agg(F.count("*").alias("degree"))
     users, (n_prolific, n_pairs) = materialize_measured(
@@ -57,7 +58,7 @@ def co_reviewed_products(
         F.expr(f"count_if(NOT {is_ordinary})"),
         F.expr(f"coalesce(sum(IF({is_ordinary}, degree * degree, 0)), 0)"),
     )
-    edges = known.join(products, PRODUCT.key).join(users, USER.key).select("user", "degree", "product")
+    edges = join_lookup(join_lookup(known, products, PRODUCT.key), users, USER.key).select("user", "degree", "product")
 
     # Spark would size these tasks by their input, which is far smaller than the pairs that they make.
     n_tasks = max(reviews.sparkSession.sparkContext.defaultParallelism, n_pairs // _TASK_PAIRS)

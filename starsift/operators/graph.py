@@ -32,7 +32,7 @@ def connected_components(reviews: DataFrame, task_edges: int = TASK_EDGES) -> Da
     Each user is first merged into one of their products, which leaves a graph of products alone.
     """
     hubs = materialize(reviews.groupBy("user_id", "category").agg(F.min("product_id").alias("hub")))
-    spokes = reviews.join(hubs, USER.key).selectExpr("category", "product_id AS a", "hub AS b")
+    spokes = join_lookup(reviews, hubs, USER.key).selectExpr("category", "product_id AS a", "hub AS b")
     roots = _roots(_simplified(spokes), task_edges)
 
     products = reviews.select(PRODUCT.key).distinct()
@@ -60,7 +60,7 @@ def dense_core(reviews: DataFrame, min_links: int = CORE_MIN_LINKS, task_edges:
         gone = materialize(_dropouts(remaining, degrees, min_links, n_batches))
         before = remaining
         for side in SIDES:
-            remaining = remaining.join(one_side(gone, side), side.key, "anti")
+            remaining = join_lookup(remaining, one_side(gone, side), side.key, "anti")
         remaining = materialize(remaining)
         release(before, gone, *([] if degrees is all_degrees else [degrees]))
         degrees, (n_weak, n_fragile_links) = _degrees(remaining, min_links)
@@ -88,7 +88,7 @@ def _roots(edges: DataFrame, task_edges: int, depth: int = 0) -> DataFrame:
     merges = materialize(neighbours.groupBy(_NODE).agg(least))
     contracted = edges
     for end in ("a", "b"):
-        contracted = contracted.join(merges.toDF("category", end, "merged"), ["category", end])
+        contracted = join_lookup(contracted, merges.toDF("category", end, "merged"), ["category", end])
         contracted = contracted.withColumn(end, F.col("merged")).drop("merged")
     roots = _roots(_simplified(contracted), task_edges, depth + 1).toDF("category", "merged", "root")
     release(edges)
@@ -115,7 +115,7 @@ def _dropouts(remaining: DataFrame, degrees: DataFrame, min_links: int, n_batche
     """The nodes with too few links now, and those that the links among fragile nodes show to follow."""
     fragile = degrees.where(_is_fragile(min_links))
     for side in SIDES:
-        remaining = remaining.join(one_side(fragile, side, f"degree AS {side.name}_links"), side.key)
+        remaining = join_lookup(remaining, one_side(fragile, side, f"degree AS {side.name}_links"), side.key)
     batches = remaining.withColumn("batch", F.expr(f"pmod(xxhash64(user_id), {n_batches})"))
     followers = batches.groupBy("category", "batch").applyInArrow(
         lambda batch: peel_links(batch, min_links), "category string, side string, entity_id string"

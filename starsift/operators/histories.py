@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import format_review_date
-from starsift.operators.joins import broadcast_if_small, join_null_safe
+from starsift.operators.joins import broadcast_if_small, join_lookup, join_null_safe
 from starsift.operators.selection import Ids, keep_ids
 from starsift.schema import PRODUCT, USER, Side
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import materialize, materialize_measured
 
 # A list longer than this is spread over several tasks.
 MAX_LIST_ROWS = 250_000
@@ -35,8 +35,9 @@ def newest_first(rows: DataFrame, side: Side, max_list_rows: int = MAX_LIST_ROWS
     ``position`` is 1 plus the owner's rows with a later time; a null time is the earliest. The rows are
     shuffled once: the range partitioning that sorts them also serves the ranking window.
     """
-    long_lists = broadcast_if_small(rows.groupBy(side.key).count().where(f"count > {max_list_rows}"))
-    if long_lists.isEmpty():
+    lengths = rows.groupBy(side.key).count()
+    long_lists, (n_long,) = materialize_measured(lengths.where(f"count > {max_list_rows}"), F.count("*"))
+    if not n_long:
         piece_key, ahead = side.key, F.lit(0).cast("bigint")
         pieces = rows.repartitionByRange(*piece_key)
     else:
@@ -60,8 +61,8 @@ def _cut(rows: DataFrame, side: Side, long_lists: DataFrame) -> DataFrame:
     An ordinary list stays one piece. A long one gets a piece per review time, placed by the totals per time,
     and ``salt`` splits even that if very many reviews share the time.
     """
-    times = rows.join(long_lists, side.key, "semi").groupBy(*side.key, "review_time").count()
-    placed = _count_later(times, side)
+    in_long_lists = join_lookup(rows, broadcast_if_small(long_lists), side.key, "semi")
+    placed = _count_later(in_long_lists.groupBy(*side.key, "review_time").count(), side)
     salted = rows.withColumn("salt", F.spark_partition_id())
     return join_null_safe(salted, materialize(placed), [*side.key, "review_time"], "left").selectExpr(
         *rows.columns, "coalesce(ahead, 0) AS ahead", "nvl2(ahead, salt, 0) AS salt"

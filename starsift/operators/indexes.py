@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.labels import entity_label
-from starsift.operators.joins import broadcast_if_small
+from starsift.operators.joins import broadcast_if_small, join_lookup
 from starsift.operators.ordering import number_rows
 from starsift.operators.search import directory
 from starsift.operators.selection import as_entities, by_side, one_side
@@ -59,13 +59,13 @@ def indexed_ratings(reviews: DataFrame) -> DataFrame:
     """The sparse rating matrix: one ``user_index, product_index, rating`` per review."""
     indexes = number_entities(rating_totals(reviews))
     for side in SIDES:
-        reviews = reviews.join(one_side(indexes, side, f"model_index AS {side.index_column}"), side.key)
+        reviews = join_lookup(reviews, one_side(indexes, side, f"model_index AS {side.index_column}"), side.key)
     return reviews.select("category", "user_index", "product_index", "rating")
 
 
 def resolve_users(requests: DataFrame, user_indexes: DataFrame) -> DataFrame:
     """Add each request's ``user_index``, the user's ``total_reviews``, and the ``source`` that serves it."""
-    return requests.join(user_indexes, USER.key, "left").selectExpr(
+    return join_lookup(requests, user_indexes, USER.key, "left").selectExpr(
         *requests.columns,
         "user_index",
         "coalesce(n_ratings, 0) AS total_reviews",

@@ -25,13 +25,14 @@ def broadcast_if_small(summary: DataFrame) -> DataFrame:
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that was just aggregated by the join keys.
+    """Join ``rows``, in which one key may be very frequent, to a ``lookup`` with a row per key.
 
-    Adaptive execution splits a hot key over several tasks only if both sides come straight from a shuffle,
-    and an aggregate would hand over the shuffle it already did. Rebalancing the lookup, which is the small
-    side, gives it one of its own. A lookup that turns out to be tiny is still broadcast.
+    Adaptive execution splits a hot key over several tasks, but not if the join shares its partitioning with an
+    aggregate before or after it. Also joining on a hash of the keys gives it a partitioning of its own, and a
+    number to sort by. A lookup that turns out to be small is still broadcast.
     """
-    return rows.join(lookup.hint("rebalance"), list(keys), how)
+    rows, lookup = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (rows, lookup))
+    return rows.join(lookup, ["key_hash", *keys], how).drop("key_hash")
 
 
 def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

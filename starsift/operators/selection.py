@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from starsift.schema import PRODUCT, SIDES, USER, Side
 
 # One id, several ids, or a table with the id column and optionally ``category``.
 # Ids without a category apply in every category.
-Ids = str | Iterable[str] | DataFrame
+Ids = str | Collection[str] | DataFrame
 
 
 def key_table(spark: SparkSession, values: Iterable[object], name: str, kind: str = "string") -> DataFrame:
@@ -87,7 +87,7 @@ def as_entities(rows: DataFrame, side: Side, *expressions: str) -> DataFrame:
     return rows.selectExpr("category", f"'{side.name}' AS side", f"{side.id_column} AS entity_id", *expressions)
 
 
-def _as_list(ids: str | Iterable[str]) -> list[str]:
+def _as_list(ids: str | Collection[str]) -> list[str]:
     return [ids] if isinstance(ids, str) else [value for value in ids if value is not None]
 
 

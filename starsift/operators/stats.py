@@ -70,7 +70,9 @@ def rating_distribution(reviews: DataFrame, lo: int = STARS[0], hi: int = STARS[
 def _entity_stats(reviews: DataFrame, side: Side, ids: Ids | None) -> DataFrame:
     if ids is None:
         return _with_display_text(review_totals(reviews, side))
-    return attach_stats(requested_keys(reviews, side, ids), keep_ids(reviews, side, ids), side)
+    # A list of ids is a filter on the scan. A table of them is cheaper to join after the reviews are summed up.
+    relevant = reviews if isinstance(ids, DataFrame) else keep_ids(reviews, side, ids)
+    return attach_stats(requested_keys(reviews, side, ids), relevant, side)
 
 
 def _with_display_text(totals: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from starsift.sources.csv_files import read_reviews_csv
 from starsift.sources.dumps import FILE_KEY, parse_dumps, read_review_dump
 from starsift.sources.exports import add_header_only_files, export_csv
 from starsift.sources.layout import RawFiles, category_folders
+from starsift.sources.scratch import scratch_scope
 from starsift.sources.tables import empty_table, read_by_category, replace_categories, write_table
 
 log = logging.getLogger(__name__)
@@ -42,6 +43,7 @@ def store_reviews(reviews: DataFrame, table: str) -> int:
     return n_records
 
 
+@scratch_scope()
 def ingest_reviews(spark: SparkSession, dumps: RawFiles, table: str, on_error: str = "null") -> int:
     """Parse dumps into the review table, dropping no record, and return how many there were."""
     return store_reviews(read_review_dump(spark, dumps, on_error), table)
@@ -74,6 +76,7 @@ def validate_dumps(spark: SparkSession, dumps: RawFiles, out: str) -> DataFrame:
     return parsed.file_reports()
 
 
+@scratch_scope()
 def convert_dumps(spark: SparkSession, dumps: RawFiles, out: str) -> tuple[DataFrame, DataFrame]:
     """Convert each dump to CSV under ``<out>/csv``, refusing whole any dump with a malformed number.
 

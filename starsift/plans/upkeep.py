@@ -13,7 +13,7 @@ from starsift.operators import merges
 from starsift.operators.cleaning import clean_deliveries, clean_reviews
 from starsift.operators.indexes import number_entities, number_newcomers, rating_totals
 from starsift.schema import ENTITY_KEY, PRODUCT
-from starsift.sources.scratch import materialize, release
+from starsift.sources.scratch import materialize, scratch_scope
 from starsift.sources.versions import KeyedTable
 
 _FIRST_LOAD = "reviews"
@@ -61,6 +61,7 @@ class ProductStatistics:
         """Store the totals of the reviews."""
         self.table.replace(merges.product_totals(reviews).selectExpr("*", "0L AS new_reviews"), _FIRST_LOAD)
 
+    @scratch_scope()
     def merge(self, feed: DataFrame, batch: str) -> None:
         """Add the deliveries that no other batch has claimed. A batch that stopped halfway must be rerun."""
         if self.table.folder.holds(batch):
@@ -70,7 +71,6 @@ class ProductStatistics:
         fresh = materialize(deliveries.join(claimed, "delivery_id", "anti"))
         self.ledger.upsert(fresh.select("delivery_id", F.lit(batch).alias("batch")), batch)
         self.table.upsert(merges.product_total_changes(self.table.read(), fresh), batch)
-        release(fresh)
 
     def read(self) -> DataFrame:
         """The stored statistics; ``new_reviews`` counts what the feed has added."""
@@ -86,11 +86,13 @@ class IdIndexes:
         schema = "category string, side string, entity_id string, model_index int, is_new boolean"
         self.table = KeyedTable(spark, path, schema, ENTITY_KEY)
 
+    @scratch_scope()
     def build(self, reviews: DataFrame) -> None:
         """Number the users and products of the reviews."""
         numbered = number_entities(rating_totals(reviews))
         self.table.replace(numbered.selectExpr(*ENTITY_KEY, "model_index", "false AS is_new"), _FIRST_LOAD)
 
+    @scratch_scope()
     def merge(self, feed: DataFrame, batch: str) -> None:
         """Append indexes for the ids that have none yet."""
         newcomers = number_newcomers(self.table.read(), clean_deliveries(feed, "user_id", "product_id"))

@@ -14,6 +14,7 @@ from starsift.functions.numbers import is_number, parse_number, parse_whole_part
 from starsift.operators.joins import broadcast_if_small
 from starsift.schema import REVIEW_COLUMNS, REVIEW_TYPES
 from starsift.sources.layout import RawFiles
+from starsift.sources.scratch import materialize_measured
 
 FILE_KEY = ["category", "file_name"]
 
@@ -68,14 +69,14 @@ def _typed(name: str) -> Column:
 
 def _scan(spark: SparkSession, files: RawFiles) -> tuple[DataFrame, DataFrame]:
     """The header table, and the data lines as text columns under their review names."""
-    headers = broadcast_if_small(_headers(spark, files))
-    (widest,) = headers.coalesce(1).selectExpr("max(greatest(place.*))").first()
+    last_place = F.greatest(*(f"place.{name}" for name in REVIEW_COLUMNS))
+    headers, (widest,) = materialize_measured(_headers(spark, files), F.max(last_place))
     places = range(1, (widest or 1) + 1)
     # With a column to prune, the parser pads short lines instead of raising and recovering for each.
     schema = ", ".join(f"field_{place} string" for place in (*places, "unused"))
     lines = files.reader(spark).csv(files.paths, schema, header=True, escape='"')
     by_place = " ".join(f"WHEN {place} THEN field_{place}" for place in places)
-    fields = lines.selectExpr("*", "_metadata.file_path AS uri").join(headers, "uri").selectExpr(
+    fields = lines.selectExpr("*", "_metadata.file_path AS uri").join(broadcast_if_small(headers), "uri").selectExpr(
         *FILE_KEY, *(f"CASE place.{name} {by_place} END AS {name}" for name in REVIEW_COLUMNS)
     )
     return headers, fields

@@ -78,7 +78,7 @@ def materialize_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame,
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """On leaving, ``release`` every table materialised inside: for applications that run one job after another."""
+    """On leaving, ``release`` every table materialised inside. Also decorates a job that writes all its results."""
     tables: list[DataFrame] = []
     token = _scope.set(tables)
     try:

@@ -37,7 +37,7 @@ def test_review_dates_follow_the_calendar_even_on_a_day_that_the_session_zone_sk
 
 
 def test_review_dates_in_another_zone(check):
-    cases = {1296000000: "25/01/2011", 0: "N/A", FIRST_SECOND - 1: "N/A", 2**63 - 1: "N/A"}
+    cases = {1296000000: "25/01/2011", 0: "N/A", FIRST_SECOND: "N/A", FIRST_SECOND - 1: "N/A", 2**63 - 1: "N/A"}
     check(lambda time: format_review_date(time, "America/New_York"), "bigint", cases)
 
 

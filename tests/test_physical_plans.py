@@ -10,6 +10,7 @@ from starsift.operators import joins, rankings, stats
 from starsift.operators.histories import user_history
 from starsift.operators.indexes import indexed_ratings
 from starsift.operators.review_quality import most_helpful_reviews
+from starsift.operators.selection import exclude_products
 from starsift.plans.ingest import load_category, store_reviews
 from starsift.queries.directories import RATING_MATRIX_SQL
 from starsift.queries.inputs import reviews_in
@@ -52,7 +53,13 @@ def test_histories_shuffle_the_reviews_once(reviews, max_list_rows):
     assert re.findall(r" Exchange (\w+)", plan) == ["rangepartitioning"]
 
 
-def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(spark, configure, like_a_cluster):
+def sum_up_cold_products(reviews):
+    hot = reviews.where("user_id = xxhash64(0L)").select("product_id")
+    return exclude_products(reviews, hot).groupBy("product_id").agg({"user_id": "max"})
+
+
+@pytest.mark.parametrize(("operator", "n_rows"), [(most_helpful_reviews, 4_001), (sum_up_cold_products, 4_000)])
+def test_a_hot_key_is_split_even_in_a_join_next_to_an_aggregate(spark, configure, like_a_cluster, operator, n_rows):
     configure(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1_000,
@@ -68,9 +75,9 @@ def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(spark, configure, l
         "'' AS review_summary",
         "IF(id = 0, '2/2', '1/2') AS helpfulness",
     )
-    best = most_helpful_reviews(lopsided)
-    assert len(best.collect()) == 4_001
-    assert "skew=true" in plan_of(best)
+    result = operator(lopsided)
+    assert len(result.collect()) == n_rows
+    assert "skew=true" in plan_of(result)
 
 
 def test_long_summaries_are_shuffled_with_the_same_result(reviews, awkward_data, like_a_cluster, monkeypatch):
