@@ -83,12 +83,13 @@ def _roots(edges: DataFrame, task_edges: int, depth: int = 0) -> DataFrame:
     if n_edges <= task_edges:
         return edges.groupBy("category").applyInArrow(label_components, "category string, node string, root string")
 
-    neighbours = edges.selectExpr("category", "stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-    least = F.expr(f"min_by(other, xxhash64({depth}, other)) AS merged")
-    merges = materialize(neighbours.groupBy(_NODE).agg(least))
+    lesser = f"IF(xxhash64({depth}, a) < xxhash64({depth}, b), a, b) AS lesser"
+    offers = edges.selectExpr("category", "stack(2, a, b) AS node", lesser)
+    least = F.expr(f"min_by(lesser, xxhash64({depth}, lesser)) AS merged")
+    merges = materialize(offers.groupBy("node", "category").agg(least))
     contracted = edges
     for end in ("a", "b"):
-        contracted = join_lookup(contracted, merges.toDF("category", end, "merged"), ["category", end])
+        contracted = join_lookup(contracted, merges.withColumnRenamed("node", end), ["category", end])
         contracted = contracted.withColumn(end, F.col("merged")).drop("merged")
     roots = _roots(_simplified(contracted), task_edges, depth + 1).toDF("category", "merged", "root")
     release(edges)

@@ -18,6 +18,7 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.sql.session.timeZone", "Pacific/Apia")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
