@@ -31,6 +31,7 @@ HEAD_LENGTH = 50
 # At most this many tails stay closed per anchor. Any others are opened, which is exact as well.
 _MAX_CLOSED = 1_000
 
+# About how many pairs one task makes.
 _TASK_PAIRS = 5_000_000
 
 _PAIR = ["anchor", "product"]
@@ -58,11 +59,10 @@ def co_reviewed_products(
         F.expr(f"count_if(NOT {is_ordinary})"),
         F.expr(f"coalesce(sum(IF({is_ordinary}, degree * degree, 0)), 0)"),
     )
-    edges = join_lookup(join_lookup(known, products, PRODUCT.key), users, USER.key).select("user", "degree", "product")
+    numbered = join_lookup(known, products, PRODUCT.key)
+    edges = join_lookup(numbered, users, USER.key).select("user", "degree", "product")
 
-    # Spark would size these tasks by their input, which is far smaller than the pairs that they make.
-    n_tasks = max(reviews.sparkSession.sparkContext.defaultParallelism, n_pairs // _TASK_PAIRS)
-    baskets = _gather(edges.where(is_ordinary).repartition(n_tasks, "user"), "user")
+    baskets = _gather(_spread(edges.where(is_ordinary), n_pairs, "user"), "user")
     pairs = _pairs(baskets.withColumn("anchor", F.explode("products")))
     if n_prolific:
         prolific = materialize(edges.where(f"NOT {is_ordinary}"))
@@ -81,6 +81,11 @@ def co_reviewed_products(
     )
 
 
+def _spread(rows: DataFrame, n_pairs: int, *key: str) -> DataFrame:
+    """Partition rows for the pairs that they will make; Spark would go by their own, far smaller size."""
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, n_pairs // _TASK_PAIRS), *key)
+
+
 def _gather(edges: DataFrame, *key: str) -> DataFrame:
     """The ``products`` of each group, which the caller keeps short."""
     return edges.groupBy(*key).agg(F.collect_list("product").alias("products"))
@@ -114,10 +119,9 @@ def _count_with_prolific(
     bars = materialize(bars.join(counts.groupBy("anchor").agg(F.count("*").alias("n_partners")), "anchor"))
     closed = materialize(_closed_tails(anchored.drop("products"), bars))
     opened = anchored.select("anchor", "user", "degree").join(closed, ["anchor", "user"], "anti")
-    opened, (n_opened,) = materialize_measured(opened, F.count("*"))
-    if n_opened:
-        reopened = _add_up(counts.join(opened, "anchor", "semi").union(_open_tails(opened, tails, chunk_length)))
-        counts = counts.join(opened, "anchor", "anti").union(reopened)
+    opened, (n_pairs,) = materialize_measured(opened, F.sum("degree"))
+    if n_pairs:
+        counts = materialize(_add_up(counts.union(_open_tails(opened, tails, chunk_length, n_pairs))))
 
     needed = bars.join(closed.groupBy("anchor").count(), "anchor", "left").selectExpr(
         "anchor", "bar - coalesce(count, 0) AS needed", "bar_product"
@@ -143,9 +147,9 @@ def _closed_tails(anchored: DataFrame, bars: DataFrame) -> DataFrame:
     return longest.join(bars, "anchor").where(safe).where(pays).select("anchor", "user")
 
 
-def _open_tails(opened: DataFrame, tails: DataFrame, chunk_length: int) -> DataFrame:
+def _open_tails(opened: DataFrame, tails: DataFrame, chunk_length: int, n_pairs: int) -> DataFrame:
     """Pair anchors with whole tails, which are cut into chunks so that one user's work is spread out."""
     n_chunks = f"ceil(degree / {chunk_length})"
     chunks = _gather(tails.withColumn("chunk", F.expr(f"pmod(xxhash64(product), {n_chunks})")), "user", "chunk")
     wanted = opened.withColumn("chunk", F.expr(f"explode(sequence(0L, {n_chunks} - 1))"))
-    return _pairs(join_lookup(wanted, chunks, ["user", "chunk"]))
+    return _pairs(_spread(wanted, n_pairs, "user", "chunk").join(chunks.hint("merge"), ["user", "chunk"]))

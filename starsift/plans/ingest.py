@@ -12,9 +12,9 @@ from starsift.operators.cleaning import clean_reviews, outcome_counts, rejected_
 from starsift.operators.joins import broadcast_if_small
 from starsift.schema import RAW_REVIEW, REVIEW_COLUMNS
 from starsift.sources.csv_files import read_reviews_csv
-from starsift.sources.dumps import FILE_KEY, parse_dumps, read_review_dump
+from starsift.sources.dumps import parse_dumps, read_review_dump
 from starsift.sources.exports import add_header_only_files, export_csv
-from starsift.sources.layout import RawFiles, category_folders
+from starsift.sources.layout import FILE_KEY, RawFiles, category_folders
 from starsift.sources.scratch import scratch_scope
 from starsift.sources.tables import empty_table, read_by_category, replace_categories, write_table
 

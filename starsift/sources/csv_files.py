@@ -13,11 +13,9 @@ from pyspark.sql import functions as F
 from starsift.functions.numbers import is_number, parse_number, parse_whole_part
 from starsift.operators.joins import broadcast_if_small
 from starsift.schema import REVIEW_COLUMNS, REVIEW_TYPES
-from starsift.sources.layout import RawFiles
+from starsift.sources.layout import FILE_KEY, RawFiles
 from starsift.sources.scratch import materialize_measured
 
-FILE_KEY = ["category", "file_name"]
-
 # A comma and the header field after it, quoted or bare.
 _HEADER_FIELD = r',("(?:[^"]|"")*+"|[^,]*)'
 

@@ -10,6 +10,7 @@ from starsift.model.store import ModelNotFoundError, ModelRegistry, load_model,
 from starsift.operators.rankings import popular_products
 from starsift.plans import models
 from starsift.queries.inputs import deliveries_in, reviews_in
+from starsift.queries.reports import export_recommendations
 from starsift.sources.tables import load_table
 from tests.builders import csv_rows, review, reviews_of, table
 from tests.compare import rows_of
@@ -101,6 +102,17 @@ def test_answers_are_the_best_products_of_the_model_that_was_kept(spark, awkward
             assert [(row.source, row.product_id, row.score) for row in answer] == fallback
 
 
+def test_exported_lists_are_whole_and_favour_well_rated_products(spark, sample_data):
+    lists = export_recommendations(spark, sample_data).toPandas().sort_values("rank")
+    ratings = reviews_in(spark, sample_data).select("category", "user_id", "product_id", "rating").toPandas()
+    for category, rated in ratings.groupby("category"):
+        means, listed = rated.groupby("product_id").rating.mean(), lists[lists.category == category]
+        per_user = listed.groupby("user_id")
+        assert per_user.product_id.nunique().to_dict() == dict.fromkeys(rated.user_id, min(10, len(means)))
+        assert per_user.score.is_monotonic_decreasing.all() and listed.score.equals(listed.score.round(2))
+        assert len(means) < 50 or means[listed.product_id].mean() > means.mean() + 0.3
+
+
 def test_hits_count_the_later_products_on_each_list(spark, awkward_data, tmp_path):
     clean, later = reviews_in(spark, awkward_data), deliveries_in(spark, awkward_data, "user_id", "product_id")
     hits = models.evaluate_lists(clean, later, str(tmp_path)).collect()

@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from starsift.model.serving import Recommender
 from starsift.model.training import ModelSettings
 from starsift.queries import streams
-from starsift.queries.inputs import model_in, reviews_in
+from starsift.queries.inputs import REVIEWS_AND_DELIVERIES_SQL, model_in, reviews_in
 from starsift.sources.archive import restore_dumps
 from starsift.sources.tables import SCHEMAS, load_table
 from starsift.streaming import intake, live_tables, runner, serving
@@ -133,3 +133,16 @@ def test_requests_are_served_by_the_newest_finished_release(spark, tmp_path, mon
     ask(3)
     answers = rows_of(server.read(), "request_id", "model_version", "source")
     assert answers == [(1, 1, "popular"), (2, 1, "popular"), (3, 2, "als")]
+
+
+def test_a_backfill_never_answers_from_reviews_sent_after_the_request(spark, awkward_data):
+    database = connect(awkward_data)
+    database.register("answers", streams.stream_retrain_and_serve(spark, awkward_data).toArrow())
+    personal = database.sql(f"""
+        SELECT DISTINCT model_version, first_sent IS NULL AS in_reviews, coalesce(first_sent < requested_at, true)
+        FROM answers JOIN recommend_requests USING (request_id, category, user_id)
+        JOIN (SELECT category, user_id, first(sent_at ORDER BY sent_at NULLS FIRST) AS first_sent
+              FROM {REVIEWS_AND_DELIVERIES_SQL} GROUP BY ALL) USING (category, user_id)
+        WHERE source = 'als'""").fetchall()
+    assert {version for version, _, _ in personal} == {1, 2}
+    assert all(known_in_time and (in_reviews or version == 2) for version, in_reviews, known_in_time in personal)
