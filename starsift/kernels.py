@@ -1,7 +1,8 @@
 """The few array routines that run inside tasks, each on one bounded batch of rows.
 
-They do what Spark has no built-in for: matrix products, small solves and in-memory graph sweeps. The module
-imports nothing from the package and is shipped with the tasks, so executors need no copy of the library.
+They do what Spark has no built-in for: matrix products, small solves, in-memory graph sweeps, and dropping
+copies from a stream before its shuffle. The module imports nothing from the package and is shipped with the
+tasks, so executors need no copy of the library.
 """
 
 from __future__ import annotations
@@ -188,3 +189,10 @@ def peel_links(links: pa.Table, min_links: int) -> pa.Table:
             "entity_id": pa.concat_arrays([users.dictionary, products.dictionary]).take(gone),
         }
     )
+
+
+def thin_copies(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Keep one row per value of an integer ``key`` in each batch."""
+    for batch in batches:
+        _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
+        yield batch.take(firsts)

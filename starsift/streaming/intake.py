@@ -11,7 +11,7 @@ from starsift.schema import CLEAN_REVIEW, RAW_REVIEW
 from starsift.sources.dumps import read_review_dump
 from starsift.sources.layout import RawFiles
 from starsift.sources.tables import append_batch, read_batches
-from starsift.streaming.runner import StreamOptions, for_each_batch
+from starsift.streaming.runner import StreamOptions, first_deliveries, for_each_batch
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -24,9 +24,8 @@ class FeedCleaner:
         self.out = out
 
     def start(self, feed: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
-        """Follow the raw feed. Only delivery ids are kept as state, without a watermark."""
-        first_copies = feed.dropDuplicates(["delivery_id"])
-        return for_each_batch(first_copies, self._store, f"{self.out}/checkpoint", "append", options)
+        """Follow the raw feed."""
+        return for_each_batch(first_deliveries(feed, options), self._store, f"{self.out}/checkpoint", "append", options)
 
     def read(self) -> DataFrame:
         """The clean deliveries so far."""

@@ -21,7 +21,7 @@ from starsift.operators.stats import review_totals
 from starsift.operators.trends import with_review_day
 from starsift.schema import ENTITY_KEY, STARS, USER
 from starsift.sources.versions import KeyedTable
-from starsift.streaming.runner import StreamOptions, for_each_batch
+from starsift.streaming.runner import StreamOptions, first_deliveries, for_each_batch
 
 
 class LiveTable(ABC):
@@ -38,7 +38,7 @@ class LiveTable(ABC):
     def start(self, feed: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
         """Follow the raw feed."""
         needed = clean_reviews(feed).select("delivery_id", "category", *self.feed_columns)
-        changes = self._aggregate(needed.dropDuplicates(["delivery_id"]))
+        changes = self._aggregate(first_deliveries(needed, options))
         return for_each_batch(changes, self._handle, f"{self.out}/checkpoint", "update", options)
 
     def read(self) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from starsift.kernels import thin_copies
 from starsift.sources.scratch import scratch_scope
 
 BACKFILL_BATCHES = 3
@@ -19,6 +20,9 @@ BACKFILL_BATCHES = 3
 # Spark never merges small state partitions and commits each in every batch, so a backfill gives each this many rows.
 _MIN_PARTITION_ROWS = 10_000
 
+# One task could take a backfill of this length even if it were all copies.
+_UNTHINNED_ROWS = 500_000
+
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 # No delivery is ever too late to count, so state is never evicted and must be free to outgrow the heap.
@@ -37,11 +41,13 @@ class StreamOptions:
     """How a stream runs.
 
     With an ``interval`` such as ``"1 minute"`` it keeps running. ``state_partitions`` defaults to the session's
-    shuffle partitions, and is fixed by a stream's first start.
+    shuffle partitions, and is fixed by a stream's first start. ``thin_redeliveries`` is explained at
+    ``first_deliveries`` and can change between starts.
     """
 
     interval: str | None = None
     state_partitions: int | None = None
+    thin_redeliveries: bool = True
 
 
 def watch_folder(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1_000) -> DataFrame:
@@ -59,7 +65,18 @@ def replay(table: DataFrame, folder: str, n_batches: int = BACKFILL_BATCHES) ->
     n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
     stream = watch_folder(spark, folder, table.schema, max(1, math.ceil(n_files / n_batches)))
     partitions = min(int(spark.conf.get(_PARTITIONS)), n_rows // _MIN_PARTITION_ROWS + 1)
-    return stream, StreamOptions(state_partitions=partitions)
+    return stream, StreamOptions(state_partitions=partitions, thin_redeliveries=n_rows > _UNTHINNED_ROWS)
+
+
+def first_deliveries(feed: DataFrame, options: StreamOptions) -> DataFrame:
+    """Each delivery of a stream once, however late its copies come. Only the ids are kept as state.
+
+    A stream is de-duplicated only after a shuffle, which would send a flood of copies of one delivery to one
+    task. So every task first thins out the copies that it reads itself.
+    """
+    if options.thin_redeliveries:
+        feed = feed.mapInArrow(lambda batches: thin_copies(batches, "delivery_id"), feed.schema)
+    return feed.dropDuplicates(["delivery_id"])
 
 
 def for_each_batch(

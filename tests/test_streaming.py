@@ -83,6 +83,17 @@ def test_every_delivery_ends_up_once_in_the_table_or_the_quarantine(spark, awkwa
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_flood_of_redeliveries_is_thinned_before_it_reaches_the_state(spark, tmp_path):
+    feed = table(spark, "review_feed", [delivery(1, "u", "p")] * 30_000 + [delivery(2, "u", "p")])
+    feed.coalesce(1).write.parquet(str(tmp_path / "landing"))
+    job = live_tables.LiveUserStats(spark, str(tmp_path / "out"))
+    query = job.start(runner.watch_folder(spark, str(tmp_path / "landing"), feed.schema))
+    query.awaitTermination()
+    (dedupe,) = (state for state in query.lastProgress.stateOperators if state.operatorName == "dedupe")
+    assert dedupe.customMetrics["numDroppedDuplicateRows"] < 10
+    assert rows_of(job.read(), "total_reviews") == [(2,)]
+
+
 def test_each_dump_is_loaded_once_even_if_its_parts_fall_into_different_batches(spark, tmp_path, run_and_crash):
     # Made-up records that are cut in the middle.
     lines = ["review/userId: a", "review/score: 1", "", "review/userId: b", "review/score: 2"]
