@@ -46,15 +46,19 @@ def infer_csv_schemas(spark: SparkSession, files: RawFiles) -> DataFrame:
         F.bool_and(is_number(value, "double")).alias("decimals"),
         F.bool_or(value.rlike(r"\A0[0-9]")).alias("zero_led"),
     )
-    places = headers.select(*FILE_KEY, "place.*").unpivot(FILE_KEY, REVIEW_COLUMNS, "column_name", "place")
-    positions = places.groupBy(key).agg(F.min("place").alias("position"))
+    places = headers.select(*FILE_KEY, "spaces_only", "place.*").unpivot(
+        [*FILE_KEY, "spaces_only"], REVIEW_COLUMNS, "column_name", "place"
+    )
+    positions = places.groupBy(key).agg(
+        F.min("place").alias("position"), F.expr("sum(IF(place = 1, spaces_only, 0)) AS spaces_only")
+    )
     return positions.join(profiles, key, "left").selectExpr(
         *key,
         "position",
-        "coalesce(n_values, 0) AS n_values",
-        """CASE WHEN position IS NULL THEN 'absent' WHEN n_values IS NULL THEN 'empty'
+        "coalesce(n_values, 0) + spaces_only AS n_values",
+        """CASE WHEN position IS NULL THEN 'absent' WHEN spaces_only > 0 THEN 'text' WHEN n_values IS NULL THEN 'empty'
                 WHEN integers THEN 'integer' WHEN decimals THEN 'decimal' ELSE 'text' END AS inferred_type""",
-        "coalesce(integers AND zero_led, false) AS loses_zeros",
+        "coalesce(integers AND zero_led AND spaces_only = 0, false) AS loses_zeros",
     )
 
 
@@ -81,12 +85,23 @@ def _scan(spark: SparkSession, files: RawFiles) -> tuple[DataFrame, DataFrame]:
 
 
 def _headers(spark: SparkSession, files: RawFiles) -> DataFrame:
-    """Per physical file: the first ``place`` of each review column in its header, from 1."""
-    lines = files.reader(spark).text(files.paths).where("_metadata.file_block_start = 0")
-    numbered = lines.selectExpr("_metadata.file_path AS uri", "value", "monotonically_increasing_id() AS seq")
-    first = numbered.groupBy("uri").agg(F.expr("min_by(value, seq) FILTER (WHERE trim(value) != '') AS header"))
+    """Per physical file: the first ``place`` of each review column in its header, from 1.
+
+    ``spaces_only`` counts the lines whose one field is all white space, which Spark's CSV reader passes over.
+    """
+    lines = files.reader(spark).text(files.paths).select(
+        F.expr("_metadata.file_path AS uri"),
+        F.expr("_metadata.file_block_start AS split"),
+        F.col("value").rlike(r"\A[\x00- ]+\z").alias("is_spaces"),
+        "value",
+    )
+    wanted = lines.where("is_spaces OR (split = 0 AND value != '')")
+    first = wanted.withColumn("seq", F.monotonically_increasing_id()).groupBy("uri").agg(
+        F.expr("min_by(value, seq) FILTER (WHERE NOT is_spaces) AS header"),
+        F.count_if("is_spaces").alias("spaces_only"),
+    )
     names = F.regexp_extract_all(F.expr("',' || header"), F.lit(_HEADER_FIELD))
     unquoted = F.transform(names, lambda name: F.regexp_replace(name, '^"(.*)"$', "$1"))
     places = ", ".join(f"int(nullif(array_position(names, '{name}'), 0)) AS {name}" for name in REVIEW_COLUMNS)
-    headers = first.withColumn("names", unquoted).selectExpr("uri", f"struct({places}) AS place")
+    headers = first.withColumn("names", unquoted).selectExpr("uri", "spaces_only", f"struct({places}) AS place")
     return headers.withColumns(files.identify(spark, F.col("uri")))

@@ -150,7 +150,7 @@ def _awkward_rows(draw: random.Random) -> dict[str, list[dict]]:
         "reviews": reviews + reviews[:20],
         "review_feed": feed + feed[:30],
         "dump_lines": archived("_odd +%20.txt", _DUMP) + archived("b", _WELL_FORMED_DUMP) + archived("1", ""),
-        "csv_lines": archived(".odd.csv", _CSV) + archived("1", "nothing,known\n1,2"),
+        "csv_lines": archived(".odd.csv", _CSV) + archived("1", "x,y\n1,2") + archived("2", "user_id\n07\n \t"),
         "page_views": [
             {"view_id": -number, "viewed_at": NEW_YEAR, "category": category, "page": page, "label": label}
             for number, (category, page, label) in enumerate(views, 1)
