@@ -76,16 +76,30 @@ def materialize_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame,
     return table, tuple(seen.get[f"measure_{i}"] for i in range(len(measures)))
 
 
+class Scope:
+    """The tables that have been materialised inside a ``scratch_scope``."""
+
+    def __init__(self) -> None:
+        self.tables: list[DataFrame] = []
+        self._outer = _scope.get([])
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table outlive this scope; it passes to the enclosing one, if there is any."""
+        self.tables[:] = [other for other in self.tables if other is not table]
+        self._outer.append(table)
+        return table
+
+
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[Scope]:
     """On leaving, ``release`` every table materialised inside. Also decorates a job that writes all its results."""
-    tables: list[DataFrame] = []
-    token = _scope.set(tables)
+    scope = Scope()
+    token = _scope.set(scope.tables)
     try:
-        yield
+        yield scope
     finally:
         _scope.reset(token)
-        release(*tables)
+        release(*scope.tables)
 
 
 def release(*tables: DataFrame) -> None:
