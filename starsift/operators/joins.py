@@ -7,21 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import materialize_measured, stored_bytes
 
 MAX_BROADCAST_ROWS = 20_000
+MAX_BROADCAST_BYTES = 8 << 20
 
 
 def broadcast_if_small(summary: DataFrame) -> DataFrame:
-    """Compute a table with a short row per category, file or block, and ready it for joining to a large one.
+    """Store a table with a short row per category, file or block, and ready it for joining to a large one.
 
-    Its keys are few and each matches very many rows, so it is best broadcast; but that is done only after
-    counting at most ``MAX_BROADCAST_ROWS``. A longer table is stored instead, for a join that shuffles.
+    Its keys are few and each matches very many rows, so it is best broadcast; but that is done only after its
+    rows and bytes have been counted. A larger table is left to a join that shuffles.
     """
-    head = summary.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS:
-        return materialize(summary)
-    return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
+    stored, (n_rows,) = materialize_measured(summary, F.count("*"))
+    return hint_if_small(stored, n_rows)
+
+
+def hint_if_small(stored: DataFrame, n_rows: int) -> DataFrame:
+    """``broadcast_if_small`` for a table that has been materialised and counted already."""
+    is_small = n_rows <= MAX_BROADCAST_ROWS and stored_bytes(stored) <= MAX_BROADCAST_BYTES
+    return F.broadcast(stored) if is_small else stored
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

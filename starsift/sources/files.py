@@ -37,6 +37,12 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def count_files(spark: SparkSession, path: str) -> int:
+    """How many files there are under a folder, besides the marker of a finished write."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.getContentSummary(location).getFileCount() - exists(spark, f"{path}/_SUCCESS")
+
+
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse to let a write replace anything but earlier Spark output, in case it was given the wrong path."""
     if exists(spark, f"{path}/_SUCCESS"):

@@ -29,7 +29,8 @@ _scope: ContextVar[list[DataFrame]] = ContextVar("scratch_scope")
 def checkpoint_folder(spark: SparkSession) -> str:
     """The shared folder named in ``spark.checkpoint.dir``, which MLlib is pointed to as well.
 
-    Only a local session may fall back to a temporary folder: executors on other machines cannot see it.
+    Only a local session may fall back to a temporary folder, removed when it ends: executors on other machines
+    cannot see it.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -37,6 +38,8 @@ def checkpoint_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="starsift-")
+        file_system, location = hadoop_path(spark, folder)
+        file_system.deleteOnExit(location)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -76,6 +79,12 @@ def materialize_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame,
     return table, tuple(seen.get[f"measure_{i}"] for i in range(len(measures)))
 
 
+def stored_bytes(table: DataFrame) -> int:
+    """The size of the files of a table that ``materialize`` returned."""
+    file_system, location = hadoop_path(table.sparkSession, _table_folders[table])
+    return file_system.getContentSummary(location).getLength()
+
+
 class Scope:
     """The tables that have been materialised inside a ``scratch_scope``."""
 

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from starsift.kernels import thin_copies
+from starsift.sources.files import count_files
 from starsift.sources.scratch import scratch_scope
 
 BACKFILL_BATCHES = 3
@@ -62,8 +63,7 @@ def replay(table: DataFrame, folder: str, n_batches: int = BACKFILL_BATCHES) ->
     """
     spark, n_rows = table.sparkSession, table.count()
     table.write.option("maxRecordsPerFile", math.ceil(n_rows / n_batches)).parquet(folder)
-    n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    stream = watch_folder(spark, folder, table.schema, max(1, math.ceil(n_files / n_batches)))
+    stream = watch_folder(spark, folder, table.schema, max(1, math.ceil(count_files(spark, folder) / n_batches)))
     partitions = min(int(spark.conf.get(_PARTITIONS)), n_rows // _MIN_PARTITION_ROWS + 1)
     return stream, StreamOptions(state_partitions=partitions, thin_redeliveries=n_rows > _UNTHINNED_ROWS)
 

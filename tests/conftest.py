@@ -9,6 +9,13 @@ from pyspark.sql import SparkSession
 from tests.builders import write_awkward_data
 
 
+def data_folder(name: str) -> str:
+    """One of the sample data folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     """A session far from UTC, so that any dependence on its time zone shows."""
@@ -55,12 +62,12 @@ def like_a_cluster(configure: Callable[[dict[str, object]], None]) -> None:
 @pytest.fixture(scope="session")
 def sample_data() -> str:
     """A data folder with enough ratings to measure a model's accuracy."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     """The smallest sample tables, with odd rows added to each."""
     folder = tmp_path_factory.mktemp("awkward")
-    write_awkward_data(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), folder)
+    write_awkward_data(data_folder("sf0.001"), folder)
     return str(folder)
