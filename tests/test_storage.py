@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.parallel import run_together
-from starsift.sources.files import run_stage
+from starsift.sources import versions
+from starsift.sources.files import exists, run_stage
 from starsift.sources.scratch import checkpoint_folder, materialize, materialize_measured, release, scratch_scope
 from starsift.sources.tables import write_table
 from starsift.sources.versions import WHOLE, KeyedTable
@@ -88,3 +89,17 @@ def test_a_write_counts_once_and_only_when_complete(spark, tmp_path):
     stored.upsert(table(spark, PAIRS, [("a", 2)]), "two")
     stored.upsert(table(spark, PAIRS, [("a", 1)]), "one")
     assert rows_of(stored.read()) == [("a", 2)]
+
+
+def test_publishing_takes_as_few_file_lookups_after_many_versions_as_after_three(spark, tmp_path, monkeypatch):
+    folder, looked_up, costs = versions.VersionedFolder(spark, str(tmp_path)), [], []
+    monkeypatch.setattr(versions, "exists", lambda session, path: looked_up.append(path) or exists(session, path))
+    for number in range(40):
+        looked_up.clear()
+        folder.publish(f"batch-{number}", lambda path: None)
+        costs.append(len(looked_up))
+    assert max(costs) == costs[3]
+    looked_up.clear()
+    reopened = versions.VersionedFolder(spark, str(tmp_path))
+    assert reopened.latest().number == 40 and len(looked_up) < 20
+    assert reopened.holds("batch-0") and reopened.holds("batch-39") and not reopened.holds("batch-40")
