@@ -1,14 +1,14 @@
 """The few array routines that run inside tasks, each on one bounded batch of rows.
 
-They do what Spark has no built-in for: matrix products, small solves, in-memory graph sweeps, and dropping
-copies from a stream before its shuffle. The module imports nothing from the package and is shipped with the
-tasks, so executors need no copy of the library.
+They do what Spark has no built-in for: matrix products, small solves, in-memory graph sweeps, folding
+consecutive lines, and dropping copies from a stream before its shuffle. The module imports nothing from the
+package and is shipped with the tasks, so executors need no copy of the library.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,8 @@ _TILE_QUERIES = 256
 _PREVIEW_ITEMS = 256
 _BOUND_GROUPS = 64
 
+_RUN_KEY = ("uri", "split", "run", "page")
+
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long lists as a matrix of doubles."""
@@ -196,3 +198,39 @@ def thin_copies(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Reco
     for batch in batches:
         _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
         yield batch.take(firsts)
+
+
+def fold_runs(batches: Iterator[pa.RecordBatch], fields: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """One row for each stretch of dump lines that agree in ``_RUN_KEY``. A batch's last one waits for its end."""
+    unfinished = []
+    for batch in batches:
+        lines = pa.concat_batches([*unfinished, batch])
+        changes = [np.asarray(pc.not_equal(lines[name][1:], lines[name][:-1])) for name in _RUN_KEY]
+        starts = np.append(0, np.flatnonzero(np.any(changes, axis=0)) + 1)
+        yield _folded(lines[: starts[-1]], starts, fields)
+        unfinished = [lines[starts[-1] :]]
+    for lines in unfinished:
+        yield _folded(lines, np.array([0, len(lines)]), fields)
+
+
+def _folded(lines: pa.RecordBatch, bounds: np.ndarray, fields: Sequence[str]) -> pa.RecordBatch:
+    """Per run between two bounds: its ends, its ``bad`` lines and the last ``value`` of each ``field``."""
+    first, last = bounds[:-1], bounds[1:] - 1
+    run = np.repeat(np.arange(len(first)), np.diff(bounds))
+    field = pc.index_in(lines["field"], pa.array(fields)).fill_null(-1).to_numpy()
+    setting, bad = np.flatnonzero(field >= 0), np.flatnonzero(lines["bad"].is_valid())
+    latest = np.full((len(fields), len(first)), -1)
+    np.maximum.at(latest, (field[setting], run[setting]), setting)
+    malformed = pa.StructArray.from_arrays([lines["seq"].take(bad), lines["bad"].take(bad)], ["seq", "line"])
+    return pa.record_batch(
+        {
+            **{name: lines[name].take(first) for name in _RUN_KEY},
+            "opened": pc.equal(lines["role"].take(first), "open"),
+            "closed": pc.equal(lines["role"].take(last), "close"),
+            "first_seq": lines["seq"].take(first),
+            "last_seq": lines["seq"].take(last),
+            "field_lines": np.bincount(run[setting], minlength=len(first)),
+            "malformed": as_lists(malformed, np.bincount(run[bad], minlength=len(first))),
+            **{name: lines["value"].take(pa.array(own, mask=own < 0)) for name, own in zip(fields, latest)},
+        }
+    )

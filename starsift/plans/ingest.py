@@ -15,7 +15,7 @@ from starsift.sources.csv_files import read_reviews_csv
 from starsift.sources.dumps import parse_dumps, read_review_dump
 from starsift.sources.exports import add_header_only_files, export_csv
 from starsift.sources.layout import FILE_KEY, RawFiles, category_folders
-from starsift.sources.scratch import scratch_scope
+from starsift.sources.scratch import materialize, scratch_scope
 from starsift.sources.tables import empty_table, read_by_category, replace_categories, write_table
 
 log = logging.getLogger(__name__)
@@ -56,14 +56,15 @@ def ingest_csv_files(spark: SparkSession, files: RawFiles, table: str) -> int:
 
 def reload_from_dumps(spark: SparkSession, dumps: RawFiles, table: str) -> DataFrame:
     """Replace the categories that have dump records, and count what each category of the table then holds."""
-    records = read_review_dump(spark, dumps, "null")
-    store_reviews(records, table)
+    with scratch_scope() as scope:
+        records = read_review_dump(spark, dumps, "null")
+        store_reviews(records, table)
+        loaded = scope.keep(materialize(records.selectExpr("category", "true AS replaced").distinct()))
     contents = read_review_table(spark, table).groupBy("category").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("user_id").alias("n_users"),
         F.count_distinct("product_id").alias("n_products"),
     )
-    loaded = records.selectExpr("category", "true AS replaced").distinct()
     return contents.join(loaded, "category", "left").selectExpr(
         "category", "replaced IS NOT NULL AS replaced", "n_rows", "n_users", "n_products"
     )
@@ -71,9 +72,10 @@ def reload_from_dumps(spark: SparkSession, dumps: RawFiles, table: str) -> DataF
 
 def validate_dumps(spark: SparkSession, dumps: RawFiles, out: str) -> DataFrame:
     """Report on every dump without loading it, and list the malformed lines in ``<out>/malformed_lines``."""
-    parsed = parse_dumps(spark, dumps)
-    export_csv(parsed.malformed_lines(), f"{out}/malformed_lines")
-    return parsed.file_reports()
+    with scratch_scope() as scope:
+        parsed = parse_dumps(spark, dumps)
+        export_csv(parsed.malformed_lines(), f"{out}/malformed_lines")
+        return scope.keep(materialize(parsed.file_reports()))
 
 
 @scratch_scope()
