@@ -1,13 +1,17 @@
 """Products that are alike because the same people review them.
 
-Pairing up all the products of every user is quadratic in the most active users. Instead each link from a
-user to an *anchor* product is first paired with the user's *head*: all the products of an ordinary user, but
-only the few smallest ids of a prolific one. That is linear in the links, and gives each anchor a *bar* to
-beat: the count of its k-th best partner so far.
+Pairing up all the products of every user is quadratic in the most active users, so only ordinary users are
+paired up in full. Partners through *prolific* users are found in two ways, both exact.
 
-What remains are the *tails* of prolific users. A product that shares fewer users than the bar cannot make
-the list, so each anchor can leave its longest tails closed (the MaxScore rule of Turtle and Flood, 1995).
-Closed tails are only probed for the candidates still in the running, so every listed count is exact.
+A *narrow* product has few prolific users. Among the narrow products that have all of a given set of them, only the
+first few ids can be listed for that set alone. So each meets just those few, for every subset of its prolific
+users. That is linear in the products, however long the users' lists are.
+
+Pairs with a *wide* product, which has too many subsets, come from the users' lists. Each link from a user to an
+*anchor* product is first paired with the list's *head*, its few smallest ids. That gives each anchor a *bar* to
+beat: the count of its k-th best partner so far. A product that shares fewer users than the bar cannot make the
+list, so each anchor can leave the longest *tails* closed (the MaxScore rule of Turtle and Flood, 1995). Closed
+tails are only probed for the candidates still in the running.
 
 Pairs are by far the most rows, so they are made of numbers; products are numbered in the order of their ids.
 """
@@ -31,6 +35,9 @@ HEAD_LENGTH = 50
 # At most this many tails stay closed per anchor. Any others are opened, which is exact as well.
 _MAX_CLOSED = 1_000
 
+# No product with more prolific users than this is narrow.
+_MAX_NARROW_USERS = 16
+
 # About how many pairs one task makes.
 _TASK_PAIRS = 5_000_000
 
@@ -66,7 +73,9 @@ def co_reviewed_products(
     pairs = _pairs(baskets.withColumn("anchor", F.explode("products")))
     if n_prolific:
         prolific = materialize(edges.where(f"NOT {is_ordinary}"))
-        counts = _count_with_prolific(pairs, prolific, k, head_length, max_ordinary_products)
+        narrow, (n_subsets,) = materialize_measured(_narrow_products(prolific, k), F.sum("n_subsets"))
+        pairs = _count_narrow_pairs(pairs, narrow, n_subsets or 0, k)
+        counts = _count_wide_pairs(pairs, *_wide_lists(prolific, narrow), k, head_length, max_ordinary_products)
     else:
         counts = _add_up(pairs)
 
@@ -104,14 +113,47 @@ def _best_partners(counts: DataFrame, k: int) -> DataFrame:
     return top_per_group(counts, ["anchor"], [F.desc("shared_users"), "product"], k)
 
 
-def _count_with_prolific(
-    pairs: DataFrame, prolific: DataFrame, k: int, head_length: int, chunk_length: int
+def _narrow_products(prolific: DataFrame, k: int) -> DataFrame:
+    """The products whose subsets of prolific ``users`` make fewer pairs than those users' lists would."""
+    sizes = prolific.groupBy("product").agg(F.count("*").alias("n"), F.sum("degree").alias("reach"))
+    narrow = sizes.where(f"n <= {_MAX_NARROW_USERS} AND (pow(2, n) - 1) * {k + 1} <= reach")
+    users = join_lookup(prolific, narrow, ["product"], "semi").groupBy("product")
+    return users.agg(F.expr("sort_array(collect_list(user)) AS users"), F.expr("(1 << count(*)) - 1 AS n_subsets"))
+
+
+def _count_narrow_pairs(pairs: DataFrame, narrow: DataFrame, n_subsets: int, k: int) -> DataFrame:
+    """Add up ordinary users' pairs, and complete the count of every pair of narrow products that can make a list."""
+    masks = _spread(narrow, n_subsets, "product").selectExpr("*", "explode(sequence(1, n_subsets)) AS mask")
+    subsets = masks.selectExpr("product", "filter(users, (user, i) -> bit_get(mask, i) = 1) AS subset")
+    firsts = _gather(top_per_group(subsets, ["subset"], ["product"], k + 1), "subset").where("size(products) > 1")
+    met = _pairs(join_lookup(subsets.withColumnRenamed("product", "anchor"), firsts, ["subset"]))
+    counts = _add_up(pairs.union(met.withColumn("shared_users", F.lit(0))))
+    for end in _PAIR:
+        counts = join_lookup(counts, narrow.selectExpr(f"product AS {end}", f"users AS {end}_users"), [end], "left")
+    in_both = "coalesce(array_size(array_intersect(anchor_users, product_users)), 0)"
+    return counts.selectExpr(*_PAIR, f"shared_users + {in_both} AS shared_users")
+
+
+def _wide_lists(prolific: DataFrame, narrow: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The anchors and the members of the lists that make the remaining pairs, as if each were a ``user``.
+
+    A prolific user has two: all their products, for wide anchors, and only the wide ones, for narrow anchors.
+    """
+    marked = materialize(join_lookup(prolific, narrow.selectExpr("product", "1 AS is_narrow"), ["product"], "left"))
+    anchors = marked.selectExpr("2 * user + coalesce(is_narrow, 0) AS user", "product AS anchor")
+    for_narrow = marked.where("is_narrow IS NULL").selectExpr("2 * user + 1 AS user", "product")
+    return anchors, marked.selectExpr("2 * user AS user", "product").union(for_narrow)
+
+
+def _count_wide_pairs(
+    pairs: DataFrame, anchors: DataFrame, members: DataFrame, k: int, head_length: int, chunk_length: int
 ) -> DataFrame:
-    """Exact counts for every pair that can make a list, from ordinary users' pairs and prolific users' edges."""
-    heads = _gather(top_per_group(prolific, ["user"], ["product"], head_length), "user")
-    heads = materialize(heads.withColumn("head_end", F.array_max("products")))
-    anchored = prolific.withColumnRenamed("product", "anchor").join(heads, "user")
-    tails = anchored.where("anchor > head_end").selectExpr("user", "degree", "anchor AS product")
+    """Exact counts for every pair that can make a list, from the counts so far and the lists of prolific users."""
+    heads = _gather(top_per_group(members, ["user"], ["product"], head_length), "user")
+    degrees = members.groupBy("user").agg(F.count("*").alias("degree"))
+    heads = materialize(heads.join(degrees, "user").withColumn("head_end", F.array_max("products")))
+    anchored = anchors.join(heads, "user")
+    tails = members.join(heads, "user").where("product > head_end").select("user", "degree", "product")
     counts = materialize(_add_up(pairs.union(_pairs(anchored))))
 
     last_listed = _best_partners(counts, k).where(f"rank = {k}")

@@ -11,7 +11,7 @@ from starsift.kernels import label_components, peel_links
 from starsift.operators.joins import join_lookup
 from starsift.operators.selection import as_entities, by_side, one_side
 from starsift.schema import ENTITY_KEY, PRODUCT, SIDES, USER
-from starsift.sources.scratch import materialize, materialize_measured, release
+from starsift.sources.scratch import materialize, materialize_measured, release, scratch_scope
 
 CORE_MIN_LINKS = 5
 
@@ -31,10 +31,7 @@ def connected_components(reviews: DataFrame, task_edges: int = TASK_EDGES) -> Da
 
     Each user is first merged into one of their products, which leaves a graph of products alone.
     """
-    hubs = materialize(reviews.groupBy("user_id", "category").agg(F.min("product_id").alias("hub")))
-    spokes = join_lookup(reviews, hubs, USER.key).selectExpr("category", "product_id AS a", "hub AS b")
-    roots = _roots(_simplified(spokes), task_edges)
-
+    hubs, roots = _hubs_and_roots(reviews, task_edges)
     products = reviews.select(PRODUCT.key).distinct()
     nodes = as_entities(hubs, USER, "hub AS node").union(as_entities(products, PRODUCT, "product_id AS node"))
     members = materialize(nodes.join(roots, _NODE, "left").selectExpr(*ENTITY_KEY, "coalesce(root, node) AS root"))
@@ -56,8 +53,9 @@ def dense_core(reviews: DataFrame, min_links: int = CORE_MIN_LINKS, task_edges:
     all_degrees, (n_weak, n_fragile_links) = _degrees(remaining, min_links)
     degrees = all_degrees
     while n_weak:
-        n_batches = max(1, math.ceil(n_fragile_links / task_edges))
-        gone = materialize(_dropouts(remaining, degrees, min_links, n_batches))
+        with scratch_scope() as scope:
+            batches = _batched(_fragile_links(remaining, degrees, min_links), n_fragile_links, task_edges)
+            gone = scope.keep(materialize(_dropouts(batches, degrees, min_links)))
         before = remaining
         for side in SIDES:
             remaining = join_lookup(remaining, one_side(gone, side), side.key, "anti")
@@ -67,6 +65,13 @@ def dense_core(reviews: DataFrame, min_links: int = CORE_MIN_LINKS, task_edges:
     return degrees.toDF(*ENTITY_KEY, "core_links").join(all_degrees.toDF(*ENTITY_KEY, "all_links"), ENTITY_KEY)
 
 
+def _hubs_and_roots(reviews: DataFrame, task_edges: int) -> tuple[DataFrame, DataFrame]:
+    """The ``hub`` product that each user is merged into, and the ``_roots`` of the graph of products that is left."""
+    hubs = materialize(reviews.groupBy("user_id", "category").agg(F.min("product_id").alias("hub")))
+    spokes = join_lookup(reviews, hubs, USER.key).selectExpr("category", "product_id AS a", "hub AS b")
+    return hubs, _roots(_simplified(spokes), task_edges)
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     """Undirected edges ``a, b`` without loops or repeats."""
     return edges.where("a != b").selectExpr("category", "least(a, b) AS a", "greatest(a, b) AS b").distinct()
@@ -112,12 +117,29 @@ def _degrees(remaining: DataFrame, min_links: int) -> tuple[DataFrame, tuple[int
     )
 
 
-def _dropouts(remaining: DataFrame, degrees: DataFrame, min_links: int, n_batches: int) -> DataFrame:
-    """The nodes with too few links now, and those that the links among fragile nodes show to follow."""
+def _fragile_links(remaining: DataFrame, degrees: DataFrame, min_links: int) -> DataFrame:
+    """The links between two fragile nodes, with the number of all links of each."""
     fragile = degrees.where(_is_fragile(min_links))
     for side in SIDES:
         remaining = join_lookup(remaining, one_side(fragile, side, f"degree AS {side.name}_links"), side.key)
-    batches = remaining.withColumn("batch", F.expr(f"pmod(xxhash64(user_id), {n_batches})"))
+    return remaining
+
+
+def _batched(fragile: DataFrame, max_links: int, task_edges: int) -> DataFrame:
+    """Deal links into batches by connected piece, so that no chain is cut. Only a piece too large for a task is."""
+    n_batches = math.ceil(max_links / task_edges)
+    if n_batches <= 1:
+        return fragile.withColumn("batch", F.lit(0))
+    fragile = materialize(fragile)
+    _, roots = _hubs_and_roots(fragile, task_edges)
+    rooted = fragile.join(roots.withColumnRenamed("node", "product_id"), PRODUCT.key, "left")
+    pieces = materialize(rooted.withColumn("root", F.coalesce("root", "product_id")))
+    sized = join_lookup(pieces, pieces.groupBy("category", "root").count(), ["category", "root"])
+    return sized.withColumn("batch", F.expr(f"pmod(xxhash64(IF(count <= {task_edges}, root, user_id)), {n_batches})"))
+
+
+def _dropouts(batches: DataFrame, degrees: DataFrame, min_links: int) -> DataFrame:
+    """The nodes with too few links now, and those that the links in a batch show to follow."""
     followers = batches.groupBy("category", "batch").applyInArrow(
         lambda batch: peel_links(batch, min_links), "category string, side string, entity_id string"
     )

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from starsift.operators import co_reviews, graph
 from starsift.operators.co_reviews import co_reviewed_products
 from starsift.operators.graph import connected_components, dense_core, links
 from starsift.queries.graph import dense_rating_core, rating_graph_components
@@ -75,6 +76,15 @@ def test_core(spark, min_links, task_edges, chain_length):
     assert_same_rows(rows_of(core), core_by_peeling(edges, min_links))
 
 
+def test_long_chains_end_in_one_pass_however_many_batches_there_are(spark, monkeypatch):
+    passes, count_degrees = [], graph._degrees
+    monkeypatch.setattr(graph, "_degrees", lambda *arguments: passes.append(1) or count_degrees(*arguments))
+    one = chain("a", 400, random.Random(3))
+    edges = [(category, f"{n} {user}", f"{n} {product}") for n in range(8) for category, user, product in one]
+    assert dense_core(as_reviews(spark, edges), min_links=2, task_edges=1_000).isEmpty()
+    assert len(passes) == 2
+
+
 def test_components_and_core_of_awkward_reviews(spark, awkward_data):
     edges = rows_of(links(reviews_in(spark, awkward_data)))
     assert_same_rows(rows_of(rating_graph_components(spark, awkward_data)), components_by_flooding(edges))
@@ -92,3 +102,15 @@ def test_partners_are_exact_however_prolific_some_users_are(spark, k, max_ordina
             edges += [(category, str(user), str(product)) for product in range(70) if draw.random() < share]
     partners = co_reviewed_products(as_reviews(spark, edges + edges[:50]), k, max_ordinary, head_length)
     assert_same_rows(rows_of(partners), partners_by_comparing_all(edges, k))
+
+
+def test_pairs_grow_in_step_with_the_links_when_thirty_users_each_review_a_tenth(spark, monkeypatch):
+    made, make_pairs, draw, n_pairs = [], co_reviews._pairs, random.Random(4), []
+    monkeypatch.setattr(co_reviews, "_pairs", lambda anchored: made.append(make_pairs(anchored)) or made[-1])
+    for n_products in (2_000, 4_000):
+        products = list(map(str, range(n_products)))
+        edges = [("c", str(user), product) for user in range(30) for product in draw.sample(products, n_products // 10)]
+        made.clear()
+        co_reviewed_products(as_reviews(spark, edges), k=3, max_ordinary_products=100, head_length=10)
+        n_pairs.append(sum(pairs.count() for pairs in made))
+    assert n_pairs[1] < 2.5 * n_pairs[0]
