@@ -57,7 +57,7 @@ def best_by_dot_product(
     ``queries`` has ``category, query_id, vector`` and ``items`` has ``category, item_id, vector``. Ties go to
     the smaller id. Pairs listed in ``excluded``, as ``category, query_id, item_id``, are passed over.
     """
-    search = _Search.over(items, lambda width: f"-{_length(width)}", k, None, tiling)
+    search = _by_length(items, k, tiling)
     skips = None
     if excluded is not None:
         placed = join_lookup(excluded, search.blocks.select(*_BLOCK, "item_id"), ["category", "item_id"])
@@ -65,6 +65,12 @@ def best_by_dot_product(
     return search.run(queries.selectExpr("*", "0L AS block"), skips)
 
 
+def dot_product_matcher(items: DataFrame, k: int, tiling: Tiling = Tiling()) -> Callable[[DataFrame], DataFrame]:
+    """``best_by_dot_product`` for several tables of queries, with the items cut into blocks only once."""
+    search = _by_length(items, k, tiling)
+    return lambda queries: search.run(queries.selectExpr("*", "0L AS block"), None)
+
+
 def nearest_by_cosine(items: DataFrame, k: int, tiling: Tiling = Tiling()) -> DataFrame:
     """Each item's ``k`` nearest others by direction, like ``best_by_dot_product``. Zero vectors are left out."""
     measured = items.withColumn("length", norm("vector")).where("length > 0")
@@ -192,6 +198,10 @@ class _Search:
         )
 
 
+def _by_length(items: DataFrame, k: int, tiling: Tiling) -> _Search:
+    return _Search.over(items, lambda width: f"-{_length(width)}", k, None, tiling)
+
+
 def _length(width: int) -> str:
     """The length of ``vector``, spelt out because Spark generates code for that but not for lambdas."""
     return f"sqrt({' + '.join(f'double(vector[{i}]) * vector[{i}]' for i in range(width))})"

@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 
 from starsift.functions.labels import round_score
 from starsift.functions.vectors import dot
-from starsift.model.matching import Tiling, best_by_dot_product, nearest_by_cosine
-from starsift.operators.joins import broadcast_if_small, join_lookup
-from starsift.operators.ordering import top_per_group
+from starsift.model.matching import Tiling, best_by_dot_product, dot_product_matcher, nearest_by_cosine
+from starsift.operators.joins import hint_if_small, join_lookup
 from starsift.operators.rankings import LIST_LENGTH
 from starsift.operators.search import distinct_products
 from starsift.operators.selection import Ids, keep_ids, one_side
 from starsift.schema import PRODUCT, SIDES, USER, Side
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import materialize, materialize_measured
 
-PANEL_USERS = 1_000
-MAX_MISS_RATE = 0.04
+RECALL = 0.96
+
+# A panel starts with about this many users and grows by this factor for as long as it misses too much.
+_FIRST_PANEL = 500
+_PANEL_GROWTH = 4
 
 
 def best_product_lists(
@@ -59,27 +61,32 @@ def nearest_products(model: DataFrame, k: int = LIST_LENGTH, tiling: Tiling = Ti
 
 
 def shortlisted_products(
-    model: DataFrame,
-    k: int = LIST_LENGTH,
-    panel_users: int = PANEL_USERS,
-    max_miss_rate: float = MAX_MISS_RATE,
-    tiling: Tiling = Tiling(),
+    model: DataFrame, k: int = LIST_LENGTH, recall: float = RECALL, tiling: Tiling = Tiling()
 ) -> DataFrame:
-    """Nearly ``best_products``, at a cost per user that does not grow with the catalogue.
+    """Lists that hold about the share ``recall`` of ``best_products``, or more, without searching the whole catalogue.
 
-    A random panel of each category's users gets exact lists, and everyone is then scored against just the
+    A random panel of each category's users gets exact lists, and everyone else is scored against just the
     products on those. The share of panel entries whose product no other panel user has estimates what an
-    outsider's list misses (Good, 1953). Where that exceeds ``max_miss_rate``, all products are searched.
+    outsider's list misses (Good, 1953). The panel grows until that is small enough; no user is scored twice.
     """
     users, products = _vectors(model, USER), _vectors(model, PRODUCT)
-    panel = top_per_group(users, ["category"], [F.xxhash64("user_id"), "user_id"], panel_users).drop("rank")
-    panel_entries = _entries(_lists(materialize(panel), products, k, tiling), PRODUCT)
-    listed = materialize(panel_entries.groupBy(PRODUCT.key).count())
-    miss_rates = listed.groupBy("category").agg(F.expr("count_if(count = 1) / sum(count) AS miss_rate"))
-    too_varied = broadcast_if_small(miss_rates.where(f"miss_rate > {max_miss_rate}"))
-    marked = products.join(listed, PRODUCT.key, "left").join(too_varied, "category", "left")
-    shortlist = marked.where("count IS NOT NULL OR miss_rate IS NOT NULL").select(products.columns)
-    return _entries(_lists(users, materialize(shortlist), k, tiling), PRODUCT)
+    search = dot_product_matcher(products.toDF("category", "item_id", "vector"), k, tiling)
+    lot = "pmod(xxhash64(user_id), 1000000000000) / 1e12"
+    growing = users.groupBy("category").agg(F.expr("0D AS low"), F.expr(f"{_FIRST_PANEL} / count(*) AS high"))
+    growing, (n_growing,) = materialize_measured(growing, F.count("*"))
+    exact = None
+    while exact is None or n_growing:
+        joining = users.join(hint_if_small(growing, n_growing), "category").where(f"{lot} >= low AND {lot} < high")
+        found = search(joining.selectExpr("category", "user_id AS query_id", "factors AS vector"))
+        found = materialize(found.toDF(*USER.key, "matches"))
+        exact = found if exact is None else exact.union(found)
+        listed = _entries(exact, PRODUCT).groupBy(PRODUCT.key).count()
+        missed = listed.groupBy("category").agg(F.expr("count_if(count = 1) / sum(count) AS missed"))
+        growing = growing.join(missed, "category").where(f"high < 1 AND missed > {1 - recall}")
+        growing = growing.selectExpr("category", "high AS low", f"high * {_PANEL_GROWTH} AS high")
+        growing, (n_growing,) = materialize_measured(growing, F.count("*"))
+    shortlist = materialize(products.join(listed, PRODUCT.key, "semi"))
+    return _entries(exact.union(_lists(users.join(exact, USER.key, "anti"), shortlist, k, tiling)), PRODUCT)
 
 
 def catalogue_of(reviews: DataFrame) -> DataFrame:
