@@ -10,15 +10,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.labels import parse_label
-from starsift.model.serving import recommend_with_fallback
+from starsift.functions.labels import parse_label, round_score
+from starsift.model.serving import Recommender, recommend_with_fallback
+from starsift.operators.indexes import MODEL_SOURCE
 from starsift.operators.rankings import Alternatives, as_list_per_category, top_products
 from starsift.operators.stats import attach_stats, global_stats
 from starsift.parallel import run_together
 from starsift.plans import reports
-from starsift.plans.models import train_and_save, with_model_or_without
+from starsift.plans.models import with_model_or_without
 from starsift.schema import PRODUCT, STARS, USER, Side
-from starsift.sources.exports import export_small_csv
+from starsift.sources.exports import export_csv, export_small_csv
 from starsift.sources.scratch import materialize
 
 _HEADLINE = ["total_reviews", "avg_rating", "rating_text", "last_review_date"]
@@ -32,26 +33,71 @@ def picked_entities(page_views: DataFrame, side: Side) -> DataFrame:
     )
 
 
-def user_pages(page_views: DataFrame, reviews: DataFrame, out: str) -> DataFrame:
-    """Per view of a user page, the user's statistics. Writes each viewed user's history and recommendations."""
-    views = picked_entities(page_views, USER)
-    viewed = _viewed(views, USER)
+def viewed_entities(page_views: DataFrame, side: Side) -> DataFrame:
+    """The users, or the products, whose page has been viewed, once for each category that it was viewed in."""
+    return materialize(picked_entities(page_views, side).select(side.key).dropna().distinct())
+
+
+def user_pages(page_views: DataFrame, reviews: DataFrame, out: str, model_path: str | None = None) -> DataFrame:
+    """Per view of a user page, the user's statistics. Writes each viewed user's history and recommendations.
+
+    These come from the model saved at ``model_path``; only without one is a model fitted. Why the model failed any
+    categories is written to ``<out>/model_failures``.
+    """
+    spark, views = reviews.sparkSession, picked_entities(page_views, USER)
+    viewed = viewed_entities(page_views, USER)
 
     def write_lists(model: DataFrame | None) -> DataFrame:
         return reports.write_user_lists(recommend_with_fallback(model, reviews, viewed), f"{out}/recommendations")
 
+    train_on = None if model_path else reviews
     steps = (
-        partial(with_model_or_without, partial(train_and_save, reviews, f"{out}/model"), write_lists),
+        partial(with_model_or_without, spark, model_path or f"{out}/model", write_lists, out, train_on),
         partial(reports.write_user_histories, reviews, f"{out}/user_histories", viewed),
     )
-    run_together(reviews.sparkSession, steps)
+    run_together(spark, steps)
     return attach_stats(views, reviews, USER).select(*views.columns, *_HEADLINE)
 
 
+def user_page_lists(page_views: DataFrame, reviews: DataFrame, model: DataFrame, out: str) -> DataFrame:
+    """Per view of a user page, the list that it shows from a stored model, with the ``outcome`` that explains it.
+
+    A user with ``no_reviews``, or who is ``not_in_model``, gets the popular list; otherwise it is ``personal``. An
+    empty list is one row of rank 0. Writes each viewed user's statistics, history and list.
+    """
+    views = materialize(attach_stats(picked_entities(page_views, USER), reviews, USER))
+    viewed = materialize(views.select(*USER.key, *_HEADLINE).dropna(subset=USER.key).distinct())
+    recommender = Recommender.prepare(model, reviews, viewed.where("total_reviews > 0"))
+    outcome = f"IF(source = '{MODEL_SOURCE}', 'personal', IF(total_reviews = 0, 'no_reviews', 'not_in_model'))"
+    lists = recommender.lists_for(views).selectExpr("*", f"{outcome} AS outcome", "explode_outer(entries) AS entry")
+    score = F.when(F.col("source") == MODEL_SOURCE, round_score(F.col("entry.score"))).otherwise(F.col("entry.score"))
+    shown = materialize(
+        lists.select(
+            "view_id",
+            F.expr("coalesce(entry.rank, 0) AS rank"),
+            *USER.key,
+            "total_reviews",
+            "outcome",
+            "entry.product_id",
+            "entry.title",
+            score.alias("score"),
+        )
+    )
+
+    per_user = shown.where("rank > 0 AND user_id IS NOT NULL").select(*USER.key, "rank", "product_id", "title", "score")
+    steps = (
+        partial(export_csv, viewed, f"{out}/user_stats"),
+        partial(reports.write_user_histories, reviews, f"{out}/user_histories", viewed),
+        partial(reports.write_user_lists, per_user.distinct(), f"{out}/recommendations"),
+    )
+    run_together(reviews.sparkSession, steps)
+    return shown
+
+
 def product_pages(page_views: DataFrame, reviews: DataFrame, out: str) -> DataFrame:
     """Per view of a product page, its statistics and suggestions. Writes its reviews and those suggestions."""
     views = picked_entities(page_views, PRODUCT)
-    viewed = _viewed(views, PRODUCT)
+    viewed = viewed_entities(page_views, PRODUCT)
 
     def suggest() -> DataFrame:
         alternatives = Alternatives(reviews)
@@ -84,7 +130,3 @@ def overview_pages(reviews: DataFrame, out: str) -> DataFrame:
     steps = (write_histogram, write_top_list, partial(reports.write_review_sample, reviews, f"{out}/review_sample"))
     stats, top_lists, _ = run_together(reviews.sparkSession, steps)
     return stats.join(top_lists, "category")
-
-
-def _viewed(views: DataFrame, side: Side) -> DataFrame:
-    return materialize(views.select(side.key).dropna().distinct())

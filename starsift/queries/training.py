@@ -24,9 +24,14 @@ def train_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train once and answer every request: personally if the model knows the user, else with popular products."""
+    """Train once and answer every request: personally if the model knows the user, else with popular products.
+
+    A category that cannot be fitted falls back and is reported beside the answers. Any other failure is raised.
+    """
     requests = load_table(spark, data_dir, "recommend_requests")
     served = models.train_and_serve(requests, reviews_in(spark, data_dir), scratch_path(spark, "serving"))
+    if served.model_error:
+        raise served.model_error
     score = round_score(F.col("score")).alias("score")
     return served.answers.select("request_id", "rank", "category", "user_id", "source", "product_id", "title", score)
 

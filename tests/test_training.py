@@ -8,15 +8,16 @@ import pytest
 from starsift.kernels import solve_non_negative
 from starsift.model.baseline import rating_biases
 from starsift.model.evaluation import prediction_error
-from starsift.model.store import load_model, load_settings
+from starsift.model.store import load_failures, load_model, load_settings
 from starsift.model.training import ModelSettings, RatingMatrix, train_als
 from starsift.operators.indexes import rating_totals
 from starsift.operators.selection import interactions
-from starsift.plans.models import HOLD_OUT_FROM, tune
-from starsift.queries import stored_model, training
+from starsift.plans.models import HOLD_OUT_FROM, train_and_save, tune
+from starsift.queries import ingestion, stored_model, training
 from starsift.queries.inputs import (
     INDEXES_SQL,
     REVIEWS_AND_DELIVERIES_SQL,
+    clean_sql,
     deliveries_in,
     model_in,
     reviews_in,
@@ -24,6 +25,7 @@ from starsift.queries.inputs import (
 )
 from tests.builders import review, reviews_of
 from tests.compare import assert_matches_sql, connect, rows_of
+from tests.conftest import data_folder
 
 
 def vectors_of(model):
@@ -62,8 +64,12 @@ def assert_well_fitted(model, reviews):
     assert relative_error(vectors, ratings) < 0.55
 
 
-def test_the_trained_model_is_numbered_optimal_and_accurate(spark, sample_data):
-    model = training.train_rating_model(spark, sample_data)
+@pytest.fixture(scope="module")
+def model(spark, sample_data):
+    return training.train_rating_model(spark, sample_data)
+
+
+def test_the_trained_model_is_numbered_optimal_and_accurate(spark, sample_data, model):
     assert_matches_sql(model.drop("factors"), f"SELECT * EXCLUDE (n_ratings) FROM {INDEXES_SQL}", sample_data)
     assert_well_fitted(model, reviews_in(spark, sample_data))
 
@@ -73,26 +79,56 @@ def test_ids_split_over_slots_end_with_one_optimal_vector(spark, sample_data, sp
     clean = reviews_in(spark, sample_data)
     reviews = clean.union(clean.where("user_id = 'unknown'"))
     busiest_product = max(count for *_, count in rows_of(reviews.groupBy("category", "product_id").count()))
-    matrix = RatingMatrix.from_reviews(reviews, 100 if "product" in split_sides else busiest_product)
-    assert matrix.split_sides == split_sides
-    model = matrix.fit()
+    limit = 100 if "product" in split_sides else busiest_product
+    assert {side for (side,) in rows_of(rating_totals(reviews).where(f"n_ratings > {limit}"), "side")} == split_sides
+    model = train_als(reviews, ModelSettings(max_slot_ratings=limit))
     assert rows_of(model, "category", "side", "entity_id", "n_ratings") == rows_of(rating_totals(reviews))
     assert_well_fitted(model, reviews)
 
 
-def test_the_same_seed_gives_the_same_model(spark, awkward_data):
-    reviews = reviews_in(spark, awkward_data)
-    first, second = (vectors_of(train_als(reviews, ModelSettings(iterations=2))) for _ in range(2))
+@pytest.mark.parametrize("max_slot_ratings", [None, 30])
+def test_the_model_depends_on_neither_partitions_nor_cores(spark, awkward_data, monkeypatch, max_slot_ratings):
+    def fitted_with(n_tasks):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", n_tasks)
+        reviews = reviews_in(spark, awkward_data).selectExpr("*", "explode(sequence(1, 20))").repartition(n_tasks)
+        return vectors_of(train_als(reviews, ModelSettings(iterations=2, max_slot_ratings=max_slot_ratings)))
+
+    first, second = map(fitted_with, (1, 7))
     assert first.keys() == second.keys()
     assert all(np.allclose(first[entity], second[entity], atol=1e-4) for entity in first)
 
 
+def test_categories_are_fitted_in_groups_when_their_ids_do_not_fit_together(spark):
+    sizes = {"a": 4, "b": 5, "c": 11, "d": 7}
+    raw = [review(f"u{n}", f"p{n % 3}", 1.0 + n % 5, category=name) for name in sizes for n in range(sizes[name])]
+    reviews = reviews_of(spark, raw)
+    matrix = RatingMatrix.from_reviews(reviews, max_fit_ids=10)
+    assert [[own.category for own in group] for group in matrix.groups] == [["a", "b"], ["d"]]
+    assert matrix.failures == {"c": "it has over 10 users or products"}
+    assert_well_fitted(matrix.fit(ModelSettings(iterations=3, blocks=2)), reviews.where("category != 'c'"))
+
+
+def test_an_infinite_rating_costs_only_its_own_category(spark, tmp_path):
+    reviews = reviews_of(spark, [review("u", "p"), review("u", "p", float("-inf"), category="broken")])
+    settings = ModelSettings(iterations=1, blocks=3)
+    assert rows_of(train_and_save(reviews, str(tmp_path), settings), "category") == [("c",)] * 2
+    assert load_failures(spark, str(tmp_path)) == {"broken": "it has an infinite rating"}
+    assert load_settings(spark, str(tmp_path)) == settings
+
+
 def test_no_reviews_give_an_empty_model(spark):
     assert train_als(reviews_of(spark, [review(None, "p")])).isEmpty()
 
 
-def test_later_ratings_are_predicted_better_than_by_their_mean(spark, sample_data):
-    predicted = training.predict_feed_ratings(spark, sample_data).toPandas()
+def test_later_ratings_are_predicted_better_than_by_their_mean(spark, sample_data, model):
+    predicted, vectors = training.predict_feed_ratings(spark, sample_data).toPandas(), vectors_of(model)
+    expected = {
+        row.delivery_id: vectors[user] @ vectors[product]
+        for row in deliveries_in(spark, sample_data, "user_id", "product_id").collect()
+        if (user := (row.category, "user", row.user_id)) in vectors
+        and (product := (row.category, "product", row.product_id)) in vectors
+    }
+    assert dict(zip(predicted.delivery_id, predicted.prediction)) == pytest.approx(expected, abs=1e-3)
     assert predicted.delivery_id.is_unique and len(predicted) > 1_000
     assert np.sqrt(np.mean((predicted.prediction - predicted.rating) ** 2)) < 0.85 * predicted.rating.std(ddof=0)
 
@@ -120,6 +156,25 @@ def test_tuning_saves_the_candidate_with_the_least_held_out_error(spark, sample_
     assert prediction_error(load_model(spark, path), held_out).first().rmse == pytest.approx(better.rmse)
 
 
+def test_the_standard_grid_has_one_best_of_six(spark, sample_data):
+    rows = training.tune_rating_model(spark, sample_data).collect()
+    assert [row[:2] for row in rows] == [(rank, weight) for rank in (5, 10) for weight in (0.03, 0.1, 0.3)]
+    (best,) = (row for row in rows if row.is_best)
+    assert best.rmse == min(row.rmse for row in rows) < 0.9 * best.baseline_rmse
+
+
+def test_lists_from_dumps_favour_well_rated_products(spark):
+    database = connect(data_folder("sf0.1"))
+    database.register("lists", ingestion.dump_to_recommendations(spark, data_folder("sf0.1")).toArrow())
+    leads = database.sql(f"""
+        WITH means AS (SELECT category, product_id, avg(rating) AS mean
+                       FROM {clean_sql(ingestion.DUMP_RECORDS_SQL)} GROUP BY ALL)
+        SELECT avg(mean - usual) FROM lists JOIN means USING (category, product_id)
+        JOIN (SELECT category, avg(mean) AS usual FROM means GROUP BY ALL HAVING count(*) >= 50) USING (category)
+        GROUP BY category""").fetchall()
+    assert leads and min(leads) > (0.3,)
+
+
 def test_tuning_with_nothing_to_score_still_picks_one(spark, tmp_path):
     candidates = [ModelSettings(rank=2, iterations=1), ModelSettings(rank=3, iterations=1)]
     results = tune(reviews_of(spark, [review("u", "p")]), str(tmp_path / "model"), candidates)
