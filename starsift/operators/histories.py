@@ -58,15 +58,16 @@ def newest_first(rows: DataFrame, side: Side, max_list_rows: int = MAX_LIST_ROWS
 def _cut(rows: DataFrame, side: Side, long_lists: DataFrame) -> DataFrame:
     """Divide lists into pieces that are ranked apart, with ``ahead`` counting the rows before a piece.
 
-    An ordinary list stays one piece. A long one gets a piece per review time, placed by the totals per time,
-    and ``salt`` splits even that if very many reviews share the time.
+    An ordinary list stays one piece and is not shuffled here. A long one gets a piece per review time, placed by
+    the totals per time, and ``salt`` splits even that if very many reviews share the time.
     """
-    in_long_lists = join_lookup(rows, broadcast_if_small(long_lists), side.key, "semi")
+    long_lists = broadcast_if_small(long_lists)
+    ordinary, in_long_lists = (join_lookup(rows, long_lists, side.key, how) for how in ("anti", "semi"))
     placed = _count_later(in_long_lists.groupBy(*side.key, "review_time").count(), side)
-    salted = rows.withColumn("salt", F.spark_partition_id())
-    return join_null_safe(salted, materialize(placed), [*side.key, "review_time"], "left").selectExpr(
-        *rows.columns, "coalesce(ahead, 0) AS ahead", "nvl2(ahead, salt, 0) AS salt"
-    )
+    salted = in_long_lists.withColumn("salt", F.spark_partition_id())
+    pieces = join_null_safe(salted, materialize(placed), [*side.key, "review_time"])
+    # Stored, or the sampling for the range partitions would run this join a second time.
+    return ordinary.selectExpr("*", "0L AS ahead", "0 AS salt").unionByName(materialize(pieces))
 
 
 def _count_later(times: DataFrame, side: Side) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,13 +15,27 @@ SAMPLE_ROWS = 10_000
 def sample_reviews(reviews: DataFrame, n: int = SAMPLE_ROWS, ordered: bool = False, seed: int = 0) -> DataFrame:
     """Exactly ``n`` reviews of each category, or all if it has fewer.
 
-    Categories are thinned at random to about twice that many while they are scanned, so only those rows are
-    shuffled; the chance of thinning one below ``n`` is under 1e-40. With ``ordered`` the result is instead
-    the first ``n`` in the order of all columns, which is the same on every run but takes a full sort.
+    They are drawn at random from as few files as hold enough, and whole reviews are read only from those.
+    Categories are thinned to about twice ``n`` during that scan, so only those rows are shuffled; the chance of
+    thinning one below ``n`` is under 1e-40. With ``ordered`` the result is instead the first ``n`` in the order of
+    all columns, which is the same on every run but takes a full sort.
     """
     if ordered:
         return top_per_group(reviews, ["category"], reviews.columns, n).drop("rank")
+    reviews = _from_enough_files(reviews, n)
     sizes = broadcast_if_small(reviews.groupBy("category").count())
     drawn = reviews.withColumn("draw", F.rand(seed)).join(sizes, "category").where(f"draw * count < {2 * n + 100}")
     place = F.row_number().over(Window.partitionBy("category").orderBy("draw"))
     return drawn.withColumn("place", place).where(f"place <= {n}").select(reviews.columns)
+
+
+def _from_enough_files(reviews: DataFrame, n: int) -> DataFrame:
+    """The reviews in each category's fullest files, up to the one that brings it to ``n``; all if not from files."""
+    try:
+        file = reviews.metadataColumn("_metadata")["file_path"]
+    except AnalysisException:
+        return reviews
+    counts = reviews.groupBy("category", file.alias("file")).count()
+    so_far = F.sum("count").over(Window.partitionBy("category").orderBy(F.desc("count"), "file"))
+    needed = counts.withColumn("before", so_far - F.col("count")).where(f"before < {n}")
+    return reviews.where(file.isin(sorted({row.file for row in needed.collect()})))

@@ -6,15 +6,20 @@ import re
 
 import pytest
 
+from starsift.model.serving import Recommender
 from starsift.operators import joins, rankings, stats
 from starsift.operators.histories import user_history
 from starsift.operators.indexes import indexed_ratings
 from starsift.operators.review_quality import most_helpful_reviews
+from starsift.operators.sampling import sample_reviews
 from starsift.operators.selection import exclude_products
 from starsift.plans.ingest import load_category, store_reviews
 from starsift.queries.directories import RATING_MATRIX_SQL
-from starsift.queries.inputs import reviews_in
+from starsift.queries.inputs import model_in, reviews_in
 from starsift.queries.reports import SIMILAR_PRODUCTS_SQL
+from starsift.sources import dumps
+from starsift.sources.layout import RawFiles
+from tests.builders import review, table, write_file
 from tests.compare import assert_matches_sql
 
 
@@ -48,11 +53,47 @@ def test_loading_a_category_prunes_the_others(spark, reviews, tmp_path):
 
 
 @pytest.mark.parametrize("max_list_rows", [20, 10_000])
-def test_histories_shuffle_the_reviews_once(reviews, max_list_rows):
+def test_histories_shuffle_the_reviews_once(reviews, like_a_cluster, max_list_rows):
     plan = plan_of(user_history(reviews, max_list_rows=max_list_rows))
     assert re.findall(r" Exchange (\w+)", plan) == ["rangepartitioning"]
 
 
+def files_read(rows, column):
+    """How many files the scan of the table with this column opens."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    (scan,) = (leaf for leaf in map(leaves.apply, range(leaves.size())) if column in leaf.schema().fieldNames())
+    return scan.metrics().apply("numFiles").value()
+
+
+def test_a_sample_reads_whole_reviews_from_just_enough_files(spark, configure, tmp_path):
+    raw = table(spark, "reviews", [review(str(n), "p", category="cd"[n // 100]) for n in range(110)])
+    raw.coalesce(1).write.option("maxRecordsPerFile", 10).parquet(str(tmp_path / "reviews.parquet"))
+    configure({"spark.sql.adaptive.enabled": False})
+    sample = sample_reviews(reviews_in(spark, str(tmp_path)), 15)
+    assert sample.count() == 25 and files_read(sample, "review_text") == 3
+
+
+def test_answering_reads_one_folder_of_lists_and_shuffles_none(spark, reviews, awkward_data, configure, monkeypatch):
+    monkeypatch.setattr("starsift.sources.lookups.BUCKET_ROWS", 20)
+    recommender = Recommender.prepare(model_in(spark, awkward_data), reviews)
+    asked = table(spark, "category string, user_id string", [recommender.personal.rows.first()[:2]])
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    found = recommender.personal.find(asked)
+    assert re.findall(r"\w*Exchange", plan_of(found)) == ["BroadcastExchange"]
+    assert files_read(found, "personal") == 1 < recommender.personal.n_buckets
+    assert "reviews.parquet" not in plan_of(recommender.answer(asked))
+
+
+def test_only_the_edge_runs_of_dumps_are_shuffled(spark, tmp_path, monkeypatch):
+    scans, store = [], dumps.materialize
+    monkeypatch.setattr(dumps, "materialize", lambda runs: scans.append(plan_of(runs)) or store(runs))
+    write_file(tmp_path / "c" / "dump", "review/userId: made-up")
+    whole, _, edges = plan_of(dumps.read_review_dump(spark, RawFiles(str(tmp_path)), "null")).partition("Exchange")
+    assert "Exchange" not in scans[0]
+    assert whole.count("FileScan") == edges.count("FileScan") == 1 and re.search(r"Filter \(NOT opened", edges)
+
+
 def sum_up_cold_products(reviews):
     hot = reviews.where("user_id = xxhash64(0L)").select("product_id")
     return exclude_products(reviews, hot).groupBy("product_id").agg({"user_id": "max"})
