@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starsift.functions.labels import entity_label
 from starsift.operators.ordering import top_per_group
 from starsift.operators.rankings import LIST_LENGTH
-from starsift.operators.stats import review_totals
+from starsift.operators.stats import review_totals, user_stats
 from starsift.schema import PRODUCT, SIDES, USER, Side
 
 # How many standing searches are compiled into one pass over the directory.
@@ -75,6 +75,13 @@ def search_profiles(reviews: DataFrame, terms: DataFrame, k: int = LIST_LENGTH)
     return ranked.select("term_id", "category", "rank", "product_id", "total_reviews", "avg_rating")
 
 
+def search_user_profiles(reviews: DataFrame, terms: DataFrame) -> DataFrame:
+    """For each user search, the statistics of every user that it finds, over their reviews under any name."""
+    hits = run_searches(reviews, terms, USER).select("term_id", *USER.key).distinct()
+    figures = ["total_reviews", "avg_rating", "rating_text", "last_review_date"]
+    return hits.join(user_stats(reviews), USER.key).select(*hits.columns, *figures)
+
+
 def count_hits(reviews: DataFrame, terms: DataFrame) -> DataFrame:
     """Per standing search: whether it is a valid pattern, and its hits as a pattern and as plain text."""
     readings = (

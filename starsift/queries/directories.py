@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators import indexes, search
-from starsift.queries.inputs import INDEXES_SQL, REVIEWS_SQL, reviews_in, sides_sql
+from starsift.queries.inputs import INDEXES_SQL, REVIEWS_SQL, date_text_sql, rating_text_sql, reviews_in, sides_sql
 from starsift.schema import PRODUCT, USER
 from starsift.sources.tables import load_table
 
@@ -105,3 +105,15 @@ HIT_PROFILES_SQL = f"""
           FROM (SELECT DISTINCT term_id, category, product_id FROM ({PRODUCT_HITS_SQL}))
           JOIN {REVIEWS_SQL} USING (category, product_id) GROUP BY ALL)
     QUALIFY rank <= 10"""
+
+
+def search_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statistics of every user that each user search finds."""
+    return search.search_user_profiles(reviews_in(spark, data_dir), load_table(spark, data_dir, "search_terms"))
+
+
+USER_HIT_PROFILES_SQL = f"""
+    SELECT term_id, category, user_id, count(*) AS total_reviews, avg(rating) AS avg_rating,
+           {rating_text_sql("avg(rating)")} AS rating_text, {date_text_sql("max(review_time)")} AS last_review_date
+    FROM (SELECT DISTINCT term_id, category, user_id FROM ({USER_HITS_SQL}))
+    JOIN {REVIEWS_SQL} USING (category, user_id) GROUP BY ALL"""

@@ -9,17 +9,20 @@ from starsift.functions.labels import rating_label
 from starsift.operators.histories import product_reviews, user_history
 from starsift.operators.rankings import top_products
 from starsift.operators.selection import exclude_products
-from starsift.plans import pages, reports
+from starsift.plans import downloads, pages, reports
 from starsift.plans.models import train_and_save
 from starsift.queries.inputs import (
+    POPULAR_LISTS_SQL,
     REVIEWS_SQL,
     date_text_sql,
     exported_sql,
     listings_sql,
+    model_in,
     rating_text_sql,
     reviews_in,
 )
 from starsift.queries.ratings import GLOBAL_STATS_SQL
+from starsift.queries.stored_model import DECODED_LISTS_SQL
 from starsift.schema import PRODUCT, USER
 from starsift.sources.scratch import scratch_path
 from starsift.sources.tables import load_table
@@ -108,9 +111,9 @@ def export_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save a model, and export ten products with titles and scores per user; the rows as read back."""
+    """Train and save a model, and export ten products with titles and scores per user; the rows as stored."""
     out = scratch_path(spark, "recommendations")
-    return reports.write_recommendations(train_and_save(reviews_in(spark, data_dir), f"{out}/model"), f"{out}/lists")
+    return reports.keep_recommendations(train_and_save(reviews_in(spark, data_dir), f"{out}/model"), out)
 
 
 def publish_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,6 +149,53 @@ USER_PAGES_SQL = f"""
     WHERE page = 'user' GROUP BY view_id, v.category, id, name"""
 
 
+def user_pages_from_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The list on every viewed user page, from the stored model, and why it is personal, the fallback or empty."""
+    views, out = load_table(spark, data_dir, "page_views"), scratch_path(spark, "user_pages")
+    return pages.user_page_lists(views, reviews_in(spark, data_dir), model_in(spark, data_dir), out)
+
+
+USER_PAGE_LISTS_SQL = f"""
+    WITH viewed AS (
+        SELECT view_id, v.category, user_id, total_reviews,
+               IF(total_reviews = 0, 'no_reviews', IF(side IS NULL, 'not_in_model', 'personal')) AS outcome
+        FROM ({USER_PAGES_SQL}) v
+        LEFT JOIN saved_factors u ON u.category = v.category AND side = 'user' AND entity_id = user_id),
+    entries AS (
+        SELECT view_id, rank, product_id, title, score
+        FROM viewed JOIN ({DECODED_LISTS_SQL}) USING (category, user_id) WHERE outcome = 'personal'
+        UNION ALL SELECT view_id, rank, product_id, title, avg_rating
+        FROM viewed JOIN {POPULAR_LISTS_SQL} USING (category) WHERE outcome != 'personal')
+    SELECT * REPLACE (coalesce(rank, 0) AS rank) FROM viewed LEFT JOIN entries USING (view_id)"""
+
+
+def export_page_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each viewed user's and product's downloads as files of their own; the manifest, without the paths."""
+    views, out = load_table(spark, data_dir, "page_views"), scratch_path(spark, "downloads")
+    return downloads.export_downloads(views, reviews_in(spark, data_dir), model_in(spark, data_dir), out).drop("path")
+
+
+DOWNLOAD_MANIFEST_SQL = f"""
+    WITH users AS (SELECT DISTINCT category, id AS user_id FROM {PICKED_SQL} WHERE page = 'user'),
+    products AS (SELECT DISTINCT category, id AS product_id FROM {PICKED_SQL} WHERE page = 'product'),
+    lines (category, entity_id, value, report, header) AS (
+        SELECT category, user_id, rating::DOUBLE, 'historique',
+               'product_id,title,rating,helpfulness,review_summary,review_time,date'
+        FROM users JOIN {REVIEWS_SQL} USING (category, user_id)
+        UNION ALL SELECT category, user_id, score, 'recommandations', 'product_id,title,score'
+        FROM users JOIN ({DECODED_LISTS_SQL}) USING (category, user_id)
+        SEMI JOIN {REVIEWS_SQL} USING (category, user_id)
+        UNION ALL SELECT category, product_id, rating, 'produit',
+               'user_name,rating,helpfulness,review_summary,review_text,review_time,date'
+        FROM products JOIN {REVIEWS_SQL} USING (category, product_id)
+        UNION ALL SELECT category, p.product_id, avg_rating, 'similaires', 'product_id,title,total_reviews,avg_rating'
+        FROM products p JOIN {LISTINGS_SQL} l USING (category) WHERE l.product_id != p.product_id
+        QUALIFY row_number() OVER (PARTITION BY category, p.product_id ORDER BY rank) <= 10)
+    SELECT category, report, entity_id, report || '_' || entity_id || '_' || category || '.csv' AS download_name,
+           header, count(*) AS n_rows, sum(value) AS value_sum
+    FROM lines GROUP BY ALL"""
+
+
 def product_page_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics and suggestions on every viewed product page; the downloads are written as CSV."""
     views = load_table(spark, data_dir, "page_views")

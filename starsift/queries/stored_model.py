@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.model import evaluation, scoring
+from starsift.model.explanations import explain_lists
 from starsift.model.fold_in import fold_in_users
 from starsift.queries.inputs import (
     ALL_SCORES_SQL,
@@ -67,6 +68,30 @@ NEAREST_PRODUCTS_SQL = """
     QUALIFY rank <= 10"""
 
 
+def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's top ten, each entry with the most similar product that the user has reviewed."""
+    model = model_in(spark, data_dir)
+    return explain_lists(scoring.best_products(model), model, reviews_in(spark, data_dir))
+
+
+EXPLAINED_LISTS_SQL = f"""
+    WITH products AS (
+        SELECT category, entity_id, factors::DOUBLE[] AS v, sqrt(list_dot_product(v, v)) AS length
+        FROM saved_factors WHERE side = 'product' AND length > 0),
+    reasons AS (
+        SELECT l.category, l.user_id, rank, because_id,
+               list_dot_product(a.v, b.v) / (a.length * b.length) AS similarity, own_rating
+        FROM {BEST_PRODUCTS_SQL} l
+        JOIN (SELECT category, user_id, product_id AS because_id, avg(rating) AS own_rating
+              FROM {REVIEWS_SQL} GROUP BY ALL) USING (category, user_id)
+        JOIN products a ON a.category = l.category AND a.entity_id = product_id
+        JOIN products b ON b.category = l.category AND b.entity_id = because_id
+        WHERE because_id != product_id
+        QUALIFY row_number() OVER (PARTITION BY l.category, l.user_id, rank
+                                   ORDER BY round(similarity, 9) DESC, because_id) = 1)
+    SELECT * EXCLUDE (score) FROM {BEST_PRODUCTS_SQL} LEFT JOIN reasons USING (category, user_id, rank)"""
+
+
 def approx_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly every user's top ten, from a shortlist of the products that a panel of users is recommended."""
     return scoring.shortlisted_products(model_in(spark, data_dir))

@@ -30,11 +30,18 @@ def export_csv(rows: DataFrame, path: str, folders: Sequence[str] = ("category",
     There is one subfolder per value of ``folders``. Rows that are sorted by those columns first keep their
     order within each file, and the files of a folder sort by name in partition order.
     """
-    require_replaceable(rows.sparkSession, path)
-    rows.write.options(**_WRITE_OPTIONS).partitionBy(*folders).csv(path, "overwrite")
+    _write(rows, path, folders)
     return read_export(rows.sparkSession, path, rows.schema, folders)
 
 
+def export_as_text(rows: DataFrame, path: str, folders: Sequence[str]) -> DataFrame:
+    """``export_csv``, returning the files' lines as text, headers included, with their ``path`` and ``line`` order."""
+    _write(rows, path, folders)
+    reader = rows.sparkSession.read.options(**_READ_OPTIONS | {"header": False})
+    lines = reader.csv(path, ", ".join(f"`{name}` string" for name in rows.columns))
+    return lines.selectExpr("*", "_metadata.file_path AS path", "monotonically_increasing_id() AS line")
+
+
 def export_small_csv(rows: DataFrame, path: str, order: Sequence[str] = ()) -> DataFrame:
     """``export_csv`` as a single file per category, for reports with a bounded number of rows in each."""
     return export_csv(rows.repartition("category").sortWithinPartitions("category", *order), path)
@@ -51,3 +58,8 @@ def read_export(
 ) -> DataFrame:
     """Read what ``export_csv`` wrote. Empty text comes back as null; nothing else changes."""
     return restore_folder_values(spark.read.options(**_READ_OPTIONS).csv(path, schema), *folders)
+
+
+def _write(rows: DataFrame, path: str, folders: Sequence[str]) -> None:
+    require_replaceable(rows.sparkSession, path)
+    rows.write.options(**_WRITE_OPTIONS).partitionBy(*folders).csv(path, "overwrite")

@@ -1,6 +1,8 @@
 """Serving and evaluating lists, and what happens when the model lets the job down."""
 
 from collections import defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -8,7 +10,8 @@ import pytest
 from starsift.model.serving import recommend_with_fallback
 from starsift.model.store import ModelNotFoundError, ModelRegistry, load_model, save_model
 from starsift.operators.rankings import popular_products
-from starsift.plans import models
+from starsift.plans import downloads, models, pages
+from starsift.queries import training
 from starsift.queries.inputs import deliveries_in, reviews_in
 from starsift.queries.reports import export_recommendations
 from starsift.sources.tables import load_table
@@ -72,12 +75,57 @@ def test_a_model_that_cannot_be_scored_falls_back(spark, reviews, requests, tmp_
 
 
 def test_failed_training_falls_back(reviews, requests, tmp_path, monkeypatch, caplog):
-    monkeypatch.setattr(models, "train_als", lambda *_: 1 / 0)
+    monkeypatch.setattr(models.RatingMatrix, "fit", lambda *_: 1 / 0)
     served = models.train_and_serve(requests, reviews, str(tmp_path))
     assert "division by zero" in caplog.text
+    assert rows_of(served.failures) == [(None, "ZeroDivisionError: division by zero")]
     assert rows_of(served.answers, "rank", "source", "product_id", "score") == POPULAR_ANSWER
 
 
+def test_only_a_category_that_cannot_be_fitted_falls_back(spark, tmp_path, monkeypatch):
+    raw = [review(f"u{n}", "p", 4 + (n < 1) / 3, title="P", category=name) for n in range(10) for name in "cd"]
+    table(spark, "reviews", [*raw, review("u0", "q", float("inf"))]).write.parquet(str(tmp_path / "reviews.parquet"))
+    asked = [(1, None, "c", "u1"), (2, None, "d", "u1")]
+    table(spark, "recommend_requests", asked).write.parquet(str(tmp_path / "recommend_requests.parquet"))
+    monkeypatch.setattr(training, "scratch_path", lambda *_: str(tmp_path / "out"))
+
+    answers = training.recommend_with_fallback(spark, str(tmp_path))
+    assert answers.columns == ["request_id", "rank", "category", "user_id", "source", "product_id", "title", "score"]
+    _, (predicted,) = dict(ten_best_scores(load_model(spark, str(tmp_path / "out" / "model"))))["d", "u1"]
+    personal = (2, 1, "d", "u1", "als", "p", "P", round(predicted, 2))
+    assert rows_of(answers) == [(1, 1, "c", "u1", "popular", "p", "P", 4.03), personal]
+    assert rows_of(spark.read.parquet(str(tmp_path / "out" / "model_failures"))) == [("c", "it has an infinite rating")]
+
+
+def test_exported_lists_keep_empty_ids_and_titles(spark, tmp_path):
+    raw = [review("", "", title="Rod"), review("", "", title="")]
+    table(spark, "reviews", raw).write.parquet(str(tmp_path / "reviews.parquet"))
+    assert rows_of(export_recommendations(spark, str(tmp_path)), "user_id", "product_id", "title") == [("", "", "")]
+
+
+def test_user_pages_fit_nothing_when_given_a_saved_model(spark, reviews, tmp_path, monkeypatch):
+    save_model(table(spark, "saved_factors", MODEL), str(tmp_path / "saved"), None)
+    monkeypatch.delattr(models, "RatingMatrix")
+    views = table(spark, "page_views", [(1, None, "c", "user", "K (known)")])
+    pages.user_pages(views, reviews, str(tmp_path / "out"), str(tmp_path / "saved"))
+    listed = csv_rows(tmp_path / "out" / "recommendations" / "category=c")
+    assert [(row["source"], row["product_id"]) for row in listed] == [("als", "niche"), ("als", "liked")]
+
+
+def test_every_download_has_its_own_file_and_replaces_earlier_ones(spark, tmp_path):
+    ids = ["a", "A", "", "../a", "a" * 300]
+    raw = [review(user, f"p{n}", review_time=n, title=f'"{user}"\n') for user in ids for n in (1, 3, 2)]
+    for viewed in (["a"], ids[1:]):
+        views = table(spark, "page_views", [(0, None, "c", "user", f"x ({user})") for user in viewed])
+        model = table(spark, "saved_factors", MODEL)
+        manifest = downloads.export_downloads(views, reviews_of(spark, raw), model, str(tmp_path)).collect()
+    paths = {row.entity_id: Path(urlparse(row.path).path) for row in manifest}
+    assert sorted(paths) == sorted(viewed) and sorted(paths.values()) == sorted(tmp_path.rglob("*.csv"))
+    for user, path in paths.items():
+        rows = [(row["title"], row["product_id"]) for row in csv_rows(path.parent)]
+        assert rows == [(f'"{user}"\n', product) for product in ("p3", "p2", "p1")]
+
+
 def test_answers_are_the_best_products_of_the_model_that_was_kept(spark, awkward_data, tmp_path):
     asked, clean = load_table(spark, awkward_data, "recommend_requests"), reviews_in(spark, awkward_data)
     served = models.train_and_serve(asked, clean, str(tmp_path))
