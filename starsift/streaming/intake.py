@@ -52,7 +52,7 @@ class DumpLoader:
     """Appends the records of each dump that lands under a folder to a review table, exactly once.
 
     The stream tracks only file names. Each batch's dumps then go through the batch parser, so a large one
-    is still split over many tasks. A dump must land whole, as by a rename.
+    is still split over many tasks. A dump must land whole, with all its parts, as by a rename.
     """
 
     def __init__(self, spark: SparkSession, out: str) -> None:
@@ -62,17 +62,16 @@ class DumpLoader:
     def start(
         self, landing: str, options: StreamOptions = StreamOptions(), files_per_batch: int = 1_000
     ) -> StreamingQuery:
-        """Watch ``<landing>/<category>/``. A dump in parts is loaded when its part numbered zero is seen."""
+        """Watch ``<landing>/<category>/``. A dump in parts is loaded when any of them is first seen."""
         dumps = RawFiles(landing)
         # A file keeps its age when it is moved in, and by default Spark would pass over one that is a week old.
         watch = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True, "maxFileAge": "36500d"}
         files = self.spark.readStream.load(*dumps.paths, format="binaryFile", schema=_FILE_SCHEMA, **watch)
         up_to_dump = rf"^([^/]*(?://[^/]*)?+(?:/[^/]+){{{dumps.name_position(self.spark)}}})"
-        dump = F.regexp_extract("path", rf"{up_to_dump}($|/part[-=]0+\b)", 1)
-        announced = files.select(dump.alias("dump")).where("dump != ''")
+        announced = files.select(F.regexp_extract("path", up_to_dump, 1).alias("dump")).where("dump != ''").distinct()
 
         def load(batch: DataFrame, batch_id: int) -> None:
-            paths = tuple(row.dump for row in batch.take(files_per_batch))
+            paths = tuple(row.dump for row in batch.collect())
             if paths:
                 records = read_review_dump(self.spark, RawFiles(landing, only=paths), "null")
                 append_batch(records, f"{self.out}/reviews", batch_id)

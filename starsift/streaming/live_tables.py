@@ -15,11 +15,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starsift.functions.dates import format_review_date, utc_day
 from starsift.operators.cleaning import clean_reviews
+from starsift.operators.joins import join_null_safe
 from starsift.operators.rankings import LISTING_KEY, POPULAR_MIN_REVIEWS, RANKING_SCHEMA, best_listings
 from starsift.operators.selection import by_side
 from starsift.operators.stats import review_totals
 from starsift.operators.trends import with_review_day
-from starsift.schema import ENTITY_KEY, STARS, USER
+from starsift.schema import ENTITY_KEY, PRODUCT, STARS, USER
+from starsift.sources.files import run_stage
+from starsift.sources.lookups import LookupTable
+from starsift.sources.scratch import materialize, materialize_measured, scratch_path, scratch_scope
 from starsift.sources.versions import KeyedTable
 from starsift.streaming.runner import StreamOptions, first_deliveries, for_each_batch
 
@@ -98,7 +102,7 @@ class LiveColdStartIds(LiveTable):
 
     def __init__(self, spark: SparkSession, out: str, model: DataFrame) -> None:
         super().__init__(spark, out)
-        self.model = model
+        self.known = LookupTable.write(model.select(self.keys), scratch_path(spark, "ids"), self.keys, model.count())
 
     def _aggregate(self, deliveries: DataFrame) -> DataFrame:
         return by_side(deliveries, "sent_at", "delivery_id").groupBy(self.keys).agg(
@@ -107,52 +111,58 @@ class LiveColdStartIds(LiveTable):
         )
 
     def _publish(self, changes: DataFrame, label: str) -> None:
-        # Joined after aggregating, when even the busiest id is a single row.
-        self.table.upsert(changes.join(self.model, self.keys, "anti"), label)
+        # Looked up after aggregating, when even the busiest id is a single row.
+        changes = materialize(changes)
+        self.table.upsert(changes.join(self.known.find(changes), self.keys, "anti"), label)
 
 
 class LivePopularProducts(LiveTable):
     """Each category's popular list over the stored reviews and the feed together.
 
-    A falling mean can let any other listing in, so the totals of all listings are kept and ranked anew.
+    A batch looks up the stored totals of just the listings that it changes. A falling mean can let any listing with
+    enough reviews in, so the table holds those, and they are ranked anew in the categories where one has changed.
     """
 
-    schema = "category string, product_id string, title string, from_feed boolean, n_reviews bigint, stars double"
-    keys = [*LISTING_KEY, "from_feed"]
+    schema = "category string, product_id string, title string, total_reviews bigint, avg_rating double"
+    keys = LISTING_KEY
     feed_columns = ["product_id", "title", "rating"]
 
     def __init__(self, spark: SparkSession, out: str, reviews: DataFrame) -> None:
+        """Sum up and rank the stored reviews, unless that has been done in ``out`` before."""
         super().__init__(spark, out)
-        self.reviews = reviews
         self.lists = KeyedTable(spark, f"{out}/lists", RANKING_SCHEMA, ["category", "rank"])
-
-    def start(self, feed: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
-        """Sum up the stored reviews, on the first start only, and follow the raw feed."""
-        self.table.replace(self._totals(self.reviews, from_feed=False), "reviews")
-        self._rank("reviews")
-        return super().start(feed, options)
+        run_stage(spark, f"{out}/stored_totals", lambda path: self._start_from(reviews, path))
+        self.stored_totals = LookupTable.load(spark, f"{out}/stored_totals")
 
     def read(self) -> DataFrame:
         """The lists as of the last finished batch."""
         return self.lists.read()
 
+    @scratch_scope()
+    def _start_from(self, reviews: DataFrame, path: str) -> None:
+        totals, (n_listings,) = materialize_measured(self._aggregate(reviews), F.count("*"))
+        LookupTable.write(totals.toDF(*self.keys, "stored_reviews", "stored_stars"), path, PRODUCT.key, n_listings)
+        self.table.replace(self._eligible(totals), "reviews")
+        self.lists.replace(best_listings(self.table.read()), "reviews")
+
     def _aggregate(self, deliveries: DataFrame) -> DataFrame:
-        return self._totals(deliveries, from_feed=True)
+        return deliveries.groupBy(self.keys).agg(F.count("*").alias("n_reviews"), F.sum("rating").alias("stars"))
 
     def _publish(self, changes: DataFrame, label: str) -> None:
-        self.table.upsert(changes, label)
-        self._rank(label)
-
-    def _rank(self, label: str) -> None:
-        listings = self.table.read().groupBy(LISTING_KEY).agg(
-            F.expr("sum(n_reviews) AS total_reviews"), F.expr("sum(stars) / sum(n_reviews) AS avg_rating")
+        changes = materialize(changes)
+        totals = join_null_safe(changes, self.stored_totals.find(changes), self.keys, "left").selectExpr(
+            *self.keys, "n_reviews + nvl(stored_reviews, 0) AS n_reviews", "stars + nvl(stored_stars, 0) AS stars"
         )
-        self.lists.replace(best_listings(listings.where(f"total_reviews >= {POPULAR_MIN_REVIEWS}")), label)
-
-    @staticmethod
-    def _totals(reviews: DataFrame, from_feed: bool) -> DataFrame:
-        totals = reviews.groupBy(LISTING_KEY).agg(F.count("*").alias("n_reviews"), F.sum("rating").alias("stars"))
-        return totals.withColumn("from_feed", F.lit(from_feed))
+        eligible, (categories,) = materialize_measured(self._eligible(totals), F.collect_set("category"))
+        if categories:
+            self.table.upsert(eligible, label)
+            is_changed = F.col("category").isin(list(categories))
+            ranked = best_listings(self.table.read().where(is_changed))
+            self.lists.replace(self.lists.read().where(~is_changed).union(ranked), label)
+
+    def _eligible(self, totals: DataFrame) -> DataFrame:
+        enough = totals.where(f"n_reviews >= {POPULAR_MIN_REVIEWS}")
+        return enough.selectExpr(*self.keys, "n_reviews AS total_reviews", "stars / n_reviews AS avg_rating")
 
 
 class LiveGlobalStats(LiveTable):

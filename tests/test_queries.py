@@ -34,6 +34,7 @@ STATED_IN_SQL = {
     directories.search_products: directories.PRODUCT_HITS_SQL,
     directories.search_term_hit_counts: directories.HIT_COUNTS_SQL,
     directories.search_product_profiles: directories.HIT_PROFILES_SQL,
+    directories.search_user_profiles: directories.USER_HIT_PROFILES_SQL,
     reports.export_user_histories: reports.EXPORTED_USER_HISTORIES_SQL,
     reports.export_product_reviews: reports.EXPORTED_PRODUCT_REVIEWS_SQL,
     reports.export_similar_products: reports.EXPORTED_SIMILAR_PRODUCTS_SQL,
@@ -41,6 +42,8 @@ STATED_IN_SQL = {
     reports.export_top_products: reports.EXPORTED_TOP_PRODUCTS_SQL,
     reports.publish_all_reports: reports.MANIFEST_SQL,
     reports.user_page_report: reports.USER_PAGES_SQL,
+    reports.user_pages_from_saved_model: reports.USER_PAGE_LISTS_SQL,
+    reports.export_page_downloads: reports.DOWNLOAD_MANIFEST_SQL,
     reports.product_page_report: reports.PRODUCT_PAGES_SQL,
     reports.global_page_report: reports.OVERVIEW_PAGES_SQL,
     reports.viewed_user_histories: reports.VIEWED_USER_HISTORIES_SQL,
@@ -52,6 +55,7 @@ STATED_IN_SQL = {
     stored_model.best_users_for_products: stored_model.BEST_USERS_SQL,
     stored_model.nearest_products_by_factors: stored_model.NEAREST_PRODUCTS_SQL,
     stored_model.recommendation_exposure: stored_model.EXPOSURE_SQL,
+    stored_model.explain_recommendations: stored_model.EXPLAINED_LISTS_SQL,
     stored_model.saved_model_health: stored_model.MODEL_HEALTH_SQL,
     upkeep.merge_latest_ratings: upkeep.LATEST_RATINGS_SQL,
     upkeep.refresh_product_stats: upkeep.REFRESHED_PRODUCT_STATS_SQL,
@@ -65,6 +69,7 @@ STATED_IN_SQL = {
     streams.stream_daily_ratings: streams.DAILY_RATINGS_SQL,
     streams.stream_cold_start_ids: streams.COLD_START_IDS_SQL,
     streams.stream_recommend_requests: streams.STORED_MODEL_ANSWERS_SQL,
+    streams.stream_dashboard_views: streams.ANSWERED_VIEWS_SQL,
     graph.co_reviewed_products: graph.CO_REVIEWED_PRODUCTS_SQL,
 }
 

@@ -1,15 +1,18 @@
 """Streams that stop at the worst moment, after writing a batch and before recording it, and then resume."""
 
+import threading
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from starsift.model.serving import Recommender
 from starsift.model.training import ModelSettings
+from starsift.plans.ingest import store_reviews
 from starsift.queries import streams
 from starsift.queries.inputs import REVIEWS_AND_DELIVERIES_SQL, model_in, reviews_in
 from starsift.sources.archive import restore_dumps
 from starsift.sources.tables import SCHEMAS, load_table
-from starsift.streaming import intake, live_tables, runner, serving
+from starsift.streaming import dashboard, intake, live_tables, runner, serving
 from tests.builders import delivery, review, reviews_of, table, write_file
 from tests.compare import assert_matches_sql, connect, rows_of
 
@@ -32,7 +35,7 @@ def run_and_crash(monkeypatch):
 
     def run(start):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-            for module in (intake, live_tables, serving):
+            for module in (dashboard, intake, live_tables, serving):
                 patch.setattr(module, "for_each_batch", crashing)
             start().awaitTermination()
 
@@ -111,6 +114,31 @@ def test_each_dump_is_loaded_once_even_if_its_parts_fall_into_different_batches(
     ]
 
 
+@pytest.mark.parametrize("parts", [("xaa", "xab"), ("part-00000-x-c000.txt", "part-00000-x-c001.txt")])
+def test_parts_may_have_any_names(spark, tmp_path, run_and_crash, parts):
+    # Made-up records that are cut in the middle.
+    for name, text in zip(parts, ["review/userId: a\n", "review/score: 1\n\nreview/userId: b\n"]):
+        write_file(tmp_path / "landing" / "c" / "parted" / name, text)
+    loader, landing = intake.DumpLoader(spark, str(tmp_path / "out")), str(tmp_path / "landing")
+    run_and_crash(lambda: loader.start(landing, files_per_batch=1))
+    loader.start(landing, files_per_batch=1).awaitTermination()
+    assert rows_of(loader.read(), "user_id", "rating") == [("a", 1.0), ("b", None)]
+
+
+def test_each_view_is_answered_once_from_only_the_accepted_categories(spark, awkward_data, tmp_path, run_and_crash):
+    store_reviews(load_table(spark, awkward_data, "reviews"), str(tmp_path / "reviews"))
+    views, _ = runner.replay(load_table(spark, awkward_data, "page_views"), str(tmp_path / "landing"))
+    on_offer = load_table(spark, awkward_data, "categories")
+    stopped, server = (
+        dashboard.DashboardServer(spark, str(tmp_path / "out"), str(tmp_path / "reviews"), on_offer) for _ in range(2)
+    )
+    run_and_crash(lambda: stopped.start(views))
+    server.start(views).awaitTermination()
+    assert_matches_sql(server.read(), streams.ANSWERED_VIEWS_SQL, awkward_data)
+    accepted = rows_of(server.read().where("status = 'ok'").select("category").distinct())
+    assert sorted((category,) for categories in server.loaded for category in categories) == accepted
+
+
 def test_each_request_is_answered_once(spark, awkward_data, tmp_path, run_and_crash):
     recommender = Recommender.prepare(model_in(spark, awkward_data), reviews_in(spark, awkward_data))
     server = serving.RequestServer(spark, str(tmp_path / "out"), recommender)
@@ -140,10 +168,23 @@ def test_requests_are_served_by_the_newest_finished_release(spark, tmp_path, mon
         patch.setattr(Recommender, "prepare", lambda *_, **__: 1 / 0)
         server.start_training(feed).awaitTermination()
     ask(2)
-    server.start_training(feed).awaitTermination()
+
+    fitting, answered, train = threading.Event(), threading.Event(), serving.train_and_save
+
+    def train_slowly(*arguments):
+        fitting.set()
+        assert answered.wait(120)
+        return train(*arguments)
+
+    monkeypatch.setattr(serving, "train_and_save", train_slowly)
+    training = server.start_training(feed)
+    assert fitting.wait(120)
     ask(3)
+    answered.set()
+    training.awaitTermination()
+    ask(4)
     answers = rows_of(server.read(), "request_id", "model_version", "source")
-    assert answers == [(1, 1, "popular"), (2, 1, "popular"), (3, 2, "als")]
+    assert answers == [(1, 1, "popular"), (2, 1, "popular"), (3, 1, "popular"), (4, 2, "als")]
 
 
 def test_a_backfill_never_answers_from_reviews_sent_after_the_request(spark, awkward_data):
@@ -155,5 +196,5 @@ def test_a_backfill_never_answers_from_reviews_sent_after_the_request(spark, awk
         JOIN (SELECT category, user_id, first(sent_at ORDER BY sent_at NULLS FIRST) AS first_sent
               FROM {REVIEWS_AND_DELIVERIES_SQL} GROUP BY ALL) USING (category, user_id)
         WHERE source = 'als'""").fetchall()
-    assert {version for version, _, _ in personal} == {1, 2}
-    assert all(known_in_time and (in_reviews or version == 2) for version, in_reviews, known_in_time in personal)
+    assert {version for version, _, _ in personal} == {1, 2, 3}
+    assert all(known_in_time and (in_reviews or version > 1) for version, in_reviews, known_in_time in personal)
