@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift import queries
 from starsift.model.serving import recommend_with_fallback
 from starsift.model.store import load_model
+from starsift.model.training import ModelSettings
 from starsift.operators import histories, rankings, search, stats
 from starsift.operators.cleaning import clean_reviews
 from starsift.plans import end_to_end, ingest, models, pages, reports
+from starsift.sources.exports import export_csv
 from starsift.sources.layout import RawFiles
 
 SHOWN_ROWS = 50
@@ -53,37 +55,55 @@ def recommend_dumps(spark: SparkSession, dumps: str, out: str, category: str | N
     _show(end_to_end.recommendations_from_dumps(spark, RawFiles(dumps, category), out))
 
 
-def search_users(spark: SparkSession, table: str, term: str) -> None:
-    """Find users by a regular expression on their name or id."""
-    _show(search.search_users(_reviews(spark, table), term))
+def search_users(
+    spark: SparkSession, table: str, term: str, category: str | None = None, out: str | None = None
+) -> None:
+    """Find users by a regular expression on their name or id; all hits are written as CSV under OUT."""
+    _deliver(out, users=search.search_users(_reviews(spark, table, category), term))
 
 
-def search_products(spark: SparkSession, table: str, term: str) -> None:
-    """Find products by a regular expression on their title or id."""
-    _show(search.search_products(_reviews(spark, table), term))
+def search_products(
+    spark: SparkSession, table: str, term: str, category: str | None = None, out: str | None = None
+) -> None:
+    """Find products by a regular expression on their title or id; all hits are written as CSV under OUT."""
+    _deliver(out, products=search.search_products(_reviews(spark, table, category), term))
 
 
-def user(spark: SparkSession, table: str, user_id: str, model: str | None = None) -> None:
-    """Show a user's statistics, history and recommendations; without a model these are the popular products."""
-    reviews = _reviews(spark, table)
-    lists = recommend_with_fallback(load_model(spark, model) if model else None, reviews, user_id)
-    _show(stats.user_stats(reviews, user_id))
-    _show(histories.user_history(reviews, user_id))
-    _show(lists.orderBy("category", "rank"))
-
+def user(
+    spark: SparkSession,
+    table: str,
+    user_id: str,
+    model: str | None = None,
+    category: str | None = None,
+    out: str | None = None,
+) -> None:
+    """Show a user's statistics, history and recommendations, which without a model are the popular products.
 
-def product(spark: SparkSession, table: str, product_id: str) -> None:
-    """Show a product's statistics and reviews, and the best-rated alternatives to it."""
-    reviews = _reviews(spark, table)
+    All three are written in full as CSV under OUT.
+    """
+    reviews = _reviews(spark, table, category)
+    lists = recommend_with_fallback(load_model(spark, model) if model else None, reviews, user_id)
+    _deliver(
+        out,
+        stats=stats.user_stats(reviews, user_id),
+        history=histories.user_history(reviews, user_id),
+        recommendations=lists.orderBy("category", "rank"),
+    )
+
+
+def product(
+    spark: SparkSession, table: str, product_id: str, category: str | None = None, out: str | None = None
+) -> None:
+    """Show a product's statistics, reviews and best-rated alternatives; they are written in full as CSV under OUT."""
+    reviews = _reviews(spark, table, category)
     found = stats.product_stats(reviews, product_id).where("total_reviews > 0")
-    _show(found)
-    _show(histories.product_reviews(reviews, product_id))
-    _show(rankings.similar_products(reviews, found))
+    alternatives = rankings.similar_products(reviews, found).orderBy("category", "rank")
+    _deliver(out, stats=found, reviews=histories.product_reviews(reviews, product_id), alternatives=alternatives)
 
 
-def overview(spark: SparkSession, table: str, out: str) -> None:
+def overview(spark: SparkSession, table: str, out: str, category: str | None = None) -> None:
     """Show each category's figures and write its histogram, top products and sample under OUT."""
-    _show(pages.overview_pages(_reviews(spark, table), out))
+    _show(pages.overview_pages(_reviews(spark, table, category), out))
 
 
 def publish(spark: SparkSession, table: str, out: str) -> None:
@@ -91,9 +111,10 @@ def publish(spark: SparkSession, table: str, out: str) -> None:
     _show(reports.publish_reports(_reviews(spark, table), out).orderBy("category", "report"))
 
 
-def train(spark: SparkSession, table: str, model: str) -> None:
-    """Fit the rating model and save it at MODEL."""
-    _show(models.train_and_save(_reviews(spark, table), model).groupBy("category", "side").count())
+def train(spark: SparkSession, table: str, model: str, blocks: str | None = None, slot: str | None = None) -> None:
+    """Fit the rating model in BLOCKS tasks and save it at MODEL; ids with over SLOT ratings are spread out."""
+    settings = ModelSettings(blocks=int(blocks or ModelSettings.blocks), max_slot_ratings=int(slot) if slot else None)
+    _show(models.train_and_save(_reviews(spark, table), model, settings).groupBy("category", "side").count())
 
 
 def tune(spark: SparkSession, table: str, model: str) -> None:
@@ -169,8 +190,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
     values.pop("command")(SparkSession.builder.appName("starsift").getOrCreate(), **values)
 
 
-def _reviews(spark: SparkSession, table: str) -> DataFrame:
-    return clean_reviews(ingest.read_review_table(spark, table))
+def _reviews(spark: SparkSession, table: str, category: str | None = None) -> DataFrame:
+    if category is None:
+        return clean_reviews(ingest.read_review_table(spark, table))
+    return ingest.load_category(spark, table, category, on_offer=[category])
+
+
+def _deliver(out: str | None, **results: DataFrame) -> None:
+    """Show the start of each result, and write all of it to a folder of its name under ``out``."""
+    for name, rows in results.items():
+        if out:
+            export_csv(rows, f"{out}/{name}")
+        _show(rows)
 
 
 def _show(rows: DataFrame) -> None:
