@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from starsift.kernels import as_lists
 from starsift.llm.batches import as_records, bounds_of, map_pieces, owners, pieces, ranges, with_fields
 from starsift.llm.words import split_words
-from starsift.operators.joins import join_lookup
 from starsift.sources.scratch import materialize, materialize_measured, release
 
 ORDER = 3

@@ -23,7 +23,8 @@ def test_words_and_their_offsets_match_a_regular_expression(texts):
 
 
 def test_a_change_of_script_ends_a_word_but_a_mark_does_not():
-    assert spelt(split_words(pa.array(["e\u0301aМир漢字かな"]))) == ["e\u0301a", "мир", "漢", "字", "かな"]
+    words = split_words(pa.array(["e\u0301aМир漢字かな"]))
+    assert spelt(words) == ["e\u0301a", "мир", "漢", "字", "かな"]
 
 
 def test_equal_grams_and_stems_have_equal_hashes():
