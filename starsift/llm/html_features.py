@@ -57,7 +57,8 @@ def node_features(forest: Forest, name_scores: dict[str, float]) -> np.ndarray:
     tag_score = np.array([name_scores.get(f"<{tag}>", 0) for tag in tags.categories])[tags.codes]
     bad_tag, bad_token = tags.isin(["aside", "dialog", "footer", "form", "menu", "nav"]), worst_token < -0.6
     inherited = [bad_tag, bad_token, best_token > 0.6, *(tags == tag for tag in ("article", "main", "header", "li"))]
-    own_names = [tag_score, worst_token, best_token, tags == "p", tags.isin(HEADINGS), tags == "div"]
+    is_plain = (distinct == "")[codes]
+    own_names = [tag_score, worst_token, best_token, is_plain, tags == "p", tags.isin(HEADINGS), tags == "div"]
     names = [*own_names, *(name[parent] for name in own_names), *map(shape.above, inherited)]
 
     is_text, own_chars = tags == TEXT, np.array([len(text) for text in forest.text])
@@ -85,9 +86,11 @@ def node_features(forest: Forest, name_scores: dict[str, float]) -> np.ndarray:
 
     table = pd.DataFrame({"family": np.where(shape.is_root, ~parent, parent), "chars": chars, "links": link_density})
     family = table.groupby("family")
-    alike = table.groupby([table["family"], tags.codes, codes])["chars"]
+    same_tag, same_attributes = (table.groupby(["family", kind]).transform("size") for kind in (tags.codes, codes))
+    n_siblings = family.transform("size")
     siblings = [
-        *(family.cumcount(), family.cumcount(ascending=False), alike.transform("size")),
+        *(family.cumcount(), family.cumcount(ascending=False), same_attributes),
+        *(same_tag / n_siblings, same_attributes / n_siblings),
         *(_share(chars, chars[parent]), _share(chars, family["chars"].transform("max").to_numpy())),
         *(family[measure].shift(step, fill_value=-1) for measure in ("chars", "links") for step in (1, -1)),
     ]

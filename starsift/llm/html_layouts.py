@@ -9,7 +9,7 @@ from __future__ import annotations
 import random
 import string
 
-# For each kind of region, its semantic tag and the class names that sites commonly give it.
+# For each kind of region, its semantic tags and the class names that sites commonly give it.
 _REGIONS = {
     "page": ("div", "page wrapper container site layout outer root app has-sidebar with-ads"),
     "inner": ("div", "inner container wrapper row col box block content body text item grid section"),
@@ -23,8 +23,8 @@ _REGIONS = {
     "sidebar": ("aside", "sidebar side aside widget rail secondary complementary popular trending"),
     "related": ("aside", "related related-posts recommended more-stories teaser teasers read-next"),
     "share": ("div", "share social sharing share-buttons tags actions tools"),
-    "notice": ("div", "cookie cookies cookie-notice consent notice banner alert popup modal dialog gdpr hidden"),
-    "advert": ("div", "ad ads advert advertisement ad-slot adsbygoogle sponsor sponsored promo promotion"),
+    "notice": ("div aside dialog", "cookie cookies consent notice banner alert popup modal dialog gdpr hidden"),
+    "advert": ("div aside", "ad ads advert advertisement ad-slot adsbygoogle sponsor sponsored promo promotion"),
     "form": ("form", "search login newsletter subscribe signup form respond feedback"),
     "comments": ("section", "comments comment-list comments-area discussion responses replies thread"),
     "comment": ("article", "comment reply response user-comment reader-comment"),
@@ -45,6 +45,7 @@ class _Layout(random.Random):
         self.semantic, self.named = self.choice([(1, 0), (1, 0.9), (0, 1), (0, 1), (0.5, 0.7), (0, 0)])
         self.wordiness, self.scrambled = self.choice([6, 20, 45, 45, 80]), self.chance(0.6)
         self.marks = self.choice([["", "", "", "", "", ",", "."]] * 5 + [[""] * 20 + ["."], [" |"], [""]])
+        self.text_class = self.choice(["", "", "", ' class="c98"'])
         self.lexicon = ["".join(self.choices(string.ascii_lowercase, k=self.randint(2, 9))) for _ in range(150)]
 
     def chance(self, probability: float) -> bool:
@@ -58,11 +59,11 @@ class _Layout(random.Random):
         marks = self.choices(self.marks, k=n_words)
         return " ".join(map(str.__add__, self.choices(self.lexicon, k=n_words), marks)).rstrip(",.") + "."
 
-    def region(self, kind: str, inside: str, always_named: bool = False) -> str:
-        tag, names = _REGIONS[kind]
-        tag = tag if self.chance(self.semantic) else self.choice(["div"] * 7 + ["section"])
-        needs_name = self.semantic == 1 and kind in ("notice", "advert", "comments")
-        if always_named or needs_name or self.chance(self.named):
+    def region(self, kind: str, inside: str, must_stand_out: bool = False) -> str:
+        tags, names = _REGIONS[kind]
+        tag = self.choice(tags.split() if self.chance(self.semantic) else ["div"] * 7 + ["section"])
+        is_obscure = self.semantic == 1 and kind in ("notice", "advert", "comments")
+        if (must_stand_out or is_obscure) and tag in ("div", "section") or self.chance(self.named):
             return f'<{tag} {self.choice(["class", "class", "id"])}="{self.choice(names.split())}">{inside}</{tag}>'
         attributes = f' class="c{list(_REGIONS).index(kind)}"' if self.scrambled else ""
         return f"<{tag}{attributes}>{inside}</{tag}>"
@@ -85,7 +86,7 @@ class _Layout(random.Random):
         said = "".join(self.blurb(30) for _ in range(self.choice([1, 1, 2, 3])))
         return self.region("comment", author.format(self.label()) + self.padded(said))
 
-    def boilerplate(self, kind: str, always_named: bool = False) -> str:
+    def boilerplate(self, kind: str, must_stand_out: bool = False) -> str:
         level = self.choice("2334")
         title = f"<h{level}>{self.label()}</h{level}>" if self.chance(0.6) else ""
         match kind:
@@ -106,10 +107,16 @@ class _Layout(random.Random):
                 inside = title + self.choice(["".join(comments)] * 2 + [f"<ol><li>{'<li>'.join(comments)}</ol>"])
             case _:
                 inside = self.blurb(15) + "<button>ok</button>" * (kind == "notice" and self.chance(0.5))
-        return self.region(kind, self.padded(inside), always_named)
+        return self.region(kind, self.padded(inside), must_stand_out)
 
-    def extras(self, most: int, always_named: bool = False) -> str:
-        return "".join(self.boilerplate(kind, always_named) for kind in self.sample(_EXTRAS, self.randint(0, most)))
+    def extras(self, most: int, must_stand_out: bool = False) -> str:
+        return "".join(self.boilerplate(kind, must_stand_out) for kind in self.sample(_EXTRAS, self.randint(0, most)))
+
+    def interruption(self) -> str:
+        """Boilerplate inside an article stands out by its class, even if the name of that says nothing."""
+        if self.chance(0.35):
+            return f'<div class="c99">{self.sentences(12)}</div>'
+        return self.boilerplate(self.choice(_EXTRAS), True)
 
     def kept(self, tag: str, text: str) -> str:
         self.main_text.append(text)
@@ -117,7 +124,7 @@ class _Layout(random.Random):
         if len(words) > 4 and self.chance(0.2):
             first, n_linked = self.randrange(len(words)), self.randint(1, min(len(words) // 2, 8))
             words[first : first + n_linked] = [f'<a href="/">{" ".join(words[first : first + n_linked])}</a>']
-        return f"<{tag}>{' '.join(words)}</{tag}>" if tag else f"{' '.join(words)}<br><br>"
+        return f"<{tag}{self.text_class}>{' '.join(words)}</{tag}>" if tag else f"{' '.join(words)}<br><br>"
 
     def passage(self, paragraph_tag: str) -> str:
         def several(tag: str, typical_words: int) -> str:
@@ -142,12 +149,13 @@ class _Layout(random.Random):
     def article(self) -> str:
         title = self.kept(self.choice(["h1"] * 5 + ["h2"]), self.label(12)) if self.chance(0.85) else ""
         title = self.region("heading", title) if title and self.chance(0.2) else title
-        tag, interrupted = self.choice(["p"] * 8 + ["div", ""]), self.chance(0.4) and self.semantic + self.named > 0
+        tags, interrupted = self.choice([["p"]] * 8 + [["div"], [""], ["p", "p", "div"]]), self.chance(0.4)
         parts = []
         for _ in range(self.choice([1, 1, 1, 2, 3])):
-            passages = [self.kept(tag, self.sentences(self.wordiness))]
+            passages = [self.kept(tags[0], self.sentences(self.wordiness))]
             for _ in range(self.choice([0, 1, 3, 6, 12, 24])):
-                passages += [self.extras(1, True) if interrupted and self.chance(0.3) else "", self.passage(tag)]
+                passages.append(self.interruption() if interrupted and self.chance(0.15) else "")
+                passages.append(self.passage(self.choice(tags)))
             parts.append(self.region("prose", "".join(passages)) if self.chance(0.35) else "".join(passages))
         after = self.boilerplate(self.choice(["share", "related", "comments", "footer", "advert", "form"]), True)
         body = "".join(parts) + after * self.chance(0.25)
