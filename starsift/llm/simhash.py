@@ -91,7 +91,9 @@ def drop_near_duplicates(
     identity = F.expr("struct(doc_id IS NULL AS nameless, doc_id, xxhash64(text) AS content)")
     fingerprints = materialize(docs.select(identity.alias(key), simhash("text", shingle_words).alias("fingerprint")))
     leaders = _leaders(fingerprints, F.col(key), max_distance).where("leader = first").selectExpr(f"leader AS {key}")
-    return docs.withColumn(key, identity).dropDuplicates([key]).join(leaders, key, "semi").drop(key)
+    # With keys of exactly one type and an inner join, one shuffle of the texts serves both steps.
+    keyed = docs.withColumn(key, identity.cast(leaders.schema[key].dataType))
+    return keyed.dropDuplicates([key]).join(leaders, key).drop(key)
 
 
 def _leaders(fingerprints: DataFrame, identity: Column, max_distance: int) -> DataFrame:

@@ -9,7 +9,7 @@ from starsift.llm.components import component_roots
 from starsift.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links, simhash
 from tests.builders import table
 from tests.compare import rows_of
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, physical_plan, prose
 
 
 def fingerprint_of(text):
@@ -43,8 +43,9 @@ def test_groups_equal_brute_force(spark, like_a_cluster):
 
     rows = by_id(near_duplicate_groups(documents(spark, texts)))
     assert [(row["fingerprint"] % 2**64, row["component_id"]) for row in rows] == list(zip(prints, least.values()))
-    kept = by_id(drop_near_duplicates(documents(spark, texts)))
-    assert [row["doc_id"] for row in kept] == sorted(set(least.values()))
+    kept = drop_near_duplicates(documents(spark, texts))
+    assert [row["doc_id"] for row in by_id(kept)] == sorted(set(least.values()))
+    assert "Exchange" not in physical_plan(kept).partition("Aggregate")[0]
 
 
 def test_a_single_shingle_hashes_as_spark_does(spark):
