@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.archive_reader import MANIFEST, list_packages
-from starsift.llm.batches import pieces
+from starsift.llm.batches import task_pieces
 from starsift.llm.warc_records import RESPONSE, REVISIT, format_index_line, format_record, open_location
 from starsift.operators.joins import join_lookup
 from starsift.sources.files import hadoop_path
@@ -57,7 +57,7 @@ def write_packages(
     location, captured = hadoop_path(spark, folder)[1].toString(), datetime.now(UTC)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for piece in pieces(batch) for row in piece.to_pylist())
+        rows = (row for piece in task_pieces(batches) for row in piece.to_pylist())
         for first in rows:
             name = f"part-{uuid.uuid4().hex}.wacz"
             _write_package(location, name, chain([first], islice(rows, package_records - 1)), captured)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import TypeVar
 
 import numpy as np
@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PIECE_BYTES = 3 << 20
+PIECE_BYTES = 2 << 20
 
 Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
 
@@ -25,14 +25,24 @@ def pieces(batch: Batch, max_bytes: int = PIECE_BYTES) -> Iterator[Batch]:
         yield batch
 
 
+def task_pieces(batches: Iterable[Batch], max_bytes: int = PIECE_BYTES) -> Iterator[Batch]:
+    """The ``pieces`` of all of a task's batches.
+
+    Python workers outlive their tasks, so what the allocators hold back after each batch is returned to the system.
+    """
+    for batch in batches:
+        yield from pieces(batch, max_bytes)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+
 def map_pieces(
     column: Column | str, compute: Callable[[pa.Array], pa.Array], result_type: str, max_bytes: int = PIECE_BYTES
 ) -> Column:
     """The values that ``compute`` makes of a column. Other columns stay in the JVM, and nothing is shuffled."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield from map(compute, pieces(batch, max_bytes))
+        yield from map(compute, task_pieces(batches, max_bytes))
 
     # Otherwise a filter on the result would be pushed down with a second copy of the computation.
     return F.arrow_udf(apply, result_type).asNondeterministic()(column)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.kernels import as_lists
-from starsift.llm.batches import as_records, bounds_of, map_pieces, owners, pieces, ranges, with_fields
+from starsift.llm.batches import as_records, bounds_of, map_pieces, owners, ranges, task_pieces, with_fields
 from starsift.llm.words import split_words
 from starsift.sources.scratch import materialize, materialize_measured, release
 
@@ -134,7 +134,7 @@ def _per_model(*templates: str) -> list[str]:
 
 def _vocabulary(target: DataFrame, min_count: int, max_words: int) -> pa.Array:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words in (split_words(texts) for batch in batches for texts in pieces(batch["text"])):
+        for words in (split_words(piece["text"]) for piece in task_pieces(batches)):
             yield pa.record_batch({"word": words.spellings.cast(pa.binary()), "n": np.bincount(words.spelling)})
 
     counts = target.select("text").mapInArrow(count_words, "word binary, n bigint").groupBy("word").sum("n")
@@ -170,8 +170,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch], vocabulary: pa.Array, order:
         return totals.rename_columns({"n_sum": "n"}).sort_by("gram").to_batches(1 << 16)
 
     held: list[pa.Table] = []
-    for texts in (piece for batch in batches for piece in pieces(batch["text"])):
-        found = _grams(texts, vocabulary, order)[2]
+    for piece in task_pieces(batches):
+        found = _grams(piece["text"], vocabulary, order)[2]
         held.append(pa.table(list(np.unique(found[found > _START], return_counts=True)), ["gram", "n"]))
         if sum(map(len, held)) > _HELD_COUNTS:
             yield from added_up(held)

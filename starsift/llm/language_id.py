@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.kernels import as_lists
-from starsift.llm.batches import PIECE_BYTES, as_records, bounds_of, map_pieces, pieces, ranges, with_fields
+from starsift.llm.batches import PIECE_BYTES, as_records, bounds_of, map_pieces, ranges, task_pieces, with_fields
 from starsift.llm.words import N_CLASSES, NEUTRAL, Words, character_grams, split_words
 from starsift.sources.scratch import materialize_measured, release
 
@@ -140,15 +140,14 @@ def _gram_buckets(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of scripts and then of n-gram buckets. Feature 0 is no script, and marks that the language occurs."""
     totals = defaultdict(lambda: np.zeros(N_CLASSES + _N_BUCKETS))
-    for batch in batches:
-        languages = batch["lang"].dictionary_encode()
+    for piece in task_pieces(batches):
+        languages = piece["lang"].dictionary_encode()
         for number, name in enumerate(languages.dictionary.to_pylist()):
-            for texts in pieces(batch["text"].filter(languages.indices.to_numpy() == number)):
-                words = _lettered_words(texts)
-                uses = np.bincount(words.spelling, minlength=len(words.spellings))
-                totals[name][:N_CLASSES] += np.bincount(words.script, minlength=N_CLASSES)
-                for spelling, bucket in _gram_buckets(words):
-                    totals[name][N_CLASSES:] += np.bincount(bucket, uses[spelling], _N_BUCKETS)
+            words = _lettered_words(piece["text"].filter(languages.indices.to_numpy() == number))
+            uses = np.bincount(words.spelling, minlength=len(words.spellings))
+            totals[name][:N_CLASSES] += np.bincount(words.script, minlength=N_CLASSES)
+            for spelling, bucket in _gram_buckets(words):
+                totals[name][N_CLASSES:] += np.bincount(bucket, uses[spelling], _N_BUCKETS)
             if len(totals) > MAX_LANGUAGES:
                 raise ValueError(f"lang has more values than the {MAX_LANGUAGES} languages that a model holds")
     for name, counts in totals.items():

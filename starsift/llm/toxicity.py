@@ -5,7 +5,6 @@ It minimises the non-negative positive-unlabelled risk of Kiryo, Niu, du Plessis
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.kernels import as_lists
-from starsift.llm.batches import as_records, bounds_of, map_pieces, pieces, ranges
+from starsift.llm.batches import as_records, bounds_of, map_pieces, ranges, task_pieces
 from starsift.llm.tables import bounded_sample
 from starsift.llm.words import Words, split_words, stems
 from starsift.sources.scratch import materialize_measured, release
@@ -170,24 +169,24 @@ def _features(texts: pa.Array, terms: np.ndarray) -> SparseRows:
     return counts._replace(value=np.log2(1 + counts.value))
 
 
-def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_holders(examples: pa.RecordBatch) -> pa.RecordBatch:
     """How many positive and unlabelled texts hold each term."""
-    for batch in batches:
-        for piece in pieces(batch):
-            words = split_words(piece["text"])
-            spelling, hashes = stems(words.spellings, _STEM_SIZES)
-            column, terms = pd.factorize(hashes)
-            held = _occurrences(words, spelling, column, len(terms))
-            holders = {
-                role: np.bincount(held.column[np.asarray(piece[role])[held.row]], minlength=len(terms))
-                for role in ("positive", "unlabelled")
-            }
-            yield pa.record_batch({"term": terms, **holders})
+    words = split_words(examples["text"])
+    spelling, hashes = stems(words.spellings, _STEM_SIZES)
+    column, terms = pd.factorize(hashes)
+    held = _occurrences(words, spelling, column, len(terms))
+    holders = {
+        role: np.bincount(held.column[np.asarray(examples[role])[held.row]], minlength=len(terms))
+        for role in ("positive", "unlabelled")
+    }
+    return pa.record_batch({"term": terms, **holders})
 
 
 def _telling_terms(sample: DataFrame, prior: float, n_positive: int, n_unlabelled: int) -> np.ndarray:
     """The terms that positives hold far more often than chance would have it, most evident first."""
-    partial = sample.mapInArrow(_count_holders, "term bigint, positive bigint, unlabelled bigint")
+    partial = sample.mapInArrow(
+        lambda batches: map(_count_holders, task_pieces(batches)), "term bigint, positive bigint, unlabelled bigint"
+    )
     holders = partial.groupBy("term").agg(F.sum("positive").alias("seen"), F.sum("unlabelled").alias("usual"))
     seen, expected = F.col("seen"), (F.col("usual") + 1) * n_positive / n_unlabelled
     evidence = seen * F.log(seen / expected) - seen + expected
