@@ -18,7 +18,8 @@ from starsift.kernels import as_lists
 from starsift.llm.batches import as_records, bounds_of, map_pieces, ranges, task_pieces
 from starsift.llm.tables import bounded_sample
 from starsift.llm.words import Words, split_words, stems
-from starsift.sources.scratch import materialize_measured, release
+from starsift.operators.joins import broadcast_if_small
+from starsift.sources.scratch import materialize_measured, scratch_scope
 
 THRESHOLD = 0.3
 MAX_POSITIVES = 10_000
@@ -28,6 +29,9 @@ MAX_UNLABELLED = 30_000
 MAX_FEATURES = 20_000
 MAX_ENTRIES = 5_000_000
 
+# About this many sampled copies or near copies of one text are learnt from.
+_MAX_COPIES = 5
+
 # The terms of a text are its words and their beginnings of these lengths.
 _STEM_SIZES = range(4, 9)
 
@@ -63,6 +67,7 @@ class SparseRows(NamedTuple):
         return SparseRows(self.shape[::-1], self.column, self.row, self.value)
 
 
+@scratch_scope()
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -73,8 +78,9 @@ def train_toxicity_model(
     """Fit a classifier to the documents whose ``doc_id`` has ``toxic`` 1 in ``labels``, against documents at large.
 
     At most ``max_positives`` confirmed and ``max_unlabelled`` arbitrary documents are used, picked by a hash of
-    their ids. No document is ever taken to be clean. ``prior`` is the share of all documents that are toxic; by
-    default it is the mean of ``toxic``, which presumes that the labelled documents were picked at random.
+    their ids, and only a few of any group of near copies. No document is ever taken to be clean. ``prior`` is the
+    share of all documents that are toxic; by default it is the mean of ``toxic``, which presumes that the labelled
+    documents were picked at random.
 
     Null ids and labels teach nothing, and a repeated id is one example. Without any confirmed document every text
     gets the prior as its score.
@@ -85,18 +91,18 @@ def train_toxicity_model(
     unlabelled = bounded_sample(docs.select("doc_id"), max_unlabelled)
     roles = positives.withColumn("confirmed", F.lit(True)).union(unlabelled.withColumn("confirmed", F.lit(False)))
     roles = roles.groupBy("doc_id").agg(F.expr("any(confirmed) AS positive"), F.expr("any(!confirmed) AS unlabelled"))
-    sample, (n_positive, n_unlabelled) = materialize_measured(
-        docs.select("doc_id", "text").join(F.broadcast(roles), "doc_id"),
-        F.count_if("positive"),
-        F.count_if("unlabelled"),
-    )
+    sampled = _with_family(docs.select("doc_id", "text").join(F.broadcast(roles), "doc_id"))
+    count_roles = F.count_if("positive"), F.count_if("unlabelled")
+    sample, sizes = materialize_measured(sampled, *count_roles)
+    varied = _without_surplus_copies(sample)
+    n_positive, n_unlabelled = varied.agg(*count_roles).first()
     if not (prior and n_positive and n_unlabelled):
-        release(sample)
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), _logit(prior))
 
-    terms = _telling_terms(sample, prior, n_positive, n_unlabelled)
-    features, positive, unlabelled = _training_matrix(sample, terms)
-    release(sample)
+    # By Bayes' rule, this is the share of toxic texts among those that are left.
+    prior = min(prior * (n_positive / sizes[0]) / (n_unlabelled / sizes[1]), 1)
+    terms = _telling_terms(varied, prior, n_positive, n_unlabelled)
+    features, positive, unlabelled = _training_matrix(varied, terms)
     return ToxicityModel(terms, *fit_positive_unlabelled(features, positive, unlabelled, prior))
 
 
@@ -151,6 +157,18 @@ def _logit(share: float) -> float:
     return float(np.log(share / (1 - share)))
 
 
+def _with_family(sample: DataFrame) -> DataFrame:
+    """Add the least hash of a text's three-word shingles, which most of its near copies share."""
+    least = "array_min(transform(words, (word, i) -> xxhash64(word, get(words, i + 1), get(words, i + 2))))"
+    return sample.withColumn("words", F.split("text", " ")).withColumn("family", F.expr(least)).drop("words")
+
+
+def _without_surplus_copies(sample: DataFrame) -> DataFrame:
+    """Otherwise every word of a much-copied toxic text would look more telling than the real insults."""
+    crowded = broadcast_if_small(sample.groupBy("family").count().where(f"count > {_MAX_COPIES}"))
+    return sample.join(crowded, "family", "left").where(f"count IS NULL OR pmod(hash(doc_id), count) < {_MAX_COPIES}")
+
+
 def _occurrences(words: Words, spelling: np.ndarray, column: np.ndarray, n_columns: int) -> SparseRows:
     """How often each column occurs in each text, given the columns that each spelling holds."""
     per_spelling = np.bincount(spelling, minlength=len(words.spellings))

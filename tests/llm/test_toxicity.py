@@ -45,6 +45,15 @@ def test_variants_count_and_so_does_the_end_of_a_long_text(spark, model):
     assert (found[:-2] == found.min()).all() and 0 <= found.min() < 0.1 and (found[-2:] > 0.5).all()
 
 
+def test_a_toxic_text_with_a_third_of_the_rows_as_near_copies_does_not_hide_other_insults(spark, docs, monkeypatch):
+    monkeypatch.setattr("starsift.llm.toxicity.MAX_FEATURES", 50)
+    copied = prose(1, 300, "cha fo gi wu ze xa")
+    copies = table(spark, "doc_id bigint, text string", [(n, f"{copied} {n}") for n in range(2_000, 2_750)])
+    confirmed = table(spark, LABELS, [(n, 1) for n in [*range(0, 600, 5), *range(2_000, 2_300)]])
+    model = train_toxicity_model(docs.union(copies), confirmed, prior=1_050 / 2_250)
+    assert [row["doc_id"] for row in by_id(drop_toxic(docs, model))] == [n for n in range(1_500) if n % 5]
+
+
 def test_without_confirmed_examples_every_text_scores_the_prior(spark, docs):
     few = docs.where("doc_id < 3")
     assert scores(few, train_toxicity_model(docs, table(spark, LABELS, []), 0.25)) == pytest.approx([0.25] * 3)
