@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import Column
 
 from starsift.kernels import as_lists
-from starsift.llm.batches import as_bytes, as_strings, bounds_of, map_pieces, ranges
+from starsift.llm.batches import as_bytes, as_records, as_strings, bounds_of, map_pieces, ranges
 
 # How byte-level tokenizers cut a text into words, across which nothing is merged.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -196,3 +196,17 @@ def bpe_decode(ids: Column | str, codec: BytePairCodec) -> Column:
     Null and unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
     """
     return map_pieces(ids, codec.decode, "string")
+
+
+def bpe_round_trip(text: Column | str, codec: BytePairCodec, packed: bool = False) -> Column:
+    """A struct of the ``ids`` of ``bpe_encode`` and what they give when ``decoded``, in one Python worker, not two.
+
+    ``packed`` ids are one binary of little-endian 32-bit integers, as training shards store them.
+    """
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        id_lists = codec.encode(texts)
+        ids = pa.array([own.values.to_numpy().astype("<u4").tobytes() for own in id_lists]) if packed else id_lists
+        return as_records(ids=ids, decoded=codec.decode(id_lists))
+
+    return map_pieces(text, there_and_back, f"ids {'binary' if packed else 'array<int>'}, decoded string")

@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 from pathlib import Path
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm.archive_reader import read_index, read_records, resolve_revisits
 from starsift.llm.archive_writer import write_packages
-from starsift.llm.batches import map_pieces
-from starsift.llm.bpe import BytePairCodec, bpe_decode, bpe_encode, load_tokenizer_json
+from starsift.llm.bpe import BytePairCodec, bpe_round_trip, load_tokenizer_json
 from starsift.llm.cross_entropy import cross_entropy_difference, train_matched_models
 from starsift.llm.decontamination import find_contamination
 from starsift.llm.html_extraction import general_extractor, main_text
@@ -152,20 +149,10 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the text that they decode to."""
-    codec = default_codec()
-    encoded = load_corpus_table(spark, data_dir, "documents").select("doc_id", bpe_encode("text", codec).alias("ids"))
-    return encoded.select(
+    trip = bpe_round_trip("text", default_codec(), packed=True).alias("trip")
+    return load_corpus_table(spark, data_dir, "documents").select("doc_id", trip).selectExpr(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        _ids_digest("ids").alias("ids_sha256"),
-        F.sha2(bpe_decode("ids", codec), 256).alias("decoded_sha256"),
+        "length(trip.ids) DIV 4 AS n_tokens",
+        "sha2(trip.ids, 256) AS ids_sha256",
+        "sha2(trip.decoded, 256) AS decoded_sha256",
     )
-
-
-def _ids_digest(ids: str) -> Column:
-    """The SHA-256 of token ids as little-endian 32-bit integers, which is how training shards store them."""
-
-    def digests(id_lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(own.values.to_numpy().astype("<u4")).hexdigest() for own in id_lists])
-
-    return map_pieces(ids, digests, "string")

@@ -5,9 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Spark's default lets a batch of long texts reach 64 MB, of which every task holds several copies outside its heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
+
 
 def load_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Open ``documents``, ``labels``, ``benchmark``, ``pages`` or ``embeddings`` with all the columns it has."""
+    """Open ``documents``, ``labels``, ``benchmark``, ``pages`` or ``embeddings`` with all the columns it has.
+
+    Their rows are long, so a session that has not chosen a size for its Arrow batches is given a small one.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
