@@ -8,9 +8,8 @@ other texts got that far.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starsift.llm.bpe import bpe_decode, bpe_encode
+from starsift.llm.bpe import bpe_round_trip
 from starsift.llm.decontamination import drop_contaminated
 from starsift.llm.language_id import keep_languages, train_language_model
 from starsift.llm.queries import default_codec
@@ -43,11 +42,12 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id, token_ids, n_tokens`` of every row, and whether the ids decode to its text. Null is empty."""
-    codec = default_codec()
-    encoded = docs.select("doc_id", "text", bpe_encode("text", codec).alias("token_ids"))
-    round_trips = bpe_decode("token_ids", codec) == F.coalesce("text", F.lit(""))
-    n_tokens = F.size("token_ids").cast("bigint")
-    return encoded.select("doc_id", "token_ids", n_tokens.alias("n_tokens"), round_trips.alias("round_trips"))
+    return docs.select("doc_id", "text", bpe_round_trip("text", default_codec()).alias("trip")).selectExpr(
+        "doc_id",
+        "trip.ids AS token_ids",
+        "bigint(size(trip.ids)) AS n_tokens",
+        "trip.decoded = coalesce(text, '') AS round_trips",
+    )
 
 
 STAGES = [
