@@ -35,8 +35,8 @@ def export_downloads(page_views: DataFrame, reviews: DataFrame, model: DataFrame
     users, products = (viewed_entities(page_views, side) for side in (USER, PRODUCT))
 
     def recommendations() -> DataFrame:
-        reviewers = materialize(keep_ids(users, USER, reviews))
-        return decode_recommendations(best_products(model, reviewers), catalogue_of(reviews))
+        with_reviews = materialize(keep_ids(users, USER, reviews))
+        return decode_recommendations(best_products(model, with_reviews), catalogue_of(reviews))
 
     # The dashboard's name for each report, whom it is for, its rows, and the column that is summed.
     reports = [
