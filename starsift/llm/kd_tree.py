@@ -10,6 +10,8 @@ import numpy as np
 
 from starsift.llm.batches import ranges
 
+_FIRST_SHELL = 32
+
 
 class Splits(NamedTuple):
     """The inner nodes of a complete tree: node ``i`` has the children ``2i`` and ``2i + 1``, and the root is 1."""
@@ -62,7 +64,7 @@ class KdTree:
         """
         to_leaf = box_distances(self.low, self.high, point)
         queue = np.argsort(to_leaf)
-        waiting, distances, n_open = np.empty(0, np.intp), np.empty(0), 0
+        waiting, distances, n_open, n_passed = np.empty(0, np.intp), np.empty(0), 0, 0
         while n_open < len(queue):
             opening, n_open = queue[n_open : 2 * n_open + 2], 2 * n_open + 2
             places = ranges(self.starts[opening], self.sizes[opening])
@@ -71,9 +73,10 @@ class KdTree:
             distances = np.concatenate([distances, np.einsum("ij,ij->i", offsets, offsets)])
             frontier = to_leaf[queue[n_open]] if n_open < len(queue) else np.inf
 
-            ready = np.flatnonzero(distances <= frontier)
-            ready = ready[np.argsort(distances[ready])]
-            shell = max(len(places) // 4, 1)
-            for end in range(shell, len(ready) + shell, shell):
-                yield waiting[ready[end - shell : end]], distances[ready[end]] if end < len(ready) else frontier
-            waiting, distances = np.delete(waiting, ready), np.delete(distances, ready)
+            is_ready = distances <= frontier
+            ready = np.flatnonzero(is_ready)[np.argsort(distances[is_ready])]
+            while len(ready):
+                shell, ready = np.split(ready, [_FIRST_SHELL + n_passed // 4])
+                n_passed += len(shell)
+                yield waiting[shell], distances[ready[0]] if len(ready) else frontier
+            waiting, distances = waiting[~is_ready], distances[~is_ready]
