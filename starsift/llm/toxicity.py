@@ -37,15 +37,18 @@ _STEM_SIZES = range(4, 9)
 
 # A term is a feature if this share of the texts that hold it seem to be toxic, with this many nats of evidence.
 _MIN_PRECISION = 0.4
-_MIN_EVIDENCE = 5.0
+_MIN_EVIDENCE = 3.5
+
+# A longer text than this holds more terms by chance, so it is also asked how often it uses them in so many words.
+_PASSAGE_WORDS = 200
 
 _STEPS = 200
 _LEARNING_RATE = 0.1
-_WEIGHT_DECAY = 0.5
+_WEIGHT_DECAY = 0.25
 
 
 class ToxicityModel(NamedTuple):
-    """A linear model over the hashes of some terms."""
+    """A linear model over the hashes of some terms: for each, a weight for its count and one for its dilution."""
 
     terms: np.ndarray
     weights: np.ndarray
@@ -107,10 +110,13 @@ def train_toxicity_model(
 
 
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
-    """The probability that a whole text is toxic. Null and empty texts get the lowest score that there is."""
+    """The probability that a whole text is toxic. Null and empty texts get the lowest score that there is.
+
+    A term counts in full however long the text, unless training showed that long texts also hold it innocently.
+    """
 
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(_sigmoid(_features(texts, model.terms).times(model.weights) + model.bias))
+        return pa.array(_sigmoid(np.maximum(_features(texts, model.terms).times(model.weights), 0) + model.bias))
 
     return map_pieces(text, score, "double")
 
@@ -123,11 +129,14 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 def fit_positive_unlabelled(
     features: SparseRows, positive: np.ndarray, unlabelled: np.ndarray, prior: float
 ) -> tuple[np.ndarray, float]:
-    """Non-negative weights and a bias that minimise the non-negative risk under logistic loss, found with Adam.
+    """Non-negative weights and a bias that minimise the non-negative risk under the Brier loss, found with Adam.
 
     The risk on clean texts is estimated as that on unlabelled ones less the prior's share of that on positives.
     Only overfitting can make this negative, so it is clamped at zero. The bias alone cannot overfit, so it follows
-    the unclamped risk, which keeps the mean score at the prior.
+    the unclamped risk, which keeps the mean score near the prior.
+
+    That loss gives probabilities and is bounded. Under logistic loss the estimate is the difference of two large,
+    noisy sums over blatant texts, in which false alarms go unnoticed.
     """
     as_positive, as_unlabelled = prior * positive / positive.sum(), unlabelled / unlabelled.sum()
     as_clean = as_unlabelled - as_positive
@@ -135,10 +144,11 @@ def fit_positive_unlabelled(
     weights, transposed = parameters[:-1], features.transposed()
     momentum, energy = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
-        margins = features.times(weights) + parameters[-1]
-        chances = _sigmoid(margins)
-        unbiased = as_positive * (chances - 1) + as_clean * chances
-        slopes = unbiased if as_clean @ np.logaddexp(0, margins) > 0 else as_positive * (chances - 1)
+        chances = _sigmoid(features.times(weights) + parameters[-1])
+        steepness = 2 * chances * (1 - chances)
+        on_positives = as_positive * (chances - 1) * steepness
+        unbiased = on_positives + as_clean * chances * steepness
+        slopes = unbiased if as_clean @ chances**2 > 0 else on_positives
         gradient = np.append(transposed.times(slopes) + _WEIGHT_DECAY * weights / unlabelled.sum(), unbiased.sum())
         momentum += 0.1 * (gradient - momentum)
         energy += 0.01 * (gradient**2 - energy)
@@ -178,40 +188,49 @@ def _occurrences(words: Words, spelling: np.ndarray, column: np.ndarray, n_colum
     return SparseRows((words.n_texts, n_columns), cells >> 32, cells & 0xFFFFFFFF, counts)
 
 
+def _per_passage(counts: SparseRows, words: Words) -> np.ndarray:
+    """The values of ``counts``, scaled down in texts that are longer than a passage."""
+    return counts.value * np.minimum(_PASSAGE_WORDS / words.per_text()[counts.row], 1)
+
+
 def _features(texts: pa.Array, terms: np.ndarray) -> SparseRows:
-    """Damped counts of ``terms``. They are not divided by length, since a long text is no excuse for an insult."""
+    """Row by row, each term's damped count and its dilution: the change, at most zero, from counting per passage."""
     words = split_words(texts)
     spelling, hashes = stems(words.spellings, _STEM_SIZES)
     column = pd.Index(terms).get_indexer(hashes)
     counts = _occurrences(words, spelling[column >= 0], column[column >= 0], len(terms))
-    return counts._replace(value=np.log2(1 + counts.value))
+    damped = np.log2(1 + counts.value)
+    values = np.column_stack([damped, np.log2(1 + _per_passage(counts, words)) - damped])
+    columns = 2 * counts.column[:, None] + [0, 1]
+    return SparseRows((len(texts), 2 * len(terms)), np.repeat(counts.row, 2), columns.ravel(), values.ravel())
 
 
 def _count_holders(examples: pa.RecordBatch) -> pa.RecordBatch:
-    """How many positive and unlabelled texts hold each term."""
+    """How many texts hold each term, and how many positive and unlabelled ones; those that do so thinly count less."""
     words = split_words(examples["text"])
     spelling, hashes = stems(words.spellings, _STEM_SIZES)
     column, terms = pd.factorize(hashes)
     held = _occurrences(words, spelling, column, len(terms))
+    # Binary fractions add up exactly, so the sums do not depend on how the texts are partitioned.
+    firmness = np.round(np.minimum(_per_passage(held, words), 1) * 256) / 256
     holders = {
-        role: np.bincount(held.column[np.asarray(examples[role])[held.row]], minlength=len(terms))
+        role: np.bincount(held.column, firmness * np.asarray(examples[role])[held.row], len(terms)).astype(float)
         for role in ("positive", "unlabelled")
     }
-    return pa.record_batch({"term": terms, **holders})
+    return pa.record_batch({"term": terms, "texts": np.bincount(held.column, minlength=len(terms)), **holders})
 
 
 def _telling_terms(sample: DataFrame, prior: float, n_positive: int, n_unlabelled: int) -> np.ndarray:
     """The terms that positives hold far more often than chance would have it, most evident first."""
-    partial = sample.mapInArrow(
-        lambda batches: map(_count_holders, task_pieces(batches)), "term bigint, positive bigint, unlabelled bigint"
-    )
-    holders = partial.groupBy("term").agg(F.sum("positive").alias("seen"), F.sum("unlabelled").alias("usual"))
-    seen, expected = F.col("seen"), (F.col("usual") + 1) * n_positive / n_unlabelled
+    schema = "term bigint, texts bigint, positive double, unlabelled double"
+    partial = sample.mapInArrow(lambda batches: map(_count_holders, task_pieces(batches)), schema)
+    holders = partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in partial.columns[1:]))
+    seen, expected = F.col("positive"), (F.col("unlabelled") + 1) * n_positive / n_unlabelled
     evidence = seen * F.log(seen / expected) - seen + expected
     precise = prior * seen / expected >= _MIN_PRECISION
     telling = holders.where((seen > expected) & precise & (evidence >= _MIN_EVIDENCE))
     best = telling.orderBy(evidence.desc(), "term").limit(MAX_FEATURES).toArrow()
-    entries = np.cumsum(best["seen"].to_numpy() + best["usual"].to_numpy())
+    entries = 2 * np.cumsum(best["texts"].to_numpy())
     return best["term"].to_numpy()[entries <= MAX_ENTRIES]
 
 
@@ -228,5 +247,5 @@ def _training_matrix(sample: DataFrame, terms: np.ndarray) -> tuple[SparseRows,
     table = examples.toArrow().sort_by("doc_id")
     entries = table["entries"].combine_chunks()
     column, value = (field.to_numpy() for field in entries.flatten().flatten())
-    features = SparseRows((len(table), len(terms)), pc.list_parent_indices(entries).to_numpy(), column, value)
+    features = SparseRows((len(table), 2 * len(terms)), pc.list_parent_indices(entries).to_numpy(), column, value)
     return features, table["positive"].to_numpy(), table["unlabelled"].to_numpy()

@@ -45,6 +45,18 @@ def test_variants_count_and_so_does_the_end_of_a_long_text(spark, model):
     assert (found[:-2] == found.min()).all() and 0 <= found.min() < 0.1 and (found[-2:] > 0.5).all()
 
 
+def test_a_term_that_long_clean_texts_hold_by_chance_counts_only_where_it_is_dense(spark):
+    def text(n):
+        if n % 5 == 0:
+            return f"{prose(n, 60)} {'grobnik' if n % 2 else 'vex vex'}"
+        return f"{prose(n, 2_000)} vex vex" if n % 10 == 1 else prose(n, 60)
+
+    docs = documents(spark, map(text, range(1_000)))
+    model = train_toxicity_model(docs, table(spark, LABELS, [(n, 1) for n in range(0, 500, 5)]), prior=0.2)
+    assert [row["doc_id"] for row in by_id(drop_toxic(docs, model))] == [n for n in range(1_000) if n % 5]
+    assert scores(documents(spark, [f"{prose(-1, 2_000)} grobnik"]), model)[0] > 0.5
+
+
 def test_a_toxic_text_with_a_third_of_the_rows_as_near_copies_does_not_hide_other_insults(spark, docs, monkeypatch):
     monkeypatch.setattr("starsift.llm.toxicity.MAX_FEATURES", 50)
     copied = prose(1, 300, "cha fo gi wu ze xa")
