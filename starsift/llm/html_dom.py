@@ -36,7 +36,11 @@ _MARKUP = re.compile(
 )
 _END_TAGS = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?", re.IGNORECASE) for tag in _RAW_TEXT | _NOT_PROSE}
 _NAMING_ATTRIBUTE = re.compile(r"""(?:^|\s)(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_HIDING_ATTRIBUTE = re.compile(r"""(?:^|\s)hidden(?![\w-])|display:\s*none|aria-hidden=.?true""", re.IGNORECASE)
+_SHORT_LABEL = re.compile(r"""(?:^|\s)aria-label\s*=\s*["'](\w+(?: \w+)?)["']""", re.IGNORECASE)
+_TELLING_ATTRIBUTES = {
+    "hidden": re.compile(r"(?:^|\s)hidden(?![\w-])|display:\s*none|aria-hidden=.?true", re.IGNORECASE),
+    "ad": re.compile(r"(?:^|\s)data-ad(?:-?(?:client|slot|unit))?(?![\w-])", re.IGNORECASE),
+}
 _TOKEN = re.compile(r"[A-Z]?[a-z]{2,}|[A-Z]{2,}(?![a-z])|[A-Z][a-z]")
 
 
@@ -68,9 +72,10 @@ class Forest:
 
 
 def attribute_tokens(attributes: str) -> set[str]:
-    """The words in an element's class, id and role, and ``hidden`` if it is not displayed."""
-    tokens = {token.lower() for value in _NAMING_ATTRIBUTE.findall(attributes) for token in _TOKEN.findall(value)}
-    return tokens | {"hidden"} if _HIDING_ATTRIBUTE.search(attributes) else tokens
+    """The words in an element's class, id, role and short label, and ``hidden`` or ``ad`` if it is marked as such."""
+    names = _NAMING_ATTRIBUTE.findall(attributes) + _SHORT_LABEL.findall(attributes)
+    tokens = {token.lower() for name in names for token in _TOKEN.findall(name)}
+    return tokens | {token for token, marking in _TELLING_ATTRIBUTES.items() if marking.search(attributes)}
 
 
 class _PageParser:

@@ -73,6 +73,7 @@ def node_features(forest: Forest, name_scores: dict[str, float]) -> np.ndarray:
         *(is_text, chars, n_texts, _share(chars, shape.end - shape.node), _share(n_stops, chars), chars[root]),
         *(_share(in_paragraphs, chars), _share(prose, chars), _share(chars, chars[root]), n_titles[root]),
         shape.below(tags.isin(["article", "main"]))[root],
+        _share(shape.below(own_chars * (shape.above(tags.isin(["blockquote", "figure", "pre"])) > 0)), chars),
     ]
 
     # What surrounds a node says as much as what it holds.
@@ -94,7 +95,11 @@ def node_features(forest: Forest, name_scores: dict[str, float]) -> np.ndarray:
         *(_share(chars, chars[parent]), _share(chars, family["chars"].transform("max").to_numpy())),
         *(family[measure].shift(step, fill_value=-1) for measure in ("chars", "links") for step in (1, -1)),
     ]
-    columns = [*names, *densities, *surroundings, *place, *siblings]
+
+    # A text has few siblings of its own; it is the elements around it that stand out from theirs.
+    alike = [np.asarray(same_tag / n_siblings), np.where(is_plain, 2, same_attributes / n_siblings)]
+    likeness = [alike[1], *(measure[node] for node in (parent, parent[parent]) for measure in alike)]
+    columns = [*names, *densities, *surroundings, *place, *siblings, *likeness]
     return np.stack([np.asarray(column, np.float32) for column in columns], axis=1)
 
 

@@ -7,6 +7,7 @@ meaningless ones or none at all.
 from __future__ import annotations
 
 import random
+import re
 import string
 
 # For each kind of region, its semantic tags and the class names that sites commonly give it.
@@ -23,7 +24,7 @@ _REGIONS = {
     "sidebar": ("aside", "sidebar side aside widget rail secondary complementary popular trending"),
     "related": ("aside", "related related-posts recommended more-stories teaser teasers read-next"),
     "share": ("div", "share social sharing share-buttons tags actions tools"),
-    "notice": ("div aside dialog", "cookie cookies consent notice banner alert popup modal dialog gdpr hidden"),
+    "notice": ("div aside dialog", "cookie cookies consent notice banner alert popup modal dialog gdpr hidden paywall"),
     "advert": ("div aside", "ad ads advert advertisement ad-slot adsbygoogle sponsor sponsored promo promotion"),
     "form": ("form", "search login newsletter subscribe signup form respond feedback"),
     "comments": ("section", "comments comment-list comments-area discussion responses replies thread"),
@@ -114,8 +115,9 @@ class _Layout(random.Random):
 
     def interruption(self) -> str:
         """Boilerplate inside an article stands out by its class, even if the name of that says nothing."""
-        if self.chance(0.35):
-            return f'<div class="c99">{self.sentences(12)}</div>'
+        if self.chance(0.4):
+            offer = f'<p>{self.sentences(12)}</p><a href="/">{self.label()}</a>'
+            return f'<div class="c99">{offer if self.chance(0.35) else self.sentences(12)}</div>'
         return self.boilerplate(self.choice(_EXTRAS), True)
 
     def kept(self, tag: str, text: str) -> str:
@@ -139,14 +141,14 @@ class _Layout(random.Random):
             case "quote":
                 return f"<blockquote>{self.kept(self.choice(['p', '']), self.sentences(25))}</blockquote>"
             case "code":
-                return self.kept("pre", self.sentences(20))
+                return self.choice(["{}", '<div class="c97">{}</div>']).format(self.kept("pre", self.sentences(20)))
             case "table":
                 return f"<table><tr>{several(self.choice(['th', 'td']), 1)}</tr><tr>{several('td', 3)}</tr></table>"
             case "figure":
                 return f"<figure><img>{self.kept('figcaption', self.sentences(8))}</figure>"
         return self.kept(paragraph_tag, self.sentences(self.wordiness if self.chance(0.85) else 2))
 
-    def article(self) -> str:
+    def article(self, title_outside: bool) -> str:
         title = self.kept(self.choice(["h1"] * 5 + ["h2"]), self.label(12)) if self.chance(0.85) else ""
         title = self.region("heading", title) if title and self.chance(0.2) else title
         tags, interrupted = self.choice([["p"]] * 8 + [["div"], [""], ["p", "p", "div"]]), self.chance(0.4)
@@ -156,19 +158,38 @@ class _Layout(random.Random):
             for _ in range(self.choice([0, 1, 3, 6, 12, 24])):
                 passages.append(self.interruption() if interrupted and self.chance(0.15) else "")
                 passages.append(self.passage(self.choice(tags)))
-            parts.append(self.region("prose", "".join(passages)) if self.chance(0.35) else "".join(passages))
+            part = self.choice(["{}"] * 5 + ["<section>{}</section>"]).format("".join(passages))
+            parts.append(self.region("prose", part) if self.chance(0.35) else part)
         after = self.boilerplate(self.choice(["share", "related", "comments", "footer", "advert", "form"]), True)
         body = "".join(parts) + after * self.chance(0.25)
-        return title + self.region("article", body) if self.chance(0.1) else self.region("article", title + body)
+        kind = self.choice(["article"] * 7 + ["main"])
+        return title + self.region(kind, body) if title_outside else self.region(kind, title + body)
+
+    def table_page(self) -> str:
+        """The whole page as one table, whose cells are its regions."""
+
+        def row(*regions: str) -> str:
+            cells = "".join(re.sub(r"^<\w+(.*)</\w+>$", r"<td\1</td>", region) for region in regions)
+            return f"<tr>{cells}</tr>"
+
+        article = self.article(title_outside=False)
+        columns = [article if self.chance(0.6) else self.region("main", article)]
+        columns += map(self.boilerplate, self.sample(["menu", "menu", "sidebar"], self.randint(1, 2)))
+        self.shuffle(columns)
+        top = row(self.boilerplate("header")) * self.chance(0.8) + row(self.boilerplate("menu")) * self.chance(0.3)
+        return f"<table>{top}{row(*columns)}{row(self.boilerplate('footer')) * self.chance(0.8)}</table>"
 
     def page(self) -> str:
+        if self.chance(0.06):
+            return self.table_page()
         if self.chance(0.05):
             tag = self.choice(["p", "p", "div", ""])
             return "".join(self.kept(tag, self.sentences(9)) for _ in range(self.randint(1, 3)))
         if self.chance(0.04):
             return self.boilerplate("menu") + self.extras(2, True) + self.boilerplate("footer", not self.semantic)
 
-        middle = self.padded(self.article()) + self.extras(1) + self.boilerplate("comments") * self.chance(0.4)
+        article = self.padded(self.article(title_outside=self.chance(0.1)))
+        middle = article + self.extras(1) + self.boilerplate("comments") * self.chance(0.4)
         columns = [self.region("main", middle) if self.chance(0.5) else middle]
         columns += [self.boilerplate("sidebar")] * self.chance(0.5)
         self.shuffle(columns)

@@ -33,6 +33,8 @@ LAYOUTS = [
     f"<div class=x1>{LINKS}</div><div class=x2><div class=x3>{BODY}</div><div class=x4><h3>More</h3>{LINKS}</div></div>"
     "<div class=x5>Printed since 1901. <a href='/t'>Terms</a></div>",
     f"<table><tr><td>{LINKS}<td>{BODY}</table>",
+    f"<table><tr><td colspan=2>The Courier<tr><td class=menu>{LINKS}<td class=content>{BODY}"
+    "<tr><td class=footer>Printed since 1901, and read all along the coast.</table>",
 ]
 
 
@@ -86,6 +88,15 @@ def test_the_article_is_found_in_hand_written_layouts(spark):
     assert extracted(spark, LAYOUTS) == ["\n".join(STORY)] * len(LAYOUTS)
 
 
+def test_inserts_go_however_they_are_marked(spark):
+    marks = ["aria-label='Advertisement'", "data-ad-slot=7", "class=paywall", "class=x7"]
+    inserts = (f"<div {mark}><p>Buy two, get one free.</p><a href='/b'>Order now</a></div>" for mark in marks)
+    pages = [f"<nav>{LINKS}</nav><article>{BODY.replace('<p>It', f'{insert}<p>It')}</article>" for insert in inserts]
+    assert extracted(spark, pages) == ["\n".join(STORY)] * len(marks)
+    assert attribute_tokens(" aria-label='Share' data-address=x") == {"share"}
+    assert not attribute_tokens(" aria-label='Why we share links'")
+
+
 def test_most_unseen_layouts_are_extracted_exactly(spark):
     pages, texts = zip(*map(labelled_page, range(10_000, 10_200)))
     assert np.mean([got == wanted for got, wanted in zip(extracted(spark, pages), texts)]) > 0.9
