@@ -46,22 +46,22 @@ def connected_components(reviews: DataFrame, task_edges: int = TASK_EDGES) -> Da
 def dense_core(reviews: DataFrame, min_links: int = CORE_MIN_LINKS, task_edges: int = TASK_EDGES) -> DataFrame:
     """The largest set of users and products in which each has ``min_links`` links to other members.
 
-    Every pass counts links and removes whoever has too few, until nobody has. A chain in which each removal
-    causes the next would take a pass per step, so tasks follow such chains to their end within a pass.
+    Links are stored and counted once. Every pass removes whoever has too few and lowers the counts of their
+    neighbours, until nobody has. A chain in which each removal causes the next would take a pass per step, so tasks
+    follow such chains to their end within a pass.
     """
-    remaining = materialize(links(reviews))
-    all_degrees, (n_weak, n_fragile_links) = _degrees(remaining, min_links)
+    edges = materialize(links(reviews))
+    counted = by_side(edges).groupBy(ENTITY_KEY).agg(F.count("*").alias("degree"))
+    all_degrees, (n_weak, n_fragile_links) = _degrees(counted, min_links)
     degrees = all_degrees
     while n_weak:
         with scratch_scope() as scope:
-            batches = _batched(_fragile_links(remaining, degrees, min_links), n_fragile_links, task_edges)
-            gone = scope.keep(materialize(_dropouts(batches, degrees, min_links)))
-        before = remaining
-        for side in SIDES:
-            remaining = join_lookup(remaining, one_side(gone, side), side.key, "anti")
-        remaining = materialize(remaining)
-        release(before, gone, *([] if degrees is all_degrees else [degrees]))
-        degrees, (n_weak, n_fragile_links) = _degrees(remaining, min_links)
+            batches = _batched(_fragile_links(edges, degrees, min_links), n_fragile_links, task_edges)
+            gone = materialize(_dropouts(batches, degrees, min_links))
+            lowered, (n_weak, n_fragile_links) = _degrees(_without(gone, degrees, edges), min_links)
+            if degrees is not all_degrees:
+                release(degrees)
+            degrees = scope.keep(lowered)
     return degrees.toDF(*ENTITY_KEY, "core_links").join(all_degrees.toDF(*ENTITY_KEY, "all_links"), ENTITY_KEY)
 
 
@@ -107,9 +107,8 @@ def _is_fragile(min_links: int) -> str:
     return f"degree < {2 * min_links}"
 
 
-def _degrees(remaining: DataFrame, min_links: int) -> tuple[DataFrame, tuple[int, int]]:
-    """Links per node, how many nodes have too few, and how many links the fragile users have."""
-    degrees = by_side(remaining).groupBy(ENTITY_KEY).agg(F.count("*").alias("degree"))
+def _degrees(degrees: DataFrame, min_links: int) -> tuple[DataFrame, tuple[int, int]]:
+    """Store the links per node, and tell how many nodes have too few and how many links the fragile users have."""
     return materialize_measured(
         degrees,
         F.expr(f"count_if(degree < {min_links})"),
@@ -117,12 +116,23 @@ def _degrees(remaining: DataFrame, min_links: int) -> tuple[DataFrame, tuple[int
     )
 
 
-def _fragile_links(remaining: DataFrame, degrees: DataFrame, min_links: int) -> DataFrame:
-    """The links between two fragile nodes, with the number of all links of each."""
+def _without(gone: DataFrame, degrees: DataFrame, edges: DataFrame) -> DataFrame:
+    """The degrees of the nodes that still have a link once those in ``gone`` have left."""
+    users, products = (
+        as_entities(join_lookup(edges, one_side(gone, other), other.key, "semi"), side)
+        for side, other in ((USER, PRODUCT), (PRODUCT, USER))
+    )
+    losses = users.union(products).groupBy(ENTITY_KEY).agg(F.count("*").alias("lost"))
+    staying = degrees.join(gone, ENTITY_KEY, "anti").join(losses, ENTITY_KEY, "left")
+    return staying.selectExpr(*ENTITY_KEY, "degree - coalesce(lost, 0) AS degree").where("degree > 0")
+
+
+def _fragile_links(edges: DataFrame, degrees: DataFrame, min_links: int) -> DataFrame:
+    """The links between two fragile nodes that are still there, with the number of all links of each."""
     fragile = degrees.where(_is_fragile(min_links))
     for side in SIDES:
-        remaining = join_lookup(remaining, one_side(fragile, side, f"degree AS {side.name}_links"), side.key)
-    return remaining
+        edges = join_lookup(edges, one_side(fragile, side, f"degree AS {side.name}_links"), side.key)
+    return edges
 
 
 def _batched(fragile: DataFrame, max_links: int, task_edges: int) -> DataFrame:

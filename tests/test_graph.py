@@ -85,6 +85,16 @@ def test_long_chains_end_in_one_pass_however_many_batches_there_are(spark, monke
     assert len(passes) == 2
 
 
+def test_a_link_is_taken_off_once_when_nodes_leave_in_different_passes(spark, monkeypatch):
+    stored, store = [], graph.materialize
+    monkeypatch.setattr(graph, "materialize", lambda rows: stored.append(rows.columns) or store(rows))
+    edges = [("c", user, product) for user in "ab" for product in "pq"] + [("c", "a", "fad"), ("c", "fan", "p")]
+    edges += [("c", user, "fad") for user in ["fan", *"12345"]] + [("c", "fan", product) for product in "12345"]
+    edges += [("c", user, "flop") for user in "b6789"]
+    assert_same_rows(rows_of(dense_core(as_reviews(spark, edges), min_links=2)), core_by_peeling(edges, 2))
+    assert len(stored) == 3 and sum("user_id" in columns for columns in stored) == 1
+
+
 def test_components_and_core_of_awkward_reviews(spark, awkward_data):
     edges = rows_of(links(reviews_in(spark, awkward_data)))
     assert_same_rows(rows_of(rating_graph_components(spark, awkward_data)), components_by_flooding(edges))
