@@ -5,8 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from starsift.model.scoring import best_products, catalogue_of, decode_recommendations
 from starsift.operators.histories import product_reviews, user_history
@@ -15,13 +14,10 @@ from starsift.operators.selection import keep_ids
 from starsift.parallel import run_together
 from starsift.plans.pages import viewed_entities
 from starsift.schema import PRODUCT, USER
-from starsift.sources.exports import export_as_text
+from starsift.sources.exports import export_per_owner
 from starsift.sources.scratch import materialize, scratch_scope
 from starsift.sources.tables import write_table
 
-# Downloads are spread over this many folders, so that none is too long to list.
-_SHELVES = 64
-
 
 @scratch_scope()
 def export_downloads(page_views: DataFrame, reviews: DataFrame, model: DataFrame, out: str) -> DataFrame:
@@ -38,33 +34,20 @@ def export_downloads(page_views: DataFrame, reviews: DataFrame, model: DataFrame
         with_reviews = materialize(keep_ids(users, USER, reviews))
         return decode_recommendations(best_products(model, with_reviews), catalogue_of(reviews))
 
-    # The dashboard's name for each report, whom it is for, its rows, and the column that is summed.
+    # The dashboard's name for each report, its rows, and the column that is summed.
     reports = [
-        ("historique", users, partial(user_history, reviews, users), "rating"),
-        ("recommandations", users, recommendations, "score"),
-        ("produit", products, partial(product_reviews, reviews, products), "rating"),
-        ("similaires", products, partial(similar_products, reviews, products), "avg_rating"),
+        ("historique", partial(user_history, reviews, users), "rating"),
+        ("recommandations", recommendations, "score"),
+        ("produit", partial(product_reviews, reviews, products), "rating"),
+        ("similaires", partial(similar_products, reviews, products), "avg_rating"),
     ]
     entries = run_together(reviews.sparkSession, (partial(_export, f"{out}/files", *report) for report in reports))
     return write_table(reduce(DataFrame.union, entries), f"{out}/manifest")
 
 
-def _export(folder: str, report: str, owners: DataFrame, make_rows: Callable[[], DataFrame], value: str) -> DataFrame:
+def _export(folder: str, report: str, make_rows: Callable[[], DataFrame], value: str) -> DataFrame:
     """Write one report's files from rows that begin with category, owner and place, and describe what they hold."""
-    rows = make_rows()
-    _, _, place, *shown = rows.columns
-    placed = rows.withColumn("download", _download_key(rows)).withColumn("shelf", F.pmod(F.hash("download"), _SHELVES))
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    in_order = placed.repartition(n_tasks, "download").sortWithinPartitions("shelf", "download", place)
-    lines = export_as_text(in_order.select("shelf", "download", *shown), f"{folder}/{report}", ["shelf", "download"])
-
-    files = lines.groupBy("download", "path").agg(
-        F.min_by(F.concat_ws(",", *shown), "line").alias("header"),
-        (F.count("*") - 1).alias("n_rows"),
-        F.sum(F.col(value).try_cast(rows.schema[value].dataType)).alias("value_sum"),
-    )
-    named = owners.toDF("category", "entity_id")
-    return files.join(named.withColumn("download", _download_key(named)), "download").selectExpr(
+    return export_per_owner(make_rows(), f"{folder}/{report}", value).selectExpr(
         "category",
         f"'{report}' AS report",
         "entity_id",
@@ -74,8 +57,3 @@ def _export(folder: str, report: str, owners: DataFrame, make_rows: Callable[[],
         "value_sum",
         "path",
     )
-
-
-def _download_key(rows: DataFrame) -> Column:
-    """A folder name for the category and id in the first two columns, safe whatever characters they hold."""
-    return F.sha2(F.to_json(F.array(*rows.columns[:2])), 256)

@@ -192,3 +192,22 @@ def test_the_old_model_stays_live_until_a_new_one_is_complete(spark, tmp_path):
     assert ModelRegistry(spark, str(tmp_path)).live().count() == len(MODEL)
     registry.publish(old.where("category = 'd'"), None, "new")
     assert registry.live().count() == 2
+
+
+def test_downloads_are_described_as_read_back_without_the_driver_listing_them(spark, configure, tmp_path):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 2})
+    # Made up for the test: a text with every kind of line end, longer than CSV readers allow by default.
+    text = ' "a",\r\nb\r\0é ' * 20_000
+    raw = [review(f"u{n}", "p", 4.1, review_time=time) for n in range(150) for time in (1, 2, 3)]
+    reviews = reviews_of(spark, [*raw, review("other", "p", 1.0, review_time=4, review_text=text)])
+    views = [(0, None, "c", "product", "x (p)"), *((0, None, "c", "user", f"x (u{n})") for n in range(150))]
+    views, model = table(spark, "page_views", views), table(spark, "saved_factors", MODEL)
+    listed = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
+    before = listed.getCount()
+    files = downloads.export_downloads(views, reviews, model, str(tmp_path))
+    manifest = {row.entity_id: row for row in files.collect()}
+    assert listed.getCount() - before < 100
+    product = manifest.pop("p")
+    assert product.n_rows == 451
+    assert text.replace('"', '""').encode() in Path(urlparse(product.path).path).read_bytes()
+    assert [(row.n_rows, row.value_sum) for row in manifest.values()] == [(3, 3 * float(np.float32(4.1)))] * 150
