@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
 
 from starsift.kernels import solve_non_negative
 from starsift.model.baseline import rating_biases
@@ -26,6 +27,7 @@ from starsift.queries.inputs import (
 from tests.builders import review, reviews_of
 from tests.compare import assert_matches_sql, connect, rows_of
 from tests.conftest import data_folder
+from tests.traffic import recorded_stages
 
 
 def vectors_of(model):
@@ -156,6 +158,30 @@ def test_tuning_saves_the_candidate_with_the_least_held_out_error(spark, sample_
     assert prediction_error(load_model(spark, path), held_out).first().rmse == pytest.approx(better.rmse)
 
 
+def test_tuning_joins_ids_to_slots_once_for_all_candidates(spark, tmp_path, monkeypatch):
+    plans, fit = [], ALS.fit
+    monkeypatch.setattr(ALS, "fit", lambda als, rows: plans.append(str(rows._jdf.logicalPlan())) or fit(als, rows))
+    candidates = [ModelSettings(rank=rank, iterations=1) for rank in (2, 3)]
+    tune(reviews_of(spark, [review("u", "p")]), str(tmp_path / "model"), candidates)
+    assert len(plans) == 2 and not any("Join" in plan for plan in plans)
+
+
+def test_runs_of_products_shuffle_fewer_vectors_for_the_same_model(spark, sample_data, monkeypatch):
+    matrix = RatingMatrix.from_reviews(reviews_in(spark, sample_data))
+
+    def fitted():
+        with recorded_stages(spark) as stages:
+            vectors = vectors_of(matrix.fit(ModelSettings(iterations=4)))
+        return vectors, sum(stage.shuffled_bytes for stage in stages if stage.name.startswith("flatMap at ALS"))
+
+    in_runs, shuffled_in_runs = fitted()
+    monkeypatch.setattr("starsift.model.training._block_starts", lambda *_: [], raising=False)
+    dealt, shuffled_when_dealt = fitted()
+    assert shuffled_in_runs < 0.85 * shuffled_when_dealt
+    assert in_runs.keys() == dealt.keys()
+    assert all(np.allclose(in_runs[entity], dealt[entity], atol=1e-5) for entity in dealt)
+
+
 def test_the_standard_grid_has_one_best_of_six(spark, sample_data):
     rows = training.tune_rating_model(spark, sample_data).collect()
     assert [row[:2] for row in rows] == [(rank, weight) for rank in (5, 10) for weight in (0.03, 0.1, 0.3)]
