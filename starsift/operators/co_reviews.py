@@ -1,7 +1,8 @@
 """Products that are alike because the same people review them.
 
 Pairing up all the products of every user is quadratic in the most active users, so only ordinary users are
-paired up in full. Partners through *prolific* users are found in two ways, both exact.
+paired up in full. Those pairs are made, counted and thinned out within one task, and only the few that can still
+make a list are ever shuffled or stored. Partners through *prolific* users are found in two ways, both exact.
 
 A *narrow* product has few prolific users. Among the narrow products that have all of a given set of them, only the
 first few ids can be listed for that set alone. So each meets just those few, for every subset of its prolific
@@ -41,6 +42,9 @@ _MAX_NARROW_USERS = 16
 # About how many pairs one task makes.
 _TASK_PAIRS = 5_000_000
 
+# About how many pairs a task makes if it also has to count and rank them in memory.
+_COUNTED_PAIRS = 1_000_000
+
 _PAIR = ["anchor", "product"]
 
 
@@ -56,9 +60,6 @@ def co_reviewed_products(
     people and is left out; nobody else is.
     """
     known = materialize(links(reviews.where(F.col("user_id") != ANONYMOUS_USER)))
-    audiences = known.groupBy(PRODUCT.key).agg(F.count("*").alias("n_users"))
-    in_id_order = audiences.repartitionByRange(*PRODUCT.key).sortWithinPartitions(*PRODUCT.key)
-    products = materialize(in_id_order.withColumn("product", F.monotonically_increasing_id()))
     is_ordinary = f"degree <= {max_ordinary_products}"
     degrees = known.groupBy(USER.key).agg(F.count("*").alias("degree"))
     users, (n_prolific, n_pairs) = materialize_measured(
@@ -66,18 +67,24 @@ def co_reviewed_products(
         F.expr(f"count_if(NOT {is_ordinary})"),
         F.expr(f"coalesce(sum(IF({is_ordinary}, degree * degree, 0)), 0)"),
     )
-    numbered = join_lookup(known, products, PRODUCT.key)
-    edges = join_lookup(numbered, users, USER.key).select("user", "degree", "product")
+    numbered = materialize(join_lookup(known, users, USER.key).select(*PRODUCT.key, "user", "degree"))
+    audiences = numbered.groupBy(PRODUCT.key).agg(
+        F.count("*").alias("n_users"),
+        F.expr(f"count_if(NOT {is_ordinary}) AS n_prolific"),
+        F.expr(f"ceil(sum(IF({is_ordinary}, degree, 0)) / {_COUNTED_PAIRS}) AS n_slices"),
+    )
+    in_id_order = audiences.repartitionByRange(*PRODUCT.key).sortWithinPartitions(*PRODUCT.key)
+    products = materialize(in_id_order.withColumn("product", F.monotonically_increasing_id()))
+    edges = join_lookup(numbered, products, PRODUCT.key)
 
-    baskets = _gather(_spread(edges.where(is_ordinary), n_pairs, "user"), "user")
-    pairs = _pairs(baskets.withColumn("anchor", F.explode("products")))
+    pairs = _contenders(_count_ordinary_pairs(edges.where(f"degree > 1 AND {is_ordinary}"), n_pairs), max(k, 1))
     if n_prolific:
-        prolific = materialize(edges.where(f"NOT {is_ordinary}"))
+        prolific = materialize(edges.where(f"NOT {is_ordinary}").select("user", "degree", "product"))
         narrow, (n_subsets,) = materialize_measured(_narrow_products(prolific, k), F.sum("n_subsets"))
         pairs = _count_narrow_pairs(pairs, narrow, n_subsets or 0, k)
         counts = _count_wide_pairs(pairs, *_wide_lists(prolific, narrow), k, head_length, max_ordinary_products)
     else:
-        counts = _add_up(pairs)
+        counts = pairs
 
     anchors = products.selectExpr("product AS anchor", "product_id AS anchor_id", "n_users AS anchor_users")
     return _best_partners(counts, k).join(anchors, "anchor").join(products, "product").selectExpr(
@@ -90,9 +97,9 @@ def co_reviewed_products(
     )
 
 
-def _spread(rows: DataFrame, n_pairs: int, *key: str) -> DataFrame:
+def _spread(rows: DataFrame, n_pairs: int, *key: str, task_pairs: int = _TASK_PAIRS) -> DataFrame:
     """Partition rows for the pairs that they will make; Spark would go by their own, far smaller size."""
-    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, n_pairs // _TASK_PAIRS), *key)
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, n_pairs // task_pairs), *key)
 
 
 def _gather(edges: DataFrame, *key: str) -> DataFrame:
@@ -113,6 +120,35 @@ def _best_partners(counts: DataFrame, k: int) -> DataFrame:
     return top_per_group(counts, ["anchor"], [F.desc("shared_users"), "product"], k)
 
 
+def _count_ordinary_pairs(edges: DataFrame, n_pairs: int) -> DataFrame:
+    """The ordinary users that each pair shares, counted by sending their products to the task of each anchor.
+
+    The partners of an anchor with too many pairs for one task are divided into slices.
+    """
+    baskets = edges.groupBy("user").agg(F.expr("collect_list(struct(product AS anchor, n_prolific, n_slices)) AS own"))
+    anchored = baskets.selectExpr("own", "sort_array(own.anchor) AS products").selectExpr("products", "inline(own)")
+    slice_of = "pmod(xxhash64(product), n_slices)"
+    slices = f"IF(n_slices = 1, array(0L), array_distinct(transform(products, product -> {slice_of})))"
+    in_slice = f"IF(n_slices = 1, products, filter(products, product -> {slice_of} = slice))"
+    key = ["anchor", "slice", "n_prolific"]
+    sliced = anchored.selectExpr("*", f"explode({slices}) AS slice").selectExpr(*key, f"{in_slice} AS products")
+    dealt = _spread(sliced, n_pairs, "anchor", "slice", task_pairs=_COUNTED_PAIRS)
+    pairs = dealt.selectExpr(*key, "explode(products) AS product").where("product != anchor")
+    return pairs.groupBy(*key, "product").agg(F.count("*").alias("shared_users"))
+
+
+def _contenders(counts: DataFrame, k: int) -> DataFrame:
+    """Drop the partners that would stay behind ``k`` others even if they shared all the anchor's prolific users."""
+    best_first = Window.partitionBy("anchor", "slice").orderBy(F.desc("shared_users"), "product")
+    so_far = best_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    barred = counts.withColumns(
+        {"bar": F.nth_value("shared_users", k).over(so_far), "bar_product": F.nth_value("product", k).over(so_far)}
+    )
+    at_most = "shared_users + n_prolific"
+    in_running = f"bar IS NULL OR {at_most} > bar OR ({at_most} = bar AND product <= bar_product)"
+    return barred.where(in_running).select(*_PAIR, "shared_users")
+
+
 def _narrow_products(prolific: DataFrame, k: int) -> DataFrame:
     """The products whose subsets of prolific ``users`` make fewer pairs than those users' lists would."""
     sizes = prolific.groupBy("product").agg(F.count("*").alias("n"), F.sum("degree").alias("reach"))

@@ -12,6 +12,7 @@ from starsift.queries.graph import dense_rating_core, rating_graph_components
 from starsift.queries.inputs import reviews_in
 from tests.builders import review, reviews_of
 from tests.compare import assert_same_rows, rows_of
+from tests.traffic import recorded_stages
 
 
 def as_reviews(spark, edges):
@@ -124,3 +125,15 @@ def test_pairs_grow_in_step_with_the_links_when_thirty_users_each_review_a_tenth
         co_reviewed_products(as_reviews(spark, edges), k=3, max_ordinary_products=100, head_length=10)
         n_pairs.append(sum(pairs.count() for pairs in made))
     assert n_pairs[1] < 2.5 * n_pairs[0]
+
+
+@pytest.mark.parametrize("counted_pairs", [1_000_000, 4_000], ids=["whole", "sliced"])
+def test_only_pairs_that_can_make_a_list_are_shuffled(spark, monkeypatch, counted_pairs):
+    monkeypatch.setattr(co_reviews, "_COUNTED_PAIRS", counted_pairs, raising=False)
+    draw, products = random.Random(5), list(map(str, range(500)))
+    edges = [("c", str(user), product) for user in range(150) for product in ["hit", *draw.sample(products, 50)]]
+    edges += [("c", "prolific", product) for product in ["hit", *draw.sample(products, 100)]]
+    with recorded_stages(spark) as stages:
+        partners = rows_of(co_reviewed_products(as_reviews(spark, edges), k=3, max_ordinary_products=60))
+    assert_same_rows(partners, partners_by_comparing_all(edges, 3))
+    assert max(stage.shuffled_rows for stage in stages) < 2 * len(edges)
