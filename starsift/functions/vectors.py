@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 def dot(left: str, right: str) -> Column:
     """The dot product of two array columns; null if either is null."""
-    return F.expr(f"aggregate(zip_with({left}, {right}, (x, y) -> double(x) * y), 0D, (sum, x) -> sum + x)")
+    return F.expr(dot_sql(left, right))
+
+
+def dot_sql(left: str, right: str) -> str:
+    """``dot`` as SQL, for use inside a lambda."""
+    return f"aggregate(zip_with({left}, {right}, (x, y) -> double(x) * y), 0D, (sum, x) -> sum + x)"
 
 
 def norm(vector: str) -> Column:

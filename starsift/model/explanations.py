@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.vectors import dot, norm
+from starsift.functions.vectors import dot_sql, norm
 from starsift.model.matching import COSINE_DECIMALS
+from starsift.operators.chunks import gather_chunks
 from starsift.operators.joins import join_lookup
 from starsift.operators.selection import one_side
 from starsift.schema import PRODUCT, USER
@@ -19,20 +20,21 @@ def explain_lists(lists: DataFrame, model: DataFrame, reviews: DataFrame) -> Dat
     ``because_id`` is the other reviewed product whose vector has the greatest cosine with the listed one, ties by
     id. All three are null if there is none, and zero vectors are like nothing.
 
-    Each reviewed product meets its user's one short list, so the work is linear in the reviews, and the history of
-    a very active user is divided among tasks that each keep only their best candidates.
+    Each entry meets its user's history in a few short chunks and keeps the best of each. So the work is linear in
+    the reviews, no task holds a row per comparison, and the history of a very active user is divided among tasks.
     """
     vectors = one_side(model, PRODUCT, "factors").withColumn("length", norm("factors")).where("length > 0")
     entries = materialize(join_lookup(lists.select(*USER.key, "rank", "product_id"), vectors, PRODUCT.key, "left"))
     rated = reviews.groupBy(*USER.key, "product_id").agg(F.avg("rating").alias("own_rating"))
-    history = join_lookup(rated, vectors, PRODUCT.key).withColumnsRenamed(
-        {"product_id": "because_id", "factors": "own_factors", "length": "own_length"}
-    )
-
-    pairs = join_lookup(history, entries.where("length > 0"), USER.key).where("because_id != product_id")
-    compared = pairs.withColumn("similarity", dot("factors", "own_factors") / F.expr("length * own_length"))
-    reason = f"struct(-rint(similarity * 1e{COSINE_DECIMALS}) AS demerit, because_id, similarity, own_rating)"
+    history = materialize(join_lookup(rated, vectors, PRODUCT.key))
+
+    met = join_lookup(gather_chunks(history, USER.key, "product_id"), entries.where("length > 0"), USER.key)
+    similarity = f"{dot_sql('factors', 'own.factors')} / (length * own.length)"
+    candidate = f"struct(own.product_id AS because_id, {similarity} AS similarity, own.own_rating AS own_rating)"
+    candidates = f"transform(filter(chunk, own -> own.product_id != product_id), own -> {candidate})"
+    ranked = f"struct(-rint(c.similarity * 1e{COSINE_DECIMALS}) AS demerit, c.because_id, c.similarity, c.own_rating)"
+    reason = f"array_min(transform({candidates}, c -> {ranked}))"
     entry = [*USER.key, "rank", "product_id"]
-    reasons = compared.selectExpr(*entry, f"{reason} AS reason").union(entries.selectExpr(*entry, "NULL"))
+    reasons = met.selectExpr(*entry, f"{reason} AS reason").union(entries.selectExpr(*entry, "NULL"))
     best = reasons.groupBy(entry).agg(F.min("reason").alias("reason"))
     return best.select(*entry, "reason.because_id", "reason.similarity", "reason.own_rating")
