@@ -3,16 +3,23 @@
 Given the products' biases, each user's has a closed form. Substituting it leaves a linear system in the
 products alone, solved by preconditioned conjugate gradients; one step is a pass from products to users and
 back. Alternating the two closed forms would crawl when a user and a product share most of their ratings.
+
+The passes are repeated, so they run on numbers instead of ids, and on stored lists of each node's neighbours
+instead of a row per rating.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.operators.chunks import gather_chunks
 from starsift.operators.joins import broadcast_if_small, join_lookup
 from starsift.operators.selection import as_entities
-from starsift.schema import PRODUCT, USER
+from starsift.parallel import run_together
+from starsift.schema import PRODUCT, USER, Side
 from starsift.sources.scratch import materialize, materialize_measured, release
 
 DAMPING = 5.0
@@ -31,42 +38,62 @@ def rating_biases(reviews: DataFrame, damping: float = DAMPING, tolerance: float
     excess = f"IF({is_finite}, stars - n * category_mean, 0) AS excess"
     cells = materialize(pairs.join(means, "category").selectExpr(*USER.key, "product_id", "n", excess))
 
-    products = _product_biases(cells, damping, tolerance)
-    users = _per_user(join_lookup(cells, products, PRODUCT.key), "excess - n * bias", damping)
-    biases = as_entities(products, PRODUCT, "n_ratings", "bias").union(as_entities(users, USER, "n_ratings", "share"))
+    spark = reviews.sparkSession
+    users, products = run_together(spark, (partial(_nodes, cells, side) for side in (USER, PRODUCT)))
+    edges = cells
+    for side, nodes in ((USER, users), (PRODUCT, products)):
+        edges = join_lookup(edges, nodes.selectExpr(*side.key, f"node AS {side.name}"), side.key)
+    edges = materialize(edges.select(USER.name, PRODUCT.name, "n"))
+    of_users, of_products = run_together(
+        spark, (partial(_neighbours, edges, *ends) for ends in ((USER, PRODUCT), (PRODUCT, USER)))
+    )
+    release(cells, edges)
+
+    solved = _product_biases(users, products, of_users, of_products, damping, tolerance)
+    explained = users.join(_pass_on(of_products, solved, "bias"), "node")
+    biases = as_entities(products.join(solved, "node"), PRODUCT, "n_ratings", "bias").union(
+        as_entities(explained, USER, "n_ratings", f"(excess - received) / (n_ratings + {damping}D)")
+    )
     return biases.join(means, "category").selectExpr(
         "category", "side", "entity_id", "n_ratings", "category_mean", f"IF({is_finite}, bias, NULL) AS bias"
     )
 
 
-def _per_user(cells: DataFrame, amount: str, damping: float) -> DataFrame:
-    """The damped ``share`` per rating of an ``amount`` summed over each user's cells."""
-    return cells.groupBy(USER.key).agg(
-        F.expr("sum(n) AS n_ratings"), F.expr(f"sum({amount}) / (sum(n) + {damping}D) AS share")
-    )
+def _nodes(cells: DataFrame, side: Side) -> DataFrame:
+    """The users, or the products, each with its totals and a number as its ``node``."""
+    totals = cells.groupBy(side.key).agg(F.sum("n").alias("n_ratings"), F.sum("excess").alias("excess"))
+    return materialize(totals.withColumn("node", F.monotonically_increasing_id()))
+
 
+def _neighbours(edges: DataFrame, side: Side, other: Side) -> DataFrame:
+    """For the nodes of a side, arrays of each ``neighbour`` and of the ``n`` ratings shared with it."""
+    chunks = gather_chunks(edges, [side.name], other.name)
+    return materialize(chunks.selectExpr(f"{side.name} AS node", f"chunk.{other.name} AS neighbour", "chunk.n AS n"))
 
-def _per_product(cells: DataFrame, users: DataFrame, *aggregates: str) -> DataFrame:
-    """Aggregates over each product's cells, which can refer to the ``share`` of each cell's user."""
-    with_share = join_lookup(cells, users.drop("n_ratings"), USER.key)
-    return with_share.groupBy(PRODUCT.key).agg(*map(F.expr, aggregates))
 
+def _pass_on(neighbours: DataFrame, nodes: DataFrame, amount: str) -> DataFrame:
+    """What each node of the other side has ``received`` when the ``nodes`` send an ``amount`` along every rating."""
+    sending = join_lookup(neighbours, nodes.selectExpr("node", f"{amount} AS amount"), ["node"])
+    sent = sending.selectExpr("amount", "inline(arrays_zip(neighbour, n))")
+    return sent.groupBy(F.col("neighbour").alias("node")).agg(F.expr("sum(n * amount) AS received"))
 
-def _product_biases(cells: DataFrame, damping: float, tolerance: float) -> DataFrame:
+
+def _product_biases(
+    users: DataFrame, products: DataFrame, of_users: DataFrame, of_products: DataFrame, damping: float, tolerance: float
+) -> DataFrame:
     """Conjugate gradients over a table with a row per product; only a few sums per step leave the cluster."""
     # How far a bias is from its best value given the users', which is also the preconditioned residual.
     gap = f"residual / (n_ratings + {damping}D)"
     progress = (F.expr(f"sum(residual * {gap})"), F.expr(f"max(abs({gap}))"))
 
-    start = _per_product(
-        cells, _per_user(cells, "excess", damping), "sum(n) AS n_ratings", "sum(excess - n * share) AS residual"
-    )
+    start = products.join(_pass_on(of_users, users, f"excess / (n_ratings + {damping}D)"), "node")
+    start = start.selectExpr("node", "n_ratings", "excess - received AS residual")
     stored, (energy, widest_gap) = materialize_measured(start, *progress)
     state = stored.selectExpr("*", "0D AS bias", f"{gap} AS direction")
     while widest_gap is not None and widest_gap > tolerance:
-        users = _per_user(join_lookup(cells, state, PRODUCT.key), "n * direction", damping)
-        pushed = _per_product(cells, users, "sum(n * share) AS echo").join(state, PRODUCT.key)
-        pushed = pushed.selectExpr(*state.columns, f"(n_ratings + {damping}D) * direction - echo AS effect")
+        reached = users.join(_pass_on(of_products, state, "direction"), "node")
+        pushed = _pass_on(of_users, reached, f"received / (n_ratings + {damping}D)").join(state, "node")
+        pushed = pushed.selectExpr(*state.columns, f"(n_ratings + {damping}D) * direction - received AS effect")
         previous = stored
         stored, (curvature,) = materialize_measured(pushed, F.expr("sum(direction * effect)"))
         release(previous)
@@ -77,4 +104,4 @@ def _product_biases(cells: DataFrame, damping: float, tolerance: float) -> DataF
         ).drop("effect")
         previous_energy, (energy, widest_gap) = energy, state.agg(*progress).first()
         state = state.withColumn("direction", F.expr(f"{gap} + {energy / previous_energy}D * direction"))
-    return state.select(*PRODUCT.key, "n_ratings", "bias")
+    return state.select("node", "bias")
