@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.joins import broadcast_if_small
 from starsift.operators.ordering import top_per_group
+from starsift.sources.scratch import materialize
 
 SAMPLE_ROWS = 10_000
 
@@ -22,20 +23,25 @@ def sample_reviews(reviews: DataFrame, n: int = SAMPLE_ROWS, ordered: bool = Fal
     """
     if ordered:
         return top_per_group(reviews, ["category"], reviews.columns, n).drop("rank")
-    reviews = _from_enough_files(reviews, n)
-    sizes = broadcast_if_small(reviews.groupBy("category").count())
+    reviews, sizes = _from_enough_files(reviews, n)
+    sizes = broadcast_if_small(sizes)
     drawn = reviews.withColumn("draw", F.rand(seed)).join(sizes, "category").where(f"draw * count < {2 * n + 100}")
     place = F.row_number().over(Window.partitionBy("category").orderBy("draw"))
     return drawn.withColumn("place", place).where(f"place <= {n}").select(reviews.columns)
 
 
-def _from_enough_files(reviews: DataFrame, n: int) -> DataFrame:
-    """The reviews in each category's fullest files, up to the one that brings it to ``n``; all if not from files."""
+def _from_enough_files(reviews: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
+    """The reviews in each category's fullest files, up to the one that brings it to ``n``; all if not from files.
+
+    Also returns their ``count`` per category, from the same pass that chooses the files.
+    """
     try:
         file = reviews.metadataColumn("_metadata")["file_path"]
     except AnalysisException:
-        return reviews
-    counts = reviews.groupBy("category", file.alias("file")).count()
+        return reviews, reviews.groupBy("category").count()
+    counts = materialize(reviews.groupBy("category", file.alias("file")).count())
     so_far = F.sum("count").over(Window.partitionBy("category").orderBy(F.desc("count"), "file"))
     needed = counts.withColumn("before", so_far - F.col("count")).where(f"before < {n}")
-    return reviews.where(file.isin(sorted({row.file for row in needed.collect()})))
+    files = sorted({row.file for row in needed.collect()})
+    sizes = counts.where(F.col("file").isin(files)).groupBy("category").agg(F.sum("count").alias("count"))
+    return reviews.where(file.isin(files)), sizes

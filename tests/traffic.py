@@ -1,4 +1,4 @@
-"""How much a piece of work shuffles, from the session's own task counters."""
+"""How much a piece of work reads and shuffles, from the session's own task counters."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ class Stage(NamedTuple):
     shuffled_bytes: int
     shuffled_rows: int
     memory_bytes: int
+    input_rows: int
 
 
 @contextmanager
@@ -28,4 +29,4 @@ def recorded_stages(spark: SparkSession) -> Iterator[list[Stage]]:
         if tracker.getStageInfo(number):
             run = context.statusStore().lastStageAttempt(number)
             shuffled = run.shuffleWriteBytes(), run.shuffleWriteRecords()
-            stages.append(Stage(run.name(), *shuffled, run.peakExecutionMemory()))
+            stages.append(Stage(run.name(), *shuffled, run.peakExecutionMemory(), run.inputRecords()))
