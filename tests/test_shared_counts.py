@@ -2,15 +2,15 @@
 
 import pytest
 
-from starsift.operators.histories import product_reviews
-from starsift.operators.rankings import product_ratings, similar_products, top_products
+from starsift.operators.histories import product_reviews, user_history
+from starsift.operators.rankings import popular_products, product_ratings, similar_products, top_products
 from starsift.operators.sampling import sample_reviews
 from starsift.operators.stats import review_totals
-from starsift.plans import reports
+from starsift.plans import pages, reports
 from starsift.queries.inputs import reviews_in
-from starsift.schema import PRODUCT
+from starsift.schema import PRODUCT, USER
 from starsift.sources.scratch import materialize
-from tests.builders import review, reviews_of, table
+from tests.builders import csv_rows, review, reviews_of, table
 from tests.compare import assert_same_rows, rows_of
 from tests.traffic import recorded_stages
 
@@ -69,7 +69,7 @@ def test_publishing_no_reviews_gives_an_empty_manifest(spark, tmp_path):
     assert rows_of(reports.publish_reports(reviews_of(spark, [review(None, "p")]), str(tmp_path))) == []
 
 
-@pytest.mark.parametrize("ranking", [top_products, similar_products])
+@pytest.mark.parametrize("ranking", [top_products, similar_products, popular_products])
 def test_stored_listings_rank_like_the_reviews(odd_reviews, ranking):
     listings = materialize(product_ratings(odd_reviews))
     assert_same_rows(rows_of(ranking(odd_reviews, listings=listings)), rows_of(ranking(odd_reviews)))
@@ -78,3 +78,23 @@ def test_stored_listings_rank_like_the_reviews(odd_reviews, ranking):
 def test_given_totals_cut_the_same_long_product_lists(odd_reviews):
     found = product_reviews(odd_reviews, max_list_rows=5, totals=review_totals(odd_reviews, PRODUCT))
     assert_same_rows(rows_of(found), rows_of(product_reviews(odd_reviews)))
+
+
+def test_given_totals_cut_the_same_long_histories(odd_reviews):
+    found = user_history(odd_reviews, "u", max_list_rows=5, totals=review_totals(odd_reviews, USER))
+    assert_same_rows(rows_of(found), rows_of(user_history(odd_reviews, "u")))
+
+
+def test_user_pages_count_users_and_listings_once(spark, many_reviews, like_a_cluster, tmp_path):
+    picked = [(0, "c", "A (u1)"), (0, "c", "A (u1)"), (1, "c", "B (new)"), (2, None, "A (u1)"), (3, "c", None)]
+    views = table(spark, "page_views", [(n, None, category, "user", label) for n, category, label in picked])
+    with recorded_stages(spark) as stages:
+        shown = rows_of(pages.user_pages(views, many_reviews, str(tmp_path)), "view_id", "user_id", "total_reviews")
+    n_own = len(range(1, N_REVIEWS, 7))
+    assert shown == [(0, "u1", n_own), (0, "u1", n_own), (1, "new", 0), (2, "u1", 0), (3, None, 0)]
+    assert len(csv_rows(tmp_path / "user_histories" / "category=c")) == n_own
+    lists = csv_rows(tmp_path / "recommendations" / "category=c")
+    listed = sorted((row["user_id"], row["source"], row["title"]) for row in lists)
+    assert listed == [("new", "popular", "")] * 3 + [("u1", "als", "")] * 3
+    # Five are over the reviews and one over the rating matrix.
+    assert passes(stages) <= 6
