Search nearby cells inside larger blocks for similar products

Symptom: nearest_products_by_factors shuffled 49 times as much for 10 times the products.
Evidence: A task scored every pair in its block, which kept blocks to 5,000 products; 37,962 products then made 49,706 visits to other blocks, each stored, shuffled and merged back.
Fix: Split a block at medians inside the task and score only cells that can reach a product's list; the memory saved holds 25,000 products per block. Results stay exact.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 541 -> 393 s, shuffle 0.76 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.52 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 155 -> 109 MB; at 6 GB of input CPU 4166 -> 1447 s, shuffle 7.58 -> 5.16 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 3.26 GB, longest task 146 -> 18 s, peak JVM execution memory of a task 235 -> 268 MB; with hot keys, at 1 GB of input CPU 580 -> 412 s, shuffle 0.76 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.52 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 155 -> 109 MB.

@@ -24,6 +24,9 @@ ROUNDING_SLACK = 1e-8
 _TILE_QUERIES = 256
 _PREVIEW_ITEMS = 256
 _BOUND_GROUPS = 64
+_UNSPLIT_ITEMS = 5_000
+_CELL_ITEMS = 512
+_CELL_QUERIES = 512
 
 _RUN_KEY = ("uri", "split", "run", "page")
 
@@ -56,19 +59,13 @@ def best_in_block(probes: pa.Table, items: pa.Table, k: int, decimals: int | Non
     skip_probe = pc.list_parent_indices(skips).to_numpy()
     skip_item = pc.index_in(pc.list_flatten(skips), item_ids).to_numpy()
 
-    wanted = k + np.bincount(skip_probe, minlength=len(queries))
-    skipped = skip_probe * len(basis) + skip_item
-    best = []
-    for probe, item, score in _contenders(queries, basis, probes["floor"].to_numpy(), wanted):
-        merit = score if decimals is None else score.round(decimals)
-        order = np.lexsort((-merit, probe))
-        order = order[~np.isin(probe[order] * len(basis) + item[order], skipped[np.isin(skip_probe, probe)])]
-        order = order[_place_in_run(probe[order]) < k]
-        best.append((probe[order], item[order], score[order], merit[order]))
-    columns = [np.concatenate(column) for column in zip(*best)]
-    by_probe = np.argsort(columns[0], kind="stable")
-    probe, item, score, merit = (column[by_probe] for column in columns)
+    floors = probes["floor"].to_numpy()
+    if len(basis) > _UNSPLIT_ITEMS and not len(skip_probe) and _are_directions(basis) and _are_directions(queries):
+        probe, item, score = _best_by_cell(queries, basis, floors, k, decimals)
+    else:
+        probe, item, score = _best_by_length(queries, basis, floors, k, decimals, skip_probe, skip_item)
 
+    merit = _merit(score, decimals)
     kth = _place_in_run(probe) == k - 1
     floors = np.full(len(queries), -np.inf)
     floors[probe[kth]] = merit[kth]
@@ -89,6 +86,88 @@ def best_in_block(probes: pa.Table, items: pa.Table, k: int, decimals: int | Non
     )
 
 
+def _merit(score: np.ndarray, decimals: int | None) -> np.ndarray:
+    return score if decimals is None else score.round(decimals)
+
+
+def _are_directions(vectors: np.ndarray) -> bool:
+    """Whether all have length 1, with an error far below ``ROUNDING_SLACK``."""
+    return np.allclose(np.linalg.norm(vectors, axis=1), 1, rtol=0, atol=ROUNDING_SLACK / 100)
+
+
+def _best_by_cell(
+    queries: np.ndarray, basis: np.ndarray, floors: np.ndarray, k: int, decimals: int | None
+) -> tuple[np.ndarray, ...]:
+    """Query, item and score of each query's ``k`` best items, in order, for vectors of length 1.
+
+    The items are split into compact cells. A query starts in the cell with the nearest centre and then tries only
+    those whose box is near enough to reach its k-th best score so far: an item at distance d scores 1 - d**2 / 2.
+    """
+    best_items, best_scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), -np.inf)
+
+    def least_scores(among: np.ndarray) -> np.ndarray:
+        return np.maximum(floors[among], _merit(best_scores[among, -1], decimals)) - ROUNDING_SLACK
+
+    def try_cell(cell: np.ndarray, visitors: np.ndarray) -> None:
+        for tile in np.array_split(visitors, len(visitors) // _CELL_QUERIES + 1):
+            scores, least = basis[cell] @ queries[tile].T, least_scores(tile)
+            if np.isinf(least).any():
+                bounds = _lower_bounds(scores, np.full(len(tile), k))
+                least = np.maximum(least, _merit(bounds, decimals) - ROUNDING_SLACK)
+            row, column = np.divmod(np.flatnonzero(scores >= least), len(tile))
+            improved = np.unique(tile[column])
+            probe = np.append(improved.repeat(k), tile[column])
+            item = np.append(best_items[improved], cell[row])
+            score = np.append(best_scores[improved], scores[row, column])
+            order = np.lexsort((item, -_merit(score, decimals), probe))
+            kept = order[np.searchsorted(probe[order], improved)[:, None] + np.arange(k)]
+            best_items[improved], best_scores[improved] = item[kept], score[kept]
+
+    cells = _cells(basis, np.flatnonzero(_copies_ahead(basis) < k))
+    centres = np.array([basis[cell].mean(axis=0) for cell in cells])
+    tiles = np.array_split(queries, len(queries) // _CELL_QUERIES + 1)
+    start = np.concatenate([(2 * tile @ centres.T - (centres**2).sum(axis=1)).argmax(axis=1) for tile in tiles])
+    for number, cell in enumerate(cells):
+        try_cell(cell, np.flatnonzero(start == number))
+    for number, cell in enumerate(cells):
+        gaps = queries - queries.clip(basis[cell].min(axis=0), basis[cell].max(axis=0))
+        caps, others = 1 - np.einsum("ij,ij->i", gaps, gaps) / 2, np.flatnonzero(start != number)
+        try_cell(cell, others[caps[others] >= least_scores(others)])
+    found = np.isfinite(best_scores)
+    return np.flatnonzero(found) // k, best_items[found], best_scores[found]
+
+
+def _cells(vectors: np.ndarray, members: np.ndarray) -> list[np.ndarray]:
+    """Halve ``members`` at the median of their most varied coordinate until no part has over ``_CELL_ITEMS``."""
+    if len(members) <= _CELL_ITEMS:
+        return [members]
+    in_order = members[np.argsort(vectors[members, vectors[members].var(axis=0).argmax()])]
+    return [cell for half in np.array_split(in_order, 2) for cell in _cells(vectors, half)]
+
+
+def _best_by_length(
+    queries: np.ndarray,
+    basis: np.ndarray,
+    floors: np.ndarray,
+    k: int,
+    decimals: int | None,
+    skip_probe: np.ndarray,
+    skip_item: np.ndarray,
+) -> tuple[np.ndarray, ...]:
+    """Query, item and score of each query's ``k`` best items, in order, passing over the pairs to skip."""
+    wanted = k + np.bincount(skip_probe, minlength=len(queries))
+    skipped = skip_probe * len(basis) + skip_item
+    best = []
+    for probe, item, score in _contenders(queries, basis, floors, wanted):
+        order = np.lexsort((-_merit(score, decimals), probe))
+        order = order[~np.isin(probe[order] * len(basis) + item[order], skipped[np.isin(skip_probe, probe)])]
+        order = order[_place_in_run(probe[order]) < k]
+        best.append((probe[order], item[order], score[order]))
+    columns = [np.concatenate(column) for column in zip(*best)]
+    by_probe = np.argsort(columns[0], kind="stable")
+    return tuple(column[by_probe] for column in columns)
+
+
 def _contenders(
     queries: np.ndarray, basis: np.ndarray, floors: np.ndarray, wanted: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -49,6 +49,11 @@ class Tiling:
     fan_out: int = 64
 
 
+# Among unit vectors a task scores only the few small cells of a block that lie near a query. The memory that this
+# saves holds five times the items, so a query's neighbours span far fewer blocks and it is shuffled to fewer.
+COSINE_TILING = Tiling(block_items=25_000, batch_probes=25_000)
+
+
 def best_by_dot_product(
     queries: DataFrame, items: DataFrame, k: int, excluded: DataFrame | None = None, tiling: Tiling = Tiling()
 ) -> DataFrame:
@@ -72,7 +77,7 @@ def dot_product_matcher(items: DataFrame, k: int, tiling: Tiling = Tiling()) ->
     return lambda queries: search.run(queries.selectExpr("*", "0L AS block"), None)
 
 
-def nearest_by_cosine(items: DataFrame, k: int, tiling: Tiling = Tiling()) -> DataFrame:
+def nearest_by_cosine(items: DataFrame, k: int, tiling: Tiling = COSINE_TILING) -> DataFrame:
     """Each item's ``k`` nearest others by direction, like ``best_by_dot_product``. Zero vectors are left out."""
     measured = items.withColumn("length", norm("vector")).where("length > 0")
     # Zipping with the repeated length computes it once per vector instead of once per coordinate.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.labels import round_score
 from starsift.functions.vectors import dot
-from starsift.model.matching import Tiling, best_by_dot_product, dot_product_matcher, nearest_by_cosine
+from starsift.model.matching import COSINE_TILING, Tiling, best_by_dot_product, dot_product_matcher, nearest_by_cosine
 from starsift.operators.joins import hint_if_small, join_lookup
 from starsift.operators.rankings import LIST_LENGTH
 from starsift.operators.search import distinct_products
@@ -73,7 +73,7 @@ def best_users(model: DataFrame, k: int = LIST_LENGTH, tiling: Tiling = Tiling()
     return _entries(_lists(_vectors(model, PRODUCT), _vectors(model, USER), k, tiling), USER)
 
 
-def nearest_products(model: DataFrame, k: int = LIST_LENGTH, tiling: Tiling = Tiling()) -> DataFrame:
+def nearest_products(model: DataFrame, k: int = LIST_LENGTH, tiling: Tiling = COSINE_TILING) -> DataFrame:
     """For every product, the ``k`` others whose vectors point most nearly the same way."""
     lists = nearest_by_cosine(_vectors(model, PRODUCT).toDF("category", "item_id", "vector"), k, tiling)
     return _entries(lists, PRODUCT).toDF("category", "anchor_id", "rank", "product_id", "similarity")
